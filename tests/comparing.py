@@ -20,6 +20,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(sql: str, data_dir: str, **tables: pa.Table) -> list[dict]:
+    """The rows of a statement over the tables of `data_dir` and the named `tables`."""
+    with connect(data_dir) as database:
+        for name, table in tables.items():
+            database.register(name, table)
+        return pa.table(database.sql(sql)).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result must have exactly the statement's rows, in the columns that it states."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

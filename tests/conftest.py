@@ -8,6 +8,8 @@ from tillstream.session import build_session
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.tuning import settings_for_input
 
+pytest.register_assert_rewrite("tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -15,7 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,9 +30,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def recorded_dir() -> str:
+def data_root() -> str:
+    """The folder that holds the recorded tables at several scales."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def recorded_dir(data_root) -> str:
     """The smallest set of recorded tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture

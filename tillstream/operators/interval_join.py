@@ -32,7 +32,7 @@ class FollowsWithin:
             )
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        """Join two streams or two batches: `inner`, `left_semi` or `left_anti`.
+        """Join two streams or two batches: `inner`, `left_outer`, `left_semi` or `left_anti`.
 
         The time slot is part of the join key. The rows of a hot key thus spread over the tasks,
         and each meets only its neighbours in time instead of the key's whole history.
@@ -57,7 +57,8 @@ class FollowsWithin:
             # Two streams have no anti join. An outer join emits the same rows when they expire.
             joined = slotted_left.join(slotted_right, matches, "left_outer")
             return joined.where(F.col("right_key").isNull()).select(*left.columns)
-        return slotted_left.join(slotted_right, matches, how).drop("slot", "right_key", "right_slot")
+        joined = slotted_left.join(slotted_right, matches, how)
+        return joined.drop("slot", "right_key", "right_slot")
 
     def witnesses(self, right: DataFrame, cutoff: Column) -> DataFrame:
         """The few rows of a batch that decide for every left row whether it has any match.

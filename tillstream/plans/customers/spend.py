@@ -16,6 +16,7 @@ from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import AppendJob
 from tillstream.streaming.passes import run_passes, ticks
 
+CUSTOMER_TOPIC = "customer_orders"
 CUSTOMER_DELAY = timedelta(seconds=30)
 CUSTOMER_TUMBLING = Windows(MINUTE)
 CUSTOMER_SLIDING = Windows(MINUTE, slide=timedelta(seconds=30))
@@ -43,17 +44,19 @@ def customer_totals_job(
     return AppendJob(workspace, f"customer_{windows.kind}", closed)
 
 
-def follow_topic(
-    workspace: Workspace, records: DataFrame, passes: int, pause: timedelta
-) -> DataFrame:
-    """Run both window jobs over a subscription for a bounded number of passes.
-
-    Each job has its own offsets and state. The result is both tables, labelled by `window_type`.
-    """
-    jobs = {
+def customer_window_jobs(workspace: Workspace, records: DataFrame) -> dict[Windows, AppendJob]:
+    """The tumbling and the sliding job on one subscription, each with its own offsets and state."""
+    return {
         windows: customer_totals_job(workspace, records, windows)
         for windows in (CUSTOMER_TUMBLING, CUSTOMER_SLIDING)
     }
+
+
+def follow_topic(
+    workspace: Workspace, records: DataFrame, passes: int, pause: timedelta
+) -> DataFrame:
+    """Both window tables, labelled by `window_type`, after a bounded number of passes."""
+    jobs = customer_window_jobs(workspace, records)
     run_passes(ticks(passes, pause), *jobs.values())
     return stack_by_kind({windows: job.table.read() for windows, job in jobs.items()})
 
@@ -92,7 +95,7 @@ def live_broker_subscription(
     spark: SparkSession,
     data_dir: str,
     broker: Broker | None = None,
-    topic: str = "customer_orders",
+    topic: str = CUSTOMER_TOPIC,
     passes: int = 6,
     pause: timedelta = timedelta(seconds=15),
 ) -> DataFrame:

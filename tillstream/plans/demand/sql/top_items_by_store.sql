@@ -6,7 +6,7 @@ WITH first_orders AS (
 sales AS (
     SELECT store_id, (timezone('UTC', order_ts) + INTERVAL 330 MINUTE)::DATE AS order_date,
         item.item_id, coalesce(sum(item.qty), 0)::BIGINT AS units_sold,
-        coalesce(sum(item.qty * item.unit_price), 0) AS revenue
+        coalesce(sum(item.qty::BIGINT * item.unit_price), 0) AS revenue
     FROM (SELECT store_id, order_ts, unnest(items) AS item FROM first_orders)
     WHERE item.item_id IS NOT NULL
     GROUP BY ALL

@@ -10,7 +10,7 @@ versions AS (
     SELECT * FROM stores UNION ALL BY NAME SELECT * FROM store_changes
 )
 SELECT file_name, line_no, item_no::INT AS item_no, order_id, passed.store_id, item.item_id,
-    item.qty * item.unit_price AS line_amount, pass_start, city, region
+    item.qty::BIGINT * item.unit_price AS line_amount, pass_start, city, region
 FROM passed LEFT JOIN versions ON versions.store_id = passed.store_id
     AND coalesce(changed_at, '-infinity') < pass_start + INTERVAL 8 HOUR
 QUALIFY row_number() OVER (

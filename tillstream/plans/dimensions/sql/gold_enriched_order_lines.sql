@@ -5,7 +5,8 @@ WITH lines AS (
 )
 SELECT file_name, line_no, item_no::INT AS item_no, order_id, store_id, order_ts AS event_time,
     (timezone('UTC', order_ts) + INTERVAL 330 MINUTE)::DATE AS order_date,
-    item.item_id, item.qty, item.unit_price, item.qty * item.unit_price AS line_amount,
+    item.item_id, item.qty, item.unit_price,
+    item.qty::BIGINT * item.unit_price AS line_amount,
     city, region, item_name, category
 FROM lines
 LEFT JOIN stores USING (store_id)

@@ -5,7 +5,7 @@ WITH first_orders AS (
 )
 SELECT order_id, store_id, order_total, coalesce(len(items), 0) AS line_count,
     coalesce(list_sum([item.qty FOR item IN items]), 0)::BIGINT AS units_sold,
-    coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS revenue,
+    coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS revenue,
     order_total - revenue AS difference,
     CASE WHEN line_count = 0 THEN 'NO_ITEMS'
         WHEN list_bool_or([item.qty IS NULL OR item.unit_price IS NULL FOR item IN items])

@@ -5,7 +5,7 @@ WITH first_orders AS (
 ),
 changed AS (
     SELECT change_id, store_id, city, region,
-        coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS amount
+        coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS amount
     FROM first_orders JOIN store_changes USING (store_id)
     WHERE changed_at <= landed_at
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1

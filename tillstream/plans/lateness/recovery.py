@@ -13,10 +13,10 @@ from tillstream.schemas import DATE, INSTANT, LONG, MONEY_SUM, ORDER, TEXT, stru
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
 from tillstream.storage.journal import Journal
-from tillstream.storage.tables import BATCH, BatchTable, KeyedTable
+from tillstream.storage.tables import BATCH, BatchTable, KeyedTable, write_split
 from tillstream.storage.workspace import Workspace, materialize
 from tillstream.streaming.cutoff import RunningCutoff
-from tillstream.streaming.jobs import BatchwiseJob, cached
+from tillstream.streaming.jobs import BatchwiseJob
 from tillstream.streaming.passes import run_passes
 
 DAILY_REVENUE = struct(
@@ -46,19 +46,17 @@ class LateOrderSplit(BatchwiseJob):
         self._cutoff = RunningCutoff(workspace, self.name, "order_ts", delay)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        cutoff = self._cutoff.entering(batch_id)
-        late = F.coalesce(F.col("order_ts") <= cutoff, F.lit(False))
-        with cached(batch):
-            self._cutoff.advance(batch, batch_id)
-            self.kept.write(batch.where(~late), batch_id)
-            self.late.write(batch.where(late).withColumn("cutoff", cutoff), batch_id)
+        rows = batch.withColumn("cutoff", self._cutoff.entering(batch_id))
+        write_split(rows, F.col("order_ts") <= F.col("cutoff"), self.kept, self.late, batch_id)
+        self._cutoff.advance(self.kept.read_batch(batch_id), batch_id)
 
     def captured(self) -> DataFrame:
         """The late rows, with how late each was and whether an earlier pass had kept its id."""
         late = self.late.history()
         late_ids = materialize(late.select("order_id").distinct())
+        kept_ids = self.kept.history().select("order_id", BATCH)
         first_kept = materialize(
-            lookup_join(self.kept.history().select("order_id", BATCH), late_ids, ["order_id"], "semi")
+            lookup_join(kept_ids, late_ids, ["order_id"], "left_semi")
             .groupBy("order_id")
             .agg(F.min(BATCH).alias("first_kept_in"))
         )
@@ -98,7 +96,8 @@ class DailyRevenue:
 
         new_rows = rows.where(F.col(BATCH) >= start)
         touched = F.col("order_date").isin(new_rows.agg(F.collect_set("order_date")).first()[0])
-        self.table.write(daily_totals(rows.where(touched)).subtract(self.table.read().where(touched)))
+        current = self.table.read().where(touched)
+        self.table.write(daily_totals(rows.where(touched)).subtract(current))
         self._progress.write({"next_batch": end})
 
 

@@ -15,7 +15,7 @@ marked AS (
 ),
 messages AS (
     SELECT order_id, store_id, channel, payment_method, order_ts, currency, order_total, items,
-        coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS revenue,
+        coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS revenue,
         bool_or(NOT late) AS streamed
     FROM marked GROUP BY ALL
 )

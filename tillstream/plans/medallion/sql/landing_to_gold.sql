@@ -28,7 +28,7 @@ successes AS (
 ),
 settled AS (
     SELECT store_id,
-        coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS revenue,
+        coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS revenue,
         time_bucket(INTERVAL 1 MINUTE, order_ts) + INTERVAL 3 MINUTE <= max(order_ts) OVER ()
             AS closed,
         order_ts + INTERVAL 17 MINUTE < max(order_ts) OVER ()

@@ -6,13 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import aggregate_matches
-from tillstream.plans.messages import successful_payments
 from tillstream.plans.payments.matching import STANDARD_RULES, MatchRules, PaymentCheck
 from tillstream.schemas import INSTANT, TEXT, struct
 from tillstream.sources.archive import Archive
 from tillstream.storage.journal import Journal
-from tillstream.storage.tables import KeyedTable, Table
+from tillstream.storage.tables import KeyedTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.reports import PassReport
 
@@ -29,22 +27,21 @@ class EarlyUnpaidAlerts:
     def __init__(
         self,
         workspace: Workspace,
-        orders: Table,
-        payments: Table,
+        orders: DataFrame,
+        payments: DataFrame,
         horizon: timedelta = ALERT_HORIZON,
         rules: MatchRules = STANDARD_RULES,
     ):
         if horizon > rules.limit:
             raise ValueError("the alert horizon must not be longer than the payment limit")
         self.workspace = workspace
-        self._payments = payments
-        self._limit = rules.limit
+        self._rules = rules
         alert_ts = (F.col("order_ts") + horizon).alias("alert_ts")
         self._check = PaymentCheck(
             workspace,
             "unpaid_alerts",
-            orders.stream(),
-            payments.stream(),
+            orders,
+            payments,
             replace(rules, limit=horizon),
             paid=False,
             columns=("order_digest", "order_id", "store_id", "order_ts", "order_total", alert_ts),
@@ -66,30 +63,32 @@ class EarlyUnpaidAlerts:
         return report
 
     def _follow_up(self, cutoff: datetime) -> None:
-        alerts, payments = self.alerts.read(), self._payments.read()
+        alerts, witnesses = self.alerts.read(), self._check.witnesses.read()
         if previous := self._followed_up.latest():
-            oldest_open = datetime.fromisoformat(previous["cutoff"]) - self._limit
+            oldest_open = datetime.fromisoformat(previous["cutoff"]) - self._rules.limit
             alerts = alerts.where(F.col("order_ts") >= oldest_open)
-            payments = payments.where(F.col("payment_ts") >= oldest_open)
-        self.outcomes.write(alert_outcomes(alerts, payments, self._limit, cutoff))
+            witnesses = witnesses.where(F.col("payment_ts") >= oldest_open)
+        self.outcomes.write(alert_outcomes(alerts, witnesses, self._rules, cutoff))
         self._followed_up.write({"cutoff": cutoff})
 
 
 def alert_outcomes(
-    alerts: DataFrame, payments: DataFrame, limit: timedelta, cutoff: datetime
+    alerts: DataFrame, witnesses: DataFrame, rules: MatchRules, cutoff: datetime
 ) -> DataFrame:
-    """Mark each alert `FALSE_ALARM` if paid after all, `CONFIRMED` if overdue, or else `OPEN`."""
-    paid_at, deadline = F.col("payment_ts"), F.col("order_ts") + limit
-    in_time = (paid_at > F.col("alert_ts")) & (paid_at <= deadline)
-    followed_up = aggregate_matches(
-        alerts,
-        successful_payments(payments).select("order_id", "payment_ts"),
-        ["order_id"],
-        F.min(F.when(in_time, paid_at)).alias("paid_ts"),
+    """Mark each alert `FALSE_ALARM` if paid after all, `CONFIRMED` if overdue, or else `OPEN`.
+
+    An alerted order saw no payment for a whole horizon, so its next one is the first of a
+    horizon-long block. The `witnesses` of the alerting join hold all of those, and only a few per
+    block, so an id with many alerts and many payments never has all its pairs formed.
+    """
+    followed_up = (
+        rules.condition.join(alerts, witnesses, "left_outer")
+        .groupBy(*alerts.columns)
+        .agg(F.min("payment_ts").alias("paid_ts"))
     )
     outcome = (
         F.when(F.col("paid_ts").isNotNull(), "FALSE_ALARM")
-        .when(deadline < cutoff, "CONFIRMED")
+        .when(F.col("order_ts") + rules.limit < cutoff, "CONFIRMED")
         .otherwise("OPEN")
     )
     return followed_up.withColumn("outcome", outcome)
@@ -102,8 +101,8 @@ def early_unpaid_alerts(
     archive = Archive(spark, data_dir)
     job = EarlyUnpaidAlerts(
         archive.workspace("order_events", "payment_events"),
-        archive.table("order_events"),
-        archive.table("payment_events"),
+        archive.stream("order_events"),
+        archive.stream("payment_events"),
         horizon,
     )
     job.run_pass()

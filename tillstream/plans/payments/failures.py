@@ -13,9 +13,11 @@ from tillstream.plans.messages import failed, succeeded, valid_payments
 from tillstream.schemas import PAYMENT
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import Archive
+from tillstream.storage.tables import BatchTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.bursts import Burst
-from tillstream.streaming.jobs import AppendJob, TransformJob
+from tillstream.streaming.cutoff import RunningCutoff
+from tillstream.streaming.jobs import AppendJob, BatchwiseJob, cached
 from tillstream.streaming.reports import PassReport
 
 RATE_WINDOWS = Windows(timedelta(minutes=10))
@@ -23,6 +25,29 @@ RATE_WINDOWS = Windows(timedelta(minutes=10))
 _ATTEMPT = ("order_id", "payment_id", "payment_ts")
 
 
+class _ContendingAttempts(BatchwiseJob):
+    """Appends the instants of distinct failed attempts that could be part of a burst."""
+
+    def __init__(self, workspace: Workspace, payments: DataFrame, burst: Burst, delay: timedelta):
+        failures = payments.where(failed() & all_present(*_ATTEMPT)).select(*_ATTEMPT)
+        rows = distinct_by_key_and_time(failures, ["order_id", "payment_id"], "payment_ts", delay)
+        super().__init__(workspace, "failed_attempts", rows)
+        self.table = BatchTable(workspace, self.name, burst.leading_instants(rows).schema)
+        self._burst = burst
+        self._delay = delay
+        self._cutoff = RunningCutoff(workspace, self.name, "payment_ts", delay)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._cutoff.advance(batch, batch_id)
+            contenders = self._burst.contenders(
+                self._burst.leading_instants(batch),
+                newest_before=self._cutoff.entering(batch_id) + self._delay,
+                cutoff=self._cutoff.entering(batch_id + 1),
+            )
+            self.table.write(contenders, batch_id)
+
+
 class FailedPaymentAlerts:
     """Appends one alert per order whose failed attempts reach `threshold` within `span`.
 
@@ -40,11 +65,7 @@ class FailedPaymentAlerts:
     ):
         self.workspace = workspace
         burst = Burst("order_id", "payment_ts", threshold, span)
-        failures = payments.where(failed() & all_present(*_ATTEMPT)).select(*_ATTEMPT)
-        attempts = distinct_by_key_and_time(
-            failures, ["order_id", "payment_id"], "payment_ts", delay
-        )
-        self._reduce = TransformJob(workspace, "failed_attempts", attempts, burst.leading_instants)
+        self._reduce = _ContendingAttempts(workspace, payments, burst, delay)
         alerts = burst.first_per_key(self._reduce.table.stream(), delay).withColumnsRenamed(
             {"reached_at": "alert_ts", "events": "failed_attempts", "began_at": "first_failed_ts"}
         )

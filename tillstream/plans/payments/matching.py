@@ -126,6 +126,7 @@ class PaymentCheck:
         )
         self._join = AppendJob(workspace, name, checked.select(*columns))
         self.table = self._join.table
+        self.witnesses = self._reduce.table
         self.reports = self._join.reports
 
     def run_pass(self, delivery: int | None = None) -> PassReport:

@@ -5,7 +5,7 @@ WITH first_orders AS (
 ),
 nearby AS (
     SELECT order_ts,
-        coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS revenue,
+        coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS revenue,
         time_bucket(INTERVAL 1 MINUTE, order_ts) + to_minutes(unnest([0, 1])) AS boundary_ts
     FROM first_orders
 ),

@@ -24,7 +24,7 @@ placed AS (
     FROM kept
 )
 SELECT store_id, window_start, window_start + INTERVAL 2 MINUTE AS window_end,
-    sum(coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0)) AS revenue,
+    sum(coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0)) AS revenue,
     count(*) AS order_count,
     sum(coalesce(list_sum([item.qty FOR item IN items]), 0))::BIGINT AS units_sold
 FROM placed

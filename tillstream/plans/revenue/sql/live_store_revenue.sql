@@ -9,7 +9,8 @@ additions AS (
     SELECT pass_start, store_id,
         (timezone('UTC', order_ts) + INTERVAL 330 MINUTE)::DATE AS order_date,
         count(*) AS orders,
-        sum(coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0)) AS amount,
+        sum(coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0))
+            AS amount,
         sum(coalesce(list_sum([item.qty FOR item IN items]), 0)) AS units
     FROM new_orders GROUP BY ALL
 )

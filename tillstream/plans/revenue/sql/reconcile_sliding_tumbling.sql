@@ -6,7 +6,7 @@ WITH messages AS (
 ),
 placed AS (
     SELECT store_id, max(order_ts) OVER () - INTERVAL 2 MINUTE AS cutoff,
-        coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0) AS revenue,
+        coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0) AS revenue,
         time_bucket(INTERVAL 1 MINUTE, order_ts) + INTERVAL 1 MINUTE AS minute_end,
         [time_bucket(INTERVAL 30 SECOND, order_ts) + to_seconds(n) FOR n IN [30, 60, 90, 120]]
             AS sliding_ends

@@ -8,7 +8,7 @@ lines AS (
     SELECT store_id, order_ts, unnest(items) AS item FROM messages
 )
 SELECT region, category, time_bucket(INTERVAL 10 MINUTE, order_ts) AS window_start,
-    count(*) AS line_count, coalesce(sum(item.qty * item.unit_price), 0) AS revenue,
+    count(*) AS line_count, coalesce(sum(item.qty::BIGINT * item.unit_price), 0) AS revenue,
     coalesce(sum(item.qty), 0)::BIGINT AS units_sold
 FROM lines
 LEFT JOIN stores USING (store_id)

@@ -6,7 +6,8 @@ WITH messages AS (
 ),
 minutes AS (
     SELECT store_id, time_bucket(INTERVAL 1 MINUTE, order_ts) AS minute_start, count(*) AS orders,
-        sum(coalesce(list_sum([item.qty * item.unit_price FOR item IN items]), 0)) AS amount,
+        sum(coalesce(list_sum([item.qty::BIGINT * item.unit_price FOR item IN items]), 0))
+            AS amount,
         sum(coalesce(list_sum([item.qty FOR item IN items]), 0)) AS units
     FROM messages GROUP BY ALL
 )

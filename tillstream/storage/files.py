@@ -63,6 +63,11 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def publish(self, draft: str, target: str) -> None:
+        """Rename `draft` to `target`, unless an earlier attempt has already put one there."""
+        if not self.exists(target):
+            self.move(draft, target)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -100,5 +105,4 @@ class Files:
         """
         with self.temporary(target.rsplit("/", 1)[0]) as draft:
             yield draft
-            if not self.exists(target):
-                self.move(draft, target)
+            self.publish(draft, target)

@@ -8,7 +8,7 @@ kinds of batch table differ only in how they read those folders.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,23 +55,23 @@ class BatchTable(Table):
         self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
         super().__init__(workspace.spark, workspace.folder("tables", name), schema)
-        self._files = workspace.files
-        self._partition_by = list(partition_by)
+        self.files = workspace.files
+        self.partition_by = list(partition_by)
         types = {field.name: field.dataType for field in self.schema}
         in_folder_names = {BATCH: LONG} | {name: types.pop(name) for name in partition_by}
         self._stored_schema = struct(**types, **in_folder_names)
 
     def batch_ids(self) -> list[int]:
         """The numbers of the batches written so far, ascending."""
-        return self._files.numbers(self.path, f"{BATCH}=")
+        return self.files.numbers(self.path, f"{BATCH}=")
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish `rows` as the batch `batch_id`, by default the next. An existing batch stays."""
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
         # A retried batch is computed all the same: only then does its stream save its state.
-        with self._files.publishing(f"{self.path}/{BATCH}={batch_id}") as draft:
-            rows.select(*self.schema.names).write.partitionBy(self._partition_by).parquet(draft)
+        with self.files.publishing(self.batch_path(batch_id)) as draft:
+            rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(draft)
 
     def history(self, before: int | None = None) -> DataFrame:
         """Every row written, with its `batch`; with `before`, only those of earlier batches."""
@@ -82,6 +82,15 @@ class BatchTable(Table):
         """The table now or, for a batch that may be a retry, as it was `before` that batch."""
         return self.history(before).drop(BATCH)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the files of the others."""
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(self.batch_path(batch_id)).select(*self.schema.names)
+
+    def batch_path(self, batch_id: int) -> str:
+        """The folder of a batch."""
+        return f"{self.path}/{BATCH}={batch_id}"
+
 
 class SnapshotTable(BatchTable):
     """A table that each batch replaces. Readers keep the version they started with."""
@@ -89,7 +98,7 @@ class SnapshotTable(BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one `before` a batch; empty if there is none."""
         versions = [number for number in self.batch_ids() if before is None or number < before]
-        return self.history().where(F.col(BATCH).isin(versions[-1:])).drop(BATCH)
+        return self.read_batch(versions[-1]) if versions else super().read().limit(0)
 
 
 class KeyedTable(BatchTable):
@@ -109,3 +118,28 @@ class KeyedTable(BatchTable):
             .select(*self.keys, "latest.*")
             .select(*self.schema.names)
         )
+
+
+def write_split(
+    rows: DataFrame, divert: Column, main: BatchTable, side: BatchTable, batch_id: int
+) -> None:
+    """Publish the rows that meet `divert` in `side` and all others in `main`, reading them once.
+
+    Two writes would compute the rows twice, or cache them all. Here one write sorts them into two
+    folders, which then become the tables' batches. The tables must be partitioned alike. A column
+    that only one of them declares is all null in the files of the other.
+    """
+    diverted = F.coalesce(divert, F.lit(False))
+
+    def where_declared(name: str) -> Column:
+        declared = F.when(diverted, name in side.schema.names).otherwise(name in main.schema.names)
+        return F.when(declared, F.col(name)).alias(name)
+
+    names = dict.fromkeys([*main.schema.names, *side.schema.names])
+    labelled = rows.select(*map(where_declared, names), diverted.alias("diverted"))
+    files = main.files
+    with files.temporary(main.path) as draft:
+        labelled.write.partitionBy("diverted", *main.partition_by).parquet(draft)
+        for table, folder in ((main, f"{draft}/diverted=false"), (side, f"{draft}/diverted=true")):
+            files.make_folder(folder)
+            files.publish(folder, table.batch_path(batch_id))

@@ -11,7 +11,7 @@ from datetime import timedelta
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, BooleanType
@@ -51,6 +51,21 @@ class Burst:
             .drop("rank")
         )
 
+    def contenders(self, instants: DataFrame, newest_before: Column, cutoff: Column) -> DataFrame:
+        """The `leading_instants` of a micro-batch that could be part of a burst.
+
+        Those are the instants of keys with enough events in the batch itself, and those within a
+        span of another batch: of `newest_before` it, or of the `cutoff` that it leaves behind.
+        Of a long backlog, only a small part has to go through Python.
+        """
+        time = F.col(self.event_time)
+        near_other_batch = (time - self.span <= newest_before) | (time + self.span >= cutoff)
+        return (
+            instants.withColumn("in_batch", F.sum("events").over(Window.partitionBy(self.key)))
+            .where((F.col("in_batch") >= self.threshold) | near_other_batch)
+            .drop("in_batch")
+        )
+
     def first_per_key(self, instants: DataFrame, delay: timedelta) -> DataFrame:
         """From a stream of `leading_instants`: `key`, `reached_at`, `events` and `began_at`.
 

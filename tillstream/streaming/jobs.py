@@ -14,13 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.times import interval_text
 from tillstream.storage.journal import Journal
-from tillstream.storage.tables import BatchTable, KeyedTable, SnapshotTable, Table
+from tillstream.storage.tables import BatchTable, KeyedTable, SnapshotTable, Table, write_split
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.reports import PASS_REPORT, PassReport
-from tillstream.streaming.tuning import REQUIRED_SETTINGS, applied
+from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, applied
 
 logger = logging.getLogger(__name__)
 
+_REPORTS = "pass_reports"
+
 
 class StreamJob(ABC):
     """A named stream in a workspace.
@@ -35,7 +37,7 @@ class StreamJob(ABC):
         self.workspace = workspace
         self.name = name
         self.rows = rows
-        self.reports = Journal(workspace, f"pass_reports/{name}", PASS_REPORT)
+        self.reports = Journal(workspace, f"{_REPORTS}/{name}", PASS_REPORT)
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process all that has arrived, stop, and keep a report labelled with `delivery`."""
@@ -114,7 +116,12 @@ class BatchwiseJob(StreamJob):
         """Write one micro-batch. After a failure it is called again with the same arguments."""
 
     def open_sink(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.foreachBatch(self.write_batch).start()
+        def write(batch: DataFrame, batch_id: int) -> None:
+            for key, value in BATCH_WRITE_SETTINGS.items():
+                batch.sparkSession.conf.set(key, value)
+            self.write_batch(batch, batch_id)
+
+        return writer.foreachBatch(write).start()
 
 
 class TransformJob(BatchwiseJob):
@@ -183,9 +190,13 @@ class QuarantineJob(BatchwiseJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.write(batch.where(F.col("reason").isNull()), batch_id)
-            self.quarantine.write(batch.where(F.col("reason").isNotNull()), batch_id)
+        write_split(batch, F.col("reason").isNotNull(), self.table, self.quarantine, batch_id)
+
+
+def all_pass_reports(workspace: Workspace) -> DataFrame:
+    """The reports of every pass of every job in a workspace."""
+    reader = workspace.spark.read.schema(PASS_REPORT).option("recursiveFileLookup", True)
+    return reader.json(Journal(workspace, _REPORTS, PASS_REPORT).path)
 
 
 @contextmanager

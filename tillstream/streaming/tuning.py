@@ -25,6 +25,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For the writes that a job makes itself, in the stream's own copy of the session.
+BATCH_WRITE_SETTINGS = {
+    # A task can then fill a few folders at once, without first sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 # Keeps state on the executors' disks instead of their heaps, and uploads only its changes.
 LARGE_STATE_SETTINGS = {
     _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -49,18 +55,30 @@ def settings_for_input(spark: SparkSession, input_bytes: int, root: str) -> dict
     cores = spark.sparkContext.defaultParallelism
     worthwhile = min(int(spark.conf.get(_PARTITIONS)), input_bytes // _LEAST_PARTITION_BYTES)
     needed = min(input_bytes // _MOST_PARTITION_BYTES, cores * _MOST_PARTITIONS_PER_CORE)
-    settings = {_PARTITIONS: str(max(2, worthwhile, needed))}
-
-    outgrows_heap = input_bytes > cores * _HEAP_STATE_INPUT_PER_CORE
-    if outgrows_heap and spark.conf.get(_STATE_STORE, None) is None:
-        settings |= LARGE_STATE_SETTINGS
-    if root.startswith("file:") and spark.conf.get(_CHECKPOINT_FILES, None) is None:
-        # On a mounted disk, the default manager starts helper processes for every rename.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings[_CHECKPOINT_FILES] = manager
+    settings = {_PARTITIONS: str(max(2, worthwhile, needed))} | _checkpoint_settings(spark, root)
+    if input_bytes > cores * _HEAP_STATE_INPUT_PER_CORE:
+        settings |= _unless_chosen(spark, LARGE_STATE_SETTINGS)
     return settings
 
 
+def settings_for_live_input(spark: SparkSession, root: str) -> dict[str, str]:
+    """Settings for streams under `root` whose input has no end, and whose state may be large."""
+    return _checkpoint_settings(spark, root) | _unless_chosen(spark, LARGE_STATE_SETTINGS)
+
+
+def _checkpoint_settings(spark: SparkSession, root: str) -> dict[str, str]:
+    if not root.startswith("file:"):
+        return {}
+    # On a mounted disk, the default manager starts helper processes for every rename.
+    manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    return _unless_chosen(spark, {_CHECKPOINT_FILES: manager})
+
+
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    with _session_lock:
+        return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set `settings` for the block. A stream started inside it keeps its own copy of them."""
