@@ -5,6 +5,9 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstream.schemas import INSTANT
 
 ColumnOrName = Column | str
 
@@ -33,13 +36,16 @@ def floor_div(number: ColumnOrName, step: int) -> Column:
     return F.call_function("div", floor_to(number, step), F.lit(step))
 
 
-def digest(*columns: ColumnOrName) -> Column:
-    """A 32-byte identity of the named values, in which null equals only null.
+def digest(fields: StructType) -> Column:
+    """A 32-byte identity of the values in the columns `fields`, in which null equals only null.
 
     Shuffles and state stores carry it in place of a message with its list of items.
     """
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+    values = (
+        F.unix_micros(field.name).alias(field.name) if field.dataType == INSTANT else field.name
+        for field in fields
+    )
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def latency_quantiles(millis: ColumnOrName) -> list[Column]:

@@ -47,17 +47,20 @@ def raw_fields(text: Column, schema: T.StructType) -> Column:
 def typed_fields(raw: Column, schema: T.StructType, quoted_numbers: bool = False) -> list[Column]:
     """One column per declared field of `raw_fields`; null where the value does not convert.
 
-    Text such as `"12.50"` counts as a number only with `quoted_numbers`.
+    In a top-level field, text such as `"12.50"` counts as a number only with `quoted_numbers`.
     """
-    columns = []
-    for field in schema:
-        value = raw[field.name]
-        if field.dataType == INSTANT:
-            value = parse_iso_instant(value)
-        elif field.dataType != TEXT:
-            value = _convert(value, field.dataType, quoted_numbers)
-        columns.append(value.alias(field.name))
-    return columns
+
+    def convert(value: Column, target: T.DataType) -> Column:
+        if target == TEXT:
+            return value
+        if target == INSTANT:
+            return parse_iso_instant(value)
+        if isinstance(target, T.ArrayType):
+            return _convert_records(value, target.elementType)
+        # JSON text keeps the quotes of a string, which then fails the cast to a number.
+        return (value.try_cast(TEXT) if quoted_numbers else F.to_json(value)).try_cast(target)
+
+    return [convert(raw[field.name], field.dataType).alias(field.name) for field in schema]
 
 
 def field_types(text: Column) -> Column:
@@ -110,23 +113,7 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _convert(value: Column, target: T.DataType, quoted_numbers: bool) -> Column:
-    if target == TEXT:
-        return value.try_cast(TEXT)
-    if isinstance(target, T.ArrayType):
-        return _convert_records(value, target.elementType, quoted_numbers)
-    # JSON text keeps the quotes of a string, which then fails the cast to a number.
-    digits = value.try_cast(TEXT) if quoted_numbers else F.to_json(value)
-    return digits.try_cast(target)
-
-
-def _convert_records(value: Column, record: T.StructType, quoted_numbers: bool) -> Column:
-    def convert_record(element: Column) -> Column:
-        fields = [
-            _convert(element[field.name], field.dataType, quoted_numbers).alias(field.name)
-            for field in record
-        ]
-        return F.when(element.isNotNull(), F.struct(*fields))
-
-    unconverted = T.ArrayType(struct(**dict.fromkeys(record.names, T.VariantType())))
-    return F.transform(value.try_cast(unconverted), convert_record)
+def _convert_records(value: Column, record: T.StructType) -> Column:
+    # A direct cast would read `true` as 1 and cut 2.5 down to a whole number. Text does neither.
+    as_text = T.ArrayType(struct(**dict.fromkeys(record.names, TEXT)))
+    return value.try_cast(as_text).try_cast(T.ArrayType(record))

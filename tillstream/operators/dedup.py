@@ -39,7 +39,7 @@ def distinct_by_key(
 
     The price is state that never shrinks: with no time in the key, Spark cannot expire it.
     """
-    distinct = _bounded(rows, keys, event_time, delay).dropDuplicates(list(keys))
+    distinct = thin_out_copies(rows, keys, event_time, delay).dropDuplicates(list(keys))
     # Unless something downstream uses the event time, the optimizer prunes it before the
     # deduplication, which then lets late rows through.
     return distinct.where(F.col(event_time).isNotNull())
@@ -53,7 +53,7 @@ def distinct_by_key_and_time(
     A pair is forgotten when the cutoff passes it, since any further copy would be late anyway.
     """
     pair = [*keys, event_time]
-    return _bounded(rows, pair, event_time, delay).dropDuplicates(pair)
+    return thin_out_copies(rows, pair, event_time, delay).dropDuplicates(pair)
 
 
 def distinct_within_delay(
@@ -64,7 +64,8 @@ def distinct_within_delay(
     A key is remembered until the cutoff is `delay` past its emitted row. State stays bounded,
     and a key that returns after that is emitted again.
     """
-    return _bounded(rows, keys, event_time, delay).dropDuplicatesWithinWatermark(list(keys))
+    thinned = thin_out_copies(rows, keys, event_time, delay)
+    return thinned.dropDuplicatesWithinWatermark(list(keys))
 
 
 def distinct_when_final(rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame:
@@ -77,9 +78,14 @@ def distinct_when_final(rows: DataFrame, event_time: str, delay: timedelta) -> D
     return bounded.groupBy(*rows.columns).count().drop("count")
 
 
-def _bounded(rows: DataFrame, keys: Sequence[str], event_time: str, delay: timedelta) -> DataFrame:
-    # The newest copy stands for the others: it is late only if they all are, and it moves the
-    # cutoff as far as they would.
+def thin_out_copies(
+    rows: DataFrame, keys: Sequence[str], event_time: str, delay: timedelta
+) -> DataFrame:
+    """Set the lateness bound and drop most copies of a hot key, without a shuffle or any state.
+
+    The newest copy stands for the others: it is late only if they all are, and it moves the
+    cutoff as far as they would.
+    """
     combined = _combine_copies(rows, keys, newest_by=event_time)
     return combined.withWatermark(event_time, interval_text(delay))
 

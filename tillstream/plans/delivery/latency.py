@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import all_present, latency_quantiles
 from tillstream.functions.times import micros, millis_between
 from tillstream.operators.as_of import join_next
-from tillstream.plans.messages import ARRIVAL, first_orders, valid_orders
+from tillstream.plans.messages import ARRIVAL, both_topics, first_orders, valid_orders
+from tillstream.schemas import ORDERS, PAYMENTS
 from tillstream.sources.archive import Archive
 
 # Each hop, with the times at which it starts and ends.
@@ -25,13 +26,10 @@ _SPANS = HOPS | {"total": ("order_ts", "finished_at")}
 _RUN_SLOT = timedelta(minutes=10)
 
 
-def order_hops(order_rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per order: the first successful run after it landed, and milliseconds on each hop."""
+def with_ingesting_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the id and times of the first successful run that started at or after `landed_at`."""
     successful = runs.where((F.col("outcome") == "SUCCEEDED") & all_present("finished_at"))
-    rows = valid_orders(order_rows).select(
-        "order_id", "order_ts", "produced_at", "consumed_at", *ARRIVAL
-    )
-    picked_up = join_next(
+    return join_next(
         rows,
         successful.drop("outcome"),
         F.unix_micros("landed_at"),
@@ -39,6 +37,14 @@ def order_hops(order_rows: DataFrame, runs: DataFrame) -> DataFrame:
         micros(_RUN_SLOT),
         tie_break=F.col("run_id"),
     )
+
+
+def order_hops(order_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per order: the run that took it in, and milliseconds on each hop."""
+    rows = valid_orders(order_rows).select(
+        "order_id", "order_ts", "produced_at", "consumed_at", *ARRIVAL
+    )
+    picked_up = with_ingesting_run(rows, runs)
     durations = (millis_between(*ends).alias(f"{name}_ms") for name, ends in _SPANS.items())
     longest = F.greatest(*(f"{name}_ms" for name in HOPS))
     slowest = F.coalesce(*(F.when(F.col(f"{name}_ms") == longest, name) for name in HOPS))
@@ -65,6 +71,29 @@ def hop_percentiles(hops: DataFrame) -> DataFrame:
     )
 
 
+def run_workloads(order_rows: DataFrame, payment_rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each scheduled run with the rows that it took in, and the longest that one had waited.
+
+    A run that failed or was skipped takes in nothing, so its share shows in the next good one.
+    """
+    topic = F.col("topic")
+    taken = (
+        with_ingesting_run(both_topics(order_rows, payment_rows, "landed_at"), runs)
+        .groupBy("run_id")
+        .agg(
+            F.count_if(topic == ORDERS.name).alias("order_rows"),
+            F.count_if(topic == PAYMENTS.name).alias("payment_rows"),
+            F.max(millis_between("landed_at", "started_at")).alias("longest_wait_ms"),
+        )
+    )
+    duration = millis_between("started_at", "finished_at").alias("duration_ms")
+    return (
+        runs.select("run_id", "started_at", "outcome", duration)
+        .join(taken, "run_id", "left")
+        .fillna(0, ["order_rows", "payment_rows"])
+    )
+
+
 def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order traced from till to silver table, naming its slowest hop."""
     archive = Archive(spark, data_dir)
@@ -74,3 +103,11 @@ def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def hop_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hop dominates end-to-end latency, and how low each can go."""
     return hop_percentiles(hop_latency(spark, data_dir))
+
+
+def ingest_run_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the scheduled job, with the rows that each run took in."""
+    archive = Archive(spark, data_dir)
+    return run_workloads(
+        archive.read("order_events"), archive.read("payment_events"), archive.read("ingest_runs")
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_present
-from tillstream.functions.times import block_start
+from tillstream.functions.times import block_start, millis_between
 from tillstream.operators.dedup import distinct_by_key, first_rows
 from tillstream.operators.joins import lookup_join
-from tillstream.plans.messages import ARRIVAL, valid_orders
+from tillstream.plans.messages import ARRIVAL, first_orders, valid_orders
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
 from tillstream.storage.tables import BatchTable
@@ -28,6 +28,13 @@ def silver_orders_job(
     return AppendJob(workspace, "silver_orders_by_id", rows)
 
 
+def absent_orders(order_rows: DataFrame, output: DataFrame) -> DataFrame:
+    """The landed orders whose id is not in `output`, with the line that still holds each."""
+    lag = millis_between("order_ts", "landed_at").alias("lag_ms")
+    landed = first_orders(order_rows, "store_id", "order_total", "file_name", "line_no", lag)
+    return landed.join(output, "order_id", "left_anti")
+
+
 class ReplayFreeBronze(BatchwiseJob):
     """Merges landed rows into a table that holds each broker record once, as it first landed.
 
@@ -53,20 +60,23 @@ class ReplayFreeBronze(BatchwiseJob):
 
         Offsets rise, so this keeps nearly all of the table out of the shuffle.
         """
-        lowest = materialize(records.groupBy("partition_no").agg(F.min("offset_no").alias("lowest")))
+        lowest = records.groupBy("partition_no").agg(F.min("offset_no").alias("lowest"))
         stored = self.table.read(before=batch_id).select(*_POSITION)
         recent = F.col("offset_no") >= F.col("lowest")
-        return lookup_join(stored, lowest, ["partition_no"], "left_semi", recent)
+        return lookup_join(stored, materialize(lowest), ["partition_no"], "left_semi", recent)
 
 
-def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order id once, with the pass that emitted it, under the 2-minute lateness cutoff."""
-    archive = Archive(spark, data_dir)
+def _backfill_silver_orders(archive: Archive, *columns: str) -> DataFrame:
     workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace)
+    feed = archive.replay("order_events", workspace, columns)
     job = silver_orders_job(workspace, feed.stream())
     run_passes(feed, job)
-    return job.table.read().select(
+    return job.table.read()
+
+
+def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order id once, with the pass that emitted it, under the 2-minute lateness cutoff."""
+    return _backfill_silver_orders(Archive(spark, data_dir)).select(
         "order_id",
         block_start("landed_at", BACKFILL_BLOCK).alias("pass_start"),
         "order_ts",
@@ -76,6 +86,13 @@ def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orders_missing_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that landed but never reached the deduplicated table, as proof of their loss."""
+    archive = Archive(spark, data_dir)
+    silver = _backfill_silver_orders(archive, "order_id", "order_ts")
+    return absent_orders(archive.read("order_events"), silver)
+
+
 def dedup_bridge_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows as the senders sent them, without what the bridge landed again."""
     archive = Archive(spark, data_dir)

@@ -1,29 +1,23 @@
-"""What the live schedule did to each row and window, and what another delay would have done.
+"""What the live schedule did to each row and window.
 
 Late rows vanish without an error. These analyses work out their fate from the landed history.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import latency_quantiles
-from tillstream.functions.money import sum_count
-from tillstream.functions.times import HOUR, MINUTE, block_start, millis_between
+from tillstream.functions.times import MINUTE, block_start, millis_between
 from tillstream.plans.lateness.timeline import (
     joint_timeline,
     pass_timeline,
     with_first_pass_reaching,
     with_pass_cutoff,
 )
-from tillstream.plans.messages import first_orders, valid_orders, valid_payments
+from tillstream.plans.messages import valid_orders, valid_payments
 from tillstream.settings import ALLOWED_DELAY, SCHEDULE
 from tillstream.sources.archive import Archive
-from tillstream.storage.workspace import materialize
-
-CANDIDATE_DELAY_SECONDS = (30, 60, 120, 300, 480, 600, 1800)
 
 
 def classify_lateness(
@@ -77,70 +71,6 @@ def minute_closings(
     )
 
 
-def delay_tradeoff(
-    rows: DataFrame,
-    candidates: Sequence[int] = CANDIDATE_DELAY_SECONDS,
-    every: timedelta = SCHEDULE,
-) -> DataFrame:
-    """Orders lost and mean wait until publication, per candidate delay in seconds and channel.
-
-    Orders of one channel and minute that survive the same candidates share their fate. They are
-    grouped first, so only those groups are repeated for each candidate.
-    """
-    orders = materialize(first_orders(rows, "channel", "landed_at").drop("order_id"))
-    timeline = pass_timeline(orders, every)
-    delays = F.array(*map(F.lit, candidates))
-    behind_ms = millis_between("order_ts", "cutoff")
-    minute = block_start("order_ts", MINUTE)
-    groups = materialize(
-        with_pass_cutoff(orders, timeline, every, timedelta(0))
-        .groupBy(
-            "channel",
-            minute.alias("minute"),
-            F.array_max(F.filter(delays, lambda seconds: seconds * 1000 <= behind_ms)).alias(
-                "dropped_up_to"
-            ),
-        )
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum(millis_between(minute, "order_ts")).alias("ms_into_minute"),
-        )
-        .withColumn("delay_seconds", F.explode(delays))
-    )
-    due = F.timestamp_add("SECOND", "delay_seconds", F.col("minute") + MINUTE)
-    outcomes = with_first_pass_reaching(groups, "closing", due, timeline, F.col("newest"), every)
-
-    dropped = F.coalesce(F.col("delay_seconds") <= F.col("dropped_up_to"), F.lit(False))
-    published = ~dropped & F.col("closing").isNotNull()
-    ms_to_publication = millis_between("minute", F.col("closing") + every).cast("decimal(20)")
-    waited_ms = F.col("orders") * ms_to_publication - F.col("ms_into_minute")
-    return outcomes.groupBy("delay_seconds", "channel").agg(
-        sum_count("orders").alias("order_count"),
-        sum_count("orders", dropped).alias("dropped_orders"),
-        (sum_count("orders", dropped) / sum_count("orders")).alias("dropped_share"),
-        sum_count("orders", published).alias("published_orders"),
-        F.try_divide(
-            F.sum(F.when(published, waited_ms)).cast("double") / 1000,
-            sum_count("orders", published),
-        ).alias("mean_wait_seconds"),
-    )
-
-
-def landing_lag_percentiles(rows: DataFrame) -> DataFrame:
-    """Percentiles of the time from placing an order to its landing, per channel and hour."""
-    lag = millis_between("order_ts", "landed_at")
-    return (
-        first_orders(rows, "channel", "landed_at")
-        .groupBy("channel", block_start("landed_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if(lag > 60_000).alias("over_minute"),
-            F.max(lag).alias("max_ms"),
-            *latency_quantiles(lag),
-        )
-    )
-
-
 def late_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row as on time, late but inside, or late and outside the cutoff."""
     return classify_lateness(Archive(spark, data_dir).read("order_events"))
@@ -157,13 +87,3 @@ def late_cutoff_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_closing_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass in which each minute became final, and how many rows came too late for it."""
     return minute_closings(Archive(spark, data_dir).read("order_events"))
-
-
-def late_cutoff_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders lost against dashboard delay, for each candidate delay and channel."""
-    return delay_tradeoff(Archive(spark, data_dir).read("order_events"))
-
-
-def lateness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long orders take to land, per channel and hour."""
-    return landing_lag_percentiles(Archive(spark, data_dir).read("order_events"))

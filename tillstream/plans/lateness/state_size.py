@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,14 +19,14 @@ from tillstream.plans.lateness.timeline import (
     with_pass_cutoff,
 )
 from tillstream.plans.messages import successful_payments, valid_orders
-from tillstream.plans.payments.matching import unpaid_orders_job
+from tillstream.plans.payments.matching import UNPAID_ORDERS, UnpaidOrders
 from tillstream.plans.revenue.store_windows import SLIDING, TUMBLING, store_revenue_job
 from tillstream.schemas import ORDER
 from tillstream.settings import ALLOWED_DELAY, PAYMENT_LIMIT, SCHEDULE
 from tillstream.sources.archive import Archive
 from tillstream.sources.replay import deliver_together
 from tillstream.storage.workspace import materialize
-from tillstream.streaming.jobs import AppendJob
+from tillstream.streaming.jobs import AppendJob, all_pass_reports
 from tillstream.streaming.passes import run_passes
 
 # State counts as growing without bound if, in each of this many passes in a row, an operator
@@ -187,7 +186,8 @@ def state_growth_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         AppendJob(workspace, "dedup_by_id", distinct_by_key(*by_id)),
         AppendJob(workspace, "dedup_within_delay", distinct_within_delay(*by_id)),
         store_revenue_job(workspace, orders.stream(), TUMBLING),
-        unpaid_orders_job(workspace, orders.stream(), payments.stream()),
+        store_revenue_job(workspace, orders.stream(), SLIDING),
+        UnpaidOrders(workspace, UNPAID_ORDERS, orders.stream(), payments.stream()),
     ]
     run_passes(deliver_together(orders, payments), *jobs)
-    return state_growth(reduce(DataFrame.unionByName, (job.reports.read() for job in jobs)))
+    return state_growth(all_pass_reports(workspace))

@@ -24,15 +24,15 @@ def up_to_this_pass(*keys: str) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def pass_timeline(orders: DataFrame, every: timedelta) -> DataFrame:
-    """One row per non-empty block of `landed_at`, computed once.
+def pass_timeline(orders: DataFrame, every: timedelta, arrival: str = "landed_at") -> DataFrame:
+    """One row per non-empty block of `arrival`, computed once.
 
     `newest` is the greatest `order_ts` up to and including the pass, and `newest_before` that of
     earlier passes only. Subtracting a delay gives the cutoffs after and during the pass.
     """
     earlier_passes = Window.orderBy("pass_start").rowsBetween(Window.unboundedPreceding, -1)
     return materialize(
-        orders.groupBy(block_start("landed_at", every).alias("pass_start"))
+        orders.groupBy(block_start(arrival, every).alias("pass_start"))
         .agg(F.max("order_ts").alias("newest_in_pass"))
         .select(
             "pass_start",
@@ -43,11 +43,15 @@ def pass_timeline(orders: DataFrame, every: timedelta) -> DataFrame:
 
 
 def with_pass_cutoff(
-    orders: DataFrame, timeline: DataFrame, every: timedelta, delay: timedelta
+    orders: DataFrame,
+    timeline: DataFrame,
+    every: timedelta,
+    delay: timedelta,
+    arrival: str = "landed_at",
 ) -> DataFrame:
     """Add each row's `pass_start`, that pass's `cutoff`, and whether the row is `late` for it."""
     cutoffs = timeline.select("pass_start", (F.col("newest_before") - delay).alias("cutoff"))
-    in_passes = orders.withColumn("pass_start", block_start("landed_at", every))
+    in_passes = orders.withColumn("pass_start", block_start(arrival, every))
     late = F.coalesce(F.col("order_ts") <= F.col("cutoff"), F.lit(False))
     return lookup_join(in_passes, cutoffs, ["pass_start"]).withColumn("late", late)
 

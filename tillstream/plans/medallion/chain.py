@@ -10,9 +10,14 @@ from tillstream.plans.dimensions.enrichment import refreshing_enrichment_job
 from tillstream.plans.dimensions.tables import Dimensions
 from tillstream.plans.ingest.bronze import bronze_from_lines
 from tillstream.plans.medallion.scheduled import INGEST_LEASE, silver_lines_job
-from tillstream.plans.messages import order_digest
-from tillstream.plans.payments.matching import unpaid_orders_job
-from tillstream.plans.revenue.store_windows import SLIDING, TUMBLING, store_revenue_job
+from tillstream.plans.messages import DIGEST, order_digest
+from tillstream.plans.payments.matching import UNPAID_ORDERS, UnpaidOrders
+from tillstream.plans.revenue.store_windows import (
+    SLIDING,
+    TUMBLING,
+    revenue_table_name,
+    store_revenue_of_distinct,
+)
 from tillstream.schemas import ORDERS, PAYMENTS
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import Archive
@@ -40,16 +45,22 @@ class LandingToGold:
         self.bronze_payments = bronze_from_lines(workspace, payment_files, PAYMENTS)
 
         landed = self.bronze_orders.table.stream().select("*", order_digest())
-        distinct = distinct_by_key_and_time(landed, ["order_digest"], "order_ts", ALLOWED_DELAY)
-        self.silver_orders = AppendJob(workspace, "silver_orders", distinct.drop("order_digest"))
+        distinct = distinct_by_key_and_time(landed, [DIGEST], "order_ts", ALLOWED_DELAY)
+        self.silver_orders = AppendJob(workspace, "silver_orders", distinct.drop(DIGEST))
         orders = self.silver_orders.table
         self.silver_lines = silver_lines_job(workspace, orders.stream())
 
-        self.tumbling = store_revenue_job(workspace, orders.stream(), TUMBLING)
-        self.sliding = store_revenue_job(workspace, orders.stream(), SLIDING)
+        self.tumbling, self.sliding = (
+            AppendJob(
+                workspace,
+                revenue_table_name(windows),
+                store_revenue_of_distinct(orders.stream(), windows),
+            )
+            for windows in (TUMBLING, SLIDING)
+        )
         self.enriched = refreshing_enrichment_job(self.dimensions, self.silver_lines.table.stream())
-        self.unpaid = unpaid_orders_job(
-            workspace, orders.stream(), self.bronze_payments.table.stream()
+        self.unpaid = UnpaidOrders(
+            workspace, UNPAID_ORDERS, orders.stream(), self.bronze_payments.table.stream()
         )
         self.layers = (
             (self.bronze_orders, self.bronze_payments),

@@ -15,6 +15,9 @@ from tillstream.settings import ALLOWED_DELAY
 # The columns that sort rows into the order in which they landed.
 ARRIVAL = ("landed_at", "file_name", "line_no")
 
+# The column that stands for a whole order message.
+DIGEST = "order_digest"
+
 
 def valid_orders(rows: DataFrame) -> DataFrame:
     """The order rows that have an id and an event time."""
@@ -43,12 +46,12 @@ def successful_payments(rows: DataFrame) -> DataFrame:
 
 def order_digest() -> Column:
     """The column `order_digest`, equal for rows that agree in all fields of the message."""
-    return digest(*ORDER.names).alias("order_digest")
+    return digest(ORDER).alias(DIGEST)
 
 
 def payment_digest() -> Column:
     """The column `payment_digest`, equal for rows that agree in all fields of the message."""
-    return digest(*PAYMENT.names).alias("payment_digest")
+    return digest(PAYMENT).alias("payment_digest")
 
 
 def order_value() -> list[Column]:
@@ -85,7 +88,7 @@ def final_orders(
     On a stream, rows at or before the cutoff are dropped and the others pass when it reaches them.
     """
     narrow = valid_orders(rows).select(order_digest(), "order_ts", *columns)
-    return distinct_when_final(narrow, "order_ts", delay).drop("order_digest")
+    return distinct_when_final(narrow, "order_ts", delay).drop(DIGEST)
 
 
 def order_lines(rows: DataFrame, *carried: ColumnOrName) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans.payments.matching import STANDARD_RULES, MatchRules, PaymentCheck
+from tillstream.plans.messages import DIGEST
+from tillstream.plans.payments.matching import STANDARD_RULES, MatchRules, UnpaidOrders
 from tillstream.schemas import INSTANT, TEXT, struct
 from tillstream.sources.archive import Archive
 from tillstream.storage.journal import Journal
@@ -36,23 +37,12 @@ class EarlyUnpaidAlerts:
             raise ValueError("the alert horizon must not be longer than the payment limit")
         self.workspace = workspace
         self._rules = rules
-        alert_ts = (F.col("order_ts") + horizon).alias("alert_ts")
-        self._check = PaymentCheck(
-            workspace,
-            "unpaid_alerts",
-            orders,
-            payments,
-            replace(rules, limit=horizon),
-            paid=False,
-            columns=("order_digest", "order_id", "store_id", "order_ts", "order_total", alert_ts),
+        self._check = UnpaidOrders(
+            workspace, "unpaid_alerts", orders, payments, replace(rules, limit=horizon)
         )
         self.alerts = self._check.table
-        self.outcomes = KeyedTable(
-            workspace,
-            "unpaid_alert_outcomes",
-            struct(self.alerts.schema, paid_ts=INSTANT, outcome=TEXT),
-            ["order_digest"],
-        )
+        outcome = struct(self.alerts.schema, paid_ts=INSTANT, outcome=TEXT)
+        self.outcomes = KeyedTable(workspace, "unpaid_alert_outcomes", outcome, [DIGEST])
         self._followed_up = Journal(workspace, "unpaid_alert_outcomes", struct(cutoff=INSTANT))
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
@@ -106,4 +96,6 @@ def early_unpaid_alerts(
         horizon,
     )
     job.run_pass()
-    return job.outcomes.read().drop("order_digest")
+    order = ("order_id", "store_id", "order_ts", "order_total")
+    alert_ts = F.col("deadline").alias("alert_ts")
+    return job.outcomes.read().select(*order, alert_ts, "paid_ts", "outcome")

@@ -4,16 +4,18 @@ Spark restores only the joint cutoff after a stop, so it advances in a pass in w
 have rows. A pass with rows on one side only may put off a verdict, but never changes it.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import interval_text, millis_between
-from tillstream.operators.dedup import distinct_by_key_and_time
+from tillstream.operators.dedup import distinct_by_key_and_time, thin_out_copies
 from tillstream.operators.interval_join import FollowsWithin
 from tillstream.plans.messages import (
+    DIGEST,
     order_digest,
     payment_digest,
     successful_payments,
@@ -23,9 +25,11 @@ from tillstream.schemas import INSTANT
 from tillstream.settings import ALLOWED_DELAY, PAYMENT_LIMIT
 from tillstream.sources.archive import Archive
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import AppendJob, TransformJob
+from tillstream.streaming.jobs import AppendJob, StreamJob, TransformJob
 from tillstream.streaming.reports import PassReport
 
+UNPAID_ORDERS = "gold_unpaid_orders"
+
 ORDER_COLUMNS = ("order_id", "store_id", "channel", "payment_method", "order_ts", "order_total")
 PAYMENT_COLUMNS = ("payment_id", "payment_ts", "amount", "method")
 
@@ -81,7 +85,8 @@ def payment_matches(
     distinct_payments = distinct_by_key_and_time(
         narrow, ["payment_digest"], "payment_ts", rules.payment_delay
     )
-    return rules.condition.join(_distinct_orders(orders, rules), distinct_payments, "inner").select(
+    distinct_orders = _distinct(_with_digest(orders), rules)
+    return rules.condition.join(distinct_orders, distinct_payments, "inner").select(
         "order_id",
         "store_id",
         "order_ts",
@@ -91,12 +96,12 @@ def payment_matches(
     )
 
 
-class PaymentCheck:
-    """Appends each distinct order that was paid in time, or each one that was not, to a table.
+class _PaymentCheck(ABC):
+    """Decides for each distinct order whether it was paid in time.
 
-    A pass has two steps. The first boils the new payments down to at most two per order and
-    time limit. The second joins the orders with those, so an id shared by many orders and many
-    payments never has all its pairs formed.
+    A pass has two steps. The first boils the new payments down to `witnesses`, at most two per
+    order id and time limit. The second joins the orders with those, so an id shared by many orders
+    and many payments never has all its pairs formed.
     """
 
     def __init__(
@@ -105,28 +110,23 @@ class PaymentCheck:
         name: str,
         orders: DataFrame,
         payments: DataFrame,
-        rules: MatchRules,
-        paid: bool,
-        columns: tuple[Column | str, ...] = ORDER_COLUMNS,
+        rules: MatchRules = STANDARD_RULES,
     ):
         self.workspace = workspace
-        self._condition = rules.condition
+        self.rules = rules
         self._cutoff: datetime | None = None
         self._reduce = TransformJob(
             workspace,
             f"{name}_payments",
             successful_payments(payments).select("order_id", "payment_ts"),
-            self._witnesses,
-        )
-        witnesses = self._reduce.table.stream().withWatermark(
-            "payment_ts", interval_text(rules.payment_delay)
+            self._pick_witnesses,
         )
-        checked = self._condition.join(
-            _distinct_orders(orders, rules), witnesses, "left_semi" if paid else "left_anti"
+        self.witnesses = self._reduce.table
+        bound = interval_text(rules.payment_delay)
+        self._join = self._joining_job(
+            name, _with_digest(orders), self.witnesses.stream().withWatermark("payment_ts", bound)
         )
-        self._join = AppendJob(workspace, name, checked.select(*columns))
         self.table = self._join.table
-        self.witnesses = self._reduce.table
         self.reports = self._join.reports
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
@@ -135,49 +135,64 @@ class PaymentCheck:
         self._reduce.run_pass(delivery)
         return self._join.run_pass(delivery)
 
-    def _witnesses(self, payments: DataFrame) -> DataFrame:
-        return self._condition.witnesses(payments, F.lit(self._cutoff).cast(INSTANT))
+    def _pick_witnesses(self, payments: DataFrame) -> DataFrame:
+        return self.rules.condition.witnesses(payments, F.lit(self._cutoff).cast(INSTANT))
 
+    @abstractmethod
+    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
+        """The job of the second step."""
 
-def paid_orders_job(
-    workspace: Workspace, orders: DataFrame, payments: DataFrame, rules: MatchRules = STANDARD_RULES
-) -> PaymentCheck:
-    """Appends an order to `paid_orders` as soon as a payment for it is seen."""
-    return PaymentCheck(workspace, "paid_orders", orders, payments, rules, paid=True)
 
+class PaidOrders(_PaymentCheck):
+    """Appends each distinct order to the table `name` as soon as a payment for it is seen."""
+
+    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
+        paid = self.rules.condition.join(_distinct(orders, self.rules), witnesses, "left_semi")
+        return AppendJob(self.workspace, name, paid.select(*ORDER_COLUMNS))
 
-def unpaid_orders_job(
-    workspace: Workspace, orders: DataFrame, payments: DataFrame, rules: MatchRules = STANDARD_RULES
-) -> PaymentCheck:
-    """Appends an order to `gold_unpaid_orders` once the cutoff has passed its deadline."""
-    columns = (*ORDER_COLUMNS, (F.col("order_ts") + rules.limit).alias("deadline"))
-    return PaymentCheck(
-        workspace, "gold_unpaid_orders", orders, payments, rules, paid=False, columns=columns
-    )
 
+class UnpaidOrders(_PaymentCheck):
+    """Appends each distinct order to the table `name` if the cutoff passes its `deadline` first.
 
-def _distinct_orders(orders: DataFrame, rules: MatchRules) -> DataFrame:
-    narrow = valid_orders(orders).select(order_digest(), *ORDER_COLUMNS)
-    return distinct_by_key_and_time(narrow, ["order_digest"], "order_ts", rules.order_delay)
+    The copies of an order all expire in the same micro-batch. So they are removed from the few
+    unpaid rows after the join, which saves a shuffle and a state entry for every order.
+    """
+
+    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
+        rules = self.rules
+        thinned = thin_out_copies(orders, [DIGEST, "order_ts"], "order_ts", rules.order_delay)
+        unpaid = rules.condition.join(thinned, witnesses, "left_anti")
+        with_deadline = unpaid.withColumn("deadline", F.col("order_ts") + rules.limit)
+        return TransformJob(self.workspace, name, with_deadline, lambda batch: batch.distinct())
+
+
+def _with_digest(orders: DataFrame) -> DataFrame:
+    return valid_orders(orders).select(order_digest(), *ORDER_COLUMNS)
+
+
+def _distinct(orders: DataFrame, rules: MatchRules) -> DataFrame:
+    return distinct_by_key_and_time(orders, [DIGEST], "order_ts", rules.order_delay)
 
 
 def gold_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were not paid within 15 minutes, as far as the streams can tell yet."""
     archive = Archive(spark, data_dir)
-    job = unpaid_orders_job(
+    job = UnpaidOrders(
         archive.workspace("order_events", "payment_events"),
+        UNPAID_ORDERS,
         archive.stream("order_events"),
         archive.stream("payment_events"),
     )
     job.run_pass()
-    return job.table.read()
+    return job.table.read().drop(DIGEST)
 
 
 def paid_orders_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that was paid in time, once, however many payments match it."""
     archive = Archive(spark, data_dir)
-    job = paid_orders_job(
+    job = PaidOrders(
         archive.workspace("order_events", "payment_events"),
+        "paid_orders",
         archive.stream("order_events"),
         archive.stream("payment_events"),
     )

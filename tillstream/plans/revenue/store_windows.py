@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_count, sum_money
-from tillstream.functions.times import HOUR, MINUTE, block_start, business_date
+from tillstream.functions.times import HOUR, MINUTE, block_start, business_date, interval_text
 from tillstream.operators.dedup import distinct_forever
 from tillstream.operators.windows import Windows, window_totals
 from tillstream.plans.messages import (
@@ -35,8 +35,19 @@ def store_revenue(
     orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """Revenue, orders and units per store and window. Identical messages count once."""
-    distinct = final_orders(orders, "store_id", *order_value(), delay=delay)
-    return window_totals(distinct, "order_ts", windows, ["store_id"], sales_totals()).select(
+    return _revenue_windows(final_orders(orders, "store_id", *order_value(), delay=delay), windows)
+
+
+def store_revenue_of_distinct(
+    orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
+) -> DataFrame:
+    """`store_revenue` of orders that are already deduplicated. Its state is only the windows."""
+    valued = orders.select("order_ts", "store_id", *order_value())
+    return _revenue_windows(valued.withWatermark("order_ts", interval_text(delay)), windows)
+
+
+def _revenue_windows(orders: DataFrame, windows: Windows) -> DataFrame:
+    return window_totals(orders, "order_ts", windows, ["store_id"], sales_totals()).select(
         "store_id", "window_start", "window_end", "revenue", "order_count", "units_sold"
     )
 
@@ -78,12 +89,16 @@ def running_day_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_table_name(windows: Windows) -> str:
+    """`gold_store_revenue_tumbling` or `gold_store_revenue_sliding`."""
+    return f"gold_store_revenue_{windows.kind}"
+
+
 def store_revenue_job(
     workspace: Workspace, orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
 ) -> AppendJob:
-    """Appends each window, once it is final, to `gold_store_revenue_tumbling` or `_sliding`."""
-    rows = store_revenue(orders, windows, delay)
-    return AppendJob(workspace, f"gold_store_revenue_{windows.kind}", rows)
+    """Appends each window, once it is final, to the revenue table of its kind."""
+    return AppendJob(workspace, revenue_table_name(windows), store_revenue(orders, windows, delay))
 
 
 def live_revenue_job(workspace: Workspace, orders: DataFrame) -> UpsertJob:

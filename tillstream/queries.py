@@ -10,13 +10,18 @@ from tillstream.plans.customers.spend import (
 )
 from tillstream.plans.delivery.incidents import replay_incidents
 from tillstream.plans.delivery.lag import consumer_lag
-from tillstream.plans.delivery.latency import hop_latency, hop_latency_percentiles
+from tillstream.plans.delivery.latency import (
+    hop_latency,
+    hop_latency_percentiles,
+    ingest_run_workload,
+)
 from tillstream.plans.delivery.offsets import (
     bridge_backlog,
     flush_log,
     offset_gaps,
     partition_disorder,
 )
+from tillstream.plans.delivery.partitions import partition_key_spread
 from tillstream.plans.demand.forecast import item_demand_forecast
 from tillstream.plans.demand.items import item_spikes, top_items_by_store
 from tillstream.plans.dimensions.audit import (
@@ -34,7 +39,11 @@ from tillstream.plans.duplicates.audit import (
     duplicate_counts_by_window,
     duplicate_fates,
 )
-from tillstream.plans.duplicates.removal import dedup_bridge_replays, silver_orders_dedup
+from tillstream.plans.duplicates.removal import (
+    dedup_bridge_replays,
+    orders_missing_from_silver,
+    silver_orders_dedup,
+)
 from tillstream.plans.ingest.avro_orders import avro_orders_ingest
 from tillstream.plans.ingest.bridge import bridge_topics_to_landing
 from tillstream.plans.ingest.bronze import (
@@ -56,11 +65,15 @@ from tillstream.plans.lab.windows import (
     lab_tumbling_totals,
     lab_tumbling_vs_sliding,
 )
+from tillstream.plans.lateness.delay_choice import (
+    bridge_delay_effect,
+    late_cutoff_delay_tradeoff,
+    lateness_percentiles,
+    recommended_cutoff_delay,
+)
 from tillstream.plans.lateness.evidence import (
     late_classification,
-    late_cutoff_delay_tradeoff,
     late_cutoff_history,
-    lateness_percentiles,
     window_closing_passes,
 )
 from tillstream.plans.lateness.recovery import corrected_daily_revenue, late_order_capture
@@ -120,9 +133,11 @@ QUERIES = {
         consumer_lag,
         hop_latency,
         hop_latency_percentiles,
+        ingest_run_workload,
         flush_log,
         offset_gaps,
         partition_disorder,
+        partition_key_spread,
         bridge_backlog,
         item_demand_forecast,
         item_spikes,
@@ -137,6 +152,7 @@ QUERIES = {
         duplicate_attribution,
         duplicate_fates,
         silver_orders_dedup,
+        orders_missing_from_silver,
         dedup_bridge_replays,
         avro_orders_ingest,
         bridge_topics_to_landing,
@@ -162,6 +178,8 @@ QUERIES = {
         late_cutoff_history,
         window_closing_passes,
         late_cutoff_delay_tradeoff,
+        recommended_cutoff_delay,
+        bridge_delay_effect,
         lateness_percentiles,
         late_order_capture,
         corrected_daily_revenue,

@@ -30,8 +30,9 @@ class Replay(Table):
         self._files = workspace.files
         self._waiting = workspace.path("replays", name, "waiting")
         if not self._files.exists(self._waiting):
+            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
             with self._files.publishing(self._waiting) as draft:
-                rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(draft)
+                writer.options(**workspace.parquet_options).parquet(draft)
 
     def __iter__(self) -> Iterator[int]:
         return deliver_together(self)
