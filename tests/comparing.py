@@ -15,8 +15,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     database.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
     for name in RECORDED_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.messages import Feed
 from tillstream.session import build_session
+from tillstream.sources.landing import LandingArea
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.tuning import settings_for_input
 
@@ -47,6 +49,26 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, root, settings_for_input(spark, 0, root))
 
 
+@pytest.fixture
+def orders(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path, "order_events")
+
+
+@pytest.fixture
+def payments(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path, "payment_events")
+
+
+@pytest.fixture
+def records(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path, "topic_records")
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> LandingArea:
+    return LandingArea(spark, str(tmp_path / "landing"))
+
+
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Makes every table fail the size check, as large ones would."""
