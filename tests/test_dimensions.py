@@ -79,7 +79,7 @@ def test_only_a_refreshing_stream_sees_a_store_that_opens_later(spark, dimension
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_stream_is_enriched_from_dimensions_too_large_to_broadcast(dimensions, orders):
-    orders.deliver(*(order(f"QO-{n}", "10:00", store_id="OUT-002" if n else None) for n in range(9)))
+    orders.deliver(*(order("A", "10:00", store_id=store) for store in [None] + ["OUT-002"] * 8))
     lines = order_lines(orders.stream(), "order_id", "store_id")
     rows = enrich_lines(lines, dimensions.stores.read(), dimensions.menu_items.read())
     job = AppendJob(dimensions.workspace, "enriched", rows)

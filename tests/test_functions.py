@@ -72,7 +72,7 @@ def test_floor_division_is_exact_for_negative_and_huge_numbers(spark):
 
 
 def test_nulls_add_nothing_to_an_order(orders):
-    items = [{"qty": 3, "unit_price": Decimal("0.10")}, {"qty": -1}, {"unit_price": Decimal(5)}, None]
+    items = [{"qty": 3, "unit_price": Decimal("0.10")}, {"qty": -1}, {"unit_price": 5}, None]
     orders.deliver(order("A", "10:00", items=items), order("B", "10:00", items=None))
     assert values(orders.read().select("order_id", *order_value())) == [
         ("A", Decimal("0.30"), 2),
@@ -87,8 +87,9 @@ def test_digests_are_equal_only_for_equal_messages(orders):
         {"channel": "UPI"},
         {"payment_method": "UPI"},
         {"order_ts": at("10:00:00.000001")},
-        *({"items": items} for items in (None, [], [None], [{}], [{"qty": 1}, {}], [{}, {"qty": 1}])),
     ]
+    item_lists = (None, [], [None], [{}], [{"qty": 1}, {}], [{}, {"qty": 1}])
+    variations += [{"items": items} for items in item_lists]
     orders.deliver(*(order("A", "10:00", **fields) for fields in variations * 2))
     assert values(orders.read().groupBy(order_digest()).count(), "count") == [2] * len(variations)
 

@@ -131,7 +131,8 @@ def test_a_takeover_starts_at_the_latest_commit_and_then_ignores_commits(
         reader = {"group_id": "bridge", "topic": "orders", "partition_no": 0}
         return reader | {"next_offset": next_offset, "committed_at": at(clock)}
 
-    commits = Feed(spark, tmp_path, "offset_commits").deliver(commit(4, "10:00"), commit(2, "10:01"))
+    commits = Feed(spark, tmp_path, "offset_commits")
+    commits.deliver(commit(4, "10:00"), commit(2, "10:01"))
     records.deliver(*numbered(range(4)))
     takeover_job(workspace, records.stream(), commits.read(), "bridge").run_pass()
     commits.deliver(commit(9, "10:02"))

@@ -11,7 +11,7 @@ from tillstream.functions.times import MINUTE
 from tillstream.operators.as_of import join_latest, join_next
 from tillstream.operators.components import connected_components
 from tillstream.operators.dedup import thin_out_copies
-from tillstream.operators.interval_join import FollowsWithin
+from tillstream.operators.interval_join import FollowsWithin, HotKeys
 from tillstream.operators.joins import aggregate_matches, lookup_join
 from tillstream.operators.scans import with_previous_max, with_row_index
 from tillstream.operators.windows import Windows, with_windows
@@ -121,7 +121,11 @@ def test_copies_are_thinned_out_to_the_newest_of_each_task(spark):
     assert thinned.where("key <> 0").count() == 8000
 
 
-def test_interval_joins_and_their_witnesses_match_brute_force(spark, dice):
+@pytest.mark.parametrize(("hot_left", "hot_right"), [("", ""), ("a", "ab")])
+def test_interval_joins_and_their_witnesses_match_brute_force(spark, dice, hot_left, hot_right):
+    def hashes(keys: str) -> list[int]:
+        return [spark.range(1).select(F.xxhash64(F.lit(key))).first()[0] for key in keys]
+
     def events(size: int) -> list[tuple]:
         minutes = (dice.choice([dice.randrange(400), dice.randrange(30)]) for _ in range(size))
         return sorted((dice.choice("aaabc"), at("10:00") + number * MINUTE) for number in minutes)
@@ -139,11 +143,11 @@ def test_interval_joins_and_their_witnesses_match_brute_force(spark, dice):
         if key == other_key and start <= end <= start + rule.limit
     )
     matched = {pair[:2] for pair in pairs}
-    assert values(rule.join(left, right, "inner")) == pairs
-    assert values(rule.join(left, witnesses, "left_semi")) == [r for r in placed if r in matched]
-    assert values(rule.join(left, witnesses, "left_anti")) == [
-        row for row in placed if row not in matched
-    ]
+    hot = HotKeys(hashes(hot_left), hashes(hot_right), lanes=5)
+    assert values(rule.join(left, right, "inner", hot)) == pairs
+    for how, wanted in (("left_semi", True), ("left_anti", False)):
+        expected = [row for row in placed if (row in matched) == wanted]
+        assert values(rule.join(left, witnesses, how, hot)) == expected
     assert witnesses.count() < len(set(paid))
 
 

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.messages import Feed, at, values
+from tests.messages import Feed, at, record, values
 from tillstream.functions.times import MINUTE
 from tillstream.operators.dedup import (
     distinct_by_key,
     distinct_by_key_and_time,
     distinct_within_delay,
 )
+from tillstream.plans.customers.spend import CUSTOMER_TUMBLING, customer_totals_job
 from tillstream.plans.lab.counts import distinct_count_job, row_count_job
 from tillstream.plans.lab.dedup import ExpiringDedup
 from tillstream.plans.lab.feed import identified_orders
@@ -19,35 +20,37 @@ from tillstream.streaming.drill import crash_before_commit
 from tillstream.streaming.jobs import AppendJob, CatalogJob, ViewJob
 from tillstream.streaming.tuning import LARGE_STATE_SETTINGS, settings_for_input
 
-# Six deliveries as {order id: time}. They hold punctual rows, a jump ahead, and late rows on
-# either side of the cutoff. An order's amount is a hundred times its id.
-DELIVERIES = [
-    {1: "10:00", 2: "10:01", 3: "10:02", 4: "10:03", 5: "10:04"},
-    {6: "10:20"},
-    {7: "10:18", 8: "09:40"},
-    {9: "10:05", 10: "10:08"},
-    {11: "10:12", 12: "10:14"},
-    {13: "10:25"},
-]
 TOTALS = ("window_start", "order_count", "total_amount")
 
 
-@pytest.fixture
-def lab(spark, tmp_path) -> Feed:
-    return Feed(spark, tmp_path, "lab_orders")
-
-
 def lab_rows(*orders: tuple[int, str]) -> list[dict]:
+    """Rows from pairs of id and time. An order's amount is a hundred times its id."""
     return [
         {"order_id": order_id, "event_time": f"2026-03-13 {clock}:00", "amount": 100 * order_id}
         for order_id, clock in orders
     ]
 
 
+# Punctual rows, a jump ahead, and late rows on either side of the cutoff.
+DELIVERIES = [
+    lab_rows((1, "10:00"), (2, "10:01"), (3, "10:02"), (4, "10:03"), (5, "10:04")),
+    lab_rows((6, "10:20")),
+    lab_rows((7, "10:18"), (8, "09:40")),
+    lab_rows((9, "10:05"), (10, "10:08")),
+    lab_rows((11, "10:12"), (12, "10:14")),
+    lab_rows((13, "10:25")),
+]
+
+
+@pytest.fixture
+def lab(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path, "lab_orders")
+
+
 def test_without_a_cutoff_even_stale_rows_count(workspace, lab):
     counts = []
     for delivery in DELIVERIES[:3]:
-        job = row_count_job(workspace, lab.deliver(*lab_rows(*delivery.items())).stream())
+        job = row_count_job(workspace, lab.deliver(*delivery).stream())
         assert job.run_pass().rows_in == len(delivery)
         counts += values(job.table.read())
     assert counts == [5, 6, 8]
@@ -68,7 +71,7 @@ def test_repeats_are_caught_within_and_across_passes(workspace, lab):
 def test_a_tumbling_window_is_written_once_the_cutoff_passes_its_end(workspace, lab):
     passes = []
     for delivery in DELIVERIES[:3]:
-        job = totals_job(workspace, lab.deliver(*lab_rows(*delivery.items())).stream(), LAB_TUMBLING)
+        job = totals_job(workspace, lab.deliver(*delivery).stream(), LAB_TUMBLING)
         report = job.run_pass()
         passes.append((report.cutoff, report.late_drops, values(job.table.read(), *TOTALS)))
 
@@ -81,7 +84,7 @@ def test_a_tumbling_window_is_written_once_the_cutoff_passes_its_end(workspace,
 
 def test_a_late_row_counts_in_those_of_its_sliding_windows_that_are_open(workspace, lab):
     for delivery in DELIVERIES:
-        job = totals_job(workspace, lab.deliver(*lab_rows(*delivery.items())).stream(), LAB_SLIDING)
+        job = totals_job(workspace, lab.deliver(*delivery).stream(), LAB_SLIDING)
         job.run_pass()
 
     assert values(job.table.read(), *TOTALS) == [
@@ -89,7 +92,8 @@ def test_a_late_row_counts_in_those_of_its_sliding_windows_that_are_open(workspa
         (at("10:00"), 5, 1500),
         (at("10:10"), 3, 3000),
     ]
-    assert values(job.reports.read(), "pass_no", "late_drops") == list(enumerate([0, 0, 2, 2, 1, 0]))
+    drops = values(job.reports.read(), "pass_no", "late_drops")
+    assert drops == list(enumerate([0, 0, 2, 2, 1, 0]))
 
 
 @pytest.mark.parametrize(
@@ -131,21 +135,31 @@ def test_expiring_memory_survives_a_crash_and_lets_go_of_old_ids(workspace, lab)
 def test_state_on_disk_gives_the_same_windows(workspace, lab):
     workspace.stream_settings |= LARGE_STATE_SETTINGS
     for delivery in DELIVERIES[:2]:
-        job = totals_job(workspace, lab.deliver(*lab_rows(*delivery.items())).stream(), LAB_TUMBLING)
+        job = totals_job(workspace, lab.deliver(*delivery).stream(), LAB_TUMBLING)
         job.run_pass()
     assert values(job.table.read(), *TOTALS) == [(at("10:00"), 5, 1500)]
 
 
+def test_an_event_time_in_the_wrong_unit_does_not_stop_the_stream(spark, workspace, tmp_path):
+    topic = Feed(spark, tmp_path, "customer_records")
+    for offset, order_ts in enumerate([1_773_396_000_000, 1_773_396_000_000_000]):
+        topic.deliver(record(offset, b'{"order_ts": %d}' % order_ts))
+        job = customer_totals_job(workspace, topic.stream(), CUSTOMER_TUMBLING)
+        report = job.run_pass()
+    assert values(job.table.read(), "window_start") == [at("10:00")]
+    assert report.cutoff.year == 9999
+
+
 def test_a_report_covers_all_micro_batches_of_a_bounded_pass(workspace, lab):
     for delivery in DELIVERIES[:3]:
-        lab.deliver(*lab_rows(*delivery.items()))
+        lab.deliver(*delivery)
     report = AppendJob(workspace, "copy", lab.stream(max_files=1)).run_pass()
     assert (report.rows_in, sorted(batch.rows_in for batch in report.batches)) == (8, [1, 2, 5])
 
 
 def test_streams_can_fill_catalog_tables_and_views(spark, workspace, lab):
     for delivery in DELIVERIES[:2]:
-        lab.deliver(*lab_rows(*delivery.items()))
+        lab.deliver(*delivery)
         CatalogJob(workspace, "lab_copy", lab.stream()).run_pass()
         ViewJob(workspace, "lab_count", lab.stream().groupBy().count()).run_pass()
     assert (spark.table("lab_copy").count(), values(spark.table("lab_count"))) == (6, [6])

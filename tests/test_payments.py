@@ -30,7 +30,12 @@ PASSES = [
     ),
     (
         [order("C", "10:02"), order("E", "10:02"), order("F", "10:20")],
-        [payment("A", "10:03"), payment("B", "10:17"), payment("C", "10:17"), payment("D", "10:22")],
+        [
+            payment("A", "10:03"),
+            payment("B", "10:17"),
+            payment("C", "10:17"),
+            payment("D", "10:22"),
+        ],
     ),
     ([order("D", "10:21"), order("E", "10:02"), order("G", "12:00")], [payment("X", "12:00")]),
 ]
@@ -76,6 +81,23 @@ def test_a_late_payment_does_not_hide_a_timely_one_of_the_same_order(workspace,
     assert values(job.table.read(), "order_id") == []
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_orders_of_a_hot_id_keep_their_lanes_across_a_restart(workspace, orders, payments):
+    orders.deliver(*(order("HOT", f"10:{price % 2}0", price) for price in range(2000)))
+    payments.deliver(payment("X", "10:00"))
+    UnpaidOrders(
+        workspace, "job", orders.stream(), payments.stream(), past_orders=orders.read()
+    ).run_pass()
+    orders.deliver(order("X", "11:00"))
+    payments.deliver(payment("HOT", "10:20"), payment("X", "11:00"))
+
+    job = UnpaidOrders(workspace, "job", orders.stream(), payments.stream())
+    job.run_pass()
+
+    assert len(job.hot.left) == 1 and job.hot.lanes > 1
+    assert values(job.table.read(), "order_total") == list(range(0, 2000, 2))
+
+
 @pytest.mark.parametrize("missing", ["limit", "order_delay", "payment_delay"])
 def test_matching_refuses_to_start_without_its_bounds(missing):
     with pytest.raises(ValueError, match="without a"):

@@ -86,7 +86,7 @@ def test_a_second_run_is_refused_while_one_is_active(workspace, landing, capsys)
     assert "another run" in capsys.readouterr().err
 
 
-def test_commands_read_topics_without_landing_files(spark, tillstream, workspace, records, tmp_path):
+def test_commands_read_the_topics_directly(spark, tillstream, workspace, records, tmp_path):
     records.deliver(record(0, as_json(order("A", "10:00")).encode()))
     flat = [b'{"customer": "walk-in", "order_ts": 1000}', b'{"order_ts": 900000}']
     Feed(spark, tmp_path, "customer_records").deliver(*map(record, range(2), flat))

@@ -222,7 +222,8 @@ def test_every_new_order_gets_a_probability(outcome):
 def test_unpaid_orders_score_higher_than_paid_ones(outcome):
     scores = defaultdict(list)
     for row in outcome.fetch(f"""
-        SELECT unpaid, unpaid_probability FROM result JOIN ({SQL["held_out_orders"]}) USING (order_id)
+        SELECT unpaid, unpaid_probability
+        FROM result JOIN ({SQL["held_out_orders"]}) USING (order_id)
         WHERE result.order_ts < '2026-03-14 15:30:00+00'
     """):
         scores[row["unpaid"]].append(row["unpaid_probability"])

@@ -73,7 +73,10 @@ def test_a_retried_pass_splits_late_orders_by_the_same_cutoff(workspace, orders)
 
 def test_a_correction_touches_only_the_days_that_changed(workspace, orders):
     today, tomorrow = date(2026, 3, 13), date(2026, 3, 14)
-    for rows in ([order("A", "10:00"), order("B", "20:00")], [order("A", "10:00"), order("C", "11:00")]):
+    for rows in (
+        [order("A", "10:00"), order("B", "20:00")],
+        [order("A", "10:00"), order("C", "11:00")],
+    ):
         split = LateOrderSplit(workspace, orders.deliver(*rows).stream())
         split.run_pass()
         daily = DailyRevenue(split)

@@ -1,12 +1,14 @@
 """Joining events with those of the same key that follow them within a time limit."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import block_no
+from tillstream.operators.joins import fits_broadcast, heavy_key_hashes, lanes_per_heavy_key
 
 # A join slot is this many time limits long. One following event in that many is held twice.
 _LIMITS_PER_SLOT = 4
@@ -15,6 +17,53 @@ _LIMITS_PER_SLOT = 4
 _LATENESS_BOUND = "spark.watermarkDelayMs"
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that own a large share of a join's left or right rows.
+
+    Such a key's rows are spread over `lanes`, and its rows of the other side are copied to each.
+    """
+
+    left: Sequence[int] = ()
+    right: Sequence[int] = ()
+    lanes: int = 1
+
+    @classmethod
+    def found_in(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "HotKeys":
+        """The hot keys of batches that are typical of the two sides. A small batch has none."""
+
+        def hashes(rows: DataFrame | None) -> list[int]:
+            if rows is None or fits_broadcast(rows.select(key)):
+                return []
+            return heavy_key_hashes(rows, [key])
+
+        return cls(hashes(left), hashes(right), lanes_per_heavy_key(left.sparkSession))
+
+    def with_lanes(self, key: str, left: DataFrame, right: DataFrame) -> list[DataFrame]:
+        """Both sides with a `lane`, such that any two rows of a key meet in exactly one."""
+        if not self.left and not self.right:
+            return [rows.withColumn("lane", F.lit(0)) for rows in (left, right)]
+
+        def one_lane(rows: DataFrame) -> Column:
+            return F.array(F.pmod(F.hash(*rows.columns), F.lit(self.lanes)))
+
+        def lane(if_hot_left: Column, if_hot_right: Column) -> Column:
+            return F.explode(
+                F.when(F.xxhash64(key).isin(list(self.left)), if_hot_left)
+                .when(F.xxhash64(key).isin(list(self.right)), if_hot_right)
+                .otherwise(F.array(F.lit(0)))
+            )
+
+        all_lanes = F.sequence(F.lit(0), F.lit(self.lanes - 1))
+        return [
+            left.withColumn("lane", lane(one_lane(left), all_lanes)),
+            right.withColumn("lane", lane(all_lanes, one_lane(right))),
+        ]
+
+
+NO_HOT_KEYS = HotKeys()
+
+
 @dataclass(frozen=True)
 class FollowsWithin:
     """A right row matches a left row of its `key` from `left_time` to `limit` later, inclusive."""
@@ -31,34 +80,37 @@ class FollowsWithin:
                 "match, so no row could be forgotten or declared unmatched"
             )
 
-    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    def join(
+        self, left: DataFrame, right: DataFrame, how: str, hot: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
         """Join two streams or two batches: `inner`, `left_outer`, `left_semi` or `left_anti`.
 
-        The time slot is part of the join key. The rows of a hot key thus spread over the tasks,
-        and each meets only its neighbours in time instead of the key's whole history.
+        The time slot is part of the join key, so a row meets only its neighbours in time instead
+        of its key's whole history. Keys known to be `hot` are split further, into lanes.
         """
         self._require_bound(left, self.left_time)
         self._require_bound(right, self.right_time)
+        if how != "inner":
+            # A left row that was copied to several lanes would get a verdict in each.
+            hot = replace(hot, right=())
+        laned_left, laned_right = hot.with_lanes(self.key, left, right)
 
         slot = self.limit * _LIMITS_PER_SLOT
         left_time, right_time = F.col(self.left_time), F.col(self.right_time)
         reachable = F.sequence(block_no(right_time - self.limit, slot), block_no(right_time, slot))
-        slotted_left = left.withColumn("slot", block_no(left_time, slot))
-        slotted_right = right.withColumnRenamed(self.key, "right_key").withColumn(
-            "right_slot", F.explode(reachable)
-        )
-        matches = (
-            (F.col(self.key) == F.col("right_key"))
-            & (F.col("slot") == F.col("right_slot"))
-            & (right_time >= left_time)
-            & (right_time <= left_time + self.limit)
-        )
+        on_right = {self.key: "right_key", "slot": "right_slot", "lane": "right_lane"}
+        keyed_left = laned_left.withColumn("slot", block_no(left_time, slot))
+        keyed_right = laned_right.withColumn("slot", F.explode(reachable))
+        keyed_right = keyed_right.withColumnsRenamed(on_right)
+
+        matches = (right_time >= left_time) & (right_time <= left_time + self.limit)
+        for name, right_name in on_right.items():
+            matches &= F.col(name) == F.col(right_name)
         if how == "left_anti":
             # Two streams have no anti join. An outer join emits the same rows when they expire.
-            joined = slotted_left.join(slotted_right, matches, "left_outer")
+            joined = keyed_left.join(keyed_right, matches, "left_outer")
             return joined.where(F.col("right_key").isNull()).select(*left.columns)
-        joined = slotted_left.join(slotted_right, matches, how)
-        return joined.drop("slot", "right_key", "right_slot")
+        return keyed_left.join(keyed_right, matches, how).drop("slot", "lane", *on_right.values())
 
     def witnesses(self, right: DataFrame, cutoff: Column) -> DataFrame:
         """The few rows of a batch that decide for every left row whether it has any match.

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is heavy from one row in this many, so there are never more heavy keys than that.
 _HEAVY_ONE_IN = 1000
 _HEAVY_LEAST_ROWS = 1000
 _SKETCH_COUNTERS = 16384
+_LANES_PER_PARTITION = 8
 _MOST_LANES = 4096
 _STREAM_LANES = 32
 
@@ -52,6 +53,22 @@ def aggregate_matches(
     return pairs.groupBy(*anchors.columns).agg(*aggregates)
 
 
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the heavy keys, from one scan of the key columns into a fixed-size sketch."""
+    frequent = F.call_function(
+        "approx_top_k", F.xxhash64(*keys), F.lit(_HEAVY_ONE_IN), F.lit(_SKETCH_COUNTERS)
+    )
+    total, candidates = rows.agg(F.count("*"), frequent).first()
+    least = max(total // _HEAVY_ONE_IN, _HEAVY_LEAST_ROWS)
+    return [key_hash for key_hash, count in candidates if count >= least]
+
+
+def lanes_per_heavy_key(spark: SparkSession) -> int:
+    """Enough lanes for a key's rows to reach all shuffle partitions about evenly."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_LANES_PER_PARTITION * partitions, _MOST_LANES)
+
+
 def _salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
 ) -> DataFrame:
@@ -63,11 +80,10 @@ def _salted_join(
     if many.isStreaming:
         heavy, lanes = F.lit(True), _STREAM_LANES
     else:
-        hashes = _heavy_key_hashes(many, keys)
+        hashes = heavy_key_hashes(many, keys)
         if not hashes:
             return _join(many, few, keys, how, condition)
-        partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        heavy, lanes = F.xxhash64(*keys).isin(hashes), min(8 * partitions, _MOST_LANES)
+        heavy, lanes = F.xxhash64(*keys).isin(hashes), lanes_per_heavy_key(many.sparkSession)
 
     # The input partition is part of the salt so that identical copies spread as well.
     salt = F.pmod(F.xxhash64(*many.columns, F.spark_partition_id()), F.lit(lanes)).cast("int")
@@ -81,16 +97,6 @@ def _salted_join(
     ).drop("lane")
 
 
-def _heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the heavy keys, from one scan of the key columns into a fixed-size sketch."""
-    frequent = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(_HEAVY_ONE_IN), F.lit(_SKETCH_COUNTERS)
-    )
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    least = max(total // _HEAVY_ONE_IN, _HEAVY_LEAST_ROWS)
-    return [key_hash for key_hash, count in candidates if count >= least]
-
-
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The bridge: copying the order and payment topics into write-once landing files.
 
 A file holds one block of consecutive offsets of one partition. That bounds its size without
-sorting or counting a partition, and spreads even a single partition over all tasks.
+sorting or counting a partition, and spreads even a single partition over all tasks. Neighbouring
+blocks share a subfolder of their topic's, so no folder grows too large to list.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -19,7 +20,7 @@ from tillstream.schemas import INSTANT, LONG, MESSAGE_TOPICS, TEXT, struct
 from tillstream.sources.archive import Archive
 from tillstream.sources.landing import LandingArea
 from tillstream.storage.tables import BatchTable
-from tillstream.storage.workspace import Workspace
+from tillstream.storage.workspace import Workspace, materialize
 from tillstream.streaming.jobs import BatchwiseJob, cached
 
 FLUSH_RECORDS = 50
@@ -29,11 +30,13 @@ FLUSH_LOG = struct(
     topic=TEXT,
     partition_no=LONG,
     file_name=TEXT,
+    path=TEXT,
     record_count=LONG,
     offsets=ArrayType(LONG),
     first_produced_at=INSTANT,
 )
 
+_BLOCKS_PER_FOLDER = 1000
 _RECORD = ("topic", "partition_no", "offset_no")
 _OFFSET_NAME = r"^(.+)-p(-?\d+)-from(-?\d+)-to(-?\d+)\.json$"
 
@@ -71,18 +74,15 @@ class Bridge(BatchwiseJob):
                 *_RECORD, "produced_at", self._block("offset_no").alias("block"), line.alias("line")
             )
             files = _as_files(self._to_land(lines)).withColumn("file_name", self._file_name())
-            self.flush_log.write(self.landing.write(files))
+            path = F.concat_ws("/", _subfolder(), "file_name")
+            self.flush_log.write(self.landing.write(files.withColumn("path", path)))
 
     def landed_records(self) -> DataFrame:
         """The files' lines with their offsets from the flush log, each record once."""
-        return first_rows(
-            self.landing.files()
-            .join(self.flush_log.read(), "file_name")
-            .select("topic", "partition_no", F.inline(F.arrays_zip("offsets", "lines")), "file_name")
-            .withColumnsRenamed({"offsets": "offset_no", "lines": "line_text"}),
-            _RECORD,
-            ["file_name"],
-        )
+        files = self.landing.with_lines(self.flush_log.read())
+        lines = F.inline(F.arrays_zip("offsets", "lines")).alias("offset_no", "line_text")
+        rows = files.select("topic", "partition_no", lines, "file_name")
+        return first_rows(rows, _RECORD, ["file_name"])
 
     def _block(self, offset: str) -> Column:
         return floor_div(offset, self.flush_records)
@@ -101,12 +101,14 @@ class IdempotentBridge(Bridge):
     """Lands each record exactly once, even if all progress is lost.
 
     A file is named by the offsets it holds, so the folder itself says what has landed. Records
-    that a name covers are skipped, however a replay happens to be cut into micro-batches.
+    that a name covers are skipped, however a replay happens to be cut into micro-batches. Only the
+    subfolders that a batch would write to are looked at, so `flush_records` must stay the same.
     """
 
     def landed_files(self) -> DataFrame:
         """One row per file present, with its offsets and the number of its lines."""
-        return _with_named_offsets(self.landing.files()).select(
+        present = _with_named_offsets(self.landing.files_in(self.landing.subfolders()))
+        return self.landing.with_lines(present).select(
             "topic",
             "partition_no",
             "first_offset",
@@ -117,9 +119,8 @@ class IdempotentBridge(Bridge):
 
     def _to_land(self, lines: DataFrame) -> DataFrame:
         blocks = F.sequence(self._block("first_offset"), self._block("last_offset"))
-        landed = _with_named_offsets(self.landing.file_names()).withColumn(
-            "block", F.explode(blocks)
-        )
+        nearby = self.landing.files_in(lines.select(_subfolder().alias("path")).distinct())
+        landed = materialize(_with_named_offsets(nearby).withColumn("block", F.explode(blocks)))
         covered = [lines[key] == landed[key] for key in ("topic", "partition_no", "block")]
         covered.append(F.col("offset_no").between(F.col("first_offset"), F.col("last_offset")))
         return lines.join(landed, covered, "left_anti")
@@ -134,6 +135,11 @@ class IdempotentBridge(Bridge):
         )
 
 
+def _subfolder() -> Column:
+    number = floor_div("block", _BLOCKS_PER_FOLDER)
+    return F.format_string("%s/p%d-%d", "topic", "partition_no", number)
+
+
 def _as_files(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("topic", "partition_no", "block")

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import sum_count
 from tillstream.functions.times import MINUTE, block_start, millis_between
 from tillstream.plans.lateness.timeline import (
     joint_timeline,
@@ -18,6 +19,7 @@ from tillstream.plans.lateness.timeline import (
 from tillstream.plans.messages import valid_orders, valid_payments
 from tillstream.settings import ALLOWED_DELAY, SCHEDULE
 from tillstream.sources.archive import Archive
+from tillstream.storage.workspace import materialize
 
 
 def classify_lateness(
@@ -48,25 +50,26 @@ def minute_closings(
     rows: DataFrame, every: timedelta = SCHEDULE, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """For each minute with orders, the pass that made it final and the rows on either side."""
-    orders = valid_orders(rows)
-    window_end = F.col("window_start") + MINUTE
-    arrivals = orders.select(
-        block_start("order_ts", MINUTE).alias("window_start"),
-        block_start("landed_at", every).alias("pass_start"),
+    arrivals = materialize(
+        valid_orders(rows)
+        .groupBy(
+            block_start("order_ts", MINUTE).alias("window_start"),
+            block_start("landed_at", every).alias("landing_pass"),
+        )
+        .agg(F.count("*").alias("row_count"), F.max("order_ts").alias("order_ts"))
     )
-    timeline = pass_timeline(orders, every)
-    came_after = F.coalesce(F.col("pass_start") > F.col("closing_pass"), F.lit(False))
+    timeline = pass_timeline(arrivals, every, "landing_pass")
+    window_end, closing_pass = F.col("window_start") + MINUTE, F.col("closing_pass")
+    wait = F.unix_seconds(closing_pass + every) - F.unix_seconds(window_end)
+    came_after = F.coalesce(F.col("landing_pass") > closing_pass, F.lit(False))
     return (
         with_first_pass_reaching(
             arrivals, "closing_pass", window_end + delay, timeline, F.col("newest"), every
         )
-        .groupBy("window_start", "closing_pass")
+        .groupBy("window_start", "closing_pass", wait.alias("wait_seconds"))
         .agg(
-            (F.unix_seconds(F.col("closing_pass") + every) - F.unix_seconds(window_end)).alias(
-                "wait_seconds"
-            ),
-            F.count_if(~came_after).alias("rows_before"),
-            F.count_if(came_after).alias("rows_after"),
+            sum_count("row_count", ~came_after).alias("rows_before"),
+            sum_count("row_count", came_after).alias("rows_after"),
         )
     )
 

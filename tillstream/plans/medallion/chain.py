@@ -1,5 +1,7 @@
 """The whole chain in one entry point: landing lines, bronze, silver and the four gold tables."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +61,28 @@ class LandingToGold:
             for windows in (TUMBLING, SLIDING)
         )
         self.enriched = refreshing_enrichment_job(self.dimensions, self.silver_lines.table.stream())
-        self.unpaid = UnpaidOrders(
-            workspace, UNPAID_ORDERS, orders.stream(), self.bronze_payments.table.stream()
-        )
-        self.layers = (
-            (self.bronze_orders, self.bronze_payments),
-            (self.silver_orders,),
-            (self.silver_lines, self.tumbling, self.sliding, self.unpaid),
-            (self.enriched,),
+
+    @cached_property
+    def unpaid(self) -> UnpaidOrders:
+        """The job of the unpaid orders. It is built last, so that it can find silver's hot ids."""
+        orders, payments = self.silver_orders.table, self.bronze_payments.table
+        return UnpaidOrders(
+            self.workspace,
+            UNPAID_ORDERS,
+            orders.stream(),
+            payments.stream(),
+            past_orders=orders.read(),
         )
 
     def run(self) -> list[PassReport]:
         """Make one pass of every layer in turn; `AlreadyRunning` if a run is active."""
         with exclusive_run(self.workspace, INGEST_LEASE):
-            return [report for layer in self.layers for report in run_together(*layer)]
+            return [
+                *run_together(self.bronze_orders, self.bronze_payments),
+                self.silver_orders.run_pass(),
+                *run_together(self.silver_lines, self.tumbling, self.sliding, self.unpaid),
+                self.enriched.run_pass(),
+            ]
 
     def summary(self) -> DataFrame:
         """Orders, closed revenue and unpaid orders per store, from the written tables."""

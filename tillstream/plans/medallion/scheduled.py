@@ -11,7 +11,7 @@ from tillstream.plans.ingest.bronze import bronze_from_lines, quarantined
 from tillstream.plans.messages import order_lines
 from tillstream.schemas import LONG, MESSAGE_TOPICS, ORDERS, PAYMENTS, struct
 from tillstream.sources.archive import Archive
-from tillstream.sources.replay import Replay, deliver_together
+from tillstream.sources.replay import Replay
 from tillstream.storage.journal import Journal
 from tillstream.storage.lease import exclusive_run
 from tillstream.storage.workspace import Workspace
@@ -79,14 +79,13 @@ def scheduled_ingest_runs(
     """The size of the tables after each scheduled run, with lines landing between the runs."""
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("landing_lines")
-    lines, block = archive.read("landing_lines"), block_no("landed_at", every)
-    folders = [
-        Replay(workspace, folder, lines.where(F.col("folder") == folder), block)
-        for folder in MESSAGE_TOPICS
-    ]
-    ingest = ScheduledIngest(workspace, *(folder.stream() for folder in folders))
+    # Lines of other folders share one partition, which neither stream reads.
+    own_folder = F.when(F.col("folder").isin(*MESSAGE_TOPICS), F.col("folder"))
+    lines = archive.read("landing_lines").withColumn("folder", own_folder)
+    feed = Replay(workspace, "landing_lines", lines, block_no("landed_at", every), ["folder"])
+    ingest = ScheduledIngest(workspace, feed.stream(), feed.stream())
     history = Journal(workspace, "ingest_totals", _RUN_TOTALS)
-    for delivery in deliver_together(*folders):
+    for delivery in feed:
         ingest.run(delivery)
         history.write({"delivery": delivery} | ingest.totals())
     block_start = start_of_block_no("delivery", every).alias("block_start")

@@ -32,13 +32,14 @@ class EarlyUnpaidAlerts:
         payments: DataFrame,
         horizon: timedelta = ALERT_HORIZON,
         rules: MatchRules = STANDARD_RULES,
+        past_orders: DataFrame | None = None,
     ):
         if horizon > rules.limit:
             raise ValueError("the alert horizon must not be longer than the payment limit")
         self.workspace = workspace
         self._rules = rules
         self._check = UnpaidOrders(
-            workspace, "unpaid_alerts", orders, payments, replace(rules, limit=horizon)
+            workspace, "unpaid_alerts", orders, payments, replace(rules, limit=horizon), past_orders
         )
         self.alerts = self._check.table
         outcome = struct(self.alerts.schema, paid_ts=INSTANT, outcome=TEXT)
@@ -94,6 +95,7 @@ def early_unpaid_alerts(
         archive.stream("order_events"),
         archive.stream("payment_events"),
         horizon,
+        past_orders=archive.read("order_events"),
     )
     job.run_pass()
     order = ("order_id", "store_id", "order_ts", "order_total")

@@ -5,15 +5,16 @@ have rows. A pass with rows on one side only may put off a verdict, but never ch
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillstream.functions.times import interval_text, millis_between
 from tillstream.operators.dedup import distinct_by_key_and_time, thin_out_copies
-from tillstream.operators.interval_join import FollowsWithin
+from tillstream.operators.interval_join import NO_HOT_KEYS, FollowsWithin, HotKeys
 from tillstream.plans.messages import (
     DIGEST,
     order_digest,
@@ -21,9 +22,10 @@ from tillstream.plans.messages import (
     successful_payments,
     valid_orders,
 )
-from tillstream.schemas import INSTANT
+from tillstream.schemas import INSTANT, INT, LONG, struct
 from tillstream.settings import ALLOWED_DELAY, PAYMENT_LIMIT
 from tillstream.sources.archive import Archive
+from tillstream.storage.journal import Journal
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import AppendJob, StreamJob, TransformJob
 from tillstream.streaming.reports import PassReport
@@ -33,6 +35,8 @@ UNPAID_ORDERS = "gold_unpaid_orders"
 ORDER_COLUMNS = ("order_id", "store_id", "channel", "payment_method", "order_ts", "order_total")
 PAYMENT_COLUMNS = ("payment_id", "payment_ts", "amount", "method")
 
+_HOT_IDS = struct(left=ArrayType(LONG), right=ArrayType(LONG), lanes=INT)
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -78,7 +82,10 @@ STANDARD_RULES = MatchRules()
 
 
 def payment_matches(
-    orders: DataFrame, payments: DataFrame, rules: MatchRules = STANDARD_RULES
+    orders: DataFrame,
+    payments: DataFrame,
+    rules: MatchRules = STANDARD_RULES,
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """One row per distinct order and distinct payment made for it in time, with the delay."""
     narrow = successful_payments(payments).select(payment_digest(), "order_id", *PAYMENT_COLUMNS)
@@ -86,7 +93,7 @@ def payment_matches(
         narrow, ["payment_digest"], "payment_ts", rules.payment_delay
     )
     distinct_orders = _distinct(_with_digest(orders), rules)
-    return rules.condition.join(distinct_orders, distinct_payments, "inner").select(
+    return rules.condition.join(distinct_orders, distinct_payments, "inner", hot).select(
         "order_id",
         "store_id",
         "order_ts",
@@ -102,6 +109,9 @@ class _PaymentCheck(ABC):
     A pass has two steps. The first boils the new payments down to `witnesses`, at most two per
     order id and time limit. The second joins the orders with those, so an id shared by many orders
     and many payments never has all its pairs formed.
+
+    The ids that are hot in the batch `past_orders` are salted. They are looked for only when the
+    job is first built, because the rows that it holds cannot change their lanes.
     """
 
     def __init__(
@@ -111,9 +121,11 @@ class _PaymentCheck(ABC):
         orders: DataFrame,
         payments: DataFrame,
         rules: MatchRules = STANDARD_RULES,
+        past_orders: DataFrame | None = None,
     ):
         self.workspace = workspace
         self.rules = rules
+        self.hot = _settle_hot_ids(Journal(workspace, f"hot_ids/{name}", _HOT_IDS), past_orders)
         self._cutoff: datetime | None = None
         self._reduce = TransformJob(
             workspace,
@@ -147,7 +159,8 @@ class PaidOrders(_PaymentCheck):
     """Appends each distinct order to the table `name` as soon as a payment for it is seen."""
 
     def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
-        paid = self.rules.condition.join(_distinct(orders, self.rules), witnesses, "left_semi")
+        rules = self.rules
+        paid = rules.condition.join(_distinct(orders, rules), witnesses, "left_semi", self.hot)
         return AppendJob(self.workspace, name, paid.select(*ORDER_COLUMNS))
 
 
@@ -161,11 +174,19 @@ class UnpaidOrders(_PaymentCheck):
     def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
         rules = self.rules
         thinned = thin_out_copies(orders, [DIGEST, "order_ts"], "order_ts", rules.order_delay)
-        unpaid = rules.condition.join(thinned, witnesses, "left_anti")
+        unpaid = rules.condition.join(thinned, witnesses, "left_anti", self.hot)
         with_deadline = unpaid.withColumn("deadline", F.col("order_ts") + rules.limit)
         return TransformJob(self.workspace, name, with_deadline, lambda batch: batch.distinct())
 
 
+def _settle_hot_ids(journal: Journal, past_orders: DataFrame | None) -> HotKeys:
+    if saved := journal.latest():
+        return HotKeys(**saved)
+    hot = NO_HOT_KEYS if past_orders is None else HotKeys.found_in("order_id", past_orders)
+    journal.write(asdict(hot))
+    return hot
+
+
 def _with_digest(orders: DataFrame) -> DataFrame:
     return valid_orders(orders).select(order_digest(), *ORDER_COLUMNS)
 
@@ -174,36 +195,34 @@ def _distinct(orders: DataFrame, rules: MatchRules) -> DataFrame:
     return distinct_by_key_and_time(orders, [DIGEST], "order_ts", rules.order_delay)
 
 
-def gold_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were not paid within 15 minutes, as far as the streams can tell yet."""
-    archive = Archive(spark, data_dir)
-    job = UnpaidOrders(
+def _check_recording(archive: Archive, check: type[_PaymentCheck], name: str) -> DataFrame:
+    job = check(
         archive.workspace("order_events", "payment_events"),
-        UNPAID_ORDERS,
+        name,
         archive.stream("order_events"),
         archive.stream("payment_events"),
+        past_orders=archive.read("order_events"),
     )
     job.run_pass()
-    return job.table.read().drop(DIGEST)
+    return job.table.read()
+
+
+def gold_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were not paid within 15 minutes, as far as the streams can tell yet."""
+    return _check_recording(Archive(spark, data_dir), UnpaidOrders, UNPAID_ORDERS).drop(DIGEST)
 
 
 def paid_orders_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that was paid in time, once, however many payments match it."""
-    archive = Archive(spark, data_dir)
-    job = PaidOrders(
-        archive.workspace("order_events", "payment_events"),
-        "paid_orders",
-        archive.stream("order_events"),
-        archive.stream("payment_events"),
-    )
-    job.run_pass()
-    return job.table.read()
+    return _check_recording(Archive(spark, data_dir), PaidOrders, "paid_orders")
 
 
 def paid_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment made within 15 minutes of its order, with its delay."""
     archive = Archive(spark, data_dir)
-    rows = payment_matches(archive.stream("order_events"), archive.stream("payment_events"))
+    orders, payments = archive.table("order_events"), archive.table("payment_events")
+    hot = HotKeys.found_in("order_id", orders.read(), successful_payments(payments.read()))
+    rows = payment_matches(orders.stream(), payments.stream(), hot=hot)
     job = AppendJob(archive.workspace("order_events", "payment_events"), "payment_matches", rows)
     job.run_pass()
     return job.table.read()

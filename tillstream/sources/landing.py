@@ -1,45 +1,53 @@
 """Landing folders: small, immutable JSON-lines files, one folder per topic."""
 
 from collections.abc import Iterator
+from functools import cache
+from posixpath import dirname
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.schemas import LANDING_LINE, MESSAGE_TOPICS
+from tillstream.schemas import LANDING_LINE, MESSAGE_TOPICS, TEXT, struct
 from tillstream.storage.files import Files
 
 
 class LandingArea:
-    """The folders `<root>/orders` and `<root>/payments`, created if they are missing."""
+    """The folders `<root>/orders` and `<root>/payments`, created if they are missing.
+
+    Files may lie in subfolders, and a `path` is relative to the root. Their number grows with the
+    records, so it is the executors that write them, list them and read them back.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         files = Files(spark, root)
         self.spark = spark
         self.root = files.qualified(root)
-        self._folders = [f"{self.root}/{topic}" for topic in MESSAGE_TOPICS]
-        for folder in self._folders:
-            files.make_folder(folder)
+        self._arrow_uri = quote(self.root.replace("s3a://", "s3://", 1), safe=":/@")
+        for topic in MESSAGE_TOPICS:
+            files.make_folder(f"{self.root}/{topic}")
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Land one file per row of `topic`, `file_name` and `content`, from the executors.
+        """Land one file per row of `path` and `content`.
 
         The result is `files` without their content, and a row comes out only once its file is in
         place. A file appears whole and is never replaced, so a retried task does no harm.
         """
-        uri = quote(self.root.replace("s3a://", "s3://", 1), safe=":/@")
+        uri = self._arrow_uri
 
         def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(uri)
+            make_folder = cache(system.create_dir)
             for batch in batches:
-                for file in batch.select(["topic", "file_name", "content"]).to_pylist():
-                    target = f"{root}/{file['topic']}/{file['file_name']}"
+                for file in batch.select(["path", "content"]).to_pylist():
+                    target = f"{root}/{file['path']}"
                     if system.get_file_info(target).type == FileType.NotFound:
-                        draft = f"{root}/{file['topic']}/_draft-{uuid4().hex}"
+                        make_folder(dirname(target))
+                        draft = f"{dirname(target)}/_draft-{uuid4().hex}"
                         with system.open_output_stream(draft) as stream:
                             stream.write(file["content"].encode())
                         system.move(draft, target)
@@ -47,31 +55,73 @@ class LandingArea:
 
         return files.mapInArrow(land, files.drop("content").schema)
 
-    def file_names(self) -> DataFrame:
-        """The `file_name` of everything landed so far, without reading any content."""
-        listing = self.spark.read.format("binaryFile").load(self._folders)
-        return listing.select(_file_name())
+    def subfolders(self) -> DataFrame:
+        """The `path` of every folder that lies directly in a topic's."""
+        topics = self.spark.range(1).select(F.explode(F.lit(list(MESSAGE_TOPICS))).alias("path"))
+        return self._entries(topics, FileType.Directory)
+
+    def files_in(self, folders: DataFrame) -> DataFrame:
+        """The `path` and `file_name` of the files in the folders named by the column `path`."""
+        files = self._entries(folders, FileType.File)
+        return files.withColumn("file_name", F.substring_index("path", "/", -1))
+
+    def with_lines(self, files: DataFrame) -> DataFrame:
+        """Add the `lines` of the file at each row's `path`."""
+        uri = self._arrow_uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+
+            def content(path: str) -> bytes:
+                with system.open_input_stream(f"{root}/{path}") as stream:
+                    return stream.read()
+
+            for batch in batches:
+                contents = pa.array(map(content, batch["path"].to_pylist()), pa.string())
+                yield batch.append_column("content", contents)
 
-    def files(self) -> DataFrame:
-        """One row per landed file: `folder`, `file_name`, `landed_at` and its `lines`."""
-        return _describe_files(self.spark.read.text(self._folders, wholetext=True))
+        filled = files.mapInArrow(read, struct(files.schema, content=TEXT))
+        return filled.withColumn("lines", _lines_of("content")).drop("content")
 
     def stream_lines(self, folder: str, max_files: int | None = None) -> DataFrame:
-        """The numbered lines of each new file in a folder, in the shape of `landing_lines`.
+        """The numbered lines of each new file of a topic, in the shape of `landing_lines`.
 
         A file is read in one piece, which is what gives its lines their numbers. `max_files`
         bounds a micro-batch.
         """
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        files = _describe_files(reader.text(f"{self.root}/{folder}", wholetext=True))
+        # Spark gives the name as part of a URI, where a plus sign is not a space.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return (
-            files.select("*", F.posexplode("lines").alias("position", "line_text"))
+            reader.text(f"{self.root}/{folder}", wholetext=True)
+            .select(
+                file_name.alias("file_name"),
+                F.lit(folder).alias("folder"),
+                F.col("_metadata.file_modification_time").alias("landed_at"),
+                F.posexplode(_lines_of("value")).alias("position", "line_text"),
+            )
             .withColumn("line_no", F.col("position").cast("long") + 1)
             .select(*LANDING_LINE.names)
         )
 
+    def _entries(self, folders: DataFrame, kind: FileType) -> DataFrame:
+        uri = self._arrow_uri
+
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for folder in batch["path"].to_pylist():
+                    selector = FileSelector(f"{root}/{folder}", allow_not_found=True)
+                    found = system.get_file_info(selector)
+                    paths = [f"{folder}/{entry.base_name}" for entry in found if entry.type == kind]
+                    yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+        # Judged by their bytes, the few rows of folders would all go to one task.
+        spread = folders.select("path").repartition(self.spark.sparkContext.defaultParallelism)
+        return spread.mapInArrow(list_entries, struct(path=TEXT))
+
 
 def append_json(rows: DataFrame, folder: str) -> None:
     """Add a batch of rows to a folder as new JSON-lines files, leaving earlier ones alone."""
@@ -88,17 +138,5 @@ def stream_json(
     return reader.json(folder)
 
 
-def _describe_files(whole_texts: DataFrame) -> DataFrame:
-    without_last_break = F.regexp_replace("value", r"\r?\n\z", "")
-    return whole_texts.select(
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
-        _file_name(),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split(without_last_break, r"\r?\n").alias("lines"),
-    )
-
-
-def _file_name() -> Column:
-    # Spark gives the name as part of a URI, where a plus sign is not a space.
-    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+def _lines_of(whole_text: str) -> Column:
+    return F.split(F.regexp_replace(whole_text, r"\r?\n\z", ""), r"\r?\n")

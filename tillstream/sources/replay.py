@@ -4,11 +4,10 @@ A stream that finds its whole history waiting treats no row as late. To get the
 run, the history has to reach it one delivery at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tillstream.schemas import LONG, struct
 from tillstream.storage.tables import Table
 from tillstream.storage.workspace import Workspace
 
@@ -23,14 +22,21 @@ class Replay(Table):
     workspace goes on where it stopped.
     """
 
-    def __init__(self, workspace: Workspace, name: str, rows: DataFrame, delivery: Column):
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        rows: DataFrame,
+        delivery: Column,
+        partition_by: Sequence[str] = (),
+    ):
         delivered = workspace.folder("replays", name, "delivered")
-        super().__init__(workspace.spark, delivered, rows.schema)
-        self._stored_schema = struct(self.schema, **{_DELIVERY: LONG})
+        folder_columns = [_DELIVERY, *partition_by]
+        super().__init__(workspace.spark, delivered, rows.schema, folder_columns)
         self._files = workspace.files
         self._waiting = workspace.path("replays", name, "waiting")
         if not self._files.exists(self._waiting):
-            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(folder_columns)
             with self._files.publishing(self._waiting) as draft:
                 writer.options(**workspace.parquet_options).parquet(draft)
 

@@ -20,14 +20,22 @@ BATCH = "batch"
 
 
 class Table:
-    """Parquet data with a declared schema, readable as a whole or as a stream of new files."""
+    """Parquet data with a declared schema, readable as a whole or as a stream of new files.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    `folder_columns` are stored in the names of nested folders. Those that are not in the schema
+    are whole numbers, and are not part of the rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, folder_columns: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         # Field metadata is dropped: it would pass the writer's lateness bound on to readers.
-        self.schema = struct(**{field.name: field.dataType for field in schema})
-        self._stored_schema = self.schema
+        types = {field.name: field.dataType for field in schema}
+        self.schema = struct(**types)
+        in_folder_names = {name: types.pop(name, LONG) for name in folder_columns}
+        self._stored_schema = struct(**types, **in_folder_names)
 
     def read(self) -> DataFrame:
         """The table's rows at this moment."""
@@ -54,12 +62,10 @@ class BatchTable(Table):
     def __init__(
         self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
-        super().__init__(workspace.spark, workspace.folder("tables", name), schema)
+        path = workspace.folder("tables", name)
+        super().__init__(workspace.spark, path, schema, [BATCH, *partition_by])
         self.files = workspace.files
         self.partition_by = list(partition_by)
-        types = {field.name: field.dataType for field in self.schema}
-        in_folder_names = {BATCH: LONG} | {name: types.pop(name) for name in partition_by}
-        self._stored_schema = struct(**types, **in_folder_names)
 
     def batch_ids(self) -> list[int]:
         """The numbers of the batches written so far, ascending."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql.types import ArrayType
 
@@ -26,6 +26,8 @@ PASS_REPORT = struct(
     ),
 )
 
+_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -137,6 +139,9 @@ def _operator_report(updates: Sequence[dict]) -> OperatorReport:
 
 def _cutoff(update: dict) -> datetime | None:
     text = update.get("eventTime", {}).get("watermark")
-    cutoff = datetime.fromisoformat(text) if text else None
+    if not text:
+        return None
+    # One wild event time can carry the cutoff past the last year that Python knows.
+    cutoff = _END_OF_TIME if text.startswith("+") else datetime.fromisoformat(text)
     # Spark reports the epoch until the stream has seen an event.
-    return cutoff if cutoff and cutoff.timestamp() > 0 else None
+    return cutoff if cutoff.timestamp() > 0 else None
