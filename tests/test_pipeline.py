@@ -99,6 +99,25 @@ def test_commands_read_the_topics_directly(spark, tillstream, workspace, records
     assert values(table(workspace, "customer_sliding"), "customer") == ["walk-in"] * 2
 
 
+def test_commands_raise_alerts_and_recover_late_orders(tillstream, workspace, records, tmp_path):
+    def ingest(topic: str, *rows: dict) -> None:
+        records.deliver(*(record(row["line_no"], as_json(row).encode(), topic) for row in rows))
+        tillstream("ingest-topics", "--data", tmp_path)
+
+    failures = [payment("FAILING", clock, "FAILED") for clock in ("10:01", "10:02", "10:03")]
+    ingest("payments", *failures, payment("PAID", "10:05"))
+    ingest("orders", order("FAILING", "10:00"), order("PAID", "10:05"))
+    tillstream("alerts", "--horizon", 120)
+    tillstream("recover")
+    ingest("orders", order("LATE", "09:00"))
+    tillstream("recover")
+
+    assert values(table(workspace, "unpaid_alerts"), "order_id") == ["FAILING"]
+    assert values(table(workspace, "failed_payment_alerts"), "order_id") == ["FAILING"]
+    assert values(table(workspace, "late_orders"), "order_id") == ["LATE"]
+    assert values(table(workspace, "daily_revenue"), "corrected_revenue") == [20, 30]
+
+
 def test_the_morning_load_takes_one_day(tillstream, workspace, orders, tmp_path):
     orders.deliver(order("TODAY", "18:29"), order("TOMORROW", "18:30"))
     tillstream("load-day", "--data", tmp_path, "--day", "2026-03-13")

@@ -207,9 +207,13 @@ def test_only_the_bridge_makes_duplicates_and_only_when_it_crashes(outcome):
 @running("state_growth_monitor", on=("recorded",))
 def test_only_the_dedup_without_expiry_grows_without_bound(outcome):
     assert {row["job"] for row in outcome.rows if row["unbounded_growth"]} == {"dedup_by_id"}
+
+
+@running("state_growth_monitor")
+def test_the_dedup_without_expiry_holds_every_id_that_it_emitted(outcome):
     (emitted,) = outcome.fetch(f"SELECT count(*) AS n FROM ({SQL['silver_orders_dedup']})")
     held = [row["state_rows"] for row in outcome.rows if row["job"] == "dedup_by_id"]
-    assert max(held) == emitted["n"]
+    assert max(held, default=0) == emitted["n"]
 
 
 @running("unpaid_risk_model", on=("awkward", "empty", "larger"))

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.plans.customers.spend import CUSTOMER_TOPIC, customer_window_jobs
 from tillstream.plans.dimensions.tables import Dimensions
 from tillstream.plans.ingest.bridge import FLUSH_INTERVAL, FLUSH_RECORDS, Bridge, IdempotentBridge
-from tillstream.plans.ingest.bronze import bronze_from_topic
+from tillstream.plans.ingest.bronze import bronze_from_topic, bronze_messages
 from tillstream.plans.ingest.daily_load import OrderHistory
+from tillstream.plans.lateness.recovery import DailyRevenue, LateOrderSplit
 from tillstream.plans.medallion.chain import LandingToGold
 from tillstream.plans.medallion.scheduled import INGEST_LEASE, ScheduledIngest
+from tillstream.plans.payments.early_alerts import ALERT_HORIZON, EarlyUnpaidAlerts
+from tillstream.plans.payments.failures import FailedPaymentAlerts
 from tillstream.queries import QUERIES
-from tillstream.schemas import MESSAGE_KINDS, MESSAGE_TOPICS
+from tillstream.schemas import MESSAGE_KINDS, MESSAGE_TOPICS, ORDERS
 from tillstream.session import build_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.broker import Broker
@@ -70,7 +73,7 @@ def land_topics(options: Namespace) -> None:
     kind = IdempotentBridge if options.idempotent else Bridge
     bridge = kind(workspace, records, landing, options.flush_records)
     with exclusive_run(workspace, bridge.name):
-        _print(run_passes(_ticks(options), bridge))
+        _print(run_passes(ticks(options.passes, options.pause), bridge))
 
 
 def ingest(options: Namespace) -> None:
@@ -96,12 +99,36 @@ def ingest_topics(options: Namespace) -> None:
         _print(run_together(*jobs))
 
 
+def raise_alerts(options: Namespace) -> None:
+    """Alert on bronze orders that look unpaid early on, or whose payments keep failing."""
+    workspace = _workspace(options)
+    orders, payments = (bronze_messages(workspace, kind) for kind in MESSAGE_KINDS)
+    with exclusive_run(workspace, "alerts"):
+        unpaid = EarlyUnpaidAlerts(
+            workspace,
+            orders.stream(),
+            payments.stream(),
+            options.horizon,
+            past_orders=orders.read(),
+        )
+        _print(run_together(unpaid, FailedPaymentAlerts(workspace, payments.stream())))
+
+
+def recover_late_orders(options: Namespace) -> None:
+    """Keep the bronze orders that came too late, and merge them into the daily revenue."""
+    workspace = _workspace(options)
+    split = LateOrderSplit(workspace, bronze_messages(workspace, ORDERS).stream())
+    with exclusive_run(workspace, split.name):
+        _print([split.run_pass()])
+        DailyRevenue(split).correct()
+
+
 def total_customers(options: Namespace) -> None:
     """Total the flat order topic per customer, in tumbling and sliding windows."""
     workspace = _workspace(options)
     jobs = customer_window_jobs(workspace, _records(options, "customer_records", [options.topic]))
     with exclusive_run(workspace, "customers"):
-        _print(run_passes(_ticks(options), *jobs.values()))
+        _print(run_passes(ticks(options.passes, options.pause), *jobs.values()))
 
 
 def load_day(options: Namespace) -> None:
@@ -118,6 +145,11 @@ def show_reports(options: Namespace) -> None:
     reports.orderBy(reports["pass_no"].desc(), "job").show(options.rows, truncate=False)
 
 
+def seconds(text: str) -> timedelta:
+    """A duration given on the command line."""
+    return timedelta(seconds=float(text))
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. The function of the chosen one is the option `run`."""
     parser = ArgumentParser(prog="tillstream", description=__doc__)
@@ -142,9 +174,7 @@ def build_parser() -> ArgumentParser:
     topics.add_argument("--start", default="earliest", help="broker position of a first run")
     topics.add_argument("--max-records", type=int, help="broker records to a micro-batch")
     paced.add_argument("--passes", type=int, default=1, help="passes to make before exiting")
-    paced.add_argument(
-        "--pause", type=float, default=FLUSH_INTERVAL.total_seconds(), help="seconds between passes"
-    )
+    paced.add_argument("--pause", type=seconds, default=FLUSH_INTERVAL, help="seconds between them")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
 
     command("list", list_queries)
@@ -165,6 +195,10 @@ def build_parser() -> ArgumentParser:
         reader.add_argument("--max-files", type=int, help="files to a micro-batch")
     command("ingest-topics", ingest_topics, workspace, topics)
 
+    alerts = command("alerts", raise_alerts, workspace)
+    alerts.add_argument("--horizon", type=seconds, default=ALERT_HORIZON, help="seconds unpaid")
+    command("recover", recover_late_orders, workspace)
+
     customers = command("customers", total_customers, workspace, topics, paced)
     customers.add_argument("--topic", default=CUSTOMER_TOPIC, help="name of the flat order topic")
 
@@ -213,10 +247,6 @@ def _landed_lines(options: Namespace) -> list[DataFrame]:
     return [landing.stream_lines(folder, options.max_files) for folder in MESSAGE_TOPICS]
 
 
-def _ticks(options: Namespace) -> Iterable[int]:
-    return ticks(options.passes, timedelta(seconds=options.pause))
-
-
 def _print(reports: Iterable[PassReport]) -> None:
     for report in reports:
         print(report)

@@ -2,7 +2,8 @@
 
 A window over a whole broker partition would sort it in a single task. Here each block of
 consecutive positions is scanned on its own, and only one summary row per block takes part in the
-scan across blocks. Positions must be distinct within a key, which bounds a block's rows.
+scan across blocks. Positions must be present and distinct within a key, which bounds a block's
+rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +26,8 @@ def with_previous_max(
 ) -> DataFrame:
     """Add the greatest `value` at lower positions of the same key; null for a key's first row."""
     across_blocks = Window.partitionBy(*keys).orderBy("block")
-    return _scan(rows, name, F.max(value), F.greatest, keys, position, block_size, across_blocks)
+    valued = rows.withColumn(name, value)
+    return _scan(valued, name, F.max, keys, position, block_size, across_blocks)
 
 
 def with_row_index(
@@ -33,33 +35,31 @@ def with_row_index(
 ) -> DataFrame:
     """Number all rows from 0, without gaps, in the order of `keys` and then `position`."""
     across_blocks = Window.orderBy(*keys, "block")
-
-    def add(first: Column, second: Column) -> Column:
-        return F.coalesce(first, F.lit(0)) + second
-
-    return _scan(rows, name, F.count("*"), add, keys, position, block_size, across_blocks, F.sum)
+    ones = rows.withColumn(name, F.lit(1))
+    return _scan(ones, name, F.sum, keys, position, block_size, across_blocks).fillna({name: 0})
 
 
 def _scan(
     rows: DataFrame,
     name: str,
-    aggregate: Column,
-    combine: Callable[[Column, Column], Column],
+    aggregate: Callable[[Column | str], Column],
     keys: Sequence[str],
     position: str,
     block_size: int,
     across_blocks: WindowSpec,
-    merge: Callable[[str], Column] = F.max,
 ) -> DataFrame:
+    """Replace the column `name` by its `aggregate` over the preceding rows."""
     blocked = rows.withColumn("block", floor_div(position, block_size))
-    carried = (
-        blocked.groupBy(*keys, "block")
-        .agg(aggregate.alias("summary"))
-        .select(*keys, "block", merge("summary").over(_preceding(across_blocks)).alias("carried"))
+    # One more row per block stands for all earlier blocks. Having no position, it sorts first.
+    carried = blocked.groupBy(*keys, "block").agg(
+        aggregate(aggregate(name)).over(_preceding(across_blocks)).alias(name)
     )
-    in_block = aggregate.over(_preceding(Window.partitionBy(*keys, "block").orderBy(position)))
-    return blocked.join(carried, [*keys, "block"]).select(
-        *rows.columns, combine(F.col("carried"), in_block).alias(name)
+    in_block = Window.partitionBy(*keys, "block").orderBy(position)
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(name).over(_preceding(in_block)))
+        .where(F.col(position).isNotNull())
+        .drop("block")
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_present
@@ -18,30 +18,33 @@ CHECK_INTERVAL = timedelta(minutes=10)
 _PARTITION = ["topic", "partition_no"]
 _READER = ["group_id", *_PARTITION]
 
+# Where a group stands in a partition for which it has not committed.
+_BEFORE_ANY_OFFSET = -(2**63)
+
 
 def positions_at_checks(records: DataFrame, commits: DataFrame, every: timedelta) -> DataFrame:
     """Each group's `committed_offset` in each partition of its topics, at each check time.
 
-    Checks fall at the end of every block in which any record was produced.
+    Checks fall at the end of every block in which any record was produced, and are numbered.
     """
-    checks = records.agg(F.collect_set(block_start("produced_at", every) + every)).scalar()
-    readers = (
+    active = materialize(records.select(*_PARTITION, _next_check("produced_at", every)).distinct())
+    checks = active.agg(F.sort_array(F.collect_set("checked_at"))).scalar()
+    asked = (
         commits.select("group_id", "topic")
         .distinct()
-        .join(records.select(*_PARTITION).distinct(), "topic")
+        .join(active.select(*_PARTITION).distinct(), "topic")
+        .withColumn("checks", checks)
+        .select(*_READER, F.posexplode("checks").alias("check_no", "checked_at"))
     )
-    asked = readers.withColumn("checks", checks).select(
-        *_READER, F.explode("checks").alias("checked_at")
+    answered = commits.groupBy(*_READER, _next_check("committed_at", every)).agg(
+        F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset")
     )
-    answered = commits.groupBy(
-        *_READER, (block_start("committed_at", every) + every).alias("checked_at")
-    ).agg(F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset"))
 
     in_order = Window.partitionBy(*_READER).orderBy("checked_at")
     return (
         asked.unionByName(answered, allowMissingColumns=True)
         .withColumn("committed_offset", F.last("next_offset", ignorenulls=True).over(in_order))
-        .where(F.col("next_offset").isNull())
+        .where(all_present("check_no"))
         .drop("next_offset")
     )
 
@@ -53,35 +56,47 @@ def lag_at_checks(
 
     Subtracting offsets would be wrong where they have holes or disagree with time, so records are
     counted. Those that lie between the same two committed offsets and the same two checks wait
-    together, and only one summary row for all of them meets the positions.
+    together as a cohort. Its one summary row is repeated only for the checks from its production
+    until every group has read it for good.
     """
     records = records.select(*_PARTITION, "offset_no", "produced_at")
     positions = materialize(positions_at_checks(records, commits, every))
-    marks = positions.select(*_PARTITION, F.col("committed_offset").alias("mark"))
+    offset, mark = F.col("offset_no"), F.col("mark")
     cohorts = (
-        join_latest(
-            records,
-            marks.where(all_present("mark")).distinct(),
-            F.col("offset_no"),
-            F.col("mark"),
-            BLOCK_SIZE,
-            _PARTITION,
-        )
-        .groupBy(*_PARTITION, "mark", block_start("produced_at", every))
+        join_latest(records, _marks(positions), offset, mark, BLOCK_SIZE, _PARTITION)
+        .groupBy(*_PARTITION, "mark", "last_check_no", _next_check("produced_at", every))
         .agg(F.count("*").alias("records"), F.min("produced_at").alias("oldest"))
-        .withColumnsRenamed({"topic": "cohort_topic", "partition_no": "cohort_partition"})
     )
-    committed = F.col("committed_offset")
-    waiting = (
-        (F.col("topic") == F.col("cohort_topic"))
-        & (F.col("partition_no") == F.col("cohort_partition"))
-        & (F.col("oldest") < F.col("checked_at"))
-        & (committed.isNull() | (F.col("mark") >= committed))
+    check_numbers = positions.select("checked_at", "check_no").distinct()
+    at_checks = (
+        cohorts.join(check_numbers, "checked_at")
+        .where(F.col("check_no") <= F.col("last_check_no"))
+        .withColumn("check_no", F.explode(F.sequence("check_no", "last_check_no")))
+        .drop("checked_at")
+    )
+    waiting = F.coalesce(mark >= F.col("committed_offset"), F.lit(True))
+    return (
+        positions.join(at_checks, [*_PARTITION, "check_no"], "left")
+        .groupBy(*_READER, "checked_at", "committed_offset")
+        .agg(
+            sum_count("records", waiting).alias("lag_records"),
+            F.min(F.when(waiting, F.col("oldest"))).alias("oldest_waiting_at"),
+        )
     )
+
+
+def _next_check(time: str, every: timedelta) -> Column:
+    return (block_start(time, every) + every).alias("checked_at")
+
+
+def _marks(positions: DataFrame) -> DataFrame:
+    """The offsets that bound cohorts, each with the last check that finds a group not past it."""
+    mark = F.coalesce("committed_offset", F.lit(_BEFORE_ANY_OFFSET))
+    at_or_below = Window.partitionBy(*_PARTITION).orderBy("mark")
     return (
-        positions.join(cohorts, waiting, "left")
-        .groupBy(*positions.columns)
-        .agg(sum_count("records").alias("lag_records"), F.min("oldest").alias("oldest_waiting_at"))
+        positions.groupBy(*_PARTITION, mark.alias("mark"))
+        .agg(F.max("check_no").alias("last_check_no"))
+        .withColumn("last_check_no", F.max("last_check_no").over(at_or_below))
     )
 
 

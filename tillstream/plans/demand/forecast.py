@@ -61,9 +61,15 @@ def demand_inputs(sales: DataFrame, menu_items: DataFrame, ahead: range) -> Data
         .withColumn("menu_units", F.sum("units_sold").over(Window.partitionBy("window_no")))
     )
 
+    def total_until(column: str, windows_ago: int) -> Column:
+        in_order = Window.partitionBy("item_id").orderBy("window_no")
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -windows_ago)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    # Spark adds up a sliding frame afresh for every row, but carries a growing one along.
     def mean(column: str, oldest: int, newest: int) -> Column:
-        frame = Window.partitionBy("item_id").orderBy("window_no").rangeBetween(-oldest, -newest)
-        return F.coalesce(F.sum(column).over(frame), F.lit(0)) / (oldest - newest + 1)
+        total = total_until(column, newest) - total_until(column, oldest + 1)
+        return total / (oldest - newest + 1)
 
     own_daily = mean("units_sold", _PER_DAY, 1)
     share = F.coalesce(F.try_divide(own_daily, mean("menu_units", _PER_DAY, 1)), F.lit(0.0))

@@ -14,6 +14,7 @@ from tillstream.functions.times import parse_iso_instant
 from tillstream.operators.projections import with_computed_once
 from tillstream.schemas import MESSAGE_KINDS, ORDERS, PAYMENTS, MessageKind
 from tillstream.sources.archive import Archive
+from tillstream.storage.tables import BatchTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import QuarantineJob
 from tillstream.streaming.passes import run_together
@@ -55,7 +56,7 @@ def bronze_from_lines(workspace: Workspace, lines: DataFrame, kind: MessageKind)
     own_lines = lines.where(F.col("folder") == kind.name)
     return QuarantineJob(
         workspace,
-        f"bronze_{kind.name}",
+        _table_name(kind),
         check_messages(own_lines, F.col("line_text"), kind, quoted_numbers=True),
         accepted=["file_name", "line_no", *_message_columns(kind)],
         rejected=["file_name", "line_no", "folder", "line_text"],
@@ -70,18 +71,27 @@ def bronze_from_topic(workspace: Workspace, records: DataFrame, kind: MessageKin
     own_records = records.where(F.col("topic") == kind.name)
     return QuarantineJob(
         workspace,
-        f"bronze_{kind.name}",
+        _table_name(kind),
         check_messages(own_records, utf8_text(F.col("record_value")), kind),
         accepted=[*TOPIC_POSITION, *_message_columns(kind)],
         rejected=records.columns,
     )
 
 
+def bronze_messages(workspace: Workspace, kind: MessageKind) -> BatchTable:
+    """The message fields of a workspace's bronze table, whichever way it is filled."""
+    return BatchTable(workspace, _table_name(kind), kind.schema)
+
+
 def quarantined(*jobs: QuarantineJob) -> DataFrame:
     """What several bronze jobs of one source have turned away, as one table."""
     return reduce(DataFrame.unionByName, (job.quarantine.read() for job in jobs))
 
 
+def _table_name(kind: MessageKind) -> str:
+    return f"bronze_{kind.name}"
+
+
 def _message_columns(kind: MessageKind) -> list[str]:
     return [*kind.schema.names, "event_time", "ingested_at"]
 

@@ -16,8 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import order_revenue, sum_count
-from tillstream.functions.times import HOUR, block_no
+from tillstream.functions.money import sum_count
 from tillstream.plans.messages import first_orders, successful_payments
 from tillstream.plans.payments.history import paid_within, with_first_payment
 from tillstream.schemas import DOUBLE, LONG, struct
@@ -31,9 +30,12 @@ logger = logging.getLogger(__name__)
 
 QUALITY = struct(held_out_orders=LONG, unpaid_orders=LONG, roc_auc=DOUBLE)
 
-_INPUTS = ("store_id", "channel", "payment_method", "hour_of_day", "size")
+_INPUTS = ("store_id", "channel", "payment_method", "size")
 _HASH_BUCKETS = 2**13
 
+# An order's size is the logarithm of its value against this one, which also stands in for none.
+_TYPICAL_VALUE = 500.0
+
 # The weight of the ridge penalty, in orders. It keeps rarely seen stores near the average.
 _PRIOR_ORDERS = 10.0
 _LEAST_PROBABILITY = 1e-6
@@ -43,15 +45,8 @@ def labelled_orders(
     order_rows: DataFrame, payments: DataFrame, limit: timedelta = PAYMENT_LIMIT
 ) -> DataFrame:
     """Each order's model inputs, all from its own message, and whether it went `unpaid`."""
-    value = F.greatest(F.coalesce("order_total", order_revenue()), F.lit(0)).cast("double")
-    orders = first_orders(
-        order_rows,
-        "store_id",
-        "channel",
-        "payment_method",
-        F.pmod(block_no("order_ts", HOUR), F.lit(24)).cast("string").alias("hour_of_day"),
-        (F.floor(F.log1p(value) * 4) / 4).alias("size"),
-    )
+    size = F.round(F.log(F.col("order_total") / _TYPICAL_VALUE) * 4) / 4
+    orders = first_orders(order_rows, "store_id", "channel", "payment_method", size.alias("size"))
     newest_payment = successful_payments(payments).agg(F.max("payment_ts")).scalar()
     return with_first_payment(orders, payments).select(
         *orders.columns,

@@ -52,7 +52,7 @@ def scratch_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
         shared = context.getCheckpointDir()

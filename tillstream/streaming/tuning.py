@@ -44,7 +44,7 @@ _MOST_PARTITION_BYTES = 128 * _MIB
 _MOST_PARTITIONS_PER_CORE = 8
 _HEAP_STATE_INPUT_PER_CORE = 32 * _MIB
 
-_ROW_GROUPS_PER_CORE = 8
+_ROW_GROUPS_PER_CORE = 16
 _LEAST_ROW_GROUP_BYTES = _MIB // 4
 _DEFAULT_FILE_COST = 4 * _MIB
 
