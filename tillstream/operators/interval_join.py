@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import block_no
-from tillstream.operators.joins import fits_broadcast, heavy_key_hashes, lanes_per_heavy_key
+from tillstream.operators.joins import heavy_key_hashes, lanes_per_heavy_key
+from tillstream.operators.sizes import fits_broadcast
 
 # A join slot is this many time limits long. One following event in that many is held twice.
 _LIMITS_PER_SLOT = 4

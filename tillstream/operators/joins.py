@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.sizes import fits_broadcast
+
 # A key is heavy from one row in this many, so there are never more heavy keys than that.
 _HEAVY_ONE_IN = 1000
 _HEAVY_LEAST_ROWS = 1000
@@ -14,13 +16,6 @@ _MOST_LANES = 4096
 _STREAM_LANES = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -4,15 +4,21 @@ A stream that finds its whole history waiting treats no row as late. To get the
 run, the history has to reach it one delivery at a time.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tillstream.operators.sizes import estimated_bytes
 from tillstream.storage.tables import Table
 from tillstream.storage.workspace import Workspace
 
 _DELIVERY = "delivery"
 
+_FILES_PER_CORE = 8
+_STORED_ROW_BYTES = 32
+_LEAST_ROWS_PER_FILE = 8000
+
 
 class Replay(Table):
     """A table that grows by one delivery of `rows` for each step of iterating over it.
@@ -38,7 +44,7 @@ class Replay(Table):
         if not self._files.exists(self._waiting):
             writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(folder_columns)
             with self._files.publishing(self._waiting) as draft:
-                writer.options(**workspace.parquet_options).parquet(draft)
+                writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(draft)
 
     def __iter__(self) -> Iterator[int]:
         return deliver_together(self)
@@ -69,3 +75,10 @@ def deliver_together(*replays: Replay) -> Iterator[int]:
         for replay in replays:
             replay.deliver(number)
         yield number
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """Few enough for each delivery to occupy all cores. Large inputs never reach this limit."""
+    files = rows.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE
+    even_share = estimated_bytes(rows) // (_STORED_ROW_BYTES * files)
+    return min(max(even_share, _LEAST_ROWS_PER_FILE), sys.maxsize)

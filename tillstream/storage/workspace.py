@@ -23,12 +23,6 @@ class Workspace:
         self.root = self.files.qualified(root)
         self.stream_settings = dict(stream_settings or {})
 
-    @property
-    def parquet_options(self) -> dict[str, str]:
-        """Those of the stream settings that a batch writer of Parquet files takes as options."""
-        settings = self.stream_settings.items()
-        return {key: value for key, value in settings if key.startswith("parquet.")}
-
     def path(self, *parts: str) -> str:
         """A location below the root."""
         return "/".join((self.root, *parts))

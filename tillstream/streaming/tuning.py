@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_FILE_COST = "spark.sql.files.openCostInBytes"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
 
@@ -44,10 +43,6 @@ _MOST_PARTITION_BYTES = 128 * _MIB
 _MOST_PARTITIONS_PER_CORE = 8
 _HEAP_STATE_INPUT_PER_CORE = 32 * _MIB
 
-_ROW_GROUPS_PER_CORE = 16
-_LEAST_ROW_GROUP_BYTES = _MIB // 4
-_DEFAULT_FILE_COST = 4 * _MIB
-
 _session_lock = threading.Lock()
 
 
@@ -63,12 +58,6 @@ def settings_for_input(spark: SparkSession, input_bytes: int, root: str) -> dict
     settings = {_PARTITIONS: str(max(2, worthwhile, needed))} | _checkpoint_settings(spark, root)
     if input_bytes > cores * _HEAP_STATE_INPUT_PER_CORE:
         settings |= _unless_chosen(spark, LARGE_STATE_SETTINGS)
-
-    # One pass reads only part of the input, and a row group cannot be shared between tasks.
-    row_group = max(input_bytes // (cores * _ROW_GROUPS_PER_CORE), _LEAST_ROW_GROUP_BYTES)
-    if row_group < _MOST_PARTITION_BYTES:
-        settings["parquet.block.size"] = str(row_group)
-        settings[_FILE_COST] = str(min(row_group, _DEFAULT_FILE_COST))
     return settings
 
 
