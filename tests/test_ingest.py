@@ -146,12 +146,13 @@ def test_a_takeover_starts_at_the_latest_commit_and_then_ignores_commits(
 
 def test_a_stopped_catch_up_goes_on_with_the_next_batch(workspace, records):
     records.deliver(*numbered(range(5)))
-    first = BacklogCatchUp(workspace, records.read(), max_records=2).run(max_batches=1)
-    resumed = BacklogCatchUp(workspace, records.read(), max_records=2)
-    reports = first + resumed.run()
+    rows_read = []
+    for max_batches in (1, 1, None, None):
+        job = BacklogCatchUp(workspace, records.read(), max_records=2)
+        rows_read.append([report.rows_in for report in job.run(max_batches)])
 
-    assert [batch.rows_in for report in reports for batch in report.batches] == [2, 2, 1]
-    copied = values(resumed.table.history(), "offset_no", "batch")
+    assert rows_read == [[2], [2], [1], []]
+    copied = values(job.table.history(), "offset_no", "batch")
     assert copied == [(offset, offset // 2) for offset in range(5)]
 
 

@@ -15,7 +15,7 @@ from tillstream.plans.lab.counts import distinct_count_job, row_count_job
 from tillstream.plans.lab.dedup import ExpiringDedup
 from tillstream.plans.lab.feed import identified_orders
 from tillstream.plans.lab.windows import LAB_SLIDING, LAB_TUMBLING, totals_job
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import Replay, temporary_replay
 from tillstream.streaming.drill import crash_before_commit
 from tillstream.streaming.jobs import AppendJob, CatalogJob, ViewJob
 from tillstream.streaming.tuning import LARGE_STATE_SETTINGS, settings_for_input
@@ -181,9 +181,15 @@ def test_large_inputs_get_more_partitions_and_state_on_disk(spark):
 
 def test_a_stopped_replay_repeats_only_its_last_delivery(spark, workspace):
     def replay() -> Replay:
-        return Replay(workspace, "numbers", spark.range(-1, 3), F.col("id") * 5)
+        return Replay(workspace.path("numbers"), spark.range(-1, 3), F.col("id") * 5)
 
     stopped = iter(replay())
     assert [next(stopped), next(stopped)] == [-5, 0]
     assert values(replay().read()) == [-1, 0]
     assert list(replay()) == [0, 5, 10]
+
+
+def test_a_temporary_replay_leaves_no_copy_behind(spark, workspace):
+    with temporary_replay(spark.range(2), F.col("id")) as replay:
+        assert list(replay) == values(replay.read()) == [0, 1]
+    assert not workspace.files.exists(replay.path)

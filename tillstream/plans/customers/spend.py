@@ -64,11 +64,9 @@ def follow_topic(
 def _replay_totals(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("customer_records")
-    feed = archive.replay(
-        "customer_records", workspace, arrival="produced_at", every=_RECORDING_BLOCK
-    )
-    job = customer_totals_job(workspace, feed.stream(), windows)
-    run_passes(feed, job)
+    with archive.replay("customer_records", arrival="produced_at", every=_RECORDING_BLOCK) as feed:
+        job = customer_totals_job(workspace, feed.stream(), windows)
+        run_passes(feed, job)
     return job.table.read()
 
 

@@ -61,20 +61,20 @@ def gold_enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_lines_refreshed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines labelled from a store list that changes between passes."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    dimensions = Dimensions(workspace)
+    dimensions = Dimensions(archive.workspace("order_events"))
     dimensions.replace_stores(archive.read("stores"))
-    changes = archive.replay("store_changes", workspace, arrival="changed_at")
-    orders = archive.replay("order_events", workspace, [*_LINE_ORIGIN, "order_ts", "items"])
-
     pass_start = block_start("landed_at", BACKFILL_BLOCK).alias("pass_start")
-    merging = StoreChangeJob(dimensions, changes.stream())
-    enriching = refreshing_enrichment_job(
-        dimensions, order_lines(orders.stream(), *_LINE_ORIGIN, pass_start)
-    )
-    for delivery in deliver_together(changes, orders):
-        merging.run_pass(delivery)
-        enriching.run_pass(delivery)
+    with (
+        archive.replay("store_changes", arrival="changed_at") as changes,
+        archive.replay("order_events", [*_LINE_ORIGIN, "order_ts", "items"]) as orders,
+    ):
+        merging = StoreChangeJob(dimensions, changes.stream())
+        enriching = refreshing_enrichment_job(
+            dimensions, order_lines(orders.stream(), *_LINE_ORIGIN, pass_start)
+        )
+        for delivery in deliver_together(changes, orders):
+            merging.run_pass(delivery)
+            enriching.run_pass(delivery)
     return enriching.table.read().select(
         "file_name",
         "line_no",

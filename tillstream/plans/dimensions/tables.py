@@ -95,6 +95,6 @@ def dim_stores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     dimensions = Dimensions(archive.workspace("stores", "store_changes"))
     dimensions.replace_stores(archive.read("stores"))
-    changes = archive.replay("store_changes", dimensions.workspace, arrival="changed_at")
-    run_passes(changes, StoreChangeJob(dimensions, changes.stream()))
+    with archive.replay("store_changes", arrival="changed_at") as changes:
+        run_passes(changes, StoreChangeJob(dimensions, changes.stream()))
     return dimensions.stores.read()

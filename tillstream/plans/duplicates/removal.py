@@ -67,10 +67,9 @@ class ReplayFreeBronze(BatchwiseJob):
 
 
 def _backfill_silver_orders(archive: Archive, *columns: str) -> DataFrame:
-    workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace, columns)
-    job = silver_orders_job(workspace, feed.stream())
-    run_passes(feed, job)
+    with archive.replay("order_events", columns) as feed:
+        job = silver_orders_job(archive.workspace("order_events"), feed.stream())
+        run_passes(feed, job)
     return job.table.read()
 
 
@@ -96,10 +95,9 @@ def orders_missing_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_bridge_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows as the senders sent them, without what the bridge landed again."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace)
-    job = ReplayFreeBronze(workspace, feed.stream())
-    run_passes(feed, job)
+    with archive.replay("order_events") as feed:
+        job = ReplayFreeBronze(archive.workspace("order_events"), feed.stream())
+        run_passes(feed, job)
     return job.table.read().select(
         "file_name", "line_no", *_POSITION, "order_id", "order_ts", "order_total"
     )

@@ -67,11 +67,14 @@ class Bridge(BatchwiseJob):
         return super().start(every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        line = F.translate(utf8_text(F.col("record_value")), "\r\n", "  ")
+        text = utf8_text(F.col("record_value"))
         with cached(batch):
-            self.set_aside.write(batch.where(line.isNull()), batch_id)
-            lines = batch.where(line.isNotNull()).select(
-                *_RECORD, "produced_at", self._block("offset_no").alias("block"), line.alias("line")
+            self.set_aside.write(batch.where(text.isNull()), batch_id)
+            lines = batch.where(text.isNotNull()).select(
+                *_RECORD,
+                "produced_at",
+                self._block("offset_no").alias("block"),
+                F.regexp_replace(text, r"[\r\n]", " ").alias("line"),
             )
             files = _as_files(self._to_land(lines)).withColumn("file_name", self._file_name())
             path = F.concat_ws("/", _subfolder(), "file_name")

@@ -15,7 +15,6 @@ from tillstream.sources.replay import Replay
 from tillstream.storage.tables import BATCH, SnapshotTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import AppendJob, TransformJob
-from tillstream.streaming.passes import run_passes
 from tillstream.streaming.reports import PassReport
 
 _PARTITION = ["topic", "partition_no"]
@@ -59,9 +58,8 @@ class BacklogCatchUp:
         if max_records < 1:
             raise ValueError("a batch must be allowed at least one record")
         indexed = with_row_index(records, "backlog_index", _PARTITION, "offset_no")
-        self._batches = Replay(
-            workspace, "backlog", indexed, floor_div("backlog_index", max_records)
-        )
+        batch_no = floor_div("backlog_index", max_records)
+        self._batches = Replay(workspace.path("backlog"), indexed, batch_no)
         self._copy = TransformJob(
             workspace,
             "caught_up_records",
@@ -72,7 +70,9 @@ class BacklogCatchUp:
 
     def run(self, max_batches: int | None = None) -> list[PassReport]:
         """Work until the backlog is empty, or for `max_batches`, and report on each batch."""
-        return run_passes(islice(self._batches, max_batches), self._copy)
+        # A resumed run first looks at its last batch again, and usually finds it done.
+        reports = map(self._copy.run_pass, self._batches)
+        return list(islice((report for report in reports if report.batches), max_batches))
 
 
 def _value_bytes() -> Column:

@@ -26,12 +26,15 @@ _TIMING = struct(route=TEXT, delivery=LONG, crashed=BooleanType(), latency_ms=LO
 
 
 class RouteComparison:
-    """Feeds the same records to both routes, crashes each once, and measures what arrives."""
+    """Feeds the same records to both routes, crashes each once, and measures what arrives.
 
-    def __init__(self, workspace: Workspace, records: DataFrame, every: timedelta = HOUR):
+    `feed` delivers topic records by the blocks of length `every` in which they were produced.
+    """
+
+    def __init__(self, workspace: Workspace, feed: Replay, every: timedelta):
         self._spark = workspace.spark
         self._every = every
-        self._feed = Replay(workspace, "topic_records", records, block_no("produced_at", every))
+        self._feed = feed
         self._timings = Journal(workspace, "route_timings", _TIMING)
 
         direct, bridged = workspace.child("direct"), workspace.child("bridged")
@@ -114,6 +117,7 @@ def direct_vs_bridge_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     reads its files the wait for its schedule.
     """
     archive = Archive(spark, data_dir)
-    comparison = RouteComparison(archive.workspace("topic_records"), archive.read("topic_records"))
-    comparison.run()
+    with archive.replay("topic_records", arrival="produced_at", every=HOUR) as feed:
+        comparison = RouteComparison(archive.workspace("topic_records"), feed, HOUR)
+        comparison.run()
     return comparison.results()

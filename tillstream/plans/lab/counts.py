@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.dedup import distinct_by_key
-from tillstream.plans.lab.feed import LAB_DELAY, identified_orders, open_lab
-from tillstream.sources.replay import Replay
+from tillstream.plans.lab.feed import LAB_DELAY, identified_orders, replay_lab
 from tillstream.storage.tables import BATCH
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import SnapshotJob
-from tillstream.streaming.passes import run_passes
 
 
 def row_count_job(workspace: Workspace, rows: DataFrame) -> SnapshotJob:
@@ -28,8 +26,7 @@ def distinct_count_job(
     return SnapshotJob(workspace, "distinct_count", distinct.agg(F.count("*").alias("order_count")))
 
 
-def _count_after_each_batch(feed: Replay, job: SnapshotJob) -> DataFrame:
-    run_passes(feed, job)
+def _count_after_each_batch(job: SnapshotJob) -> DataFrame:
     return (
         job.reports.read()
         .join(job.table.history(), F.col("last_batch_id") == F.col(BATCH))
@@ -39,11 +36,9 @@ def _count_after_each_batch(feed: Replay, job: SnapshotJob) -> DataFrame:
 
 def lab_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of all rows so far, however stale, as published after each batch."""
-    workspace, feed = open_lab(spark, data_dir)
-    return _count_after_each_batch(feed, row_count_job(workspace, feed.stream()))
+    return _count_after_each_batch(*replay_lab(spark, data_dir, row_count_job))
 
 
 def lab_dedup_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of distinct orders so far, as published after each batch."""
-    workspace, feed = open_lab(spark, data_dir)
-    return _count_after_each_batch(feed, distinct_count_job(workspace, feed.stream()))
+    return _count_after_each_batch(*replay_lab(spark, data_dir, distinct_count_job))

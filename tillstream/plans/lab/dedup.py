@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.dedup import distinct_by_key_and_time, first_rows
-from tillstream.plans.lab.feed import LAB_DELAY, identified_orders, open_lab
-from tillstream.storage.tables import BATCH, BatchTable, SnapshotTable
+from tillstream.plans.lab.feed import LAB_DELAY, identified_orders, replay_lab
+from tillstream.storage.tables import BatchTable, SnapshotTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.cutoff import RunningCutoff
 from tillstream.streaming.jobs import AppendJob, BatchwiseJob, cached
-from tillstream.streaming.passes import run_passes
 
 
 def resend_removal_job(
@@ -48,22 +47,18 @@ class ExpiringDedup(BatchwiseJob):
             earliest = first_rows(timely, ["order_id"], ["event_time"])
             self.table.write(earliest.join(remembered, "order_id", "left_anti"), batch_id)
 
-        emitted = self.table.history().where(F.col(BATCH) == batch_id).select(*remembered.columns)
+        emitted = self.table.read_batch(batch_id).select(*remembered.columns)
         unexpired = event_time > self._cutoff.entering(batch_id + 1) - self._delay
         self.memory.write(remembered.unionByName(emitted).where(unexpired), batch_id)
 
 
 def dedup_key_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab's orders without identical re-sends. An id with a fresh time comes through."""
-    workspace, feed = open_lab(spark, data_dir)
-    job = resend_removal_job(workspace, feed.stream())
-    run_passes(feed, job)
+    (job,) = replay_lab(spark, data_dir, resend_removal_job)
     return job.table.read().select("order_id", "event_time", "batch_no", "amount", "scenario")
 
 
 def dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each emission of an id under memory that expires, so that an id can come through again."""
-    workspace, feed = open_lab(spark, data_dir)
-    job = ExpiringDedup(workspace, feed.stream().select("order_id", "batch_no", "event_time"))
-    run_passes(feed, job)
-    return job.table.read()
+    (job,) = replay_lab(spark, data_dir, ExpiringDedup)
+    return job.table.read().select("order_id", "batch_no", "event_time")

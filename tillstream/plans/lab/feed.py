@@ -1,6 +1,8 @@
 """Delivering the lab's orders, one batch to a pass."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,15 @@ from tillstream.functions.times import parse_utc_clock
 from tillstream.schemas import LAB_ORDER
 from tillstream.sources.archive import Archive
 from tillstream.sources.landing import append_json, stream_json
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import temporary_replay
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import AppendJob
+from tillstream.streaming.jobs import AppendJob, StreamJob
+from tillstream.streaming.passes import run_passes
 
 LAB_DELAY = timedelta(minutes=5)
 
+LabJob = TypeVar("LabJob", bound=StreamJob)
+
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Replace the text `event_time` by its instant, or by null if it is none."""
@@ -27,11 +32,16 @@ def identified_orders(rows: DataFrame) -> DataFrame:
     return with_event_time(rows).where(all_present("order_id", "event_time"))
 
 
-def open_lab(spark: SparkSession, data_dir: str) -> tuple[Workspace, Replay]:
-    """A new workspace, and a replay of `lab_orders` in it with one delivery per `batch_no`."""
+def replay_lab(
+    spark: SparkSession, data_dir: str, *builders: Callable[[Workspace, DataFrame], LabJob]
+) -> list[LabJob]:
+    """Build jobs on the stream of `lab_orders`, and make one pass of each per `batch_no`."""
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("lab_orders")
-    return workspace, Replay(workspace, "lab_orders", archive.read("lab_orders"), F.col("batch_no"))
+    with temporary_replay(archive.read("lab_orders"), F.col("batch_no")) as feed:
+        jobs = [build(workspace, feed.stream()) for build in builders]
+        run_passes(feed, *jobs)
+    return jobs
 
 
 def lab_ingest_job(workspace: Workspace, folder: str) -> AppendJob:

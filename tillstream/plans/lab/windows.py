@@ -5,16 +5,16 @@ still counts in every window of its that is open.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import interval_text
 from tillstream.operators.windows import Windows, stack_by_kind, window_totals
-from tillstream.plans.lab.feed import LAB_DELAY, open_lab, with_event_time
+from tillstream.plans.lab.feed import LAB_DELAY, replay_lab, with_event_time
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import AppendJob
-from tillstream.streaming.passes import run_passes
 
 LAB_TUMBLING = Windows(timedelta(minutes=10))
 LAB_SLIDING = Windows(timedelta(minutes=10), slide=timedelta(minutes=5))
@@ -31,10 +31,8 @@ def totals_job(
 
 
 def _run_totals(spark: SparkSession, data_dir: str, *settings: Windows) -> list[AppendJob]:
-    workspace, feed = open_lab(spark, data_dir)
-    jobs = [totals_job(workspace, feed.stream(), windows) for windows in settings]
-    run_passes(feed, *jobs)
-    return jobs
+    builders = (partial(totals_job, windows=windows) for windows in settings)
+    return replay_lab(spark, data_dir, *builders)
 
 
 def lab_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,10 +121,9 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row that the cutoff would silently drop, with the proof of why."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace)
-    split = LateOrderSplit(workspace, feed.stream())
-    run_passes(feed, split)
+    with archive.replay("order_events") as feed:
+        split = LateOrderSplit(archive.workspace("order_events"), feed.stream())
+        run_passes(feed, split)
     return split.captured().select(
         "file_name",
         "line_no",
@@ -142,10 +141,9 @@ def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per store with the orders that were dropped as late merged back in."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace, ORDER.names)
-    split = LateOrderSplit(workspace, feed.stream())
-    run_passes(feed, split)
+    with archive.replay("order_events", ORDER.names) as feed:
+        split = LateOrderSplit(archive.workspace("order_events"), feed.stream())
+        run_passes(feed, split)
     daily = DailyRevenue(split)
     daily.correct()
     return daily.table.read()

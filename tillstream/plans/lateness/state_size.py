@@ -178,16 +178,18 @@ def state_growth_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real state of the dedup, window and matching streams per pass, flagging its growth."""
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("order_events")
-    orders = archive.replay("order_events", workspace, ORDER.names)
-    payments = archive.replay("payment_events", workspace, ["order_id", "payment_ts", "status"])
-    ids = valid_orders(orders.stream()).select("order_id", "order_ts")
-    by_id = (ids, ["order_id"], "order_ts", ALLOWED_DELAY)
-    jobs = [
-        AppendJob(workspace, "dedup_by_id", distinct_by_key(*by_id)),
-        AppendJob(workspace, "dedup_within_delay", distinct_within_delay(*by_id)),
-        store_revenue_job(workspace, orders.stream(), TUMBLING),
-        store_revenue_job(workspace, orders.stream(), SLIDING),
-        UnpaidOrders(workspace, UNPAID_ORDERS, orders.stream(), payments.stream()),
-    ]
-    run_passes(deliver_together(orders, payments), *jobs)
+    with (
+        archive.replay("order_events", ORDER.names) as orders,
+        archive.replay("payment_events", ["order_id", "payment_ts", "status"]) as payments,
+    ):
+        ids = valid_orders(orders.stream()).select("order_id", "order_ts")
+        by_id = (ids, ["order_id"], "order_ts", ALLOWED_DELAY)
+        run_passes(
+            deliver_together(orders, payments),
+            AppendJob(workspace, "dedup_by_id", distinct_by_key(*by_id)),
+            AppendJob(workspace, "dedup_within_delay", distinct_within_delay(*by_id)),
+            store_revenue_job(workspace, orders.stream(), TUMBLING),
+            store_revenue_job(workspace, orders.stream(), SLIDING),
+            UnpaidOrders(workspace, UNPAID_ORDERS, orders.stream(), payments.stream()),
+        )
     return state_growth(all_pass_reports(workspace))

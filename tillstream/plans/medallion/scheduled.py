@@ -11,7 +11,7 @@ from tillstream.plans.ingest.bronze import bronze_from_lines, quarantined
 from tillstream.plans.messages import order_lines
 from tillstream.schemas import LONG, MESSAGE_TOPICS, ORDERS, PAYMENTS, struct
 from tillstream.sources.archive import Archive
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import temporary_replay
 from tillstream.storage.journal import Journal
 from tillstream.storage.lease import exclusive_run
 from tillstream.storage.workspace import Workspace
@@ -82,11 +82,11 @@ def scheduled_ingest_runs(
     # Lines of other folders share one partition, which neither stream reads.
     own_folder = F.when(F.col("folder").isin(*MESSAGE_TOPICS), F.col("folder"))
     lines = archive.read("landing_lines").withColumn("folder", own_folder)
-    feed = Replay(workspace, "landing_lines", lines, block_no("landed_at", every), ["folder"])
-    ingest = ScheduledIngest(workspace, feed.stream(), feed.stream())
     history = Journal(workspace, "ingest_totals", _RUN_TOTALS)
-    for delivery in feed:
-        ingest.run(delivery)
-        history.write({"delivery": delivery} | ingest.totals())
+    with temporary_replay(lines, block_no("landed_at", every), ["folder"]) as feed:
+        ingest = ScheduledIngest(workspace, feed.stream(), feed.stream())
+        for delivery in feed:
+            ingest.run(delivery)
+            history.write({"delivery": delivery} | ingest.totals())
     block_start = start_of_block_no("delivery", every).alias("block_start")
     return history.read().select(block_start, *_RUN_TOTALS.names[1:])

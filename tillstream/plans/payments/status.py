@@ -63,9 +63,11 @@ def order_status_job(workspace: Workspace, orders: DataFrame, payments: DataFram
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after all orders and payments have been merged in, pass by pass."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    orders = archive.replay("order_events", workspace, ["order_id", *_ORDER_FIELDS, *ARRIVAL])
-    payments = archive.replay("payment_events", workspace, [*_ATTEMPT, "status"])
-    job = order_status_job(workspace, orders.stream(), payments.stream())
-    run_passes(deliver_together(orders, payments), job)
+    with (
+        archive.replay("order_events", ["order_id", *_ORDER_FIELDS, *ARRIVAL]) as orders,
+        archive.replay("payment_events", [*_ATTEMPT, "status"]) as payments,
+    ):
+        workspace = archive.workspace("order_events")
+        job = order_status_job(workspace, orders.stream(), payments.stream())
+        run_passes(deliver_together(orders, payments), job)
     return job.table.read()

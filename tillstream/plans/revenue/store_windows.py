@@ -14,6 +14,7 @@ from tillstream.functions.times import HOUR, MINUTE, block_start, business_date,
 from tillstream.operators.dedup import distinct_forever
 from tillstream.operators.windows import Windows, window_totals
 from tillstream.plans.messages import (
+    DIGEST,
     final_orders,
     order_digest,
     order_value,
@@ -83,7 +84,7 @@ def running_day_totals(orders: DataFrame) -> DataFrame:
         *order_value(),
     )
     return (
-        distinct_forever(narrow, ["order_digest"])
+        distinct_forever(narrow, [DIGEST])
         .groupBy("store_id", "order_date")
         .agg(*sales_totals(), F.max("landed_at").alias("last_landed_at"))
     )
@@ -109,9 +110,9 @@ def live_revenue_job(workspace: Workspace, orders: DataFrame) -> UpsertJob:
 
 def backfill_store_revenue(archive: Archive, workspace: Workspace, windows: Windows) -> DataFrame:
     """Replay the recorded orders through the window job, pass by pass, and read its table."""
-    feed = archive.replay("order_events", workspace, ORDER.names)
-    job = store_revenue_job(workspace, feed.stream(), windows)
-    run_passes(feed, job)
+    with archive.replay("order_events", ORDER.names) as feed:
+        job = store_revenue_job(workspace, feed.stream(), windows)
+        run_passes(feed, job)
     return job.table.read()
 
 
@@ -139,10 +140,9 @@ def store_revenue_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 def live_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that the passes made to each store's running day total."""
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("order_events")
-    feed = archive.replay("order_events", workspace, ORDER.names)
-    job = live_revenue_job(workspace, feed.stream())
-    run_passes(feed, job)
+    with archive.replay("order_events", ORDER.names) as feed:
+        job = live_revenue_job(archive.workspace("order_events"), feed.stream())
+        run_passes(feed, job)
     return job.table.history().select(
         block_start("last_landed_at", BACKFILL_BLOCK).alias("pass_start"),
         "store_id",

@@ -1,13 +1,14 @@
 """The recorded tables: one `<name>.parquet` file or folder each, side by side in a folder."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.times import block_no
 from tillstream.schemas import RECORDED_TABLES
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import Replay, temporary_replay
 from tillstream.storage.files import Files
 from tillstream.storage.tables import Table
 from tillstream.storage.workspace import Workspace, scratch_path
@@ -39,16 +40,15 @@ class Archive:
     def replay(
         self,
         name: str,
-        workspace: Workspace,
         columns: Sequence[str] = (),
         arrival: str = "landed_at",
         every: timedelta = BACKFILL_BLOCK,
-    ) -> Replay:
+    ) -> AbstractContextManager[Replay]:
         """A table in one delivery per UTC block of `arrival`; only `columns`, if any are named."""
         rows = self.read(name)
         if columns:
             rows = rows.select(*dict.fromkeys([*columns, arrival]))
-        return Replay(workspace, name, rows, block_no(arrival, every))
+        return temporary_replay(rows, block_no(arrival, every))
 
     def workspace(self, *names: str) -> Workspace:
         """A new workspace in the shared scratch folder, sized for streaming the named tables."""

@@ -6,12 +6,14 @@ run, the history has to reach it one delivery at a time.
 
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
 from tillstream.operators.sizes import estimated_bytes
+from tillstream.storage.files import Files
 from tillstream.storage.tables import Table
-from tillstream.storage.workspace import Workspace
+from tillstream.storage.workspace import scratch_folder
 
 _DELIVERY = "delivery"
 
@@ -23,24 +25,19 @@ _LEAST_ROWS_PER_FILE = 8000
 class Replay(Table):
     """A table that grows by one delivery of `rows` for each step of iterating over it.
 
-    `delivery` gives every row a whole number. One job, without a shuffle, sorts the rows into a
+    `delivery` gives every row a whole number. One job, without a shuffle, copies the rows into a
     folder per number; delivering is then the rename of a folder. A replay built again in the same
-    workspace goes on where it stopped.
+    `folder` goes on where it stopped.
     """
 
     def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        rows: DataFrame,
-        delivery: Column,
-        partition_by: Sequence[str] = (),
+        self, folder: str, rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
     ):
-        delivered = workspace.folder("replays", name, "delivered")
         folder_columns = [_DELIVERY, *partition_by]
-        super().__init__(workspace.spark, delivered, rows.schema, folder_columns)
-        self._files = workspace.files
-        self._waiting = workspace.path("replays", name, "waiting")
+        super().__init__(rows.sparkSession, f"{folder}/delivered", rows.schema, folder_columns)
+        self._files = Files(self.spark, folder)
+        self._files.make_folder(self.path)
+        self._waiting = f"{folder}/waiting"
         if not self._files.exists(self._waiting):
             writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(folder_columns)
             with self._files.publishing(self._waiting) as draft:
@@ -64,6 +61,16 @@ class Replay(Table):
             self._files.move(f"{self._waiting}/{folder}", f"{self.path}/{folder}")
 
 
+@contextmanager
+def temporary_replay(
+    rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
+) -> Iterator[Replay]:
+    """A replay in the shared scratch folder, whose copy of the rows goes when the block ends."""
+    shared = scratch_folder(rows.sparkSession)
+    with Files(rows.sparkSession, shared).temporary(shared, "tillstream-replay-") as folder:
+        yield Replay(folder, rows, delivery, partition_by)
+
+
 def deliver_together(*replays: Replay) -> Iterator[int]:
     """Advance several replays in step, yielding each number once it has been delivered.
 

@@ -38,8 +38,8 @@ class Workspace:
         return Workspace(self.spark, self.path(name), self.stream_settings)
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new location in the cluster's shared `spark.checkpoint.dir`.
+def scratch_folder(spark: SparkSession) -> str:
+    """The cluster's shared `spark.checkpoint.dir`.
 
     Only a local session, whose tasks all see one disk, may do without that setting.
     """
@@ -50,7 +50,12 @@ def scratch_path(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillstream-{uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new location in the shared scratch folder."""
+    return f"{scratch_folder(spark)}/tillstream-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
