@@ -154,6 +154,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. The function of the chosen one is the option `run`."""
     parser = ArgumentParser(prog="tillstream", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -225,7 +226,9 @@ def _summary(function: Callable) -> str:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(options.master)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
+    return spark
 
 
 def _workspace(options: Namespace) -> Workspace:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.sizes import fits_broadcast
+from tillstream.session import SHUFFLE_PARTITIONS
 
 # A key is heavy from one row in this many, so there are never more heavy keys than that.
 _HEAVY_ONE_IN = 1000
@@ -60,7 +61,7 @@ def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def lanes_per_heavy_key(spark: SparkSession) -> int:
     """Enough lanes for a key's rows to reach all shuffle partitions about evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return min(_LANES_PER_PARTITION * partitions, _MOST_LANES)
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,4 +27,12 @@ def build_session(
     builder = SparkSession.builder.appName("tillstream")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    session = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(session) and session.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        session.conf.set(SHUFFLE_PARTITIONS, session.sparkContext.defaultParallelism)
+    return session
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillstream.session import SHUFFLE_PARTITIONS
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
 
@@ -40,7 +41,7 @@ LARGE_STATE_SETTINGS = {
 _MIB = 2**20
 _LEAST_PARTITION_BYTES = 1 * _MIB
 _MOST_PARTITION_BYTES = 128 * _MIB
-_MOST_PARTITIONS_PER_CORE = 8
+_MOST_PARTITIONS = 32768
 _HEAP_STATE_INPUT_PER_CORE = 32 * _MIB
 
 _session_lock = threading.Lock()
@@ -52,11 +53,13 @@ def settings_for_input(spark: SparkSession, input_bytes: int, root: str) -> dict
     Adaptive execution does not resize a stateful shuffle, and each state partition writes files
     in every micro-batch, so their number has to be chosen from the input before the first pass.
     """
-    cores = spark.sparkContext.defaultParallelism
-    worthwhile = min(int(spark.conf.get(_PARTITIONS)), input_bytes // _LEAST_PARTITION_BYTES)
-    needed = min(input_bytes // _MOST_PARTITION_BYTES, cores * _MOST_PARTITIONS_PER_CORE)
-    settings = {_PARTITIONS: str(max(2, worthwhile, needed))} | _checkpoint_settings(spark, root)
-    if input_bytes > cores * _HEAP_STATE_INPUT_PER_CORE:
+    with _session_lock:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    worthwhile = min(input_bytes // _LEAST_PARTITION_BYTES, usual)
+    needed = min(input_bytes // _MOST_PARTITION_BYTES, _MOST_PARTITIONS)
+    settings = _checkpoint_settings(spark, root)
+    settings[SHUFFLE_PARTITIONS] = str(max(2, worthwhile, needed))
+    if input_bytes > spark.sparkContext.defaultParallelism * _HEAP_STATE_INPUT_PER_CORE:
         settings |= _unless_chosen(spark, LARGE_STATE_SETTINGS)
     return settings
 
