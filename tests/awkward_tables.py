@@ -49,11 +49,12 @@ def awkward_tables(seed: int, size: int = 600) -> dict[str, list[dict]]:
     orders = maker.with_repeats([maker.order() for _ in range(size)])
     payments = maker.with_repeats([maker.payment(maker.choice(orders)) for _ in range(size)])
     lines = maker.lines("orders", orders) + maker.lines("payments", payments)
+    strays = [line | {"landed_at": _BUSY_TIMES[0]} for line in maker.lines("elsewhere", orders[:5])]
     records = maker.topic_records(orders, payments)
     return {
         "order_events": maker.landed(orders, "order_ts"),
         "payment_events": maker.landed(payments, "payment_ts"),
-        "landing_lines": lines + maker.lines("elsewhere", orders[:5]),
+        "landing_lines": lines + strays,
         "topic_records": records,
         "offset_commits": maker.with_repeats(maker.commits(records)),
         "customer_records": maker.records([maker.customer_value() for _ in range(size)]),
@@ -174,7 +175,7 @@ class _Maker(random.Random):
         ]
 
     def records(self, values: list[bytes], **more) -> list[dict]:
-        offsets = self.sample(range(7000, 7000 + 3 * len(values)), len(values))
+        offsets = self.sample(range(-len(values), 2 * len(values)), len(values))
         return [
             {
                 "record_value": self.choice([value] * 30 + [None, b"\xc3(" + value]),

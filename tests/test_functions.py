@@ -97,6 +97,7 @@ def test_digests_are_equal_only_for_equal_messages(orders):
 def test_text_must_be_exactly_one_json_object(spark):
     complete = ["{}", ' {"order_id": "A"}\t', '{\n"items": "wrong shape"}', '{"a": 1, "a": 2}']
     broken = ['{"order_id": "A"', "{} {}", "{},{}", "{} x", "{'a': 1}", "[{}]", "null", "7", ""]
+    broken += ["{},null]} x", '{},{"_seal": "0"}]}', '{}],"values":[{}']
     expected = dict.fromkeys(complete, True) | dict.fromkeys(broken, False)
     assert_maps(spark, lambda text: raw_fields(text, ORDER).isNotNull(), expected)
 

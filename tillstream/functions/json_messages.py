@@ -18,6 +18,7 @@ _STRICT_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SEAL = "_seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The JSON type that a value's first character stands for, once strings begin with "s".
@@ -41,7 +42,7 @@ def raw_fields(text: Column, schema: T.StructType) -> Column:
         field.name: TEXT if field.dataType in (TEXT, INSTANT) else T.VariantType()
         for field in schema
     }
-    return _whole_object(text, struct(**unconverted))
+    return _whole_object(text, struct(**unconverted, **{_SEAL: TEXT}))
 
 
 def typed_fields(raw: Column, schema: T.StructType, quoted_numbers: bool = False) -> list[Column]:
@@ -95,15 +96,16 @@ def _json_type(marked_value: Column) -> Column:
 
 
 def _whole_object(text: Column, shape: T.DataType) -> Column:
-    # The text is parsed as the first of two array elements. The parser reaches the closing null
-    # only if the text is one value with nothing after it.
-    framed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    # The text is parsed as the first of two array elements. The second holds the text's own hash,
+    # so it is found in its place only if the text is one value with nothing after it.
+    seal = F.xxhash64(text).cast(TEXT)
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     frame = struct(values=T.ArrayType(shape), malformed=TEXT)
 
     def sole_value(parsed: Column) -> Column:
         values = parsed["values"]
-        closed = (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(parsed["malformed"].isNull() & closed, F.get(values, 0))
+        sealed = F.get(values, 1)[_SEAL] == seal
+        return F.when(parsed["malformed"].isNull() & sealed, F.get(values, 0))
 
     return _let(F.from_json(framed, frame, _STRICT_SYNTAX), sole_value)
 

@@ -53,7 +53,7 @@ def join_latest(
             F.lead("valid_from").over(along_axis).alias("valid_until"),
             F.last("entry", ignorenulls=True).over(so_far).alias("entry"),
         )
-        .where(F.col("entry").isNotNull())
+        .where(F.col("entry").isNotNull() & ~F.equal_null("valid_from", "valid_until"))
     )
 
     not_ended = F.col("valid_until").isNull() | (row_position < F.col("valid_until"))

@@ -2,7 +2,7 @@
 WITH objects AS (
     SELECT *, try(line_text::JSON) AS body,
         body ->> if(folder = 'orders', 'order_ts', 'payment_ts') AS time_text
-    FROM landing_lines WHERE folder IN ('orders', 'payments')
+    FROM landing_lines
 ),
 checked AS (
     SELECT *, body ->> 'order_id' AS order_id,
@@ -16,7 +16,7 @@ blocks AS (
         count(*) FILTER (accepted AND folder = 'orders') AS orders,
         count(*) FILTER (accepted AND folder = 'payments') AS payments,
         sum(json_array_length(body -> 'items')) FILTER (accepted AND folder = 'orders') AS lines,
-        count(*) FILTER (NOT accepted) AS rejected
+        count(*) FILTER (NOT accepted AND folder IN ('orders', 'payments')) AS rejected
     FROM checked GROUP BY ALL
 )
 SELECT block_start, (sum(orders) OVER so_far)::BIGINT AS bronze_orders,
