@@ -174,6 +174,14 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--data", help="folder of recorded tables to read in place of a broker")
     topics.add_argument("--start", default="earliest", help="broker position of a first run")
     topics.add_argument("--max-records", type=int, help="broker records to a micro-batch")
+    topics.add_argument(
+        "--source-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="any further option of Spark's Kafka source",
+    )
     paced.add_argument("--passes", type=int, default=1, help="passes to make before exiting")
     paced.add_argument("--pause", type=seconds, default=FLUSH_INTERVAL, help="seconds between them")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -241,7 +249,8 @@ def _records(options: Namespace, recording: str, topics: Sequence[str]) -> DataF
     spark = _session(options)
     if options.data:
         return Archive(spark, options.data).stream(recording)
-    broker = Broker(options.servers, os.getenv(USERNAME_VARIABLE), os.getenv(PASSWORD_VARIABLE))
+    username, password = os.getenv(USERNAME_VARIABLE), os.getenv(PASSWORD_VARIABLE)
+    broker = Broker(options.servers, username, password, dict(options.source_option))
     return broker.stream(spark, topics, options.start, options.max_records)
 
 

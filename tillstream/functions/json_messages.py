@@ -96,16 +96,17 @@ def _json_type(marked_value: Column) -> Column:
 
 
 def _whole_object(text: Column, shape: T.DataType) -> Column:
-    # The text is parsed as the first of two array elements. The second holds the text's own hash,
-    # so it is found in its place only if the text is one value with nothing after it.
-    seal = F.xxhash64(text).cast(TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    # The text is parsed as an array element between two seals, which hold its own hash and so
+    # cannot be part of it. Both are found in their places only if the text is exactly one value.
+    own_hash = F.xxhash64(text).cast(TEXT)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), own_hash, F.lit('"}'))
+    framed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     frame = struct(values=T.ArrayType(shape), malformed=TEXT)
 
     def sole_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        sealed = F.get(values, 1)[_SEAL] == seal
-        return F.when(parsed["malformed"].isNull() & sealed, F.get(values, 0))
+        before, value, after = (F.get(parsed["values"], index) for index in range(3))
+        sealed = (before[_SEAL] == own_hash) & (after[_SEAL] == own_hash)
+        return F.when(parsed["malformed"].isNull() & sealed, value)
 
     return _let(F.from_json(framed, frame, _STRICT_SYNTAX), sole_value)
 

@@ -94,14 +94,15 @@ def _combine_copies(
     rows: DataFrame, keys: Sequence[str], newest_by: str | None = None
 ) -> DataFrame:
     keys = list(keys)
+    ranking = [] if newest_by is None or newest_by in keys else [newest_by]
 
     def one_row_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if newest_by is not None and newest_by not in keys:
-                batch = batch.sort_by([(newest_by, "descending")])
             positions = pa.array(np.arange(batch.num_rows))
-            keyed = pa.Table.from_batches([batch.select(keys)]).append_column("at", positions)
-            firsts = keyed.group_by(keys, use_threads=False).aggregate([("at", "min")])
-            yield batch.take(firsts["at_min"].combine_chunks())
+            narrow = pa.table(batch.select(keys + ranking)).append_column("_at", positions)
+            if ranking:
+                narrow = narrow.sort_by([(newest_by, "descending")])
+            chosen = narrow.group_by(keys, use_threads=False).aggregate([("_at", "first")])
+            yield batch.take(chosen["_at_first"].combine_chunks().sort())
 
     return rows.mapInArrow(one_row_per_key, rows.schema)

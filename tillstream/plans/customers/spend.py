@@ -80,12 +80,19 @@ def customer_orders_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and spend per customer and closed minute."""
+    """Orders and spend per customer and closed minute.
+
+    The topic is replayed in half-hour passes. Every record counts, repeats too, unless an earlier
+    pass has closed its minute.
+    """
     return _replay_totals(spark, data_dir, CUSTOMER_TUMBLING)
 
 
 def customer_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and spend per customer over one minute, every 30 seconds."""
+    """Orders and spend per customer over one minute, every 30 seconds.
+
+    A record lies in two windows, and counts in those that earlier passes have left open.
+    """
     return _replay_totals(spark, data_dir, CUSTOMER_SLIDING)
 
 

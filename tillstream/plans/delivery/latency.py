@@ -95,7 +95,10 @@ def run_workloads(order_rows: DataFrame, payment_rows: DataFrame, runs: DataFram
 
 
 def hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order traced from till to silver table, naming its slowest hop."""
+    """Every order traced from till to silver table, naming its slowest hop.
+
+    A hop is null if the time at either end is unknown, and negative if a till's clock runs fast.
+    """
     archive = Archive(spark, data_dir)
     return order_hops(archive.read("order_events"), archive.read("ingest_runs"))
 

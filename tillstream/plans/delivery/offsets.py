@@ -100,7 +100,10 @@ def landed_rows(archive: Archive) -> DataFrame:
 
 
 def flush_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of the bridge's flushes, rebuilt from the landed rows."""
+    """The log of the bridge's flushes, rebuilt from the landed rows.
+
+    A replayed record counts in every file that holds it, so the log accounts for all landed rows.
+    """
     return flushes(landed_rows(Archive(spark, data_dir)))
 
 
@@ -110,7 +113,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far event time runs out of order inside each partition of the order topic."""
+    """How far event time runs out of order inside each partition of the order topic.
+
+    The broker promises only the order of offsets. This shows how much delay the cutoff must allow
+    for even with a single partition.
+    """
     return event_time_disorder(Archive(spark, data_dir).read("order_events"))
 
 

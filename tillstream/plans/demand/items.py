@@ -17,8 +17,9 @@ DEMAND_WINDOW = timedelta(minutes=10)
 
 def units_per_window(order_rows: DataFrame) -> DataFrame:
     """`units_sold` per `item_id` and `window_no`, for the windows in which the item was ordered."""
+    without_prices = F.arrays_zip("items.item_id", "items.qty").alias("items")
     return (
-        first_orders(order_rows, "items")
+        first_orders(order_rows, without_prices)
         .select("order_ts", F.inline("items"))
         .where(all_present("item_id"))
         .groupBy("item_id", block_no("order_ts", DEMAND_WINDOW).alias("window_no"))

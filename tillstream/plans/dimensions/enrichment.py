@@ -37,7 +37,10 @@ def refreshing_enrichment_job(dimensions: Dimensions, lines: DataFrame) -> Trans
 
 
 def gold_enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed order line with its city, region, item name and category."""
+    """Every landed order line with its city, region, item name and category.
+
+    The dimensions are read once, at the start. Enrichment never adds or removes a line.
+    """
     archive = Archive(spark, data_dir)
     lines = order_lines(archive.stream("order_events"), *_LINE_ORIGIN).select(
         "file_name",
@@ -59,7 +62,11 @@ def gold_enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_lines_refreshed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines labelled from a store list that changes between passes."""
+    """Order lines labelled from a store list that changes between passes.
+
+    Before each 8-hour pass, the changes of those hours are merged into the list. Lines that were
+    written earlier keep the labels they got.
+    """
     archive = Archive(spark, data_dir)
     dimensions = Dimensions(archive.workspace("order_events"))
     dimensions.replace_stores(archive.read("stores"))

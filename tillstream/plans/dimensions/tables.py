@@ -91,7 +91,10 @@ class StoreChangeJob(BatchwiseJob):
 
 
 def dim_stores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store dimension after all changes have been merged in, delivery by delivery."""
+    """The store dimension after all changes have been merged in, delivery by delivery.
+
+    A change replaces both city and region, even with null. No store is ever deleted.
+    """
     archive = Archive(spark, data_dir)
     dimensions = Dimensions(archive.workspace("stores", "store_changes"))
     dimensions.replace_stores(archive.read("stores"))

@@ -74,7 +74,11 @@ def _backfill_silver_orders(archive: Archive, *columns: str) -> DataFrame:
 
 
 def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order id once, with the pass that emitted it, under the 2-minute lateness cutoff."""
+    """Each order id once, with the pass that emitted it, under the 2-minute lateness cutoff.
+
+    Of the id's timely rows in that pass, any one may be written. An id with only late rows is lost,
+    and shows in `orders_missing_from_silver`.
+    """
     return _backfill_silver_orders(Archive(spark, data_dir)).select(
         "order_id",
         block_start("landed_at", BACKFILL_BLOCK).alias("pass_start"),
@@ -93,7 +97,11 @@ def orders_missing_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_bridge_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows as the senders sent them, without what the bridge landed again."""
+    """The order rows as the senders sent them, without what the bridge landed again.
+
+    Only a repeated partition and offset makes a replay. A message that a till sent twice stays
+    twice.
+    """
     archive = Archive(spark, data_dir)
     with archive.replay("order_events") as feed:
         job = ReplayFreeBronze(archive.workspace("order_events"), feed.stream())

@@ -63,7 +63,11 @@ def bronze_from_avro(
 
 
 def avro_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Avro orders of all schema versions, in one bronze table."""
+    """The Avro orders of all schema versions, in one bronze table.
+
+    Fields are matched by name, and are null where a version lacks them. Records that cannot be
+    decoded go to the quarantine.
+    """
     archive = Archive(spark, data_dir)
     job = bronze_from_avro(
         archive.workspace("topic_records"),

@@ -176,7 +176,10 @@ def _with_named_offsets(files: DataFrame) -> DataFrame:
 
 
 def bridge_topics_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order and payment topics, landed as JSON-lines files and read back."""
+    """The order and payment topics, landed as JSON-lines files and read back.
+
+    There is one row per record that is UTF-8 text, sound or not. Line breaks in it become spaces.
+    """
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("topic_records")
     landing = LandingArea(spark, workspace.path("landing"))

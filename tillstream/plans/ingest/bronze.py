@@ -117,12 +117,19 @@ def bronze_payments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing lines that were kept out of the bronze tables, each with its reason."""
+    """The landing lines that were kept out of the bronze tables, each with its reason.
+
+    That is the first of `BLANK`, `NOT_AN_OBJECT`, `NO_ORDER_ID`, `NO_TIME` and `BAD_TIME` to apply.
+    """
     return quarantined(*_ingest_lines(spark, data_dir, *MESSAGE_KINDS))
 
 
 def direct_topic_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both bronze tables, filled straight from the topics without landing files."""
+    """Both bronze tables, filled straight from the topics without landing files.
+
+    Spark saves the offsets together with its progress, so unlike the bridge it makes no duplicates.
+    `amount` is an order's total or a payment's amount.
+    """
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("topic_records")
     orders = bronze_from_topic(workspace, archive.stream("topic_records"), ORDERS)

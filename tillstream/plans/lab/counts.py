@@ -40,5 +40,9 @@ def lab_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_dedup_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count of distinct orders so far, as published after each batch."""
+    """The count of distinct orders so far, as published after each batch.
+
+    A late row is dropped even if its id has never been seen, so the count can fall short of the ids
+    that were sent.
+    """
     return _count_after_each_batch(*replay_lab(spark, data_dir, distinct_count_job))

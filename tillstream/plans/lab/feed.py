@@ -55,7 +55,10 @@ def lab_ingest_job(workspace: Workspace, folder: str) -> AppendJob:
 
 
 def lab_land_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lab's orders, appended to a JSON folder batch by batch and read as they arrive."""
+    """The lab's orders, appended to a JSON folder batch by batch and read as they arrive.
+
+    Every row comes through, since nothing here keeps state. An unreadable time becomes null.
+    """
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("lab_orders")
     folder = workspace.folder("landing", "lab_orders")

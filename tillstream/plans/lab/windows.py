@@ -55,7 +55,10 @@ def lab_tumbling_vs_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_pass_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read, cutoff, open and written windows and late drops of each tumbling pass."""
+    """Rows read, cutoff, open and written windows and late drops of each tumbling pass.
+
+    These are Spark's own figures. Late rows raise no error, so its counter is their only trace.
+    """
     (job,) = _run_totals(spark, data_dir, LAB_TUMBLING)
     return job.reports.read().select(
         F.col("delivery").cast("int").alias("batch_no"),

@@ -75,12 +75,20 @@ def minute_closings(
 
 
 def late_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order row as on time, late but inside, or late and outside the cutoff."""
+    """Every order row as on time, late but inside, or late and outside the cutoff.
+
+    The passes are those of the live 2-minute schedule. `window_closed` tells whether the row's
+    minute had already been written.
+    """
     return classify_lateness(Archive(spark, data_dir).read("order_events"))
 
 
 def late_cutoff_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cutoffs of the order stream, the payment stream and their join after every pass."""
+    """The cutoffs of the order stream, the payment stream and their join after every pass.
+
+    None of them ever moves back. The join's is the earlier of the other two, so a stream that
+    stalls holds up every verdict on unpaid orders.
+    """
     archive = Archive(spark, data_dir)
     orders = valid_orders(archive.read("order_events"))
     payments = valid_payments(archive.read("payment_events"))

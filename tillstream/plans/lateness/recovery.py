@@ -119,7 +119,10 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 
 
 def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order row that the cutoff would silently drop, with the proof of why."""
+    """Every order row that the cutoff would silently drop, with the proof of why.
+
+    `already_counted` marks the mere repeats, whose loss would have done no harm.
+    """
     archive = Archive(spark, data_dir)
     with archive.replay("order_events") as feed:
         split = LateOrderSplit(archive.workspace("order_events"), feed.stream())
@@ -139,7 +142,10 @@ def late_order_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per store with the orders that were dropped as late merged back in."""
+    """Daily revenue per store with the orders that were dropped as late merged back in.
+
+    How orders divide into streamed and recovered depends on the passes. Their sum does not.
+    """
     archive = Archive(spark, data_dir)
     with archive.replay("order_events", ORDER.names) as feed:
         split = LateOrderSplit(archive.workspace("order_events"), feed.stream())

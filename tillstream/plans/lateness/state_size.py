@@ -164,7 +164,10 @@ def state_growth(reports: DataFrame) -> DataFrame:
 
 
 def window_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many store windows the tumbling and the sliding job hold open, pass by pass."""
+    """How many store windows the tumbling and the sliding job hold open, pass by pass.
+
+    The difference is what the smoother view of sliding windows costs in memory.
+    """
     return open_window_counts(Archive(spark, data_dir).read("order_events"))
 
 

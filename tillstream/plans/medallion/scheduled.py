@@ -66,7 +66,11 @@ class ScheduledIngest:
 
 
 def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ordered item of every landed order, with its amount and business date."""
+    """One row per ordered item of every landed order, with its amount and business date.
+
+    Repeats and late rows stay, so a sum over these lines is higher than that of the revenue
+    windows.
+    """
     archive = Archive(spark, data_dir)
     job = silver_lines_job(archive.workspace("order_events"), archive.stream("order_events"))
     job.run_pass()

@@ -95,7 +95,11 @@ def failure_rates(
 
 
 def failed_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with three or more failed payment attempts within 10 minutes."""
+    """The orders with three or more failed payment attempts within 10 minutes.
+
+    An order is reported once, at the attempt that reached three. A re-sent attempt counts once, and
+    a successful one cancels nothing.
+    """
     archive = Archive(spark, data_dir)
     job = FailedPaymentAlerts(archive.workspace("payment_events"), archive.stream("payment_events"))
     job.run_pass()

@@ -169,17 +169,26 @@ def _orders_and_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def unpaid_order_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders that were not paid within 15 minutes, each with the reason."""
+    """All orders that were not paid within 15 minutes, each with the reason.
+
+    Unlike the stream, this looks past the deadline, and so tells a late payment from none at all.
+    """
     return unpaid_reasons(*_orders_and_payments(spark, data_dir))
 
 
 def unpaid_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share and value of orders left unpaid, per store and business day."""
+    """The share and value of orders left unpaid, per store and business day.
+
+    Orders whose deadline lies beyond the newest payment are left out, as they may still be paid.
+    """
     return unpaid_rates(*_orders_and_payments(spark, data_dir))
 
 
 def alert_horizon_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What faster unpaid alerts would cost in false alarms."""
+    """What faster unpaid alerts would cost in false alarms.
+
+    An alert is false if the order is paid after the horizon but within the 15-minute limit.
+    """
     return horizon_tradeoff(*_orders_and_payments(spark, data_dir))
 
 

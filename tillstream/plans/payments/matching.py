@@ -208,7 +208,11 @@ def _check_recording(archive: Archive, check: type[_PaymentCheck], name: str) ->
 
 
 def gold_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were not paid within 15 minutes, as far as the streams can tell yet."""
+    """The orders that were not paid within 15 minutes, as far as the streams can tell yet.
+
+    An order appears once the cutoffs of both streams have passed its deadline. Any successful
+    payment for its id counts, whatever the amount.
+    """
     return _check_recording(Archive(spark, data_dir), UnpaidOrders, UNPAID_ORDERS).drop(DIGEST)
 
 
@@ -218,7 +222,10 @@ def paid_orders_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment made within 15 minutes of its order, with its delay."""
+    """Every payment made within 15 minutes of its order, with its delay.
+
+    An order that was charged twice gives two rows. A message that was only sent twice does not.
+    """
     archive = Archive(spark, data_dir)
     orders, payments = archive.table("order_events"), archive.table("payment_events")
     hot = HotKeys.found_in("order_id", orders.read(), successful_payments(payments.read()))

@@ -61,7 +61,10 @@ def order_status_job(workspace: Workspace, orders: DataFrame, payments: DataFram
 
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status table after all orders and payments have been merged in, pass by pass."""
+    """The status table after all orders and payments have been merged in, pass by pass.
+
+    There is no deadline here: a successful payment at any time makes an order `PAID`.
+    """
     archive = Archive(spark, data_dir)
     with (
         archive.replay("order_events", ["order_id", *_ORDER_FIELDS, *ARRIVAL]) as orders,

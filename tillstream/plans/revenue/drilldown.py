@@ -93,7 +93,10 @@ def store_period_orders(
     start: datetime = datetime(2026, 3, 13, 6, 30, tzinfo=UTC),
     end: datetime = datetime(2026, 3, 13, 9, 30, tzinfo=UTC),
 ) -> DataFrame:
-    """The orders of one store in one period."""
+    """The orders of one store in one period.
+
+    This is how to check a dashboard figure, or to see whether an order landed at all.
+    """
     return orders_of_store(Archive(spark, data_dir).read("order_events"), store_id, start, end)
 
 

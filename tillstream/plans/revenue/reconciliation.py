@@ -123,7 +123,10 @@ def reconcile_sliding_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_from_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What comes back when the minute table is rebuilt in one pass, where nothing is late."""
+    """What comes back when the minute table is rebuilt in one pass, where nothing is late.
+
+    The rebuild has a table and progress of its own, so the live job is not disturbed.
+    """
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("order_events")
     rebuild = store_revenue_job(

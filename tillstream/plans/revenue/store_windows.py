@@ -117,13 +117,21 @@ def backfill_store_revenue(archive: Archive, workspace: Workspace, windows: Wind
 
 
 def gold_store_revenue_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and units per store and closed minute."""
+    """Revenue, orders and units per store and closed minute.
+
+    The orders are replayed in 8-hour passes, and those too late for their pass are dropped. The
+    last minutes are still open at the end, and so are missing.
+    """
     archive = Archive(spark, data_dir)
     return backfill_store_revenue(archive, archive.workspace("order_events"), TUMBLING)
 
 
 def gold_store_revenue_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and units per store over closed 2-minute windows, every 30 seconds."""
+    """Revenue, orders and units per store over closed 2-minute windows, every 30 seconds.
+
+    Each order counts in four windows, so these rows must not be added up. In return, no window edge
+    can cut a short burst in two for all of them.
+    """
     archive = Archive(spark, data_dir)
     return backfill_store_revenue(archive, archive.workspace("order_events"), SLIDING)
 
@@ -138,7 +146,10 @@ def store_revenue_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def live_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update that the passes made to each store's running day total."""
+    """Every update that the passes made to each store's running day total.
+
+    Nothing waits for a window to close. A pass that brings only repeats publishes nothing.
+    """
     archive = Archive(spark, data_dir)
     with archive.replay("order_events", ORDER.names) as feed:
         job = live_revenue_job(archive.workspace("order_events"), feed.stream())
