@@ -142,6 +142,22 @@ def test_a_deduplicated_send_is_one_of_its_batch(outcome):
     """)
 
 
+@running("lab_pass_report")
+def test_the_drop_counter_moves_exactly_in_the_passes_with_late_rows(outcome):
+    for report in outcome.fetch("""
+        WITH passes AS (SELECT *, lag(cutoff) OVER (ORDER BY batch_no) AS entering FROM result),
+        timed AS (
+            SELECT batch_no, timezone('UTC', try_strptime(event_time, '%Y-%m-%d %H:%M:%S')) AS time
+            FROM lab_orders WHERE length(event_time) = 19
+        )
+        SELECT dropped_reported, count(*) FILTER (
+            time_bucket(INTERVAL 10 MINUTE, time) + INTERVAL 10 MINUTE <= entering
+        ) AS late_rows
+        FROM passes LEFT JOIN timed USING (batch_no) GROUP BY batch_no, dropped_reported
+    """):
+        assert min(report["late_rows"], 1) <= report["dropped_reported"] <= report["late_rows"]
+
+
 @running("bridge_topics_to_landing")
 def test_landing_files_are_small_and_named_for_their_topic(outcome):
     assert not outcome.fetch("""

@@ -14,8 +14,7 @@ from tillstream.functions.money import sum_money
 from tillstream.functions.times import MINUTE, block_start, millis_between
 from tillstream.operators.joins import lookup_join
 from tillstream.plans.lateness.timeline import pass_timeline, with_pass_cutoff
-from tillstream.plans.messages import ARRIVAL, first_orders, valid_orders
-from tillstream.schemas import ORDER
+from tillstream.plans.messages import ARRIVAL, DIGEST, first_orders, order_digest, valid_orders
 from tillstream.settings import ALLOWED_DELAY, SCHEDULE
 from tillstream.sources.archive import Archive
 from tillstream.storage.workspace import materialize
@@ -46,35 +45,40 @@ def attribute_duplicates(order_rows: DataFrame) -> DataFrame:
     `APPLICATION`. Once a row of the id has come without an offset, the latter is `AMBIGUOUS`.
     """
     record = ["order_id", "partition_no", "offset_no"]
-    rows = order_rows.where(all_present("order_id")).select(
-        *record, F.struct(*ARRIVAL).alias("arrival"), F.struct(*ORDER.names).alias("message")
-    )
-    arrival = F.col("arrival")
-    originals = _repeated(
+    arrival, original = F.col("arrival"), F.col("original")
+    rows = order_rows.where(all_present("order_id")).withColumn("arrival", F.struct(*ARRIVAL))
+    repeated_ids = _repeated(
         rows,
         ["order_id"],
-        F.min(F.struct(arrival, "message")).alias("original"),
+        F.min(arrival).alias("original"),
         F.min(F.when(~all_present(*record), arrival)).alias("first_without_offset"),
     )
+    # From here on, only the rows of repeated ids take part.
+    copies = materialize(
+        lookup_join(rows, repeated_ids, ["order_id"], "inner").select(
+            *record, arrival, original, "first_without_offset", order_digest()
+        )
+    )
     replayed = _repeated(
-        rows.where(all_present(*record)), record, F.min(arrival).alias("first_at_offset")
+        copies.where(all_present(*record)), record, F.min(arrival).alias("first_at_offset")
     )
-    duplicates = lookup_join(rows, originals, ["order_id"], "inner").where(
-        arrival > F.col("original.arrival")
+    originals = copies.where(arrival == original).select(
+        "order_id", F.col(DIGEST).alias("original_digest")
     )
+    duplicates = lookup_join(copies.where(arrival > original), replayed, record)
     cause = (
         F.when(arrival > F.col("first_at_offset"), "BRIDGE")
         .when(arrival >= F.col("first_without_offset"), "AMBIGUOUS")
         .otherwise("APPLICATION")
     )
-    return lookup_join(materialize(duplicates), replayed, record).select(
+    return lookup_join(duplicates, originals, ["order_id"]).select(
         "arrival.file_name",
         "arrival.line_no",
         "order_id",
-        F.col("original.arrival.file_name").alias("original_file_name"),
-        F.col("original.arrival.line_no").alias("original_line_no"),
-        millis_between("original.arrival.landed_at", "arrival.landed_at").alias("delay_ms"),
-        F.equal_null("message", "original.message").alias("same_message"),
+        F.col("original.file_name").alias("original_file_name"),
+        F.col("original.line_no").alias("original_line_no"),
+        millis_between("original.landed_at", "arrival.landed_at").alias("delay_ms"),
+        (F.col(DIGEST) == F.col("original_digest")).alias("same_message"),
         cause.alias("cause"),
     )
 
