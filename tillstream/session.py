@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams that run side by side would push each other's compiled code out of the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line behind every column expression takes several more calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
