@@ -73,18 +73,19 @@ def test_a_running_bridge_flushes_an_unfilled_file_by_time(workspace, records, l
 def test_the_idempotent_bridge_absorbs_replays_however_they_are_cut(
     workspace, records, landing, tmp_path
 ):
-    def land_with_fresh_progress(name: str, max_files: int | None = None) -> dict:
-        IdempotentBridge(workspace.child(name), records.stream(max_files), landing).run_pass()
+    def land_with_fresh_progress(name: str, max_files: int | None = None, size: int = 50) -> dict:
+        IdempotentBridge(workspace.child(name), records.stream(max_files), landing, size).run_pass()
         return landed_files(tmp_path)
 
     records.deliver(*numbered(range(30, 70)))
     halfway = land_with_fresh_progress("halfway")
-    records.deliver(*numbered(range(70, 120)))
+    records.deliver(*numbered([*range(70, 120), *range(49_990, 50_010)]))
     complete = land_with_fresh_progress("complete")
 
     assert halfway.items() < complete.items()
     assert land_with_fresh_progress("replay", max_files=1) == complete
-    assert landed_offsets(tmp_path) == list(range(30, 120))
+    assert land_with_fresh_progress("smaller files", size=7) == complete
+    assert landed_offsets(tmp_path) == [*range(30, 120), *range(49_990, 50_010)]
 
 
 def test_each_landed_line_is_ingested_or_quarantined_once(workspace, landing, tmp_path):

@@ -104,6 +104,12 @@ def test_matching_refuses_to_start_without_its_bounds(missing):
         MatchRules(**{missing: None})
 
 
+def test_matching_refuses_to_resume_under_another_limit(workspace, orders, payments):
+    EarlyUnpaidAlerts(workspace, orders.stream(), payments.stream(), 5 * MINUTE)
+    with pytest.raises(ValueError, match="new workspace"):
+        EarlyUnpaidAlerts(workspace, orders.stream(), payments.stream(), 3 * MINUTE)
+
+
 def test_the_join_refuses_a_stream_without_a_lateness_bound(orders, payments):
     bounded = payments.stream().withWatermark("payment_ts", "2 minutes")
     with pytest.raises(ValueError, match="order_ts has no lateness bound"):

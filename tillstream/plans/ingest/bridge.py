@@ -2,7 +2,7 @@
 
 A file holds one block of consecutive offsets of one partition. That bounds its size without
 sorting or counting a partition, and spreads even a single partition over all tasks. Neighbouring
-blocks share a subfolder of their topic's, so no folder grows too large to list.
+offsets share a subfolder of their topic's, so no folder grows too large to list.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -36,7 +36,7 @@ FLUSH_LOG = struct(
     first_produced_at=INSTANT,
 )
 
-_BLOCKS_PER_FOLDER = 1000
+_OFFSETS_PER_FOLDER = 50_000
 _RECORD = ("topic", "partition_no", "offset_no")
 _OFFSET_NAME = r"^(.+)-p(-?\d+)-from(-?\d+)-to(-?\d+)\.json$"
 
@@ -73,11 +73,12 @@ class Bridge(BatchwiseJob):
             lines = batch.where(text.isNotNull()).select(
                 *_RECORD,
                 "produced_at",
+                _subfolder().alias("subfolder"),
                 self._block("offset_no").alias("block"),
                 F.regexp_replace(text, r"[\r\n]", " ").alias("line"),
             )
             files = _as_files(self._to_land(lines)).withColumn("file_name", self._file_name())
-            path = F.concat_ws("/", _subfolder(), "file_name")
+            path = F.concat_ws("/", "subfolder", "file_name")
             self.flush_log.write(self.landing.write(files.withColumn("path", path)))
 
     def landed_records(self) -> DataFrame:
@@ -95,7 +96,7 @@ class Bridge(BatchwiseJob):
 
     def _file_name(self) -> Column:
         # The suffix differs between attempts at a micro-batch, but not between tries of a task.
-        suffix = F.md5(F.concat_ws("/", F.lit(uuid4().hex), "partition_no", "block"))
+        suffix = F.md5(F.concat_ws("/", F.lit(uuid4().hex), "partition_no", F.array_min("offsets")))
         now = datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ")
         return F.format_string(f"%s-{now}-%s.json", "topic", suffix)
 
@@ -105,7 +106,7 @@ class IdempotentBridge(Bridge):
 
     A file is named by the offsets it holds, so the folder itself says what has landed. Records
     that a name covers are skipped, however a replay happens to be cut into micro-batches. Only the
-    subfolders that a batch would write to are looked at, so `flush_records` must stay the same.
+    subfolders that a batch would write to are looked at.
     """
 
     def landed_files(self) -> DataFrame:
@@ -122,7 +123,7 @@ class IdempotentBridge(Bridge):
 
     def _to_land(self, lines: DataFrame) -> DataFrame:
         blocks = F.sequence(self._block("first_offset"), self._block("last_offset"))
-        nearby = self.landing.files_in(lines.select(_subfolder().alias("path")).distinct())
+        nearby = self.landing.files_in(lines.select(F.col("subfolder").alias("path")).distinct())
         landed = materialize(_with_named_offsets(nearby).withColumn("block", F.explode(blocks)))
         covered = [lines[key] == landed[key] for key in ("topic", "partition_no", "block")]
         covered.append(F.col("offset_no").between(F.col("first_offset"), F.col("last_offset")))
@@ -139,13 +140,13 @@ class IdempotentBridge(Bridge):
 
 
 def _subfolder() -> Column:
-    number = floor_div("block", _BLOCKS_PER_FOLDER)
-    return F.format_string("%s/p%d-%d", "topic", "partition_no", number)
+    number = floor_div("offset_no", _OFFSETS_PER_FOLDER)
+    return F.concat_ws("", "topic", F.lit("/p"), "partition_no", F.lit("-"), number)
 
 
 def _as_files(lines: DataFrame) -> DataFrame:
     return (
-        lines.groupBy("topic", "partition_no", "block")
+        lines.groupBy("topic", "partition_no", "subfolder", "block")
         .agg(
             F.sort_array(F.collect_set(F.struct("offset_no", "line"))).alias("records"),
             F.min("produced_at").alias("first_produced_at"),

@@ -22,7 +22,7 @@ from tillstream.plans.messages import (
     successful_payments,
     valid_orders,
 )
-from tillstream.schemas import INSTANT, INT, LONG, struct
+from tillstream.schemas import INSTANT, INT, LONG, TEXT, struct
 from tillstream.settings import ALLOWED_DELAY, PAYMENT_LIMIT
 from tillstream.sources.archive import Archive
 from tillstream.storage.journal import Journal
@@ -35,7 +35,7 @@ UNPAID_ORDERS = "gold_unpaid_orders"
 ORDER_COLUMNS = ("order_id", "store_id", "channel", "payment_method", "order_ts", "order_total")
 PAYMENT_COLUMNS = ("payment_id", "payment_ts", "amount", "method")
 
-_HOT_IDS = struct(left=ArrayType(LONG), right=ArrayType(LONG), lanes=INT)
+_JOIN_KEYS = struct(limit=TEXT, hot=struct(left=ArrayType(LONG), right=ArrayType(LONG), lanes=INT))
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,8 @@ class _PaymentCheck(ABC):
     ):
         self.workspace = workspace
         self.rules = rules
-        self.hot = _settle_hot_ids(Journal(workspace, f"hot_ids/{name}", _HOT_IDS), past_orders)
+        join_keys = Journal(workspace, f"join_keys/{name}", _JOIN_KEYS)
+        self.hot = _settle_join_keys(join_keys, rules.limit, past_orders)
         self._cutoff: datetime | None = None
         self._reduce = TransformJob(
             workspace,
@@ -179,12 +180,18 @@ class UnpaidOrders(_PaymentCheck):
         return TransformJob(self.workspace, name, with_deadline, lambda batch: batch.distinct())
 
 
-def _settle_hot_ids(journal: Journal, past_orders: DataFrame | None) -> HotKeys:
-    if saved := journal.latest():
-        return HotKeys(**saved)
-    hot = NO_HOT_KEYS if past_orders is None else HotKeys.found_in("order_id", past_orders)
-    journal.write(asdict(hot))
-    return hot
+def _settle_join_keys(journal: Journal, limit: timedelta, past_orders: DataFrame | None) -> HotKeys:
+    """Save what a join's state is keyed by when it is first built, and hold it to that later."""
+    if journal.latest() is None:
+        hot = NO_HOT_KEYS if past_orders is None else HotKeys.found_in("order_id", past_orders)
+        journal.write({"limit": str(limit), "hot": asdict(hot)})
+    saved = journal.latest()
+    if saved["limit"] != str(limit):
+        raise ValueError(
+            f"this job holds rows under a time limit of {saved['limit']}, and could not find them "
+            f"under one of {limit}: start it in a new workspace"
+        )
+    return HotKeys(**saved["hot"])
 
 
 def _with_digest(orders: DataFrame) -> DataFrame:
