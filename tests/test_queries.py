@@ -20,6 +20,8 @@ TABLE_SETS = ("recorded", "awkward", "empty")
 # A small query spends its time waiting for one job after another, so several run at once.
 _QUERIES_AT_ONCE = min(6, os.cpu_count())
 
+_tested_queries = set()
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -43,6 +45,7 @@ class Outcome:
 
 def running(*names: str, on: tuple[str, ...] = TABLE_SETS):
     """Give the test the `outcome` of each named query on each set of tables."""
+    _tested_queries.update(names)
     cases = [(name, tables) for name in names for tables in on]
     return pytest.mark.parametrize("outcome", cases, indirect=True, ids="-".join)
 
@@ -72,6 +75,10 @@ def outcome(request, outcomes: dict[tuple, Future]) -> Outcome:
     return outcomes[request.param].result()
 
 
+def test_no_query_goes_untested():
+    assert QUERIES.keys() == _tested_queries
+
+
 @running(*sorted(QUERIES.keys() & SQL.keys()))
 def test_result_equals_its_sql(outcome):
     outcome.assert_matches(SQL[outcome.name])
