@@ -23,15 +23,17 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `table`, which has few rows per key, to a batch or stream of `rows`.
 
     A table that passes the size check is broadcast and `rows` stay where they are. A larger one
-    is joined through a salted shuffle.
+    is joined through a salted shuffle. The keys to salt are found by a scan of `rows`, or of
+    `keys_like`, if that has the same keys and is cheaper to read.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, condition)
-    return _salted_join(rows, table, keys, how, condition)
+    return _salted_join(rows, table, keys, how, condition, keys_like)
 
 
 def aggregate_matches(
@@ -66,7 +68,12 @@ def lanes_per_heavy_key(spark: SparkSession) -> int:
 
 
 def _salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    condition: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Spread the heavy keys of `many` over lanes, and copy their rows of `few` to every lane.
 
@@ -76,7 +83,7 @@ def _salted_join(
     if many.isStreaming:
         heavy, lanes = F.lit(True), _STREAM_LANES
     else:
-        hashes = heavy_key_hashes(many, keys)
+        hashes = heavy_key_hashes(many if keys_like is None else keys_like, keys)
         if not hashes:
             return _join(many, few, keys, how, condition)
         heavy, lanes = F.xxhash64(*keys).isin(hashes), lanes_per_heavy_key(many.sparkSession)
