@@ -87,3 +87,15 @@ def distinct(values: np.ndarray) -> np.ndarray:
     first = np.ones(len(ordered), bool)
     first[1:] = ordered[1:] != ordered[:-1]
     return ordered[first]
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of non-negative 32-bit numbers, in ascending order."""
+    pairs = distinct((left.astype(np.int64) << 32) | right)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def grouped(groups: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each of `count` groups end to end, and the offsets between them."""
+    groups, values = distinct_pairs(groups, values)
+    return values, np.searchsorted(groups, np.arange(count + 1))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import (
     distinct,
+    distinct_pairs,
+    grouped,
     list_array,
     run_indices,
     struct_array,
@@ -96,7 +98,7 @@ class BenchmarkIndex:
             starts = run_indices(words.offsets[items], per_item)
             windows = sliding_window_view(encoded.indices.to_numpy(), length)[starts]
             patterns, numbers = np.unique(windows, axis=0, return_inverse=True)
-            sources = _grouped(numbers.ravel(), np.repeat(items, per_item), len(patterns))
+            sources = grouped(numbers.ravel(), np.repeat(items, per_item), len(patterns))
             self._tables.append((WuManber(patterns), *sources))
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -111,7 +113,7 @@ class BenchmarkIndex:
             within = starts + matcher.length <= words.offsets[text_no + 1]
             for step in range(matcher.length):
                 hit[starts[within] + step] = True
-            text_no, patterns = _distinct_pairs(text_no[within], patterns[within])
+            text_no, patterns = distinct_pairs(text_no[within], patterns[within])
             n_items = item_offsets[patterns + 1] - item_offsets[patterns]
             hit_texts.append(np.repeat(text_no, n_items))
             hit_items.append(items[run_indices(item_offsets[patterns], n_items)])
@@ -119,7 +121,7 @@ class BenchmarkIndex:
         positions = np.flatnonzero(hit)
         bounds = np.searchsorted(positions, words.offsets)
         positions -= np.repeat(words.offsets[:-1], np.diff(bounds))
-        found, offsets = _grouped(np.concatenate(hit_texts), np.concatenate(hit_items), len(texts))
+        found, offsets = grouped(np.concatenate(hit_texts), np.concatenate(hit_items), len(texts))
         return struct_array(
             n_words=words.counts,
             hit_words=list_array(positions, bounds),
@@ -140,13 +142,3 @@ def _block_searches(
         index = BenchmarkIndex(*(column.combine_chunks() for column in block.columns), window)
         shared = benchmark.sparkSession.sparkContext.broadcast(index)
         yield text_function(_FOUND, lambda texts, shared=shared: shared.value.search(texts))
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(distinct((left << 32) | right), 1 << 32)
-
-
-def _grouped(groups: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each of `count` groups end to end, and the offsets between them."""
-    groups, values = _distinct_pairs(groups, values)
-    return values, np.searchsorted(groups, np.arange(count + 1))

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.language_id import fit_language_model, identify_languages
+from tillstream.llm.main_text import extract_main_text
+from tillstream.llm.near_duplicates import find_near_duplicates
 from tillstream.llm.packing import pack_documents
 from tillstream.llm.quality import judge_quality
 from tillstream.llm.sharding import assign_shards
 from tillstream.llm.token_files import read_token_files, write_token_files
 from tillstream.llm.tokenizing import Encoding
+from tillstream.llm.toxicity import (
+    SEED_WORDS,
+    fit_chain,
+    labelled_sample,
+    score_toxicity,
+    with_seed_categories,
+)
+from tillstream.llm.warc import index_records, read_archives, write_archives
 from tillstream.storage.workspace import scratch_path
 
 END_ID = 2
@@ -42,6 +52,22 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives, and list each page's record as read from them."""
+    folder = scratch_path(spark)
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return index_records(read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of every document, in shards of equally many rows."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -76,6 +102,29 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of copies and near copies that every document is in."""
+    return find_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to insult, despise or threaten, and to be toxic at all.
+
+    The labels only say whether a document is toxic, so seed words split them into the kinds. The
+    chain does not learn from the labels of the held-out quarter.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    chain = fit_chain(with_seed_categories(labelled_sample(docs, labels)), [*SEED_WORDS, "toxic"])
+    return score_toxicity(docs, chain).select(
+        "doc_id",
+        (F.col("toxic_score") > 0.5).alias("toxic"),
+        "toxic_score",
+        *(f"{category}_score" for category in SEED_WORDS),
+        _held_out(),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens."""
     return training_pieces(read_table(spark, sf_dir, "documents")).drop("ids")
