@@ -46,8 +46,13 @@ class LinearModel:
         return _sigmoid(self.intercept + present + examples.dense @ self.dense_weights)
 
 
-def fit_lasso(examples: Examples, labels: np.ndarray, penalty: float) -> LinearModel:
-    """Coordinate descent over a working set, which the most promising features join in rounds."""
+def fit_lasso(
+    examples: Examples, labels: np.ndarray, penalty: float, dense_penalty: float = 0.1
+) -> LinearModel:
+    """Coordinate descent over a working set, which the most promising features join in rounds.
+
+    The dense columns are few and were not picked for fitting the labels, so they cost less.
+    """
     weights, dense_weights = np.zeros(examples.n_features), np.zeros(examples.dense.shape[1])
     positives = labels.sum()
     # The prior makes a class that was never seen unlikely, even without any example.
@@ -76,7 +81,8 @@ def fit_lasso(examples: Examples, labels: np.ndarray, penalty: float) -> LinearM
         working = [*np.flatnonzero(weights), *added]
         for _ in range(_SWEEPS):
             for number, column in enumerate(examples.dense.T):
-                dense_weights[number] = improve(dense_weights[number], slice(None), column, penalty)
+                weight = dense_weights[number]
+                dense_weights[number] = improve(weight, slice(None), column, dense_penalty)
             for feature in working:
                 rows = holders[offsets[feature] : offsets[feature + 1]]
                 weights[feature] = improve(weights[feature], rows, 1, penalty)

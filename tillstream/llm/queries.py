@@ -4,6 +4,8 @@
 Queries that write files put them in a new folder below the shared `spark.checkpoint.dir`.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sql_statement(query_name: str) -> str:
+    """The DuckDB statement of what a query returns, for those that have one in `sql`."""
+    return (files(__package__) / "sql" / f"{query_name}.sql").read_text(encoding="utf-8")
+
+
 def _held_out() -> Column:
     """Whether a row is in the quarter that models are tested on. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")

@@ -36,6 +36,8 @@ SEED_WORDS = {
 }
 
 _STEM_LENGTHS = (4, 6)
+# In standard deviations: how far above chance a feature's positives must be for it to be tried.
+_LEAST_EXCESS = 1
 
 
 @dataclass(frozen=True)
@@ -193,7 +195,7 @@ def _telling_features(sample: DataFrame, n_categories: int, limit: int) -> pa.Ar
         .select("labels", "weight", F.explode_outer("features").alias("feature"))
         .groupBy("feature")
         .agg(F.array_max(F.array(F.lit(0.0), *excess)).alias("excess"))
-        .where(F.col("excess") > 1)
+        .where(F.col("excess") > _LEAST_EXCESS)
         .orderBy(F.desc("excess"), "feature")
         .limit(limit)
     )
