@@ -30,7 +30,7 @@ _FORMAT = b"PFORTOK1"
 _FOOTER = struct.Struct("<qq8s")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _MANIFEST = "file string, first_token long, n_tokens long"
-_IDS_PER_READ = 1 << 19
+_IDS_PER_STEP = 1024 * BLOCK_SIZE
 
 
 def write_token_files(
@@ -139,7 +139,7 @@ class TokenFile:
 
     def documents(self, first_token: int = 0) -> Iterator[pa.RecordBatch]:
         """All documents in batches, with positions counted from `first_token`."""
-        for start, stop in bounded_ranges(self._documents["n_tokens"], _IDS_PER_READ):
+        for start, stop in bounded_ranges(self._documents["n_tokens"], _IDS_PER_STEP):
             entries, offsets = self._documents[start:stop], self.offsets[start : stop + 1]
             yield pa.record_batch(
                 {
@@ -178,7 +178,7 @@ class _FileWriter:
         self._stream.write(_FOOTER.pack(len(sizes), len(documents), _FORMAT))
 
     def _write_blocks(self, ids: np.ndarray) -> None:
-        if len(ids):
-            data, sizes = encode_blocks(ids, self._percentile)
+        for start in range(0, len(ids), _IDS_PER_STEP):
+            data, sizes = encode_blocks(ids[start : start + _IDS_PER_STEP], self._percentile)
             self._stream.write(data)
             self._block_sizes.append(sizes)

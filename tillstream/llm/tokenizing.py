@@ -1,24 +1,35 @@
-"""Token ids from a `tokenizers` file, with each distinct word encoded only once per worker."""
+"""Token ids from a `tokenizers` file, with common words encoded only once per worker."""
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, repeat
+from functools import lru_cache, reduce
+from operator import or_
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillstream.llm.batches import binary_array, bytes_of, offsets_of, run_indices, text_ranges
+from tillstream.llm.words import seeded_keys
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_CACHED_IDS = 6_000_000
-_WORDS_PER_CALL = 4096
+_SLOT_BITS = 21
+_CACHED_IDS = 12_000_000
+_KEY_BYTES = 24
+# A key is a piece filled up with a byte that UTF-8 never uses; here is that filling by length.
+_FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_SLOT_MULTIPLIERS = seeded_keys(_KEY_BYTES // 8, 0) | np.uint64(1)
+_PIECES_PER_CALL = 256
+_IDS = pa.list_(pa.uint32())
+_PROBE = "It's  12 o'clock ,\n\n of it.\nThe  \t ΟΔΟΣ é ́x,y.. naïve\n東京 's . . in a\n\nb  "
+
+_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 # The first UTF-8 bytes of control characters and of every kind of white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's  12 o'clock ,\n\n of the  \t ΟΔΟΣ é ́x  naïve 東京 's . . in a  "
+_NEXT_TO_CUTS = bytes(byte in b" \n.," for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -50,59 +61,87 @@ class Encoding:
 
 
 class _CachingEncoder:
-    """Cuts texts before each space that a word follows, and looks the pieces up in a cache.
+    """Cuts texts into words, and gives the tokenizer only those that it has not seen lately.
 
-    Tokenizers that split at words themselves give the same ids for the pieces as for the whole.
+    A tokenizer that splits at words itself gives the same ids for the pieces as for the whole.
     One that does not, on a probe text, is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._forget()
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = "  ".join([*added, _PROBE])
+        whole = tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = True
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._by_word = self.encode(pa.array([probe]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and the offsets between them."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data):
-            is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
-            is_cut[bounds - 1] = False
+        if self._by_word:
+            is_cut[_word_cuts(data)] = True
+            # Next to its ends, a text's cuts would depend on its neighbour.
+            is_cut[np.clip([bounds - 1, bounds + 1], 0, len(data))] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-
-        pieces = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries(pieces.dictionary.to_numpy(zero_copy_only=False))
-        starts, stops = self._offsets[entries], self._offsets[entries + 1]
-        used = pieces.indices.to_numpy()
-        lengths = (stops - starts)[used]
-        ids = self._ids[run_indices(starts[used], lengths)]
+        starts, lengths = self._look_up(data, cuts).T
+        ids = self._ids[run_indices(starts, lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, bounds)]
 
-    def _entries(self, pieces: np.ndarray) -> np.ndarray:
-        """The cache entry of each of the distinct pieces, after adding those that are missing."""
-        if len(self._entry_of) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The start and length in `_ids` of each piece. A slot holds the last piece to reach it."""
+        if self._used > _CACHED_IDS:
             self._forget()
-        entries = np.fromiter(map(self._entry_of.get, pieces, repeat(-1)), np.int64, len(pieces))
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._entry_of) + np.arange(len(missing))
-
-        encoded = []
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            batch = [piece.decode() for piece in pieces[missing[start : start + _WORDS_PER_CALL]]]
-            results = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded += [result.ids for result in results]
-        ends = len(self._ids) + offsets_of(np.fromiter(map(len, encoded), np.int64))[1:]
-        self._offsets = np.append(self._offsets, ends)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-        self._entry_of.update(zip(pieces[missing], entries[missing].tolist()))
-        return entries
+        sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
+        padded = np.pad(data, (0, _KEY_BYTES))
+        from_each_byte = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+        keys = from_each_byte[cuts[:-1], None].view(np.uint64) | _FILLING.take(sizes, axis=0)
+        slots = (keys @ _SLOT_MULTIPLIERS >> np.uint64(64 - _SLOT_BITS)).astype(np.intp)
+
+        spans = self._spans.take(slots, axis=0)
+        missing = np.flatnonzero(reduce(or_, (self._keys.take(slots, axis=0) ^ keys).T))
+        unseen = binary_array(data, cuts).take(missing).dictionary_encode()
+        spans[missing] = self._add(unseen.dictionary)[unseen.indices.to_numpy()]
+        short = missing[sizes[missing] < _KEY_BYTES]
+        self._keys[slots[short]], self._spans[slots[short]] = keys[short], spans[short]
+        return spans
+
+    def _add(self, pieces: pa.Array) -> np.ndarray:
+        calls = range(0, len(pieces), _PIECES_PER_CALL)
+        encoded = [self._tokenize(pieces[start : start + _PIECES_PER_CALL]) for start in calls]
+        ids = pa.concat_arrays([pa.array([], _IDS), *encoded])
+        offsets = self._used + ids.offsets.to_numpy()
+        if offsets[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, offsets[-1])
+        self._ids[self._used : offsets[-1]] = ids.values.to_numpy()
+        self._used = int(offsets[-1])
+        return np.column_stack([offsets[:-1], np.diff(offsets)])
 
     def _forget(self) -> None:
-        self._entry_of: dict[bytes, int] = {}
-        self._ids = np.empty(0, TOKEN_ID)
-        self._offsets = np.zeros(1, np.int64)
+        self._keys = np.tile(_FILLING[0], (1 << _SLOT_BITS, 1))
+        self._spans = np.zeros((1 << _SLOT_BITS, 2), np.int32)
+        self._ids = np.empty(_CACHED_IDS, TOKEN_ID)
+        self._used = 0
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([result.ids for result in results], _IDS)
+
+
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Positions that no token spans.
+
+    They are before a space that starts a word, before the full stop, comma or line break that
+    ends one, and after a lone line break.
+    """
+    at = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_NEXT_TO_CUTS), bool)) + 1
+    before, here, word_follows = data[at - 1], data[at], ~_MAY_START_SPACE[data[at + 1]]
+    cut_before = np.where(here == ord(" "), word_follows, _LETTER[before])
+    cut_after = (here == ord("\n")) & _VISIBLE[before] & word_follows
+    return np.concatenate([at[cut_before], at[cut_after] + 1])
 
 
 @lru_cache(maxsize=1)
