@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import binary_array, offsets_of, run_indices
 from tillstream.llm.tokenizing import Encoding
 from tillstream.operators.joins import heavy_key_hashes
+from tillstream.session import SHUFFLE_PARTITIONS
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -145,4 +146,7 @@ def _in_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
     if heavy := heavy_key_hashes(texts, ["doc_id"]):
         # Very many identical rows would share a pool, unless their origin tells them apart.
         dealt_by.append(F.when(F.xxhash64("doc_id").isin(heavy), F.spark_partition_id()))
-    return texts.withColumn("pool", F.pmod(F.xxhash64(*dealt_by), F.lit(pools)))
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64(*dealt_by), F.lit(pools)).cast("int"))
+    # The pools are equally large, so they go to the tasks in turn. Hashing would pile some up.
+    tasks = min(pools, int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    return pooled.repartitionById(tasks, "pool")
