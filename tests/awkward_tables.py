@@ -2,7 +2,8 @@
 
 Times lie on a coarse grid or a millisecond beside it, so rows keep meeting cutoffs, deadlines and
 window edges exactly. One id owns a third of the rows, rows that share an id differ, and every
-field that may be null sometimes is. The broken JSON and bytes are corrupted on purpose.
+field that may be null sometimes is. The broken JSON and bytes are corrupted on purpose. Some
+tills have had their clocks reset to 1970, and the newest order has no items.
 """
 
 import json
@@ -28,6 +29,8 @@ _BUSY_TIMES = [
     datetime(2026, 3, 14, 8, 0, tzinfo=UTC),
     datetime(2026, 3, 14, 8, 15, tzinfo=UTC),
 ]
+_RESET_CLOCKS = [datetime(1970, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 18, 30, tzinfo=UTC)]
+_FIRST_LANDING = _BUSY_TIMES[0] - timedelta(minutes=7)
 _STORE_IDS = ["OUT-017", "OUT-017", "OUT-001", "OUT-002", "OUT-NEW", "out-017", "OUT-001 ", ""]
 _ITEM_IDS = ["MNU-1", "MNU-1", "MNU-2", "MNU-3", "MNU-4", "mnu-1", "MNU-é", "MNU-9"]
 _LAG_SECONDS = [-10, 0, 0, 0, 10, 30, 60, 120, 130, 240, 300, 600, 1800, 40_000]
@@ -48,6 +51,10 @@ def awkward_tables(seed: int, size: int = 600) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     orders = maker.with_repeats([maker.order() for _ in range(size)])
     payments = maker.with_repeats([maker.payment(maker.choice(orders)) for _ in range(size)])
+    newest = {"order_id": "NEWEST", "order_ts": _BUSY_TIMES[-1] + timedelta(minutes=7), "items": []}
+    reset = [maker.order() | {"order_ts": clock} for clock in _RESET_CLOCKS * 8]
+    orders += [*reset, maker.order() | newest]
+    payments += [maker.payment(order) for order in reset * 3]
     lines = maker.lines("orders", orders) + maker.lines("payments", payments)
     strays = [line | {"landed_at": _BUSY_TIMES[0]} for line in maker.lines("elsewhere", orders[:5])]
     records = maker.topic_records(orders, payments)
@@ -132,9 +139,8 @@ class _Maker(random.Random):
         rows = []
         for line_no, message in enumerate(messages, start=1):
             sent = message[time_field] or self.instant()
-            landed_at = min(
-                sent + self.choice(_LAG_SECONDS) * SECOND, _BUSY_TIMES[-1] + timedelta(hours=1)
-            )
+            due = sent + self.choice(_LAG_SECONDS) * SECOND
+            landed_at = min(max(due, _FIRST_LANDING), _BUSY_TIMES[-1] + timedelta(hours=1))
             place = {
                 "partition_no": self.choice([0, 0, 1, 7]),
                 "offset_no": self.choice([0, 8000, 2**40]) + self.randrange(400),
@@ -220,7 +226,7 @@ class _Maker(random.Random):
             "order_id": f"QO-{self.randrange(50)}",
             "customer": self.choice(["walk-in", "walk-in", "Walk-In", "", "zoë", "zoë"]),
             "amount": self.choice([1, 2.5, -0.25, "3", "n/a"]),
-            "order_ts": self.choice([millis] * 12 + [millis // 1000, str(millis), 0.5, 0]),
+            "order_ts": self.choice([millis] * 12 + [millis // 1000, str(millis), 0.5, 0, -1]),
         }
         return self.json_text(self.with_nulls(message)).encode()
 
@@ -228,6 +234,7 @@ class _Maker(random.Random):
         batch_no = self.choice([-1, 2, 3, 10])
         minutes = {-1: 0, 2: 10, 3: 15, 10: 30}[batch_no] - self.randrange(22)
         moment = _BUSY_TIMES[2] + timedelta(minutes=minutes) - self.choice([0, 0, 1]) * SECOND
+        moment = self.choice([moment] * 30 + _RESET_CLOCKS)
         unreadable = ["", "2026-03-14 25:61:00", "2026-3-14 08:00:00", "2026-03-14T08:00:00"]
         row = {
             "order_id": self.choice([0, self.randrange(150), self.randrange(150)]),

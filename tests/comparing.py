@@ -1,5 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same recorded tables."""
 
+import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -29,15 +31,24 @@ def fetch(sql: str, data_dir: str, **tables: pa.Table) -> list[dict]:
         return pa.table(database.sql(sql)).to_pylist()
 
 
+def _kinds(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """DuckDB widens sums as it likes, so the precision of decimals is left out."""
+    return [
+        (name, re.sub(r"DECIMAL\(\d+,", "DECIMAL(", kind).replace("HUGEINT", "BIGINT"))
+        for name, kind in columns
+    ]
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
-    """The result must have exactly the statement's rows, in the columns that it states."""
+    """The result must have exactly the statement's rows, in the columns and types that it states."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     with connect(data_dir) as database:
         database.register("actual", actual)
         database.execute(f"CREATE TABLE expected AS {sql}")
         columns = [row[:2] for row in database.execute("DESCRIBE expected").fetchall()]
         stated = [name for name, _ in columns]
-        assert [name for name in actual.column_names if name in stated] == stated
+        found = [row[:2] for row in database.execute("DESCRIBE actual").fetchall()]
+        assert _kinds(column for column in found if column[0] in stated) == _kinds(columns)
 
         # Sums of doubles depend on their order, so they are compared in single precision.
         values = ", ".join(

@@ -8,7 +8,7 @@ from tests.messages import Feed
 from tillstream.session import build_session
 from tillstream.sources.landing import LandingArea
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.tuning import settings_for_input
+from tillstream.streaming.tuning import STATE_PARTITIONS, settings_for_input
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
+            STATE_PARTITIONS: "2",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -34,6 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the recorded tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

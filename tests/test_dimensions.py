@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.messages import at, order, values
+from tillstream.plans.dimensions.backfill import LocatedLines
 from tillstream.plans.dimensions.enrichment import enrich_lines, refreshing_enrichment_job
 from tillstream.plans.dimensions.tables import Dimensions
 from tillstream.plans.messages import order_lines
@@ -86,3 +87,15 @@ def test_a_stream_is_enriched_from_dimensions_too_large_to_broadcast(dimensions,
     job.run_pass()
     labels = values(job.table.read(), "region", "category")
     assert labels == [(None, "Wraps")] + [(" Nāv ", "Wraps")] * 8
+
+
+def test_a_repair_writes_only_the_lines_that_change_and_only_once(spark, workspace, orders):
+    stores = spark.createDataFrame([("OUT-001", "Old Town", "North")], STORE)
+    moves = spark.createDataFrame([("OUT-001", "New Town", None, 1, at("11:00"))], STORE_CHANGE)
+    lines = LocatedLines(workspace)
+    lines.add(orders.deliver(order("A", "10:59"), order("B", "11:00")).read(), stores)
+    for _ in range(2):
+        lines.repair(stores, moves)
+
+    assert values(lines.table.history(), "batch", "order_id") == [(0, "A"), (0, "B"), (1, "B")]
+    assert values(lines.table.read(), "city", "region") == [("New Town", None), ("Old Town", "North")]

@@ -8,7 +8,16 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.avro_writing import SCHEMA_ROWS, WRITER_SCHEMAS, framed, varint
+from tests.avro_writing import (
+    MILLIS,
+    MONEY,
+    SCHEMA_ROWS,
+    WRITER_SCHEMAS,
+    encode,
+    framed,
+    record_schema,
+    varint,
+)
 from tests.awkward_tables import awkward_tables
 from tests.messages import Feed, at, order, record, values
 from tillstream.functions.avro import decode_avro
@@ -38,6 +47,9 @@ def test_only_times_with_an_offset_name_an_instant(spark):
     expected = {
         "2026-03-13T15:30:07.534+05:30": at("10:00:07.534"),
         "2026-03-13T10:00:00Z": at("10:00"),
+        "2026-03-13T15:30+05:30": at("10:00"),
+        "2026-03-13T10:00Z": at("10:00"),
+        "2026-03-13T10:00.5Z": None,
         "2026-03-13T10:00:00": None,
         "2026-03-13 10:00:00Z": None,
         "2026-02-30T10:00:00Z": None,
@@ -107,6 +119,8 @@ def test_a_bad_field_is_null_while_the_others_stay(spark):
     expected = {
         '{"customer": " Zoë", "amount": 3, "order_ts": "5"}': {"customer": " Zoë", "amount": 3.0},
         '{"amount": "3", "order_ts": 9007199254740993}': {"order_ts": 2**53 + 1},
+        '{"order_id": {"x": 1}, "customer": "{\\"x\\":1}"}': {"customer": '{"x":1}'},
+        '{"order_id": 12, "customer": ["a"]}': {"order_id": "12"},
         '{"ORDER_ID": "A", "amount": true, "order_ts": 1.5}': {},
     }
     assert_maps(
@@ -180,11 +194,27 @@ def test_avro_fields_of_any_type_are_read_or_skipped(spark):
         "counts": {"type": "array", "items": "int"},
     }
     fields = [{"name": name, "type": kind} for name, kind in kinds.items()]
-    schema = F.lit(json.dumps({"type": "record", "name": "Dish", "fields": fields}))
+    schemas = {7: json.dumps({"type": "record", "name": "Dish", "fields": fields})}
     tags = varint(1) + varint(1) + b"k" + varint(0) + varint(0)
     sized_block = varint(-2) + varint(2) + varint(-3) + varint(4) + varint(0)
     body = varint(1) + tags + b"AB" + b"\1" + binary.pack("<d", 0.25) + sized_block
     target = struct(counts=T.ArrayType(LONG), size=TEXT, code=BYTES, weight=DOUBLE)
 
     expected = {body: {"counts": [-3, 4], "size": "L", "code": b"AB", "weight": 0.25}}
-    assert_maps(spark, lambda value: decode_avro(value, schema, target), expected, "binary")
+    expected[varint(2) + body[1:]] = None
+    assert_maps(spark, lambda body: decode_avro(body, F.lit(7), schemas, target), expected, "binary")
+
+
+def test_an_avro_value_that_does_not_fit_spoils_only_its_own_record(spark):
+    schema = record_schema("Order", order_id="string", order_total=MONEY, order_ts=MILLIS)
+    sound = {"order_id": "é", "order_total": Decimal("-0.01"), "order_ts": at("10:00")}
+    expected = {encode(sound, schema): dict.fromkeys(COMMON_ORDER.names) | sound}
+    expected[encode(sound | {"order_total": Decimal(10**10)}, schema)] = None
+    expected[encode(sound, schema).replace("é".encode(), b"\xc3(")] = None
+    expected[varint(0) * 2 + varint(1) + varint(2**62)] = None
+    expected[varint(1) + b"\xff" * 11] = None
+
+    def decode(body):
+        return decode_avro(body, F.lit(1), {1: json.dumps(schema), 2: "{"}, COMMON_ORDER)
+
+    assert_maps(spark, decode, expected, "binary")

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from tests.messages import Feed, as_json, at, order, payment, record, values
+from tillstream.plans.customers.spend import live_broker_subscription
 from tillstream.plans.duplicates.removal import ReplayFreeBronze
 from tillstream.plans.ingest.bridge import Bridge, IdempotentBridge
 from tillstream.plans.ingest.bronze import bronze_from_lines, bronze_from_topic
-from tillstream.plans.ingest.catch_up import BacklogCatchUp, takeover_job
+from tillstream.plans.ingest.catch_up import BacklogCatchUp, takeover_job, takeover_start
 from tillstream.plans.ingest.daily_load import OrderHistory
 from tillstream.schemas import ORDERS, PAYMENTS
 from tillstream.sources.broker import Broker, as_topic_records
 from tillstream.streaming.drill import crash_before_commit
+from tillstream.streaming.jobs import all_pass_reports
 
 
 def numbered(offsets) -> list[dict]:
@@ -144,6 +146,11 @@ def test_a_takeover_starts_at_the_latest_commit_and_then_ignores_commits(
 
     assert values(job.table.read(), "offset_no") == [2, 3, 4]
 
+    records.deliver(record(0, b"", partition_no=10), record(0, b"", partition_no=2))
+    start = takeover_start(commits.read(), records.read(), "bridge")
+    options = Broker("broker.invalid:9093").source_options(["orders"], start)
+    assert options["startingOffsets"] == '{"orders":{"0":9,"2":-2,"10":-2}}'
+
 
 def test_a_stopped_catch_up_goes_on_with_the_next_batch(workspace, records):
     records.deliver(*numbered(range(5)))
@@ -157,6 +164,27 @@ def test_a_stopped_catch_up_goes_on_with_the_next_batch(workspace, records):
     assert copied == [(offset, offset // 2) for offset in range(5)]
 
 
+def test_a_resumed_catch_up_also_takes_what_has_arrived_since(workspace, records):
+    records.deliver(*numbered(range(3)), record(7, b"", partition_no=1))
+    BacklogCatchUp(workspace, records.read(), max_records=2).run(max_batches=1)
+    records.deliver(*numbered([3, 4]), record(0, b"", "payments"))
+
+    job = BacklogCatchUp(workspace, records.read(), max_records=2)
+
+    assert [batch.rows_in for batch in job.run()] == [2, 2, 1]
+    assert values(job.table.read()) == values(records.read())
+    assert values(job.table.history().groupBy("batch").count(), "count") == [1, 2, 2, 2]
+
+
+def test_new_records_are_compared_only_with_batches_that_they_overlap(workspace, orders):
+    for offsets in ([1, 2], [3, 4], [5, 6], [4, 7]):
+        orders.deliver(*(order("A", "10:00", partition_no=0, offset_no=n) for n in offsets))
+        job = ReplayFreeBronze(workspace, orders.stream())
+        job.run_pass()
+    assert [job.overlapped_batches(number) for number in (2, 3)] == [[], [1, 2]]
+    assert values(job.table.read(), "offset_no") == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_replays_are_removed_across_passes_but_resends_stay(workspace, orders):
     def landed(line_no: int, offset_no: int | None) -> dict:
         return order("A", "10:00", line_no=line_no, partition_no=0, offset_no=offset_no)
@@ -191,6 +219,32 @@ def test_a_day_can_be_loaded_again_and_stragglers_keep_their_date(workspace, ord
     assert history.quarantine.read().count() == 1
 
 
+def test_a_load_knows_the_earlier_ids_without_reading_the_history(workspace, orders, monkeypatch):
+    orders.deliver(order("A", "10:00"), order("A", "19:00"), order("B", "19:00"))
+    OrderHistory(workspace).load_day(orders.read(), date(2026, 3, 13))
+    history = OrderHistory(workspace)
+    with monkeypatch.context() as patch:
+        patch.setattr(history.table, "_scan", pytest.fail)
+        history.load_day(orders.read(), date(2026, 3, 14))
+    assert values(history.table.read(), "order_id") == ["A", "B"]
+
+
+def test_a_live_subscription_needs_no_recording_and_resumes(spark, workspace, tmp_path):
+    topic = Feed(spark, tmp_path, "customer_records")
+
+    class StandIn(Broker):
+        def stream(self, *_):
+            return topic.stream()
+
+    for offset, order_ts in enumerate([1000, 900_000]):
+        topic.deliver(record(offset, b'{"order_ts": %d}' % order_ts))
+        totals = live_broker_subscription(
+            spark, "nowhere", StandIn("broker.invalid:9093"), passes=1, workspace_dir=workspace.root
+        )
+    assert values(totals, "window_type") == ["SLIDING", "SLIDING", "TUMBLING"]
+    assert values(all_pass_reports(workspace), "rows_in") == [1] * 4
+
+
 def test_broker_credentials_are_escaped_and_never_shown():
     # The address and the credentials are made up for this test.
     broker = Broker("broker.invalid:9093", "made-up-user", 'made"up\\word')

@@ -13,6 +13,7 @@ from tillstream.operators.components import connected_components
 from tillstream.operators.dedup import thin_out_copies
 from tillstream.operators.interval_join import FollowsWithin, HotKeys
 from tillstream.operators.joins import aggregate_matches, lookup_join
+from tillstream.operators.ranges import within_ranges
 from tillstream.operators.scans import with_previous_max, with_row_index
 from tillstream.operators.windows import Windows, with_windows
 
@@ -83,7 +84,7 @@ def test_scans_carry_over_block_edges(spark, dice):
     table = spark.createDataFrame(rows, "key string, position long, value int")
 
     highest = with_previous_max(table, "highest", F.col("value"), ["key"], "position", 16)
-    indexed = with_row_index(table, "index", ["key"], "position", 16)
+    indexed = with_row_index(table, "index", ["key", "position"])
 
     assert values(highest) == [
         (*row, max((value for key, _, value in rows[:index] if key == row[0]), default=None))
@@ -143,12 +144,38 @@ def test_interval_joins_and_their_witnesses_match_brute_force(spark, dice, hot_l
         if key == other_key and start <= end <= start + rule.limit
     )
     matched = {pair[:2] for pair in pairs}
-    hot = HotKeys(hashes(hot_left), hashes(hot_right), lanes=5)
+    noon = int(at("12:00").timestamp() // rule.slot.total_seconds())
+    hot = [HotKeys(hashes(hot_left), hashes(hot_right), 5), HotKeys(hashes(hot_right), (), 3, noon)]
     assert values(rule.join(left, right, "inner", hot)) == pairs
     for how, wanted in (("left_semi", True), ("left_anti", False)):
         expected = [row for row in placed if (row in matched) == wanted]
         assert values(rule.join(left, witnesses, how, hot)) == expected
     assert witnesses.count() < len(set(paid))
+    assert values(rule.first_matches(left.distinct(), right)) == [
+        (*row, min((pair[2] for pair in pairs if pair[:2] == row), default=None))
+        for row in sorted(set(placed))
+    ]
+
+
+@pytest.mark.parametrize("others", [False, True])
+@pytest.mark.parametrize("listed", [50, 4096])
+def test_ranges_select_exactly_however_few_reach_the_scan(spark, dice, monkeypatch, others, listed):
+    monkeypatch.setattr("tillstream.operators.ranges._LISTED_PARTITIONS", listed)
+    rows = sorted((dice.choice("ab"), dice.randrange(60), dice.randrange(20)) for _ in range(900))
+    ranges = {(key, n): sorted(dice.sample(range(20), 2)) for key in "ab" for n in range(5, 55)}
+    found = within_ranges(
+        spark.createDataFrame(rows, "topic string, part long, position long"),
+        spark.createDataFrame(
+            [(*key, *ends) for key, ends in ranges.items()],
+            "topic string, part long, first long, last long",
+        ),
+        ["topic", "part"],
+        "position",
+        others,
+    )
+    assert values(found) == [
+        row for row in rows if (ends[0] <= row[2] <= ends[1] if (ends := ranges.get(row[:2])) else others)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Cutoffs, windows and deduplication pass by pass. Each pass builds its job anew, as a restart."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillstream.operators.dedup import (
     distinct_by_key_and_time,
     distinct_within_delay,
 )
+from tillstream.operators.windows import Windows
 from tillstream.plans.customers.spend import CUSTOMER_TUMBLING, customer_totals_job
 from tillstream.plans.lab.counts import distinct_count_job, row_count_job
 from tillstream.plans.lab.dedup import ExpiringDedup
@@ -17,8 +20,13 @@ from tillstream.plans.lab.feed import identified_orders
 from tillstream.plans.lab.windows import LAB_SLIDING, LAB_TUMBLING, totals_job
 from tillstream.sources.replay import Replay, temporary_replay
 from tillstream.streaming.drill import crash_before_commit
-from tillstream.streaming.jobs import AppendJob, CatalogJob, ViewJob
-from tillstream.streaming.tuning import LARGE_STATE_SETTINGS, settings_for_input
+from tillstream.streaming.jobs import AppendJob, CallbackJob, CatalogJob, ViewJob
+from tillstream.streaming.tuning import (
+    STATE_ON_DISK,
+    STATE_PARTITIONS,
+    STATE_STORE,
+    settings_for_input,
+)
 
 TOTALS = ("window_start", "order_count", "total_amount")
 
@@ -132,8 +140,8 @@ def test_expiring_memory_survives_a_crash_and_lets_go_of_old_ids(workspace, lab)
     assert values(job.memory.read(), "order_id") == [1, 3]
 
 
-def test_state_on_disk_gives_the_same_windows(workspace, lab):
-    workspace.stream_settings |= LARGE_STATE_SETTINGS
+def test_state_on_the_heap_gives_the_same_windows(workspace, lab):
+    del workspace.stream_settings[STATE_STORE]
     for delivery in DELIVERIES[:2]:
         job = totals_job(workspace, lab.deliver(*delivery).stream(), LAB_TUMBLING)
         job.run_pass()
@@ -147,7 +155,20 @@ def test_an_event_time_in_the_wrong_unit_does_not_stop_the_stream(spark, workspa
         job = customer_totals_job(workspace, topic.stream(), CUSTOMER_TUMBLING)
         report = job.run_pass()
     assert values(job.table.read(), "window_start") == [at("10:00")]
-    assert report.cutoff.year == 9999
+    assert report.cutoff_ms == 1_773_396_000_000_000 - 30_000 and "cutoff 58166-" in str(report)
+
+
+def test_times_before_1970_count_and_set_the_cutoff_like_any_other(workspace, lab):
+    epoch = datetime.fromtimestamp(0, UTC)
+    for minutes in ([-30, -9], [-28, -8, 20]):
+        times = [f"{epoch + number * MINUTE:%F %T}" for number in minutes]
+        lab.deliver(*({"event_time": time, "amount": 1} for time in times))
+        job = totals_job(workspace, lab.stream(), Windows(7 * MINUTE))
+        assert job.run_pass().cutoff == epoch + (max(minutes) - 5) * MINUTE
+    assert values(job.table.read(), *TOTALS) == [
+        (epoch - 35 * MINUTE, 1, 1),
+        (epoch - 14 * MINUTE, 2, 2),
+    ]
 
 
 def test_a_report_covers_all_micro_batches_of_a_bounded_pass(workspace, lab):
@@ -165,18 +186,41 @@ def test_streams_can_fill_catalog_tables_and_views(spark, workspace, lab):
     assert (spark.table("lab_copy").count(), values(spark.table("lab_count"))) == (6, [6])
 
 
-def test_a_pass_leaves_the_session_as_it_was(spark, workspace, lab):
-    before = spark.conf.getAll
-    row_count_job(workspace, lab.deliver(*lab_rows((1, "10:00"))).stream()).run_pass()
-    assert spark.conf.getAll == before
+def test_a_view_refuses_a_result_that_is_too_large(workspace, lab):
+    counts = lab.deliver(*DELIVERIES[0]).stream().groupBy("order_id").count()
+    with pytest.raises(ValueError, match="over 4 rows"):
+        ViewJob(workspace, "per_order", counts, max_rows=4).run_pass()
+
+
+def test_a_stream_has_its_own_settings_and_the_session_never_sees_them(spark, workspace, lab):
+    partitions, before, seen = "spark.sql.shuffle.partitions", spark.conf.getAll, []
+
+    class Watched(CallbackJob):
+        def open_sink(self, writer):
+            seen.append(spark.conf.get(partitions))
+            return super().open_sink(writer)
+
+    def note(batch, _):
+        seen.append(batch.sparkSession.conf.get(partitions))
+
+    Watched(workspace, "job", lab.deliver(*DELIVERIES[1]).stream(), note).run_pass()
+    assert seen == ["8", "2"] and spark.conf.getAll == before
+
+
+def test_the_size_of_the_input_sets_only_a_partition_count_that_nobody_chose(spark):
+    partitions, session = "spark.sql.shuffle.partitions", spark.newSession()
 
+    def for_small_and_large(key: str) -> list:
+        return [settings_for_input(session, size, "hdfs:/jobs").get(key) for size in (9, 10**14)]
 
-def test_large_inputs_get_more_partitions_and_state_on_disk(spark):
-    small, large = (settings_for_input(spark, size, "hdfs:/jobs") for size in (10**5, 10**14))
-    partitions = "spark.sql.shuffle.partitions"
-    assert int(small[partitions]) < int(large[partitions])
-    assert LARGE_STATE_SETTINGS.items() <= large.items()
-    assert not LARGE_STATE_SETTINGS.keys() & small.keys()
+    assert for_small_and_large(STATE_STORE) == [STATE_ON_DISK[STATE_STORE]] * 2
+    assert for_small_and_large(partitions) == ["2", "2"]
+    session.conf.unset(STATE_PARTITIONS)
+    assert for_small_and_large(partitions) == ["8", "8"]
+    session.conf.unset(partitions)
+    assert for_small_and_large(partitions) == ["2", str(10**14 // 2**27)]
+    session.conf.set(STATE_STORE, "made.up.Provider")
+    assert for_small_and_large(STATE_STORE) == [None, None]
 
 
 def test_a_stopped_replay_repeats_only_its_last_delivery(spark, workspace):

@@ -4,23 +4,25 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.messages import at, order, payment, values
 from tillstream.functions.times import MINUTE
+from tillstream.operators.event_time import with_cutoff
+from tillstream.plans.payments.correction import CorrectableUnpaidOrders
 from tillstream.plans.payments.early_alerts import EarlyUnpaidAlerts
 from tillstream.plans.payments.failures import FailedPaymentAlerts
 from tillstream.plans.payments.matching import (
     STANDARD_RULES,
     MatchRules,
     PaidOrders,
+    PaymentMatches,
     UnpaidOrders,
-    payment_matches,
 )
 from tillstream.plans.payments.status import order_status_job
 from tillstream.queries import sql_statements
 from tillstream.streaming.drill import crash_before_commit
-from tillstream.streaming.jobs import AppendJob
 
 # A is paid twice, B a minute too late, C on the very limit, D before its order lands, E never.
 PASSES = [
@@ -63,9 +65,7 @@ def test_an_order_is_passed_on_once_as_soon_as_it_is_paid(workspace, orders, pay
 
 
 def test_each_payment_in_time_is_matched_once(workspace, orders, payments):
-    tables = after_each_pass(
-        orders, payments, lambda *both: AppendJob(workspace, "job", payment_matches(*both))
-    )
+    tables = after_each_pass(orders, payments, lambda *two: PaymentMatches(workspace, "job", *two))
     assert tables == [["A"], ["A", "A", "C"], ["A", "A", "C", "D"]]
 
 
@@ -81,21 +81,71 @@ def test_a_late_payment_does_not_hide_a_timely_one_of_the_same_order(workspace,
     assert values(job.table.read(), "order_id") == []
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_the_orders_of_a_hot_id_keep_their_lanes_across_a_restart(workspace, orders, payments):
-    orders.deliver(*(order("HOT", f"10:{price % 2}0", price) for price in range(2000)))
-    payments.deliver(payment("X", "10:00"))
-    UnpaidOrders(
-        workspace, "job", orders.stream(), payments.stream(), past_orders=orders.read()
-    ).run_pass()
-    orders.deliver(order("X", "11:00"))
-    payments.deliver(payment("HOT", "10:20"), payment("X", "11:00"))
+def test_the_cutoff_advances_when_the_streams_take_turns(workspace, orders, payments):
+    cutoffs = []
+    for new_orders, new_payments in (
+        ([order("A", "10:00")], []),
+        ([], [payment("X", "10:00")]),
+        ([order("B", "11:00")], []),
+        ([order("C", "10:10")], [payment("X", "11:00")]),
+        ([order("D", "12:00")], [payment("X", "12:00")]),
+    ):
+        for feed, rows in ((orders, new_orders), (payments, new_payments)):
+            if rows:
+                feed.deliver(*rows)
+        job = UnpaidOrders(workspace, "job", orders.stream(), payments.stream())
+        cutoffs.append((job.run_pass().cutoff, "".join(values(job.table.read(), "order_id"))))
+
+    assert cutoffs[:3] == [(None, ""), (at("09:58"), ""), (at("09:58"), "")]
+    assert cutoffs[3:] == [(at("10:58"), "AC"), (at("11:58"), "ABC")]
+
 
-    job = UnpaidOrders(workspace, "job", orders.stream(), payments.stream())
-    job.run_pass()
+@pytest.mark.parametrize(
+    ("kind", "query"), [(UnpaidOrders, "gold_unpaid_orders"), (PaymentMatches, "paid_order_matches")]
+)
+def test_an_id_that_turns_hot_is_split_while_held_rows_keep_their_lanes(
+    spark, workspace, orders, payments, tmp_path, kind, query
+):
+    def run(new_orders: list[dict], *paid_at: str):
+        orders.deliver(*new_orders)
+        payments.deliver(*(payment("HOT", clock) for clock in paid_at))
+        job = kind(workspace, "job", orders.stream(), payments.stream())
+        job.run_pass()
+        return job
 
-    assert len(job.hot.left) == 1 and job.hot.lanes > 1
-    assert values(job.table.read(), "order_total") == list(range(0, 2000, 2))
+    run([order("HOT", "10:40")], "10:58")
+    clocks = ["10:41", "10:50", "11:10", "11:20", "11:30", "11:40"]
+    run([order("HOT", clocks[price % 6], price) for price in range(1500)], "11:11")
+    held = spark.read.format("statestore").options(
+        joinSide="left", operatorId=0, path=workspace.path("checkpoints", "job")
+    )
+    tasks = held.load().groupBy("value.slot").agg(F.count_distinct("partition_id"))
+    assert [count for _, count in values(tasks)][-1] == 2
+    run([order("HOT", "11:21", 1), order("HOT", "12:05", 2)], "11:25")
+    job = run([order("LAST", "14:00")], "12:06", "14:00")
+
+    assert [len(keys.left) for keys in job.join.hot] == [1, 0]
+    assert_matches_sql(job.table.read(), sql_statements()[query], str(tmp_path))
+
+
+def test_late_rows_withdraw_and_add_unpaid_orders_once(workspace, orders, payments):
+    for new_orders, new_payments in (
+        ([order("A", "10:00"), order("B", "10:00"), order("X", "11:00")], [payment("D", "10:09")]),
+        ([], [payment("X", "11:00")]),
+        ([order(name, "10:05") for name in "CD"], [payment("A", f"10:0{n}") for n in (7, 3, 9)]),
+    ):
+        streams = orders.deliver(*new_orders).stream(), payments.deliver(*new_payments).stream()
+        job = CorrectableUnpaidOrders(workspace, *streams)
+        job.run_pass()
+    job.correct()
+    job.correct()
+
+    assert values(job.verdicts(), "order_id", "outcome", "paid_ts") == [
+        ("A", "WITHDRAWN", at("10:03")),
+        ("B", "CONFIRMED", None),
+        ("C", "ADDED", None),
+    ]
+    assert len(job.changes.batch_ids()) == 1
 
 
 @pytest.mark.parametrize("missing", ["limit", "order_delay", "payment_delay"])
@@ -111,7 +161,7 @@ def test_matching_refuses_to_resume_under_another_limit(workspace, orders, payme
 
 
 def test_the_join_refuses_a_stream_without_a_lateness_bound(orders, payments):
-    bounded = payments.stream().withWatermark("payment_ts", "2 minutes")
+    bounded = with_cutoff(payments.stream(), "payment_ts", 2 * MINUTE)
     with pytest.raises(ValueError, match="order_ts has no lateness bound"):
         STANDARD_RULES.condition.join(orders.stream(), bounded, "left_anti")
 
@@ -148,22 +198,34 @@ def test_failures_add_up_across_passes_and_alert_once(workspace, payments):
         job = FailedPaymentAlerts(workspace, payments.stream())
         report = job.run_pass()
 
-    assert values(job.table.read()) == [("A", at("10:10"), 3, at("10:00"))]
-    assert report.state_rows == 1
+    assert values(job.table.read()) == [("A", at("10:10"), 3, at("10:00"), 0)]
+    assert report.state_rows == 1 and job.corrections.read().isEmpty()
+
+
+def test_an_attempt_that_comes_out_of_order_corrects_its_alert(workspace, payments):
+    for clocks in (["10:00", "10:01", "10:03"], ["10:02"], ["10:04", "12:00"]):
+        payments.deliver(*(payment("A", clock, "FAILED") for clock in clocks))
+        job = FailedPaymentAlerts(workspace, payments.stream())
+        job.run_pass()
+
+    assert values(job.table.read(), "alert_ts") == [at("10:03")]
+    assert values(job.corrections.read(), "revision") == [1]
+    assert values(job.current()) == [("A", at("10:02"), 3, at("10:00"))]
 
 
 def test_failure_alerts_do_not_depend_on_how_attempts_are_cut_into_passes(
     workspace, payments, tmp_path
 ):
     dice = random.Random(5)
-    times = sorted(at("10:00") + timedelta(seconds=dice.randrange(7200)) for _ in range(600))
-    attempts = [payment(f"QO-{dice.randrange(80)}", f"{time:%T}", "FAILED") for time in times]
-    for start in range(0, 600, 200):
-        job = FailedPaymentAlerts(workspace, payments.deliver(*attempts[start:][:200]).stream())
+    times = [at("10:00") + timedelta(seconds=dice.randrange(2400)) for _ in range(600)]
+    times.sort(key=lambda time: time + timedelta(seconds=dice.randrange(120)))
+    attempts = [payment(f"QO-{dice.randrange(150)}", f"{time:%T}", "FAILED") for time in times]
+    for start in range(0, 600, 150):
+        job = FailedPaymentAlerts(workspace, payments.deliver(*attempts[start:][:150]).stream())
         job.run_pass()
 
-    assert job.table.read().count() > 20
-    assert_matches_sql(job.table.read(), sql_statements()["failed_payment_alerts"], str(tmp_path))
+    assert job.table.read().count() == job.current().count() > 20
+    assert_matches_sql(job.current(), sql_statements()["failed_payment_alerts"], str(tmp_path))
 
 
 def test_payments_wait_for_their_order_and_count_once(workspace, orders, payments):

@@ -1,11 +1,15 @@
 """The unattended entry points, and the command line that calls them."""
 
+from itertools import islice
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.messages import Feed, as_json, order, payment, record, values
 from tillstream.cli import EXIT_BUSY, main
 from tillstream.plans.medallion.chain import LandingToGold
+from tillstream.plans.medallion.named_tables import NamedTables, load_named_dimensions
+from tillstream.plans.medallion.outage import OutageCatchUp
 from tillstream.plans.medallion.scheduled import INGEST_LEASE
 from tillstream.queries import QUERIES, sql_statements
 from tillstream.sources.archive import Archive
@@ -71,6 +75,56 @@ def test_commands_take_records_from_the_topics_to_gold(tillstream, workspace, re
     assert "gold_unpaid_orders" in tillstream("reports")
 
 
+def test_an_order_sent_again_with_a_change_can_count_once_and_be_traced(
+    tillstream, workspace, landing, tmp_path
+):
+    for name, rows in (("a", [order("A", "10:00", 5), order("A", "10:00", 6)]), ("b", [order("A", "10:01")])):
+        (tmp_path / "landing" / "orders" / f"{name}.json").write_text("\n".join(map(as_json, rows)))
+        tillstream("refine", "--landing", landing.root, "--dedup-by-id")
+    assert values(table(workspace, "silver_orders"), "order_total") == [5]
+
+    assert "RETIRED" in tillstream("compact", "bronze_orders")
+    traced = tillstream("trace", "A")
+    assert (traced.count("KEPT"), traced.count("DUPLICATE"), traced.count("true")) == (5, 10, 15)
+    assert "KEPT" not in tillstream("trace", "UNKNOWN")
+
+
+def test_a_catch_up_that_is_stopped_loses_nothing_and_takes_new_files(
+    tillstream, workspace, landing, tmp_path
+):
+    def land(name: str, *rows: dict) -> None:
+        (tmp_path / "landing" / f"{name}.json").write_text("\n".join(map(as_json, rows)))
+
+    land("orders/a", order("NEWEST", "12:00"), order("PAID", "10:00"), order("OLDEST", "08:00"))
+    land("payments/a", payment("NEWEST", "12:00"), payment("PAID", "10:01"))
+    done = list(islice(OutageCatchUp(workspace, landing.read_lines, max_rows=2).batches(), 4))
+    assert [stage for stage, _ in done] == ["bronze"] * 3 + ["silver"]
+    land("orders/b", order("OLDEST", "08:00", price=99), order("MEANWHILE", "09:00"))
+
+    tillstream("catch-up", "--landing", landing.root, "--max-rows", 2)
+
+    catch_up = OutageCatchUp(workspace, landing.read_lines, max_rows=2)
+    assert values(catch_up.unpaid.table.read(), "order_id") == ["MEANWHILE", "OLDEST"]
+    assert values(catch_up.revenue.table.read(), "revenue") == [10, 10, 10]
+    assert values(catch_up.summary(), "stage", "rows_read", "largest_batch") == [
+        ("bronze", 7, 2),
+        ("revenue", 4, 2),
+        ("silver", 5, 2),
+        ("unpaid", 6, 2),
+    ]
+
+
+def test_named_tables_answer_plain_sql_across_restarts(spark, workspace, orders, recorded_dir):
+    archive = Archive(spark, recorded_dir)
+    load_named_dimensions(workspace, "shop", archive.read("stores"), archive.read("menu_items"))
+    for rows in ([order("A", "10:00", 5)], [order("A", "10:01", 6), order("B", "10:30")], []):
+        NamedTables(workspace, "shop", orders.deliver(*rows).stream()).run_pass()
+
+    assert values(spark.sql("SELECT order_total FROM shop.silver_orders")) == [5, 10]
+    assert values(spark.sql("SELECT revenue FROM shop.gold_store_revenue_sliding")) == [5] * 4
+    assert values(spark.sql("SELECT * FROM shop_order_count")) == [2]
+
+
 def test_a_scheduled_run_reads_only_what_is_new(tillstream, workspace, landing, tmp_path):
     for name in ("A", "B"):
         (tmp_path / "landing" / "orders" / f"{name}.json").write_text(as_json(order(name, "10:00")))

@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.messages import values
+from tillstream.plans.delivery.lag import stretch_crossings
 from tillstream.plans.dimensions.enrichment import enrich_lines
+from tillstream.plans.duplicates.trace import trace_orders
 from tillstream.plans.ingest.bronze import check_messages
+from tillstream.plans.ingest.catch_up import unread_records
 from tillstream.plans.messages import first_orders, order_lines
 from tillstream.queries import QUERIES
 from tillstream.schemas import ORDERS
 from tillstream.sources.archive import Archive
+from tillstream.streaming.backlog import Backlog, ByPosition
 
 
 @pytest.fixture
@@ -51,6 +56,44 @@ def test_a_message_is_parsed_once_and_without_python(archive, plan_of):
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_a_takeover_skips_committed_offsets_in_the_scan(spark, archive, plan_of):
+    positions = spark.createDataFrame(
+        [("orders", 0, 777)], "topic string, partition_no long, resumed_from long"
+    )
+    plan = plan_of(unread_records(archive.read("topic_records"), positions))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset_no,777\)", plan)
+
+
+def test_a_backlog_batch_is_a_filtered_scan_without_a_shuffle(archive, workspace, plan_of):
+    keys, plans = ["topic", "partition_no"], []
+    backlog = Backlog(
+        workspace,
+        "records",
+        archive.table("topic_records").read,
+        ByPosition(keys, "offset_no"),
+        [*keys, "offset_no"],
+        50,
+        lambda rows, _: plans.append(plan_of(rows)),
+    )
+    assert next(backlog.batches()).rows_in == 50
+    assert shuffles(plans[0]) == 0 and re.search(r"PushedFilters: .*LessThan\(offset_no", plans[0])
+
+
+def test_a_trace_reads_only_the_rows_of_its_id(archive, plan_of):
+    orders = archive.read("order_events")
+    plan = plan_of(trace_orders(orders, orders, ["QO-1"]))
+    assert shuffles(plan) == 0 and "EqualTo(order_id,QO-1)" in plan
+
+
+def test_a_stalled_group_adds_no_work_per_check(spark):
+    reader = [F.lit(0).alias(name) for name in ("topic", "partition_no")]
+    checks = spark.range(1, 5001).select(*reader, F.col("id").alias("checked_at"))
+    positions = checks.select("*", F.lit("stalled").alias("group_id"), F.lit(1).alias("stretch"))
+    positions = positions.union(checks.select("*", F.lit("reading"), "checked_at"))
+    crossings = stretch_crossings(positions).groupBy("group_id").count()
+    assert values(crossings) == [("reading", 5000), ("stalled", 1)]
+
+
 def test_small_dimensions_are_joined_without_a_shuffle(archive, plan_of):
     assert shuffles(plan_of(enriched_lines(archive))) == 0
 

@@ -224,7 +224,41 @@ def test_only_the_bridge_makes_duplicates_and_only_when_it_crashes(outcome):
         for row in rows:
             replayed = route == "bridge" and row["crashed"]
             assert row["duplicate_rows"] == (row["records"] if replayed else 0)
-            assert row["latency_ms"] > 0
+
+
+@running("direct_vs_bridge_comparison", on=("recorded",))
+def test_latency_includes_the_wait_for_the_poll_and_for_the_schedule(outcome):
+    for row in (row for row in outcome.rows if row["records"] > 30):
+        typical, longest = ((row[name] - row["processing_ms"]) / 1000 for name in ("p50_ms", "max_ms"))
+        if row["route"] == "direct":
+            assert 2 < typical < 8 < longest <= 10
+        else:
+            assert 30 < typical < 100 < longest <= 130
+
+
+@running("lab_tumbling_vs_sliding")
+def test_the_report_of_both_kinds_of_window_is_ordered(outcome):
+    order = [(row["window_type"], row["window_start"]) for row in outcome.rows]
+    assert order == sorted(order)
+
+
+@running("outage_catch_up_to_gold")
+def test_no_stage_of_a_catch_up_reads_more_than_the_limit_at_once(outcome):
+    (lines,) = outcome.fetch("SELECT count(*) AS n FROM landing_lines")
+    for row in outcome.rows:
+        assert row["largest_batch"] <= ceil(lines["n"] / 8)
+        assert row["largest_batch"] * row["batch_count"] >= row["rows_read"]
+
+
+@running("table_compaction_retention")
+def test_maintenance_leaves_one_file_of_a_closed_day_and_all_of_the_open_one(outcome):
+    for row in outcome.fetch("""
+        SELECT action, files_before, files_after, count(DISTINCT date_trunc('hour', landed_at)) AS hours
+        FROM result JOIN order_events ON landing_date = (landed_at + INTERVAL 330 MINUTE)::DATE
+        GROUP BY landing_date, action, files_before, files_after
+    """):
+        expected = {"OPEN": row["files_before"], "COMPACTED": 1, "EXPIRED": 0}
+        assert row["files_before"] >= row["hours"] and row["files_after"] == expected[row["action"]]
 
 
 @running("state_growth_monitor", on=("recorded",))
@@ -272,4 +306,4 @@ def test_the_forecast_beats_the_daily_mean(outcome):
             sum((daily_mean - units_sold) ** 2) AS mean
         FROM result JOIN ({SQL["held_out_demand"]}) USING (item_id, window_start, units_sold)
     """)
-    assert errors["model"] < errors["mean"]
+    assert errors["model"] <= 0.8 * errors["mean"]

@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from tests.messages import at, order, values
 from tillstream.plans.lateness.recovery import DailyRevenue, LateOrderSplit
+from tillstream.plans.revenue.breakdowns import revenue_by_region_and_category
 from tillstream.plans.revenue.store_windows import (
     TUMBLING,
     hourly_store_revenue,
@@ -11,6 +14,7 @@ from tillstream.plans.revenue.store_windows import (
     store_revenue,
     store_revenue_job,
 )
+from tillstream.sources.archive import Archive
 from tillstream.streaming.drill import crash_before_commit
 from tillstream.streaming.jobs import AppendJob
 
@@ -36,6 +40,15 @@ def test_an_order_counts_if_it_is_late_but_inside_the_delay(workspace, orders):
     assert sum(values(store_revenue(orders.read(), TUMBLING), "order_count")) == 5
 
 
+@pytest.mark.parametrize("items", [[], None])
+def test_an_order_without_items_closes_earlier_windows(spark, workspace, orders, recorded_dir, items):
+    orders.deliver(order("A", "10:01"), order("B", "11:30", items=items))
+    dimensions = map(Archive(spark, recorded_dir).read, ("stores", "menu_items"))
+    job = AppendJob(workspace, "job", revenue_by_region_and_category(orders.stream(), *dimensions))
+    job.run_pass()
+    assert values(job.table.read(), "window_start", "line_count") == [(at("10:00"), 1)]
+
+
 def test_open_minutes_and_hours_survive_a_restart(workspace, orders):
     for rows in (
         [order("A", "10:00", price=5), order("B", "10:59", price=3)],

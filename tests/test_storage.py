@@ -1,18 +1,21 @@
 """Tables, journals, leases and scratch space."""
 
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.messages import values
-from tillstream.schemas import LONG, TEXT, struct
+from tillstream.schemas import DATE, LONG, TEXT, struct
+from tillstream.storage import maintenance
 from tillstream.storage.journal import Journal
 from tillstream.storage.lease import AlreadyRunning, exclusive_run
+from tillstream.storage.maintenance import free_retired_files, maintain
 from tillstream.storage.tables import BatchTable, KeyedTable, SnapshotTable, write_split
-from tillstream.storage.workspace import materialize, scratch_path
+from tillstream.storage.workspace import Workspace, materialize, scratch_path
+from tillstream.streaming.jobs import AppendJob
 
 PAIR = struct(key=TEXT, value=LONG)
 
@@ -67,7 +70,68 @@ def test_a_split_that_stopped_between_its_tables_is_completed(workspace, pairs):
     assert side.batch_ids() == [0, 1]
 
 
-def test_journal_entries_are_ordered_by_number_and_stay(workspace):
+def test_maintenance_disturbs_neither_readers_nor_streams(spark, workspace):
+    table = BatchTable(workspace, "days", struct(day=DATE, value=LONG), ["day"])
+
+    def write(batch_id: int, *days: int) -> None:
+        rows = [(date(2026, 3, day), batch_id) for day in days for _ in range(4)]
+        table.write(spark.createDataFrame(rows, table.schema), batch_id)
+        copy.run_pass()
+
+    copy = AppendJob(workspace, "copy", table.stream())
+    write(0, 10, 12)
+    write(1, 12, 13)
+    remaining = values(table.history().where("day > '2026-03-10'"))
+
+    actions = maintain(table, rows_per_file=4, keep=timedelta(days=1))
+    assert list(actions.values()) == ["EXPIRED", "COMPACTED", "OPEN"]
+    assert values(table.history()) == remaining
+    assert len(table.retired_folders()) == 3 and free_retired_files(table) == []
+    assert values(table.history()) == remaining and table.retired_folders() == []
+    files = sorted(table.read().inputFiles())
+    assert sum("_merged" in file for file in files) == 2
+
+    maintain(table, rows_per_file=4, keep=timedelta(days=1))
+    write(1, 12, 13)
+    assert sorted(table.read().inputFiles()) == files
+    write(2, 12)
+    assert (table.read().count(), table.read_batch(1).count(), copy.table.read().count()) == (16, 8, 20)
+
+
+@pytest.mark.parametrize("kind", [KeyedTable, SnapshotTable])
+def test_maintenance_drops_superseded_versions(workspace, pairs, kind):
+    table = kind(workspace, "pairs", PAIR, *([["key"]] if kind is KeyedTable else []))
+    for version in range(4):
+        table.write(pairs(("a", version), (str(version), None)))
+    before = values(table.read()), values(table.read(before=3))
+
+    maintain(table)
+    free_retired_files(table)
+
+    assert (values(table.read()), values(table.read(before=3))) == before
+    assert values(table.history().where("key = 'a'"), "value") == [2, 3]
+
+
+def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, workspace, pairs):
+    for value in range(3):
+        BatchTable(workspace, "pairs", PAIR).write(pairs(("a", value)))
+    table = BatchTable(Workspace(spark, workspace.root), "pairs", PAIR)
+    maintain(table)
+    assert free_retired_files(table) == [table.batch_path(0), table.batch_path(1)]
+    assert table.batch_ids() == values(table.read(), "value") == [0, 1, 2]
+
+
+def test_a_compaction_that_loses_a_row_replaces_nothing(workspace, pairs, monkeypatch):
+    table, numbered = BatchTable(workspace, "pairs", PAIR), maintenance.with_row_index
+    table.write(pairs(("a", 1), ("a", 1)))
+    monkeypatch.setattr(maintenance, "with_row_index", lambda *given: numbered(*given).limit(1))
+    with pytest.raises(RuntimeError, match="nothing was replaced"):
+        maintain(table)
+    assert (table.merged_parts(), table.read().count()) == ({}, 2)
+
+
+def test_journal_entries_are_ordered_by_number_and_stay(workspace, monkeypatch):
+    monkeypatch.setattr("tillstream.storage.journal._ENTRIES_PER_PAGE", 3)
     journal = Journal(workspace, "counts", struct(value=LONG))
     assert journal.latest() is None
     for value in range(11):

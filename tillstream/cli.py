@@ -15,21 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans.customers.spend import CUSTOMER_TOPIC, customer_window_jobs
 from tillstream.plans.dimensions.tables import Dimensions
+from tillstream.plans.duplicates.trace import trace_orders
 from tillstream.plans.ingest.bridge import FLUSH_INTERVAL, FLUSH_RECORDS, Bridge, IdempotentBridge
 from tillstream.plans.ingest.bronze import bronze_from_topic, bronze_messages
+from tillstream.plans.ingest.catch_up import takeover_start
 from tillstream.plans.ingest.daily_load import OrderHistory
 from tillstream.plans.lateness.recovery import DailyRevenue, LateOrderSplit
 from tillstream.plans.medallion.chain import LandingToGold
+from tillstream.plans.medallion.outage import OutageCatchUp
 from tillstream.plans.medallion.scheduled import INGEST_LEASE, ScheduledIngest
 from tillstream.plans.payments.early_alerts import ALERT_HORIZON, EarlyUnpaidAlerts
 from tillstream.plans.payments.failures import FailedPaymentAlerts
 from tillstream.queries import QUERIES
 from tillstream.schemas import MESSAGE_KINDS, MESSAGE_TOPICS, ORDERS
 from tillstream.session import build_session
+from tillstream.settings import SCHEDULE
 from tillstream.sources.archive import Archive
 from tillstream.sources.broker import Broker
 from tillstream.sources.landing import LandingArea
 from tillstream.storage.lease import AlreadyRunning, exclusive_run
+from tillstream.storage.maintenance import ROWS_PER_FILE, maintain
+from tillstream.storage.tables import open_table
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import all_pass_reports
 from tillstream.streaming.passes import run_passes, run_together, ticks
@@ -85,7 +91,16 @@ def ingest(options: Namespace) -> None:
 def refine(options: Namespace) -> None:
     """Take new landing files through bronze and silver to the four gold tables."""
     workspace = _workspace(options)
-    _print(LandingToGold(workspace, *_landed_lines(options)).run())
+    _print(LandingToGold(workspace, *_landed_lines(options), options.dedup_by_id).run())
+
+
+def catch_up(options: Namespace) -> None:
+    """Work a backlog of landing files off to gold, with bounded batches at every stage."""
+    workspace = _workspace(options)
+    landing = LandingArea(workspace.spark, options.landing)
+    with exclusive_run(workspace, INGEST_LEASE):
+        for stage, batch in OutageCatchUp(workspace, landing.read_lines, options.max_rows).batches():
+            print(f"{stage} batch {batch.batch_id}: {batch.rows_in} rows read")
 
 
 def ingest_topics(options: Namespace) -> None:
@@ -104,13 +119,7 @@ def raise_alerts(options: Namespace) -> None:
     workspace = _workspace(options)
     orders, payments = (bronze_messages(workspace, kind) for kind in MESSAGE_KINDS)
     with exclusive_run(workspace, "alerts"):
-        unpaid = EarlyUnpaidAlerts(
-            workspace,
-            orders.stream(),
-            payments.stream(),
-            options.horizon,
-            past_orders=orders.read(),
-        )
+        unpaid = EarlyUnpaidAlerts(workspace, orders.stream(), payments.stream(), options.horizon)
         _print(run_together(unpaid, FailedPaymentAlerts(workspace, payments.stream())))
 
 
@@ -139,6 +148,25 @@ def load_day(options: Namespace) -> None:
         OrderHistory(workspace).load_day(rows, options.day)
 
 
+def trace(options: Namespace) -> None:
+    """Show each landed copy of an order, its windows and whether it is in silver, after refine."""
+    workspace = _workspace(options)
+    landed, silver = (open_table(workspace, f"{layer}_orders") for layer in ("bronze", "silver"))
+    traced = trace_orders(landed.read(), silver.read(), [options.order_id], options.every)
+    traced.orderBy("landed_at", "line_no", "window_start").show(options.rows, truncate=False)
+
+
+def compact(options: Namespace) -> None:
+    """Compact a table, expire its old days, and list the folders that can then be deleted."""
+    workspace = _workspace(options)
+    table = open_table(workspace, options.table, options.key)
+    with exclusive_run(workspace, f"maintenance/{options.table}"):
+        for part, action in maintain(table, options.rows_per_file, options.keep_days).items():
+            print(action, part)
+    for folder in table.retired_folders():
+        print("RETIRED", folder)
+
+
 def show_reports(options: Namespace) -> None:
     """Show the latest pass reports of a workspace's streams."""
     reports = all_pass_reports(_workspace(options)).drop("batches", "operators")
@@ -150,6 +178,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def days(text: str) -> timedelta:
+    """A number of days given on the command line."""
+    return timedelta(days=int(text))
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. The function of the chosen one is the option `run`."""
     parser = ArgumentParser(prog="tillstream", description=__doc__)
@@ -173,6 +206,12 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--servers", help="broker addresses, as host:port,host:port")
     source.add_argument("--data", help="folder of recorded tables to read in place of a broker")
     topics.add_argument("--start", default="earliest", help="broker position of a first run")
+    topics.add_argument(
+        "--take-over",
+        nargs=2,
+        metavar=("GROUP", "RECORDING"),
+        help="start a first run where this consumer group stopped, by the recorded commits",
+    )
     topics.add_argument("--max-records", type=int, help="broker records to a micro-batch")
     topics.add_argument(
         "--source-option",
@@ -201,7 +240,10 @@ def build_parser() -> ArgumentParser:
 
     for name, run in (("ingest", ingest), ("refine", refine)):
         reader = command(name, run, workspace, landing)
-        reader.add_argument("--max-files", type=int, help="files to a micro-batch")
+        reader.add_argument("--max-files", type=int, help="files to a micro-batch of bronze")
+    reader.add_argument("--dedup-by-id", action="store_true", help="keep one row per order id")
+    backlog = command("catch-up", catch_up, workspace, landing)
+    backlog.add_argument("--max-rows", type=int, required=True, help="rows to a batch of any stage")
     command("ingest-topics", ingest_topics, workspace, topics)
 
     alerts = command("alerts", raise_alerts, workspace)
@@ -214,6 +256,16 @@ def build_parser() -> ArgumentParser:
     day = command("load-day", load_day, workspace, recorded)
     day.add_argument("--day", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
 
+    traced = command("trace", trace, workspace, shown)
+    traced.add_argument("order_id")
+    traced.add_argument("--every", type=seconds, default=SCHEDULE, help="seconds between runs")
+
+    upkeep = command("compact", compact, workspace)
+    upkeep.add_argument("table")
+    upkeep.add_argument("--key", nargs="+", default=[], help="key columns of an upserted table")
+    upkeep.add_argument("--keep-days", type=days, help="days to keep before the newest")
+    upkeep.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     command("reports", show_reports, workspace, shown)
     return parser
 
@@ -251,7 +303,12 @@ def _records(options: Namespace, recording: str, topics: Sequence[str]) -> DataF
         return Archive(spark, options.data).stream(recording)
     username, password = os.getenv(USERNAME_VARIABLE), os.getenv(PASSWORD_VARIABLE)
     broker = Broker(options.servers, username, password, dict(options.source_option))
-    return broker.stream(spark, topics, options.start, options.max_records)
+    start = options.start
+    if options.take_over:
+        group_id, archive = options.take_over[0], Archive(spark, options.take_over[1])
+        recorded = map(archive.read, ("offset_commits", "topic_records"))
+        start = takeover_start(*recorded, group_id, topics)
+    return broker.stream(spark, topics, start, options.max_records)
 
 
 def _landed_lines(options: Namespace) -> list[DataFrame]:

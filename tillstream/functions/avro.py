@@ -1,16 +1,15 @@
-"""Decoding Avro binary records, each with the writer schema found in its own row.
+"""Decoding Avro binary records, each with the writer schema that its row names.
 
 Spark's `from_avro` is not in the standard distribution and takes one constant schema per call.
-This reader follows the binary encoding of the Apache Avro specification.
+This reader follows the binary encoding of the Apache Avro specification. It works column by
+column: each step reads one field of all records of an Arrow batch, with a cursor per record.
 """
 
 import json
-import struct
 import sys
-from collections.abc import Callable, Iterator
-from decimal import Decimal
-from functools import cache
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -21,131 +20,196 @@ from pyspark.sql.types import StructType
 # The reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_UNDECODABLE = (ValueError, LookupError, TypeError, ArithmeticError, RecursionError)
+_UNDECODABLE = (ValueError, LookupError, TypeError, NotImplementedError, RecursionError)
+_FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_TIME_UNITS = {"timestamp-millis": "ms", "timestamp-micros": "us"}
+_DECIMAL_BYTES = 16
 
+_Schema = str | list | dict
 
-def decode_avro(body: Column, writer_schema: Column, target: StructType) -> Column:
+
+def decode_avro(
+    body: Column, schema_id: Column, schemas: Mapping[int, str], target: StructType
+) -> Column:
     """A record as a struct of type `target`, with fields matched by name.
 
-    Fields that the writer lacks are null. The whole struct is null if either input is, if the
-    body ends early, or if it holds a value that `target` cannot.
+    Fields that the writer lacks are null. The whole struct is null if the body is, if `schemas`
+    lacks its id, if it ends early, or if it holds a value that `target` cannot.
     """
     arrow_type = to_arrow_type(target)
 
     @F.arrow_udf(target)
-    def decode(bodies: pa.Array, schemas: pa.Array) -> pa.Array:
-        reader_for = cache(lambda schema_json: _reader(json.loads(schema_json), {}))
-
-        def record(data: bytes | None, schema_json: str | None) -> dict | None:
+    def decode(bodies: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        reader = _BatchReader(bodies)
+        ids = schema_ids.fill_null(-1).to_numpy()
+        parts = []
+        for number in schemas.keys() & set(np.unique(ids).tolist()):
+            rows = np.flatnonzero(ids == number)
             try:
-                return reader_for(schema_json)(_Cursor(data))
+                parts.append((rows, reader.read(json.loads(schemas[number]), rows, arrow_type)))
             except _UNDECODABLE:
-                return None
-
-        return _to_arrow(list(map(record, bodies.to_pylist(), schemas.to_pylist())), arrow_type)
-
-    return decode(body, writer_schema)
-
-
-def _to_arrow(records: list, arrow_type: pa.DataType) -> pa.Array:
-    """Convert all records at once, or by halves to isolate those that do not fit."""
-    try:
-        return pa.array(records, arrow_type)
-    except _UNDECODABLE:
-        if len(records) == 1:
-            return pa.nulls(1, arrow_type)
-        middle = len(records) // 2
-        halves = (records[:middle], records[middle:])
-        return pa.concat_arrays([_to_arrow(half, arrow_type) for half in halves])
-
-
-class _Cursor:
-    def __init__(self, data: bytes):
-        self.data = data
-        self.at = 0
-
-    def take(self, size: int) -> bytes:
-        if not 0 <= size <= len(self.data) - self.at:
-            raise ValueError("the record ends early")
-        self.at += size
-        return self.data[self.at - size : self.at]
-
-    def long(self) -> int:
-        value = 0
+                reader.failed[rows] = True
+        return _interleave(parts, reader.failed, arrow_type)
+
+    return decode(body, schema_id)
+
+
+def _interleave(parts: list, blank: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Put the values of each part at its positions. Blank and unnamed positions are null."""
+    positions = np.concatenate([np.empty(0, np.intp), *(at for at, _ in parts)])
+    sources = np.full(len(blank), -1)
+    sources[positions] = np.arange(len(positions))
+    values = pa.concat_arrays([pa.nulls(0, kind), *(values for _, values in parts)])
+    return values.take(pa.array(sources, mask=blank | (sources < 0)))
+
+
+class _BatchReader:
+    """Reads the next value of many records at once. A record that has `failed` reads as zeros."""
+
+    def __init__(self, bodies: pa.Array):
+        filled = bodies.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = filled.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[filled.offset :][: len(filled) + 1]
+        self._data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+        self._at, self._end = bounds[:-1].copy(), bounds[1:]
+        self._named: dict[str, dict] = {}
+        self.failed = np.array(bodies.is_null())
+
+    def read(self, schema: _Schema, rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+        """One value of each of `rows` as `kind`. With the null type, it is only stepped over."""
+        self._register(schema)
+        return self._value(schema, rows, kind)
+
+    def _register(self, schema: object) -> None:
+        if isinstance(schema, dict):
+            if schema.get("type") in ("record", "enum", "fixed"):
+                self._named[schema["name"].rpartition(".")[2]] = schema
+            schema = list(schema.values())
+        if isinstance(schema, list):
+            for inner in schema:
+                self._register(inner)
+
+    def _value(self, schema: _Schema, rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+        if schema == "null" or not len(rows):
+            return pa.nulls(len(rows), kind)
+        if isinstance(schema, list):
+            chosen = self._index(rows, len(schema))
+            failed = self.failed[rows]
+            places = [np.flatnonzero((chosen == number) & ~failed) for number in range(len(schema))]
+            parts = [(at, self._value(each, rows[at], kind)) for each, at in zip(schema, places)]
+            return _interleave(parts, failed, kind)
+        if isinstance(schema, str):
+            schema = self._named.get(schema.rpartition(".")[2], {"type": schema})
+        match schema["type"]:
+            case "record":
+                return self._record(schema["fields"], rows, kind)
+            case "array":
+                return self._repeated([schema["items"]], rows, kind)
+            case "map":
+                return self._repeated(["string", schema["values"]], rows, pa.null()).cast(kind)
+            case _:
+                return self._convert(self._scalar(schema, rows), rows, kind)
+
+    def _record(self, fields: list[dict], rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+        wanted = {} if kind == pa.null() else {field.name: field.type for field in kind}
+        found = {name: pa.nulls(len(rows), inner) for name, inner in wanted.items()}
+        for field in fields:
+            name = field["name"]
+            found[name] = self._value(field["type"], rows, wanted.get(name, pa.null()))
+        if not wanted:
+            return pa.nulls(len(rows))
+        return pa.StructArray.from_arrays([found[name] for name in wanted], fields=list(kind))
+
+    def _repeated(self, entry: list[_Schema], rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+        """An array or a map. Each turn reads one more entry of every record that has one."""
+        if kind != pa.null() and not pa.types.is_list(kind):
+            raise TypeError(f"an array cannot be read as {kind}")
+        inner = kind if kind == pa.null() else kind.value_type
+        going, left_in_block = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        owners, values = [], []
+        while len(going):
+            at_block = going[left_in_block[going] == 0]
+            counts = self._long(rows[at_block])
+            self._long(rows[at_block[counts < 0]])
+            left_in_block[at_block] = self._checked_size(rows[at_block], np.abs(counts))
+            going = going[(left_in_block[going] > 0) & ~self.failed[rows[going]]]
+            values.append([self._value(part, rows[going], inner) for part in entry][-1])
+            owners.append(going)
+            left_in_block[going] -= 1
+        if kind == pa.null():
+            return pa.nulls(len(rows))
+        owner = np.concatenate(owners)
+        offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows))))
+        elements = pa.concat_arrays(values).take(np.argsort(owner, kind="stable"))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), elements, kind)
+
+    def _scalar(self, schema: dict, rows: np.ndarray) -> pa.Array:
+        name, logical = schema["type"], schema.get("logicalType")
+        if name in ("int", "long"):
+            unit = _TIME_UNITS.get(logical)
+            return pa.array(self._long(rows), pa.timestamp(unit, "UTC") if unit else pa.int64())
+        if name == "enum":
+            return pa.array(schema["symbols"]).take(self._index(rows, len(schema["symbols"])))
+        if name in _FIXED_WIDTH:
+            dtype = _FIXED_WIDTH[name]
+            starts, _ = self._take(rows, np.full(len(rows), dtype.itemsize))
+            raw = self._data.take(starts[:, None] + np.arange(dtype.itemsize), mode="clip")
+            return pa.array(raw.ravel() != 0 if name == "boolean" else raw.view(dtype).ravel())
+        if name not in ("string", "bytes", "fixed"):
+            raise ValueError(f"unknown Avro type {name}")
+        stated = np.full(len(rows), schema["size"]) if name == "fixed" else self._long(rows)
+        starts, sizes = self._take(rows, stated)
+        if logical == "decimal":
+            return self._decimals(rows, starts, sizes, schema.get("scale", 0))
+        offsets = np.append(0, np.cumsum(sizes))
+        content = self._data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+
+    def _decimals(
+        self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scale: int
+    ) -> pa.Array:
+        """Big-endian two's complement of any length, turned round and widened to Arrow's."""
+        self.failed[rows[sizes > _DECIMAL_BYTES]] = True
+        place = np.arange(_DECIMAL_BYTES)
+        sign = np.where((sizes > 0) & (self._data[starts] >= 0x80), 0xFF, 0).astype(np.uint8)
+        digits = self._data.take((starts + sizes - 1)[:, None] - place, mode="clip")
+        widened = np.where(place < sizes[:, None], digits, sign[:, None])
+        buffers = [None, pa.py_buffer(widened.ravel())]
+        return pa.Array.from_buffers(pa.decimal128(38, scale), len(rows), buffers)
+
+    def _convert(self, values: pa.Array, rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+        """Cast all values at once, or by halves to isolate those that do not fit."""
+        try:
+            return pa.nulls(len(rows)) if kind == pa.null() else values.cast(kind)
+        except pa.ArrowInvalid:
+            if len(rows) == 1:
+                self.failed[rows] = True
+                return pa.nulls(1, kind)
+            halves = (slice(len(rows) // 2), slice(len(rows) // 2, None))
+            return pa.concat_arrays([self._convert(values[at], rows[at], kind) for at in halves])
+
+    def _long(self, rows: np.ndarray) -> np.ndarray:
+        value, going = np.zeros(len(rows), np.uint64), np.arange(len(rows))
         for shift in range(0, 70, 7):
-            byte = self.data[self.at]
-            self.at += 1
-            value |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                return (value >> 1) ^ -(value & 1)
-        raise ValueError("an integer is longer than 64 bits")
-
-    def sized(self) -> bytes:
-        return self.take(self.long())
-
-    def elements(self) -> Iterator[int]:
-        """Step through the elements of an array or map, which come in counted blocks."""
-        while count := self.long():
-            if count < 0:
-                self.long()
-            if abs(count) > len(self.data) - self.at:
-                raise ValueError("the record ends early")
-            yield from range(abs(count))
-
-
-_Reader = Callable[[_Cursor], object]
-
-_PRIMITIVES: dict[str, _Reader] = {
-    "null": lambda cursor: None,
-    "boolean": lambda cursor: cursor.take(1) != b"\0",
-    "int": _Cursor.long,
-    "long": _Cursor.long,
-    "float": lambda cursor: struct.unpack("<f", cursor.take(4))[0],
-    "double": lambda cursor: struct.unpack("<d", cursor.take(8))[0],
-    "bytes": _Cursor.sized,
-    "string": lambda cursor: cursor.sized().decode(),
-}
-
-
-def _reader(schema: str | list | dict, named: dict[str, _Reader]) -> _Reader:
-    if isinstance(schema, str):
-        name = schema.rpartition(".")[2]
-        return _PRIMITIVES.get(schema) or (lambda cursor: named[name](cursor))
-    if isinstance(schema, list):
-        branches = {index: _reader(branch, named) for index, branch in enumerate(schema)}
-        return lambda cursor: branches[cursor.long()](cursor)
-    read = _with_logical_type(_complex_reader(schema, named), schema)
-    if "name" in schema:
-        named[schema["name"].rpartition(".")[2]] = read
-    return read
-
-
-def _complex_reader(schema: dict, named: dict[str, _Reader]) -> _Reader:
-    match schema["type"]:
-        case "record":
-            fields = [(field["name"], _reader(field["type"], named)) for field in schema["fields"]]
-            return lambda cursor: {name: read(cursor) for name, read in fields}
-        case "array":
-            item = _reader(schema["items"], named)
-            return lambda cursor: [item(cursor) for _ in cursor.elements()]
-        case "map":
-            key, value = _PRIMITIVES["string"], _reader(schema["values"], named)
-            return lambda cursor: {key(cursor): value(cursor) for _ in cursor.elements()}
-        case "enum":
-            symbols = dict(enumerate(schema["symbols"]))
-            return lambda cursor: symbols[cursor.long()]
-        case "fixed":
-            return lambda cursor: cursor.take(schema["size"])
-        case other:
-            return _reader(other, named)
-
-
-def _with_logical_type(read: _Reader, schema: dict) -> _Reader:
-    match schema.get("logicalType"):
-        case "decimal":
-            exponent = -schema.get("scale", 0)
-            return lambda cursor: Decimal(f"{int.from_bytes(read(cursor), signed=True)}e{exponent}")
-        case "timestamp-millis":
-            return lambda cursor: read(cursor) * 1000
-        case _:
-            return read
+            starts, sizes = self._take(rows[going], np.ones(len(going), np.int64))
+            byte = self._data[starts] * sizes.astype(np.uint64)
+            value[going] |= (byte & np.uint64(0x7F)) << np.uint64(shift)
+            if not len(going := going[byte >= 0x80]):
+                break
+        self.failed[rows[going]] = True
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def _index(self, rows: np.ndarray, choices: int) -> np.ndarray:
+        chosen = self._long(rows)
+        self.failed[rows[(chosen < 0) | (chosen >= choices)]] = True
+        return np.where(self.failed[rows], 0, chosen)
+
+    def _checked_size(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        self.failed[rows[(sizes < 0) | (sizes > self._end[rows] - self._at[rows])]] = True
+        return np.where(self.failed[rows], 0, sizes)
+
+    def _take(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, sizes = self._at[rows], self._checked_size(rows, sizes)
+        self._at[rows] += sizes
+        return starts, sizes

@@ -1,5 +1,6 @@
 """Small general-purpose expressions."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -21,6 +22,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def all_present(*names: str) -> Column:
     """True where none of the named columns is null. Unlike `dropna`, it reaches the file scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

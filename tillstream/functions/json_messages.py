@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.functions.columns import let
 from tillstream.functions.times import parse_iso_instant
 from tillstream.schemas import INSTANT, TEXT, struct
 
@@ -37,12 +38,26 @@ def utf8_text(value: Column) -> Column:
 
 
 def raw_fields(text: Column, schema: T.StructType) -> Column:
-    """The declared fields as they were sent, or null unless `text` is one complete object."""
+    """The declared fields as they were sent, or null unless `text` is one complete object.
+
+    Where text belongs, a number or a truth value counts as its spelling. An object or an array
+    does not convert, and is null.
+    """
     unconverted = {
         field.name: TEXT if field.dataType in (TEXT, INSTANT) else T.VariantType()
         for field in schema
     }
-    return _whole_object(text, struct(**unconverted, **{_SEAL: TEXT}))
+
+    def without_nested_text(raw: Column) -> Column:
+        checked = raw
+        for name in (field.name for field in schema if field.dataType == TEXT):
+            # The parser hands over nested values as text. Only what looks so is parsed again.
+            sent = F.to_json(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+            nested = (raw[name].startswith("{") | raw[name].startswith("[")) & ~sent.startswith('"')
+            checked = checked.withField(name, F.when(nested, None).otherwise(raw[name]))
+        return checked
+
+    return let(_whole_object(text, struct(**unconverted, **{_SEAL: TEXT})), without_nested_text)
 
 
 def typed_fields(raw: Column, schema: T.StructType, quoted_numbers: bool = False) -> list[Column]:
@@ -80,7 +95,7 @@ def field_types(text: Column) -> Column:
         )
 
     return F.transform(
-        _let(F.reverse(entries), last_of_each_name),
+        let(F.reverse(entries), last_of_each_name),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field_name"),
             _json_type(entry["value"]).alias("json_type"),
@@ -108,12 +123,7 @@ def _whole_object(text: Column, shape: T.DataType) -> Column:
         sealed = (before[_SEAL] == own_hash) & (after[_SEAL] == own_hash)
         return F.when(parsed["malformed"].isNull() & sealed, value)
 
-    return _let(F.from_json(framed, frame, _STRICT_SYNTAX), sole_value)
-
-
-def _let(value: Column, body) -> Column:
-    """`body(value)` with `value` computed once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.from_json(framed, frame, _STRICT_SYNTAX), sole_value)
 
 
 def _convert_records(value: Column, record: T.StructType) -> Column:

@@ -12,7 +12,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ISO_WITH_OFFSET = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_WITH_OFFSET = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_AFTER_MINUTES = len("yyyy-MM-ddTHH:mm") + 1
 _PLAIN_CLOCK = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _LARGEST_EPOCH_MILLIS = (2**63 - 1) // 1000
 
@@ -59,8 +60,13 @@ def business_date(time: ColumnOrName, zone: str = BUSINESS_ZONE) -> Column:
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """Read ISO-8601 text with an offset or Z. Local times name no instant and give null."""
-    return F.when(text.rlike(_ISO_WITH_OFFSET), text.try_cast("timestamp"))
+    """Read ISO-8601 text with an offset or Z, with or without seconds and their fraction.
+
+    Local times name no instant and give null.
+    """
+    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
+    full = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
+    return F.when(text.rlike(_ISO_WITH_OFFSET), full.try_cast("timestamp"))
 
 
 def parse_utc_clock(text: Column) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import interval_text
+from tillstream.operators.event_time import with_cutoff
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 def distinct_forever(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Emit each key once. No row is ever late, and the state grows with the number of keys."""
-    return _combine_copies(rows, keys).dropDuplicates(list(keys))
+    return combine_copies(rows, keys).dropDuplicates(list(keys))
 
 
 def distinct_by_key(
@@ -74,7 +74,7 @@ def distinct_when_final(rows: DataFrame, event_time: str, delay: timedelta) -> D
     This is an aggregation, so Spark itself combines copies before the shuffle. In front of a
     window the wait costs nothing: the window cannot close any sooner.
     """
-    bounded = rows.withWatermark(event_time, interval_text(delay))
+    bounded = with_cutoff(rows, event_time, delay)
     return bounded.groupBy(*rows.columns).count().drop("count")
 
 
@@ -86,13 +86,11 @@ def thin_out_copies(
     The newest copy stands for the others: it is late only if they all are, and it moves the
     cutoff as far as they would.
     """
-    combined = _combine_copies(rows, keys, newest_by=event_time)
-    return combined.withWatermark(event_time, interval_text(delay))
+    return with_cutoff(combine_copies(rows, keys, newest_by=event_time), event_time, delay)
 
 
-def _combine_copies(
-    rows: DataFrame, keys: Sequence[str], newest_by: str | None = None
-) -> DataFrame:
+def combine_copies(rows: DataFrame, keys: Sequence[str], newest_by: str | None = None) -> DataFrame:
+    """Keep one row of each key among every few thousand neighbouring rows."""
     keys = list(keys)
     ranking = [] if newest_by is None or newest_by in keys else [newest_by]
 

@@ -4,65 +4,49 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import block_no
+from tillstream.operators.event_time import has_cutoff, real_time
 from tillstream.operators.joins import heavy_key_hashes, lanes_per_heavy_key
-from tillstream.operators.sizes import fits_broadcast
+
+# An optional flag on rows that are only there to move their side's cutoff. They match nothing.
+TICK = "tick"
 
 # A join slot is this many time limits long. One following event in that many is held twice.
 _LIMITS_PER_SLOT = 4
-
-# The field metadata by which Spark marks an event time with a lateness bound.
-_LATENESS_BOUND = "spark.watermarkDelayMs"
+_BEFORE_ANY_SLOT = -(2**63)
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys that own a large share of a join's left or right rows.
 
-    Such a key's rows are spread over `lanes`, and its rows of the other side are copied to each.
+    From `first_slot` on, such a key's rows are spread over `lanes`, and its rows of the other
+    side are copied to each.
     """
 
     left: Sequence[int] = ()
     right: Sequence[int] = ()
     lanes: int = 1
+    first_slot: int = _BEFORE_ANY_SLOT
 
     @classmethod
-    def found_in(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "HotKeys":
-        """The hot keys of batches that are typical of the two sides. A small batch has none."""
-
-        def hashes(rows: DataFrame | None) -> list[int]:
-            if rows is None or fits_broadcast(rows.select(key)):
-                return []
-            return heavy_key_hashes(rows, [key])
-
-        return cls(hashes(left), hashes(right), lanes_per_heavy_key(left.sparkSession))
-
-    def with_lanes(self, key: str, left: DataFrame, right: DataFrame) -> list[DataFrame]:
-        """Both sides with a `lane`, such that any two rows of a key meet in exactly one."""
-        if not self.left and not self.right:
-            return [rows.withColumn("lane", F.lit(0)) for rows in (left, right)]
-
-        def one_lane(rows: DataFrame) -> Column:
-            return F.array(F.pmod(F.hash(*rows.columns), F.lit(self.lanes)))
-
-        def lane(if_hot_left: Column, if_hot_right: Column) -> Column:
-            return F.explode(
-                F.when(F.xxhash64(key).isin(list(self.left)), if_hot_left)
-                .when(F.xxhash64(key).isin(list(self.right)), if_hot_right)
-                .otherwise(F.array(F.lit(0)))
-            )
-
-        all_lanes = F.sequence(F.lit(0), F.lit(self.lanes - 1))
-        return [
-            left.withColumn("lane", lane(one_lane(left), all_lanes)),
-            right.withColumn("lane", lane(all_lanes, one_lane(right))),
-        ]
-
-
-NO_HOT_KEYS = HotKeys()
+    def found_in(cls, key: str, left: DataFrame) -> "HotKeys":
+        """The hot keys of a batch of left rows."""
+        return cls(heavy_key_hashes(left, [key]), (), lanes_per_heavy_key(left.sparkSession))
+
+    def lanes_of(self, key: str, salt: Column, is_left: bool) -> Column:
+        """The lanes of a row, such that any left and right row of a key meet in exactly one."""
+        # Saved state cannot be read once its key, of which the lane is part, has turned nullable.
+        one = F.array(F.coalesce(F.pmod(salt, F.lit(self.lanes)), F.lit(0)))
+        every = F.sequence(F.lit(0), F.lit(self.lanes - 1))
+        return (
+            F.when(F.xxhash64(key).isin(list(self.left)), one if is_left else every)
+            .when(F.xxhash64(key).isin(list(self.right)), every if is_left else one)
+            .otherwise(F.array(F.lit(0)))
+        )
 
 
 @dataclass(frozen=True)
@@ -81,29 +65,34 @@ class FollowsWithin:
                 "match, so no row could be forgotten or declared unmatched"
             )
 
+    @property
+    def slot(self) -> timedelta:
+        """The length of the blocks of left times that are part of the join key."""
+        return self.limit * _LIMITS_PER_SLOT
+
     def join(
-        self, left: DataFrame, right: DataFrame, how: str, hot: HotKeys = NO_HOT_KEYS
+        self, left: DataFrame, right: DataFrame, how: str, hot: Sequence[HotKeys] = ()
     ) -> DataFrame:
         """Join two streams or two batches: `inner`, `left_outer`, `left_semi` or `left_anti`.
 
         The time slot is part of the join key, so a row meets only its neighbours in time instead
-        of its key's whole history. Keys known to be `hot` are split further, into lanes.
+        of its key's whole history. Hot keys are split further, into lanes: each entry of `hot`
+        holds from its first slot until that of the next.
         """
         self._require_bound(left, self.left_time)
         self._require_bound(right, self.right_time)
         if how != "inner":
             # A left row that was copied to several lanes would get a verdict in each.
-            hot = replace(hot, right=())
-        laned_left, laned_right = hot.with_lanes(self.key, left, right)
+            hot = [replace(keys, right=()) for keys in hot]
 
-        slot = self.limit * _LIMITS_PER_SLOT
-        left_time, right_time = F.col(self.left_time), F.col(self.right_time)
-        reachable = F.sequence(block_no(right_time - self.limit, slot), block_no(right_time, slot))
+        placed, followed = real_time(left, self.left_time), real_time(right, self.right_time)
+        slots = F.sequence(block_no(followed - self.limit, self.slot), block_no(followed, self.slot))
         on_right = {self.key: "right_key", "slot": "right_slot", "lane": "right_lane"}
-        keyed_left = laned_left.withColumn("slot", block_no(left_time, slot))
-        keyed_right = laned_right.withColumn("slot", F.explode(reachable))
-        keyed_right = keyed_right.withColumnsRenamed(on_right)
+        keyed_left = self._keyed(left, block_no(placed, self.slot), hot, is_left=True)
+        keyed_right = self._keyed(right, F.explode(slots), hot, is_left=False)
+        keyed_right = keyed_right.drop(TICK).withColumnsRenamed(on_right)
 
+        left_time, right_time = F.col(self.left_time), F.col(self.right_time)
         matches = (right_time >= left_time) & (right_time <= left_time + self.limit)
         for name, right_name in on_right.items():
             matches &= F.col(name) == F.col(right_name)
@@ -128,12 +117,46 @@ class FollowsWithin:
             .select(self.key, F.explode("ends").alias(self.right_time))
         )
 
+    def first_matches(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Add the earliest matching `right_time`, or null, to a batch with a row per key and time.
+
+        No pairs are formed. The distinct times of a key are sorted one limit-long block at a time,
+        together with the first right time of the block after it.
+        """
+        left_time, right_time = F.col(self.left_time), F.col(self.right_time)
+        times = right.select(self.key, right_time, block_no(right_time, self.limit).alias("block"))
+        next_firsts = times.groupBy(self.key, (F.col("block") - 1).alias("block")).agg(
+            F.min(right_time).alias(self.right_time)
+        )
+        latest_first = Window.partitionBy(self.key, "block").orderBy(
+            F.coalesce(left_time, right_time).desc()
+        )
+        following = F.min(right_time).over(latest_first)
+        return (
+            left.withColumn("block", block_no(left_time, self.limit))
+            .unionByName(times.distinct().unionByName(next_firsts), allowMissingColumns=True)
+            .withColumn(self.right_time, F.when(following <= left_time + self.limit, following))
+            .where(left_time.isNotNull())
+            .drop("block")
+        )
+
+    def _keyed(
+        self, rows: DataFrame, slot: Column, hot: Sequence[HotKeys], is_left: bool
+    ) -> DataFrame:
+        lanes = F.array(F.lit(0))
+        for keys in hot:
+            own = keys.lanes_of(self.key, F.hash(*rows.columns), is_left)
+            lanes = F.when(F.col("slot") >= keys.first_slot, own).otherwise(lanes)
+        if TICK in rows.columns:
+            lanes = F.when(F.col(TICK), F.array(F.lit(-1 if is_left else -2))).otherwise(lanes)
+        return rows.withColumn("slot", slot).withColumn("lane", F.explode(lanes))
+
     @staticmethod
     def _require_bound(rows: DataFrame, event_time: str) -> None:
         # Spark accepts an outer join without a bound on its left side, and then never emits an
         # unmatched row.
-        if rows.isStreaming and _LATENESS_BOUND not in rows.schema[event_time].metadata:
+        if rows.isStreaming and not has_cutoff(rows, event_time):
             raise ValueError(
-                f"{event_time} has no lateness bound: without one on both streams the join "
-                "cannot know that no match is still to come, and its state grows forever"
+                f"{event_time} has no lateness bound: without `with_cutoff` on both streams the "
+                "join cannot know that no match is still to come, and its state grows forever"
             )

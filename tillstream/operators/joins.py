@@ -51,14 +51,18 @@ def aggregate_matches(
     return pairs.groupBy(*anchors.columns).agg(*aggregates)
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the heavy keys, from one scan of the key columns into a fixed-size sketch."""
+def heavy_hashes(keys: Sequence[str]) -> Column:
+    """Aggregate: the hashes of the heavy keys, from a fixed-size sketch."""
     frequent = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(_HEAVY_ONE_IN), F.lit(_SKETCH_COUNTERS)
     )
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    least = max(total // _HEAVY_ONE_IN, _HEAVY_LEAST_ROWS)
-    return [key_hash for key_hash, count in candidates if count >= least]
+    least = F.greatest(F.count("*") / _HEAVY_ONE_IN, F.lit(_HEAVY_LEAST_ROWS))
+    return F.filter(frequent, lambda candidate: candidate["count"] >= least)["item"]
+
+
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the heavy keys, from one scan of the key columns."""
+    return rows.agg(heavy_hashes(keys)).first()[0]
 
 
 def lanes_per_heavy_key(spark: SparkSession) -> int:

@@ -2,19 +2,22 @@
 
 A window over a whole broker partition would sort it in a single task. Here each block of
 consecutive positions is scanned on its own, and only one summary row per block takes part in the
-scan across blocks. Positions must be present and distinct within a key, which bounds a block's
-rows.
+scan across blocks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import floor_div
+from tillstream.storage.workspace import materialize
 
 BLOCK_SIZE = 8192
 
+# `monotonically_increasing_id` counts rows in this many low bits, below the task's number.
+_ROW_BITS = 33
+
 
 def with_previous_max(
     rows: DataFrame,
@@ -24,44 +27,41 @@ def with_previous_max(
     position: str,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Add the greatest `value` at lower positions of the same key; null for a key's first row."""
-    across_blocks = Window.partitionBy(*keys).orderBy("block")
-    valued = rows.withColumn(name, value)
-    return _scan(valued, name, F.max, keys, position, block_size, across_blocks)
-
-
-def with_row_index(
-    rows: DataFrame, name: str, keys: Sequence[str], position: str, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Number all rows from 0, without gaps, in the order of `keys` and then `position`."""
-    across_blocks = Window.orderBy(*keys, "block")
-    ones = rows.withColumn(name, F.lit(1))
-    return _scan(ones, name, F.sum, keys, position, block_size, across_blocks).fillna({name: 0})
-
+    """Add the greatest `value` at lower positions of the same key; null for a key's first row.
 
-def _scan(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[Column | str], Column],
-    keys: Sequence[str],
-    position: str,
-    block_size: int,
-    across_blocks: WindowSpec,
-) -> DataFrame:
-    """Replace the column `name` by its `aggregate` over the preceding rows."""
-    blocked = rows.withColumn("block", floor_div(position, block_size))
+    Positions must be present and distinct within a key, which bounds a block's rows.
+    """
+    blocked = rows.withColumns({name: value, "block": floor_div(position, block_size)})
     # One more row per block stands for all earlier blocks. Having no position, it sorts first.
+    across_blocks = Window.partitionBy(*keys).orderBy("block")
     carried = blocked.groupBy(*keys, "block").agg(
-        aggregate(aggregate(name)).over(_preceding(across_blocks)).alias(name)
+        F.max(F.max(name)).over(_preceding(across_blocks)).alias(name)
     )
     in_block = Window.partitionBy(*keys, "block").orderBy(position)
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(name).over(_preceding(in_block)))
+        .withColumn(name, F.max(name).over(_preceding(in_block)))
         .where(F.col(position).isNotNull())
         .drop("block")
     )
 
 
+def with_row_index(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 0 without gaps, in the order of the columns `order` if any are given.
+
+    Each task counts its own rows, and is told how many the earlier tasks have. The rows are written
+    down in between, since a task that is run again might get others.
+    """
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    tasked = counted.withColumn("task", F.shiftright(name, _ROW_BITS))
+    earlier = F.coalesce(F.sum(F.count("*")).over(_preceding(Window.orderBy("task"))), F.lit(0))
+    shifts = tasked.groupBy("task").agg((earlier - F.shiftleft("task", _ROW_BITS)).alias("shift"))
+    # There is one shift per task, however many rows there are.
+    shifted = tasked.join(F.broadcast(shifts), "task").withColumn(name, F.col(name) + F.col("shift"))
+    return shifted.select(*counted.columns)
+
+
 def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

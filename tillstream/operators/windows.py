@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import interval_text
+from tillstream.operators.event_time import SHIFT, has_cutoff, shifted_back
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,10 @@ class Windows:
         """The constant column `window_type`: `TUMBLING` or `SLIDING`."""
         return F.lit(self.kind.upper()).alias("window_type")
 
-    def of(self, event_time: str) -> Column:
+    def of(self, rows: DataFrame, event_time: str) -> Column:
         """The column `window`. A row is repeated for each window that holds its event time."""
-        return F.window(event_time, interval_text(self.length), interval_text(self.step))
+        first_start = SHIFT % self.step if has_cutoff(rows, event_time) else timedelta(0)
+        return F.window(event_time, *map(interval_text, (self.length, self.step, first_start)))
 
 
 def window_totals(
@@ -56,13 +58,14 @@ def window_totals(
     Each task aggregates its own rows first, so a hot key adds little to the shuffle. On a stream
     with a lateness bound, a row is emitted once, when the cutoff reaches its window's end.
     """
-    totals = rows.groupBy(*keys, windows.of(event_time)).agg(*aggregates)
-    return totals.select(*keys, *_bounds(), *totals.columns[len(keys) + 1 :])
+    totals = rows.groupBy(*keys, windows.of(rows, event_time)).agg(*aggregates)
+    return totals.select(*keys, *_bounds(rows, event_time), *totals.columns[len(keys) + 1 :])
 
 
 def with_windows(rows: DataFrame, event_time: str, windows: Windows) -> DataFrame:
     """Repeat each row for every window that holds it, adding `window_start` and `window_end`."""
-    return rows.select("*", windows.of(event_time)).select(*rows.columns, *_bounds())
+    placed = rows.select("*", windows.of(rows, event_time))
+    return placed.select(*rows.columns, *_bounds(rows, event_time))
 
 
 def stack_by_kind(tables: Mapping[Windows, DataFrame]) -> DataFrame:
@@ -71,5 +74,6 @@ def stack_by_kind(tables: Mapping[Windows, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _bounds() -> list[Column]:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def _bounds(rows: DataFrame, event_time: str) -> list[Column]:
+    real = shifted_back if has_cutoff(rows, event_time) else F.col
+    return [real(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_messages import raw_fields, typed_fields, utf8_text
-from tillstream.functions.times import MINUTE, from_epoch_millis, interval_text
+from tillstream.functions.times import MINUTE, from_epoch_millis
+from tillstream.operators.event_time import with_cutoff
 from tillstream.operators.projections import with_computed_once
 from tillstream.operators.windows import Windows, stack_by_kind, window_totals
 from tillstream.schemas import CUSTOMER_ORDER
 from tillstream.sources.archive import Archive
 from tillstream.sources.broker import Broker
-from tillstream.storage.workspace import Workspace
+from tillstream.storage.workspace import Workspace, scratch_path
 from tillstream.streaming.jobs import AppendJob
 from tillstream.streaming.passes import run_passes, ticks
+from tillstream.streaming.tuning import settings_for_live_input
 
 CUSTOMER_TOPIC = "customer_orders"
 CUSTOMER_DELAY = timedelta(seconds=30)
@@ -38,7 +40,7 @@ def customer_totals_job(
     workspace: Workspace, records: DataFrame, windows: Windows, delay: timedelta = CUSTOMER_DELAY
 ) -> AppendJob:
     """Appends orders and spend per customer and closed window to `customer_<kind of window>`."""
-    orders = decode_customer_orders(records).withWatermark("event_time", interval_text(delay))
+    orders = with_cutoff(decode_customer_orders(records), "event_time", delay)
     totals = [F.count("*").alias("order_count"), F.sum("amount").alias("total_amount")]
     closed = window_totals(orders, "event_time", windows, ["customer"], totals)
     return AppendJob(workspace, f"customer_{windows.kind}", closed)
@@ -103,13 +105,17 @@ def live_broker_subscription(
     topic: str = CUSTOMER_TOPIC,
     passes: int = 6,
     pause: timedelta = timedelta(seconds=15),
+    workspace_dir: str | None = None,
 ) -> DataFrame:
     """Both customer window tables from a live topic on the caller's `broker`.
 
-    Without a broker, the same jobs make one pass over the topic's recording, `customer_records`.
+    Called again with the same `workspace_dir`, it goes on where it stopped. Only without a broker
+    is `data_dir` read: the same jobs then make one pass over the recording `customer_records`.
     """
+    workspace = Workspace(spark, workspace_dir or scratch_path(spark))
+    workspace.stream_settings = settings_for_live_input(spark, workspace.root)
+    if broker is not None:
+        return follow_topic(workspace, broker.stream(spark, [topic]), passes, pause)
     archive = Archive(spark, data_dir)
-    workspace = archive.workspace("customer_records")
-    if broker is None:
-        return follow_topic(workspace, archive.stream("customer_records"), 1, pause)
-    return follow_topic(workspace, broker.stream(spark, [topic]), passes, pause)
+    workspace.stream_settings = archive.workspace("customer_records").stream_settings
+    return follow_topic(workspace, archive.stream("customer_records"), 1, pause)

@@ -2,11 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_present
-from tillstream.functions.money import sum_count
 from tillstream.functions.times import block_start
 from tillstream.operators.as_of import join_latest
 from tillstream.operators.scans import BLOCK_SIZE
@@ -40,10 +39,10 @@ def positions_at_checks(records: DataFrame, commits: DataFrame, every: timedelta
         F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset")
     )
 
-    in_order = Window.partitionBy(*_READER).orderBy("checked_at")
+    committed = F.last("next_offset", ignorenulls=True).over(_check_by_check())
     return (
         asked.unionByName(answered, allowMissingColumns=True)
-        .withColumn("committed_offset", F.last("next_offset", ignorenulls=True).over(in_order))
+        .withColumn("committed_offset", committed)
         .where(all_present("check_no"))
         .drop("next_offset")
     )
@@ -55,51 +54,84 @@ def lag_at_checks(
     """The records that each group has yet to read in each partition, at each check time.
 
     Subtracting offsets would be wrong where they have holes or disagree with time, so records are
-    counted. Those that lie between the same two committed offsets and the same two checks wait
-    together as a cohort. Its one summary row is repeated only for the checks from its production
-    until every group has read it for good.
+    counted. The committed offsets cut a partition into stretches, and the records of one stretch
+    and one check form a cohort. A cohort adds to the lag when it is produced, and changes it again
+    only when a group moves across its stretch. So a stalled group costs nothing per check.
     """
     records = records.select(*_PARTITION, "offset_no", "produced_at")
-    positions = materialize(positions_at_checks(records, commits, every))
-    offset, mark = F.col("offset_no"), F.col("mark")
-    cohorts = (
-        join_latest(records, _marks(positions), offset, mark, BLOCK_SIZE, _PARTITION)
-        .groupBy(*_PARTITION, "mark", "last_check_no", _next_check("produced_at", every))
+    stretch = F.dense_rank().over(Window.partitionBy(*_PARTITION).orderBy("committed_offset"))
+    positions = materialize(
+        positions_at_checks(records, commits, every).withColumn("stretch", stretch)
+    )
+    mark = F.coalesce("committed_offset", F.lit(_BEFORE_ANY_OFFSET)).alias("mark")
+    marks = positions.select(*_PARTITION, mark, "stretch").distinct()
+    cohorts = materialize(
+        join_latest(records, marks, F.col("offset_no"), F.col("mark"), BLOCK_SIZE, _PARTITION)
+        .fillna({"stretch": 0})
+        .groupBy(*_PARTITION, "stretch", _next_check("produced_at", every))
         .agg(F.count("*").alias("records"), F.min("produced_at").alias("oldest"))
     )
-    check_numbers = positions.select("checked_at", "check_no").distinct()
-    at_checks = (
-        cohorts.join(check_numbers, "checked_at")
-        .where(F.col("check_no") <= F.col("last_check_no"))
-        .withColumn("check_no", F.explode(F.sequence("check_no", "last_check_no")))
-        .drop("checked_at")
+    produced = cohorts.groupBy(*_PARTITION, "checked_at").agg(F.sum("records").alias("produced"))
+    change = F.coalesce("produced", F.lit(0)) - F.coalesce("read", F.lit(0))
+    oldest = F.col("oldest")
+    return (
+        positions.join(produced, [*_PARTITION, "checked_at"], "left")
+        .join(_read_at_checks(positions, cohorts), [*_READER, "checked_at"], "left")
+        .join(_oldest_from(marks, cohorts), [*_PARTITION, "stretch"])
+        .select(
+            *_READER,
+            "checked_at",
+            "committed_offset",
+            F.sum(change).over(_check_by_check()).alias("lag_records"),
+            F.when(oldest < F.col("checked_at"), oldest).alias("oldest_waiting_at"),
+        )
     )
-    waiting = F.coalesce(mark >= F.col("committed_offset"), F.lit(True))
+
+
+def stretch_crossings(positions: DataFrame) -> DataFrame:
+    """Each stretch that a group has passed since the check before: `step` 1, or -1 in a rewind."""
+    here, before = F.col("stretch"), F.col("before")
+    crossed = F.sequence(F.least(here, before), F.greatest(here, before) - 1)
     return (
-        positions.join(at_checks, [*_PARTITION, "check_no"], "left")
-        .groupBy(*_READER, "checked_at", "committed_offset")
-        .agg(
-            sum_count("records", waiting).alias("lag_records"),
-            F.min(F.when(waiting, F.col("oldest"))).alias("oldest_waiting_at"),
+        positions.withColumn("before", F.lag(here, default=0).over(_check_by_check()))
+        .where(here != before)
+        .select(
+            *_READER,
+            F.col("checked_at").alias("crossed_at"),
+            F.when(here > before, 1).otherwise(-1).alias("step"),
+            F.explode(crossed).alias("stretch"),
         )
     )
 
 
-def _next_check(time: str, every: timedelta) -> Column:
-    return (block_start(time, every) + every).alias("checked_at")
+def _read_at_checks(positions: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The records newly read at each check. One that was passed early is read as it is produced."""
+    return (
+        stretch_crossings(positions)
+        .join(cohorts, [*_PARTITION, "stretch"])
+        .groupBy(*_READER, F.greatest("crossed_at", "checked_at").alias("checked_at"))
+        .agg(F.sum(F.col("step") * F.col("records")).alias("read"))
+    )
 
 
-def _marks(positions: DataFrame) -> DataFrame:
-    """The offsets that bound cohorts, each with the last check that finds a group not past it."""
-    mark = F.coalesce("committed_offset", F.lit(_BEFORE_ANY_OFFSET))
-    at_or_below = Window.partitionBy(*_PARTITION).orderBy("mark")
+def _oldest_from(marks: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """When the oldest record in or after each stretch was produced."""
+    from_the_end = Window.partitionBy(*_PARTITION).orderBy(F.desc("stretch"))
     return (
-        positions.groupBy(*_PARTITION, mark.alias("mark"))
-        .agg(F.max("check_no").alias("last_check_no"))
-        .withColumn("last_check_no", F.max("last_check_no").over(at_or_below))
+        cohorts.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*_PARTITION, "stretch")
+        .agg(F.min(F.min("oldest")).over(from_the_end).alias("oldest"))
     )
 
 
+def _check_by_check() -> WindowSpec:
+    return Window.partitionBy(*_READER).orderBy("checked_at")
+
+
+def _next_check(time: str, every: timedelta) -> Column:
+    return (block_start(time, every) + every).alias("checked_at")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 minutes, how many records each consumer group has still to read."""
     archive = Archive(spark, data_dir)

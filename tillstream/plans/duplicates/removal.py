@@ -1,6 +1,8 @@
 """Jobs that take re-sent and replayed orders out of the stream."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from typing import Generic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,18 @@ from tillstream.functions.columns import all_present
 from tillstream.functions.times import block_start, millis_between
 from tillstream.operators.dedup import distinct_by_key, first_rows
 from tillstream.operators.joins import lookup_join
+from tillstream.operators.ranges import within_ranges
 from tillstream.plans.messages import ARRIVAL, first_orders, valid_orders
+from tillstream.schemas import LONG, struct
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
-from tillstream.storage.tables import BatchTable
-from tillstream.storage.workspace import Workspace, materialize
+from tillstream.storage.tables import BATCH, BatchTable
+from tillstream.storage.workspace import Workspace
+from tillstream.streaming.cutoff import RunningCutoff
+from tillstream.streaming.first_seen import FirstSeen, Sink
 from tillstream.streaming.jobs import AppendJob, BatchwiseJob, cached
 from tillstream.streaming.passes import run_passes
+from tillstream.streaming.reports import PassReport
 
 _POSITION = ["partition_no", "offset_no"]
 
@@ -28,6 +35,37 @@ def silver_orders_job(
     return AppendJob(workspace, "silver_orders_by_id", rows)
 
 
+class FirstTimelyOrders(BatchwiseJob, Generic[Sink]):
+    """Streams the first timely row to land of each order id into the `job` that is built for it.
+
+    `silver_orders_job` is cheaper, but lets any timely row of an id's first pass stand for it.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        orders: DataFrame,
+        build_job: Callable[[DataFrame], Sink],
+        delay: timedelta = ALLOWED_DELAY,
+    ):
+        super().__init__(workspace, "first_timely_orders", valid_orders(orders))
+        self._cutoff = RunningCutoff(workspace, self.name, "order_ts", delay)
+        self._new_ids = FirstSeen(workspace, self.name, orders.schema, ["order_id"], build_job)
+        self.job = self._new_ids.job
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        cutoff = self._cutoff.entering(batch_id)
+        with cached(batch):
+            self._cutoff.advance(batch, batch_id)
+            timely = batch.where(cutoff.isNull() | (F.col("order_ts") > cutoff))
+            self._new_ids.offer(first_rows(timely, ["order_id"], ARRIVAL), batch_id)
+
+    def run_pass(self, delivery: int | None = None) -> PassReport:
+        report = super().run_pass(delivery)
+        self._new_ids.admit()
+        return report
+
+
 def absent_orders(order_rows: DataFrame, output: DataFrame) -> DataFrame:
     """The landed orders whose id is not in `output`, with the line that still holds each."""
     lag = millis_between("order_ts", "landed_at").alias("lag_ms")
@@ -38,35 +76,43 @@ def absent_orders(order_rows: DataFrame, output: DataFrame) -> DataFrame:
 class ReplayFreeBronze(BatchwiseJob):
     """Merges landed rows into a table that holds each broker record once, as it first landed.
 
-    A replay can come any time later, so the table itself is the memory. Rows without a partition
-    or an offset cannot be recognised and are all kept.
+    A replay can come any time later, so the table itself is the memory. Each batch's range of
+    offsets is saved, and a new batch is compared only with those that it overlaps. Rows without a
+    partition or an offset cannot be recognised and are all kept.
     """
 
     def __init__(self, workspace: Workspace, rows: DataFrame, name: str = "bronze_replay_free"):
         super().__init__(workspace, name, rows)
         self.table = BatchTable(workspace, name, rows.schema)
+        self._ranges = BatchTable(
+            workspace, f"{name}_ranges", struct(partition_no=LONG, first=LONG, last=LONG)
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         placed = all_present(*_POSITION)
         with cached(batch):
             records = batch.where(placed)
-            new_records = first_rows(records, _POSITION, ARRIVAL).join(
-                self._could_be_replayed(records, batch_id), _POSITION, "left_anti"
-            )
+            ends = F.min("offset_no").alias("first"), F.max("offset_no").alias("last")
+            self._ranges.write(records.groupBy("partition_no").agg(*ends), batch_id)
+            new_records = first_rows(records, _POSITION, ARRIVAL)
+            if overlapped := self.overlapped_batches(batch_id):
+                stored = self.table.read_batch(*overlapped).select(*_POSITION)
+                ranges = self._ranges.read_batch(batch_id)
+                nearby = within_ranges(stored, ranges, ["partition_no"], "offset_no")
+                new_records = new_records.join(nearby, _POSITION, "left_anti")
             self.table.write(new_records.unionByName(batch.where(~placed)), batch_id)
 
-    def _could_be_replayed(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The stored positions from each partition's lowest new offset on.
-
-        Offsets rise, so this keeps nearly all of the table out of the shuffle.
-        """
-        lowest = records.groupBy("partition_no").agg(F.min("offset_no").alias("lowest"))
-        stored = self.table.read(before=batch_id).select(*_POSITION)
-        recent = F.col("offset_no") >= F.col("lowest")
-        return lookup_join(stored, materialize(lowest), ["partition_no"], "left_semi", recent)
+    def overlapped_batches(self, batch_id: int) -> list[int]:
+        """The earlier batches that may share a record with this one. Offsets rise, so few do."""
+        own = self._ranges.read_batch(batch_id).toDF("partition_no", "lowest", "highest")
+        overlap = (F.col("first") <= F.col("highest")) & (F.col("last") >= F.col("lowest"))
+        earlier = self._ranges.history(before=batch_id)
+        found = lookup_join(earlier, own, ["partition_no"], "left_semi", overlap)
+        return sorted(found.agg(F.collect_set(BATCH)).first()[0])
 
 
-def _backfill_silver_orders(archive: Archive, *columns: str) -> DataFrame:
+def backfill_silver_orders(archive: Archive, *columns: str) -> DataFrame:
+    """Replay the recorded orders, or only some `columns` of them, into a silver table by id."""
     with archive.replay("order_events", columns) as feed:
         job = silver_orders_job(archive.workspace("order_events"), feed.stream())
         run_passes(feed, job)
@@ -79,7 +125,7 @@ def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the id's timely rows in that pass, any one may be written. An id with only late rows is lost,
     and shows in `orders_missing_from_silver`.
     """
-    return _backfill_silver_orders(Archive(spark, data_dir)).select(
+    return backfill_silver_orders(Archive(spark, data_dir)).select(
         "order_id",
         block_start("landed_at", BACKFILL_BLOCK).alias("pass_start"),
         "order_ts",
@@ -92,7 +138,7 @@ def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_missing_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that landed but never reached the deduplicated table, as proof of their loss."""
     archive = Archive(spark, data_dir)
-    silver = _backfill_silver_orders(archive, "order_id", "order_ts")
+    silver = backfill_silver_orders(archive, "order_id", "order_ts")
     return absent_orders(archive.read("order_events"), silver)
 
 

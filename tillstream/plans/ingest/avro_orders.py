@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillstream.functions.avro import decode_avro
-from tillstream.operators.joins import lookup_join
 from tillstream.schemas import INSTANT, LONG, MONEY, TEXT, struct
 from tillstream.sources.archive import Archive
 from tillstream.storage.workspace import Workspace
@@ -29,9 +28,13 @@ COMMON_ORDER = struct(
 # A value starts with a zero byte and the writer's schema id in four big-endian bytes.
 _HEADER_BYTES = 5
 
+# The writer schemas travel with every task.
+_MOST_SCHEMA_BYTES = 64 << 20
+
 
 def check_avro_orders(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
     """Add `schema_id`, the fields of `COMMON_ORDER`, and a `reason` if there is no order."""
+    schemas = _schemas_by_id(writer_schemas)
     value = F.col("record_value")
     framed = (F.octet_length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\0"))
     schema_id = F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast(LONG))
@@ -39,16 +42,23 @@ def check_avro_orders(records: DataFrame, writer_schemas: DataFrame) -> DataFram
     reason = (
         F.when(value.isNull(), "NO_VALUE")
         .when(F.col("schema_id").isNull(), "BAD_HEADER")
-        .when(F.col("schema_json").isNull(), "UNKNOWN_SCHEMA")
+        .when(~F.col("schema_id").isin(list(schemas)), "UNKNOWN_SCHEMA")
         .when(F.col("order").isNull(), "BAD_BODY")
     )
     return (
-        lookup_join(records.withColumn("schema_id", schema_id), writer_schemas, ["schema_id"])
-        .withColumn("order", decode_avro(body, F.col("schema_json"), COMMON_ORDER))
+        records.withColumn("schema_id", schema_id)
+        .withColumn("order", decode_avro(body, F.col("schema_id"), schemas, COMMON_ORDER))
         .select(*records.columns, "schema_id", "order.*", reason.alias("reason"))
     )
 
 
+def _schemas_by_id(writer_schemas: DataFrame) -> dict[int, str]:
+    size = writer_schemas.agg(F.sum(F.octet_length("schema_json") + 8)).first()[0] or 0
+    if size > _MOST_SCHEMA_BYTES:
+        raise ValueError(f"the writer schemas take {size} bytes: pass only those of the topic")
+    return dict(writer_schemas.select("schema_id", "schema_json").collect())
+
+
 def bronze_from_avro(
     workspace: Workspace, records: DataFrame, writer_schemas: DataFrame
 ) -> QuarantineJob:

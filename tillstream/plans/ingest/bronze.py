@@ -47,18 +47,21 @@ def check_messages(
     )
 
 
-def bronze_from_lines(workspace: Workspace, lines: DataFrame, kind: MessageKind) -> QuarantineJob:
+def bronze_from_lines(
+    workspace: Workspace, lines: DataFrame, kind: MessageKind, *carried: str
+) -> QuarantineJob:
     """Fills `bronze_orders` or `bronze_payments` from the landing lines of that folder.
 
     `lines` is a stream of the table `landing_lines` or of `LandingArea.stream_lines`. Files are
-    also edited and exported by hand, so a number in quotes is taken as that number.
+    also edited and exported by hand, so a number in quotes is taken as that number. The table also
+    gets the lines' columns `carried`.
     """
     own_lines = lines.where(F.col("folder") == kind.name)
     return QuarantineJob(
         workspace,
         _table_name(kind),
         check_messages(own_lines, F.col("line_text"), kind, quoted_numbers=True),
-        accepted=["file_name", "line_no", *_message_columns(kind)],
+        accepted=["file_name", "line_no", *carried, *_message_columns(kind)],
         rejected=["file_name", "line_no", "folder", "line_text"],
     )
 

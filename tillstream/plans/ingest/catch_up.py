@@ -1,33 +1,32 @@
 """Reading topics from the right place and at a bearable pace."""
 
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import floor_div
+from tillstream.functions.money import sum_count
 from tillstream.operators.joins import lookup_join
-from tillstream.operators.scans import with_row_index
+from tillstream.operators.ranges import within_ranges
 from tillstream.plans.ingest.bronze import TOPIC_POSITION
 from tillstream.schemas import LONG, MESSAGE_TOPICS
 from tillstream.sources.archive import Archive
-from tillstream.sources.replay import Replay
-from tillstream.storage.tables import BATCH, SnapshotTable
-from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import AppendJob, TransformJob
-from tillstream.streaming.reports import PassReport
+from tillstream.storage.tables import BATCH, BatchTable, SnapshotTable
+from tillstream.storage.workspace import Workspace, materialize
+from tillstream.streaming.backlog import LAST_POSITION, Backlog, BacklogBatch, ByPosition
+from tillstream.streaming.jobs import AppendJob
 
 _PARTITION = ["topic", "partition_no"]
 
+# The broker's mark for the earliest offset that it still has.
+_EARLIEST = -2
 
-def committed_positions(commits: DataFrame, group_id: str) -> DataFrame:
-    """Where a group stopped in each partition: its latest commit, even if that was a rewind."""
+
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Where each group stopped in each partition: its latest commit, even if that was a rewind."""
     latest = F.max(F.struct("committed_at", "next_offset"))
-    return (
-        commits.where(F.col("group_id") == group_id)
-        .groupBy(*_PARTITION)
-        .agg(latest["next_offset"].alias("resumed_from"))
-    )
+    return commits.groupBy("group_id", *_PARTITION).agg(latest["next_offset"].alias("resumed_from"))
 
 
 def takeover_job(
@@ -38,41 +37,110 @@ def takeover_job(
     The group's positions are saved when the job is first built. From then on it follows its own
     progress, whatever the group commits later.
     """
-    positions = committed_positions(commits, group_id)
+    positions = latest_commits(commits.where(F.col("group_id") == group_id)).drop("group_id")
     start = SnapshotTable(workspace, "resumed_from", positions.schema)
     if not start.batch_ids():
         start.write(positions)
-    unread = F.col("resumed_from").isNull() | (F.col("offset_no") >= F.col("resumed_from"))
-    rows = lookup_join(records, start.read(), _PARTITION).where(unread)
-    return AppendJob(workspace, "resumed_records", rows)
+    return AppendJob(workspace, "resumed_records", unread_records(records, start.read()))
+
+
+def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records from each partition's `resumed_from` on. The scan skips those before it."""
+    onwards = positions.withColumns({"first": F.col("resumed_from"), "last": F.lit(LAST_POSITION)})
+    unread = within_ranges(records, onwards, _PARTITION, "offset_no", others=True)
+    return lookup_join(unread, positions, _PARTITION)
+
+
+def starting_offsets(
+    commits: DataFrame, records: DataFrame, topics: Sequence[str] = MESSAGE_TOPICS
+) -> DataFrame:
+    """For each group, the `starting_offsets` with which a subscription takes over from it.
+
+    The partitions are those of `topics` that occur in `records` or in any group's commits. One in
+    which the group has not committed starts at the earliest offset.
+    """
+    subscribed = F.col("topic").isin(list(topics))
+    positions = materialize(latest_commits(commits.where(subscribed)))
+    records = records.where(subscribed).select(*_PARTITION, "offset_no")
+    sizes = (
+        records.unionByName(positions.select(*_PARTITION), allowMissingColumns=True)
+        .groupBy(*_PARTITION)
+        .agg(F.count("offset_no").alias("records"))
+    )
+    already_read = F.col("offset_no") < F.col("resumed_from")
+    skipped = (
+        lookup_join(records, positions, _PARTITION, "inner", already_read)
+        .groupBy("group_id", *_PARTITION)
+        .agg(F.count("*").alias("skipped"))
+    )
+    # Each group's result spells out all partitions anyway, so they fit in one value.
+    partitions = sizes.agg(F.collect_list(F.struct("*"))).scalar()
+    position = F.coalesce("resumed_from", F.lit(_EARLIEST))
+    counts = ("partition_count", "from_earliest", "records_to_read")
+    return (
+        commits.select("group_id")
+        .distinct()
+        .withColumn("partitions", partitions)
+        .select("group_id", F.inline_outer("partitions"))
+        .join(positions, ["group_id", *_PARTITION], "left")
+        .join(skipped, ["group_id", *_PARTITION], "left")
+        .groupBy("group_id", "topic")
+        .agg(
+            _sorted_map("partition_no", position).alias("offsets"),
+            F.count("partition_no").alias("partition_count"),
+            (F.count("partition_no") - F.count("resumed_from")).alias("from_earliest"),
+            (sum_count("records") - sum_count("skipped")).alias("records_to_read"),
+        )
+        .groupBy("group_id")
+        .agg(
+            F.to_json(_sorted_map("topic", F.col("offsets"))).alias("starting_offsets"),
+            *(sum_count(name).alias(name) for name in counts),
+        )
+    )
+
+
+def takeover_start(
+    commits: DataFrame, records: DataFrame, group_id: str, topics: Sequence[str] = MESSAGE_TOPICS
+) -> str:
+    """The `start` of `Broker.stream` for taking over from a group. Saved progress overrides it."""
+    offsets = starting_offsets(commits, records, topics)
+    if not (found := offsets.where(F.col("group_id") == group_id).first()):
+        raise LookupError(f"the group {group_id!r} has never committed")
+    return found.starting_offsets
 
 
 class BacklogCatchUp:
-    """Copies a recorded backlog to `caught_up_records`, at most `max_records` to a batch.
+    """Copies a backlog of records to `caught_up_records`, at most `max_records` to a batch.
 
-    Batches follow each partition's offsets, and a stopped run goes on with the next batch. For a
-    live topic, the `max_records` of `Broker.stream` does the same.
+    Batches follow each partition's offsets. A later run goes on from the saved offsets, and also
+    takes the records that have arrived since. For a live topic, the `max_records` of
+    `Broker.stream` does the same.
     """
 
     def __init__(self, workspace: Workspace, records: DataFrame, max_records: int):
-        if max_records < 1:
-            raise ValueError("a batch must be allowed at least one record")
-        indexed = with_row_index(records, "backlog_index", _PARTITION, "offset_no")
-        batch_no = floor_div("backlog_index", max_records)
-        self._batches = Replay(workspace.path("backlog"), indexed, batch_no)
-        self._copy = TransformJob(
+        self.table = BatchTable(workspace, "caught_up_records", records.schema)
+        self._backlog = Backlog(
             workspace,
             "caught_up_records",
-            self._batches.stream(),
-            lambda batch: batch.drop("backlog_index"),
+            lambda: records,
+            ByPosition(_PARTITION, "offset_no"),
+            [*_PARTITION, "offset_no"],
+            max_records,
+            self.table.write,
         )
-        self.table = self._copy.table
 
-    def run(self, max_batches: int | None = None) -> list[PassReport]:
+    def run(self, max_batches: int | None = None) -> list[BacklogBatch]:
         """Work until the backlog is empty, or for `max_batches`, and report on each batch."""
-        # A resumed run first looks at its last batch again, and usually finds it done.
-        reports = map(self._copy.run_pass, self._batches)
-        return list(islice((report for report in reports if report.batches), max_batches))
+        return list(islice(self._backlog.batches(), max_batches))
+
+
+def _sorted_map(key: str, value: Column) -> Column:
+    entries = F.collect_list(F.when(F.isnotnull(key), F.struct(key, value.alias("value"))))
+
+    def by_key(one: Column, other: Column) -> Column:
+        return F.when(one[key] < other[key], -1).when(one[key] > other[key], 1).otherwise(0)
+
+    return F.map_from_entries(F.array_sort(entries, by_key))
 
 
 def _value_bytes() -> Column:
@@ -92,6 +160,14 @@ def topic_resume_from_commits(
     return job.table.read().select(*TOPIC_POSITION, _value_bytes(), "resumed_from")
 
 
+def takeover_starting_offsets(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] = MESSAGE_TOPICS
+) -> DataFrame:
+    """Where a live stream has to start to take over from each group, and how much awaits it."""
+    archive = Archive(spark, data_dir)
+    return starting_offsets(archive.read("offset_commits"), archive.read("topic_records"), topics)
+
+
 def backlog_catch_up(
     spark: SparkSession, data_dir: str, max_records: int | None = None
 ) -> DataFrame:

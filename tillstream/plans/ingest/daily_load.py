@@ -13,6 +13,8 @@ from tillstream.settings import BUSINESS_ZONE
 from tillstream.sources.archive import Archive
 from tillstream.storage.tables import BatchTable
 from tillstream.storage.workspace import Workspace
+from tillstream.streaming.first_seen import FirstSeen
+from tillstream.streaming.jobs import CallbackJob
 
 ORDER_HISTORY = struct(
     order_id=TEXT,
@@ -27,11 +29,21 @@ ORDER_HISTORY = struct(
 
 
 class OrderHistory:
-    """The table `order_history`, laid out by order date, and its quarantine."""
+    """The table `order_history`, laid out by order date, and its quarantine.
+
+    The ids loaded so far are kept as keyed state, so a load neither reads nor shuffles the history.
+    """
 
     def __init__(self, workspace: Workspace):
         self.table = BatchTable(workspace, "order_history", ORDER_HISTORY, ["order_date"])
         self.quarantine = BatchTable(workspace, "quarantine/order_history", struct(ORDER, DELIVERY))
+        self._new_ids = FirstSeen(
+            workspace,
+            "order_history",
+            ORDER_HISTORY,
+            ["order_id"],
+            lambda rows: CallbackJob(workspace, "order_history", rows, self.table.write),
+        )
 
     def load_day(self, order_rows: DataFrame, day: date) -> None:
         """Add the new orders among the rows that landed on a business day.
@@ -48,11 +60,9 @@ class OrderHistory:
         self.quarantine.write(unusable.join(already_set_aside, ["file_name", "line_no"], "anti"))
 
         orders = first_orders(rows, "store_id", "order_total", *order_value())
-        self.table.write(
-            orders.join(self.table.read(), "order_id", "anti").withColumns(
-                {"order_date": business_date("order_ts"), "load_date": F.lit(day)}
-            )
-        )
+        dates = {"order_date": business_date("order_ts"), "load_date": F.lit(day)}
+        self._new_ids.offer(orders.withColumns(dates))
+        self._new_ids.admit()
 
 
 def _start_of(day: date) -> Column:
@@ -63,7 +73,7 @@ def daily_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order history after loading every day on which rows landed, in order."""
     archive = Archive(spark, data_dir)
     rows = archive.read("order_events")
-    history = OrderHistory(archive.workspace())
+    history = OrderHistory(archive.workspace("order_events"))
     for day in sorted(rows.agg(F.collect_set(business_date("landed_at"))).first()[0]):
         history.load_day(rows, day)
     return history.table.read()

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tillstream.functions.times import HOUR, block_no, start_of_block_no
-from tillstream.plans.ingest.bridge import Bridge
-from tillstream.plans.ingest.bronze import TOPIC_POSITION, bronze_from_lines, bronze_from_topic
+from tillstream.functions.columns import floor_to, latency_quantiles
+from tillstream.functions.times import HOUR, block_no, micros, start_of_block_no
+from tillstream.operators.joins import lookup_join
+from tillstream.plans.ingest.bridge import FLUSH_INTERVAL, Bridge
+from tillstream.plans.ingest.bronze import bronze_from_lines, bronze_from_topic
 from tillstream.schemas import LONG, MESSAGE_KINDS, TEXT, struct
+from tillstream.settings import SCHEDULE
 from tillstream.sources.archive import Archive
 from tillstream.sources.landing import LandingArea
 from tillstream.sources.replay import Replay
@@ -22,7 +25,8 @@ from tillstream.streaming.drill import crash_before_commit
 from tillstream.streaming.jobs import BatchwiseJob
 from tillstream.streaming.passes import run_together, side_by_side
 
-_TIMING = struct(route=TEXT, delivery=LONG, crashed=BooleanType(), latency_ms=LONG)
+_TIMING = struct(route=TEXT, delivery=LONG, crashed=BooleanType(), reading_ms=LONG, loading_ms=LONG)
+_RECORD = ["topic", "partition_no", "offset_no"]
 
 
 class RouteComparison:
@@ -52,48 +56,81 @@ class RouteComparison:
         """Deliver everything. During the last delivery, the reader of the topics crashes once."""
         last = max(self._feed.waiting(), default=None)
         for delivery in self._feed:
-            self._time("direct", [self._direct], delivery, crash=delivery == last)
-            self._time("bridge", [[self._bridge], self._bridged], delivery, crash=delivery == last)
-
-    def results(self) -> DataFrame:
-        """Per route and delivery: records in bronze, duplicate rows and time until visible."""
-        counts = (
+            self._time("direct", self._direct, [], delivery, crash=delivery == last)
+            self._time("bridge", [self._bridge], self._bridged, delivery, crash=delivery == last)
+
+    def latencies(
+        self, records: DataFrame, poll: timedelta = FLUSH_INTERVAL, schedule: timedelta = SCHEDULE
+    ) -> DataFrame:
+        """For each route and record in bronze: its `copies`, and the time until it was visible.
+
+        From its `produced_at`, a record waits until the topics are next read, every `poll`, which
+        for the bridge is also its flush. Bridged, it then waits for the next run on the `schedule`.
+        The waits follow from each record's own time. The work is as measured for its delivery.
+        """
+        produced = F.unix_millis("produced_at")
+        read = _next_tick(produced, poll) + F.col("reading_ms")
+        loaded = _next_tick(read, schedule) + F.col("loading_ms")
+        visible = F.when(F.col("route") == "bridge", loaded).otherwise(read)
+        copies = (
             self._bronze_positions()
-            .groupBy("route", block_no("produced_at", self._every).alias("delivery"))
+            .groupBy("route", *_RECORD)
+            .agg(F.count("*").alias("copies"))
+            .join(records.select(*_RECORD, "produced_at"), _RECORD)
+            .withColumn("delivery", block_no("produced_at", self._every))
+        )
+        timed = lookup_join(copies, self._timings.read(), ["route", "delivery"])
+        return timed.select(*copies.columns, (visible - produced).alias("latency_ms"))
+
+    def results(self, records: DataFrame) -> DataFrame:
+        """Per route and delivery: records in bronze, duplicate rows and the spread of `latencies`."""
+        figures = (
+            self.latencies(records)
+            .groupBy("route", "delivery")
             .agg(
-                F.count("*").alias("bronze_rows"),
-                F.count_distinct("topic", "partition_no", "offset_no").alias("records"),
+                F.count("*").alias("records"),
+                F.sum(F.col("copies") - 1).alias("duplicate_rows"),
+                *latency_quantiles("latency_ms"),
+                F.max("latency_ms").alias("max_ms"),
             )
         )
         return (
             self._timings.read()
-            .join(counts, ["route", "delivery"], "left")
-            .fillna(0, ["bronze_rows", "records"])
+            .join(figures, ["route", "delivery"], "left")
+            .fillna(0, ["records", "duplicate_rows"])
             .select(
                 "route",
                 start_of_block_no("delivery", self._every).alias("block_start"),
                 "crashed",
-                "records",
-                (F.col("bronze_rows") - F.col("records")).alias("duplicate_rows"),
-                "latency_ms",
+                (F.col("reading_ms") + F.col("loading_ms")).alias("processing_ms"),
+                *figures.columns[2:],
             )
         )
 
     def _time(
-        self, route: str, stages: Sequence[Sequence[BatchwiseJob]], delivery: int, crash: bool
+        self,
+        route: str,
+        readers: Sequence[BatchwiseJob],
+        loaders: Sequence[BatchwiseJob],
+        delivery: int,
+        crash: bool,
     ) -> None:
         started = time.monotonic()
         if crash:
-            side_by_side(self._spark, [partial(crash_before_commit, job) for job in stages[0]])
-        for jobs in stages:
-            run_together(*jobs, delivery=delivery)
-        latency_ms = int((time.monotonic() - started) * 1000)
+            side_by_side(self._spark, [partial(crash_before_commit, job) for job in readers])
+        run_together(*readers, delivery=delivery)
+        read = loaded = time.monotonic()
+        if loaders:
+            run_together(*loaders, delivery=delivery)
+            loaded = time.monotonic()
+        spans = {"reading_ms": read - started, "loading_ms": loaded - read}
         self._timings.write(
-            {"route": route, "delivery": delivery, "crashed": crash, "latency_ms": latency_ms}
+            {"route": route, "delivery": delivery, "crashed": crash}
+            | {name: int(seconds * 1000) for name, seconds in spans.items()}
         )
 
     def _bronze_positions(self) -> DataFrame:
-        direct = (job.table.read().select(*TOPIC_POSITION) for job in self._direct)
+        direct = (job.table.read().select(*_RECORD) for job in self._direct)
         lines = (job.table.read().select("file_name", "line_no") for job in self._bridged)
         bridged = (
             reduce(DataFrame.unionByName, lines)
@@ -102,7 +139,6 @@ class RouteComparison:
                 "topic",
                 "partition_no",
                 F.element_at("offsets", F.col("line_no").cast("int")).alias("offset_no"),
-                F.col("first_produced_at").alias("produced_at"),
                 F.lit("bridge").alias("route"),
             )
         )
@@ -110,14 +146,15 @@ class RouteComparison:
         return labelled.unionByName(bridged)
 
 
-def direct_vs_bridge_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured latency and duplicates after a crash, for direct and for bridged ingestion.
+def _next_tick(millis: Column, every: timedelta) -> Column:
+    step = micros(every) // 1000
+    return floor_to(millis, step) + step
 
-    The latency is processing time only. A live bridge adds its flush interval, and the job that
-    reads its files the wait for its schedule.
-    """
+
+def direct_vs_bridge_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end latency and duplicates after a crash, for direct and for bridged ingestion."""
     archive = Archive(spark, data_dir)
     with archive.replay("topic_records", arrival="produced_at", every=HOUR) as feed:
         comparison = RouteComparison(archive.workspace("topic_records"), feed, HOUR)
         comparison.run()
-    return comparison.results()
+    return comparison.results(archive.read("topic_records"))

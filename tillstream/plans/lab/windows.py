@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import interval_text
+from tillstream.operators.event_time import with_cutoff
 from tillstream.operators.windows import Windows, stack_by_kind, window_totals
 from tillstream.plans.lab.feed import LAB_DELAY, replay_lab, with_event_time
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import AppendJob
+from tillstream.streaming.reports import with_cutoff_time
 
 LAB_TUMBLING = Windows(timedelta(minutes=10))
 LAB_SLIDING = Windows(timedelta(minutes=10), slide=timedelta(minutes=5))
@@ -24,7 +25,7 @@ def totals_job(
     workspace: Workspace, rows: DataFrame, windows: Windows, delay: timedelta = LAB_DELAY
 ) -> AppendJob:
     """Appends the count and amount of each closed window to `out_tumbling` or `out_sliding`."""
-    orders = with_event_time(rows).withWatermark("event_time", interval_text(delay))
+    orders = with_cutoff(with_event_time(rows), "event_time", delay)
     totals = [F.count("*").alias("order_count"), F.sum("amount").alias("total_amount")]
     closed = window_totals(orders, "event_time", windows, [], totals)
     return AppendJob(workspace, f"out_{windows.kind}", closed)
@@ -60,7 +61,7 @@ def lab_pass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     These are Spark's own figures. Late rows raise no error, so its counter is their only trace.
     """
     (job,) = _run_totals(spark, data_dir, LAB_TUMBLING)
-    return job.reports.read().select(
+    return with_cutoff_time(job.reports.read()).select(
         F.col("delivery").cast("int").alias("batch_no"),
         "rows_in",
         "cutoff",

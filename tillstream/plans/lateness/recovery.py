@@ -86,7 +86,7 @@ class DailyRevenue:
         written. The figures are absolute, so doing it twice changes nothing.
         """
         # The late table is written last, so its batches are the complete ones.
-        end = max(self._split.late.batch_ids(), default=-1) + 1
+        end = self._split.late.next_batch_id()
         start = (self._progress.latest() or {"next_batch": 0})["next_batch"]
         if start == end:
             return

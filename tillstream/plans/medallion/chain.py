@@ -1,6 +1,6 @@
 """The whole chain in one entry point: landing lines, bronze, silver and the four gold tables."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillstream.operators.dedup import distinct_by_key_and_time
 from tillstream.operators.joins import lookup_join
 from tillstream.plans.dimensions.enrichment import refreshing_enrichment_job
 from tillstream.plans.dimensions.tables import Dimensions
+from tillstream.plans.duplicates.removal import FirstTimelyOrders
 from tillstream.plans.ingest.bronze import bronze_from_lines
 from tillstream.plans.medallion.scheduled import INGEST_LEASE, silver_lines_job
 from tillstream.plans.messages import DIGEST, order_digest
@@ -38,17 +39,33 @@ class LandingToGold:
     been deduplicated, so give each of the two a workspace of its own.
     """
 
-    def __init__(self, workspace: Workspace, order_files: DataFrame, payment_files: DataFrame):
-        """Build all jobs on the streams of lines from the two landing folders."""
+    def __init__(
+        self,
+        workspace: Workspace,
+        order_files: DataFrame,
+        payment_files: DataFrame,
+        dedup_by_id: bool = False,
+    ):
+        """Build all jobs on the streams of lines from the two landing folders.
+
+        Silver has each distinct message once or, with `dedup_by_id`, only the first of each id, so
+        that an order which is sent again with a changed field does not count twice.
+        """
         self.workspace = workspace
         self.dimensions = Dimensions(workspace)
 
-        self.bronze_orders = bronze_from_lines(workspace, order_files, ORDERS)
-        self.bronze_payments = bronze_from_lines(workspace, payment_files, PAYMENTS)
+        self.bronze_orders = bronze_from_lines(workspace, order_files, ORDERS, "landed_at")
+        self.bronze_payments = bronze_from_lines(workspace, payment_files, PAYMENTS, "landed_at")
 
-        landed = self.bronze_orders.table.stream().select("*", order_digest())
-        distinct = distinct_by_key_and_time(landed, [DIGEST], "order_ts", ALLOWED_DELAY)
-        self.silver_orders = AppendJob(workspace, "silver_orders", distinct.drop(DIGEST))
+        landed = self.bronze_orders.table.stream()
+        silver_job = partial(AppendJob, workspace, "silver_orders")
+        if dedup_by_id:
+            self._dedup = FirstTimelyOrders(workspace, landed, silver_job)
+            self.silver_orders = self._dedup.job
+        else:
+            keyed = landed.select("*", order_digest())
+            distinct = distinct_by_key_and_time(keyed, [DIGEST], "order_ts", ALLOWED_DELAY)
+            self._dedup = self.silver_orders = silver_job(distinct.drop(DIGEST))
         orders = self.silver_orders.table
         self.silver_lines = silver_lines_job(workspace, orders.stream())
 
@@ -61,25 +78,15 @@ class LandingToGold:
             for windows in (TUMBLING, SLIDING)
         )
         self.enriched = refreshing_enrichment_job(self.dimensions, self.silver_lines.table.stream())
-
-    @cached_property
-    def unpaid(self) -> UnpaidOrders:
-        """The job of the unpaid orders. It is built last, so that it can find silver's hot ids."""
-        orders, payments = self.silver_orders.table, self.bronze_payments.table
-        return UnpaidOrders(
-            self.workspace,
-            UNPAID_ORDERS,
-            orders.stream(),
-            payments.stream(),
-            past_orders=orders.read(),
-        )
+        payments = self.bronze_payments.table
+        self.unpaid = UnpaidOrders(workspace, UNPAID_ORDERS, orders.stream(), payments.stream())
 
     def run(self) -> list[PassReport]:
         """Make one pass of every layer in turn; `AlreadyRunning` if a run is active."""
         with exclusive_run(self.workspace, INGEST_LEASE):
             return [
                 *run_together(self.bronze_orders, self.bronze_payments),
-                self.silver_orders.run_pass(),
+                self._dedup.run_pass(),
                 *run_together(self.silver_lines, self.tumbling, self.sliding, self.unpaid),
                 self.enriched.run_pass(),
             ]

@@ -1,14 +1,15 @@
 """Alerts on orders that look unpaid early on, confirmed or withdrawn at the real deadline."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.interval_join import HotKeys
 from tillstream.plans.messages import DIGEST
 from tillstream.plans.payments.matching import STANDARD_RULES, MatchRules, UnpaidOrders
-from tillstream.schemas import INSTANT, TEXT, struct
+from tillstream.schemas import INSTANT, LONG, TEXT, struct
 from tillstream.sources.archive import Archive
 from tillstream.storage.journal import Journal
 from tillstream.storage.tables import KeyedTable
@@ -32,39 +33,39 @@ class EarlyUnpaidAlerts:
         payments: DataFrame,
         horizon: timedelta = ALERT_HORIZON,
         rules: MatchRules = STANDARD_RULES,
-        past_orders: DataFrame | None = None,
     ):
         if horizon > rules.limit:
             raise ValueError("the alert horizon must not be longer than the payment limit")
         self.workspace = workspace
         self._rules = rules
         self._check = UnpaidOrders(
-            workspace, "unpaid_alerts", orders, payments, replace(rules, limit=horizon), past_orders
+            workspace, "unpaid_alerts", orders, payments, replace(rules, limit=horizon)
         )
         self.alerts = self._check.table
         outcome = struct(self.alerts.schema, paid_ts=INSTANT, outcome=TEXT)
         self.outcomes = KeyedTable(workspace, "unpaid_alert_outcomes", outcome, [DIGEST])
-        self._followed_up = Journal(workspace, "unpaid_alert_outcomes", struct(cutoff=INSTANT))
+        self._followed_up = Journal(workspace, "unpaid_alert_outcomes", struct(cutoff_ms=LONG))
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Raise the alerts that are due, and settle those that can be settled."""
         report = self._check.run_pass(delivery)
-        if report.cutoff is not None:
-            self._follow_up(report.cutoff)
+        if report.cutoff_ms is not None:
+            self._follow_up(report.cutoff_ms)
         return report
 
-    def _follow_up(self, cutoff: datetime) -> None:
-        alerts, witnesses = self.alerts.read(), self._check.witnesses.read()
+    def _follow_up(self, cutoff_ms: int) -> None:
+        alerts, witnesses = self.alerts.read(), self._check.staged_payments()
         if previous := self._followed_up.latest():
-            oldest_open = datetime.fromisoformat(previous["cutoff"]) - self._rules.limit
+            oldest_open = F.timestamp_millis(F.lit(previous["cutoff_ms"])) - self._rules.limit
             alerts = alerts.where(F.col("order_ts") >= oldest_open)
             witnesses = witnesses.where(F.col("payment_ts") >= oldest_open)
+        cutoff = F.timestamp_millis(F.lit(cutoff_ms))
         self.outcomes.write(alert_outcomes(alerts, witnesses, self._rules, cutoff))
-        self._followed_up.write({"cutoff": cutoff})
+        self._followed_up.write({"cutoff_ms": cutoff_ms})
 
 
 def alert_outcomes(
-    alerts: DataFrame, witnesses: DataFrame, rules: MatchRules, cutoff: datetime
+    alerts: DataFrame, witnesses: DataFrame, rules: MatchRules, cutoff: Column
 ) -> DataFrame:
     """Mark each alert `FALSE_ALARM` if paid after all, `CONFIRMED` if overdue, or else `OPEN`.
 
@@ -72,8 +73,9 @@ def alert_outcomes(
     horizon-long block. The `witnesses` of the alerting join hold all of those, and only a few per
     block, so an id with many alerts and many payments never has all its pairs formed.
     """
+    hot = HotKeys.found_in("order_id", alerts)
     followed_up = (
-        rules.condition.join(alerts, witnesses, "left_outer")
+        rules.condition.join(alerts, witnesses, "left_outer", [hot])
         .groupBy(*alerts.columns)
         .agg(F.min("payment_ts").alias("paid_ts"))
     )
@@ -95,7 +97,6 @@ def early_unpaid_alerts(
         archive.stream("order_events"),
         archive.stream("payment_events"),
         horizon,
-        past_orders=archive.read("order_events"),
     )
     job.run_pass()
     order = ("order_id", "store_id", "order_ts", "order_total")

@@ -13,11 +13,11 @@ from tillstream.plans.messages import failed, succeeded, valid_payments
 from tillstream.schemas import PAYMENT
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import Archive
-from tillstream.storage.tables import BatchTable
+from tillstream.storage.tables import BatchTable, write_split
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.bursts import Burst
 from tillstream.streaming.cutoff import RunningCutoff
-from tillstream.streaming.jobs import AppendJob, BatchwiseJob, cached
+from tillstream.streaming.jobs import AppendJob, BatchwiseJob, CallbackJob, cached
 from tillstream.streaming.reports import PassReport
 
 RATE_WINDOWS = Windows(timedelta(minutes=10))
@@ -52,7 +52,8 @@ class FailedPaymentAlerts:
     """Appends one alert per order whose failed attempts reach `threshold` within `span`.
 
     A pass first removes re-sent attempts and thins out hot orders, spread over all tasks. Only
-    what is left goes to the per-order state.
+    what is left goes to the per-order state. If an attempt arrives out of order and changes an
+    alert that has been raised, the new values go to `corrections`.
     """
 
     def __init__(
@@ -69,14 +70,25 @@ class FailedPaymentAlerts:
         alerts = burst.first_per_key(self._reduce.table.stream(), delay).withColumnsRenamed(
             {"reached_at": "alert_ts", "events": "failed_attempts", "began_at": "first_failed_ts"}
         )
-        self._alert = AppendJob(workspace, "failed_payment_alerts", alerts)
-        self.table = self._alert.table
+        self._alert = CallbackJob(workspace, "failed_payment_alerts", alerts, self._write_alerts)
+        self.table = BatchTable(workspace, self._alert.name, alerts.schema)
+        self.corrections = BatchTable(workspace, "failed_payment_alert_corrections", alerts.schema)
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process the attempts that have arrived, and return the report of the alerting step."""
         self._reduce.run_pass(delivery)
         return self._alert.run_pass(delivery)
 
+    def current(self) -> DataFrame:
+        """Each alert with its latest values, which do not depend on the order of arrival."""
+        versions = self.table.read().unionByName(self.corrections.read())
+        values = F.struct(*versions.drop("order_id", "revision").columns)
+        latest = versions.groupBy("order_id").agg(F.max_by(values, "revision").alias("latest"))
+        return latest.select("order_id", "latest.*")
+
+    def _write_alerts(self, batch: DataFrame, batch_id: int) -> None:
+        write_split(batch, F.col("revision") > 0, self.table, self.corrections, batch_id)
+
 
 def failure_rates(
     payments: DataFrame, windows: Windows = RATE_WINDOWS, delay: timedelta = ALLOWED_DELAY
@@ -103,7 +115,7 @@ def failed_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     job = FailedPaymentAlerts(archive.workspace("payment_events"), archive.stream("payment_events"))
     job.run_pass()
-    return job.table.read()
+    return job.current()
 
 
 def payment_failures_by_method(spark: SparkSession, data_dir: str) -> DataFrame:

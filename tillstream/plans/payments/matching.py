@@ -1,20 +1,17 @@
-"""Stream-to-stream joins of orders with the successful payments that follow them in time.
-
-Spark restores only the joint cutoff after a stop, so it advances in a pass in which both streams
-have rows. A pass with rows on one side only may put off a verdict, but never changes it.
-"""
+"""Stream-to-stream joins of orders with the successful payments that follow them in time."""
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillstream.functions.times import interval_text, millis_between
-from tillstream.operators.dedup import distinct_by_key_and_time, thin_out_copies
-from tillstream.operators.interval_join import NO_HOT_KEYS, FollowsWithin, HotKeys
+from tillstream.functions.times import millis_between
+from tillstream.operators.dedup import combine_copies
+from tillstream.operators.event_time import with_cutoff
+from tillstream.operators.interval_join import FollowsWithin, HotKeys
 from tillstream.plans.messages import (
     DIGEST,
     order_digest,
@@ -22,21 +19,19 @@ from tillstream.plans.messages import (
     successful_payments,
     valid_orders,
 )
-from tillstream.schemas import INSTANT, INT, LONG, TEXT, struct
 from tillstream.settings import ALLOWED_DELAY, PAYMENT_LIMIT
 from tillstream.sources.archive import Archive
-from tillstream.storage.journal import Journal
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import AppendJob, StreamJob, TransformJob
+from tillstream.streaming.jobs import AppendJob, CallbackJob, StreamJob, TransformJob
+from tillstream.streaming.passes import run_together
 from tillstream.streaming.reports import PassReport
+from tillstream.streaming.staged_join import StagedJoin, stage, without_ticks
 
 UNPAID_ORDERS = "gold_unpaid_orders"
 
 ORDER_COLUMNS = ("order_id", "store_id", "channel", "payment_method", "order_ts", "order_total")
 PAYMENT_COLUMNS = ("payment_id", "payment_ts", "amount", "method")
 
-_JOIN_KEYS = struct(limit=TEXT, hot=struct(left=ArrayType(LONG), right=ArrayType(LONG), lanes=INT))
-
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -81,37 +76,13 @@ class MatchRules:
 STANDARD_RULES = MatchRules()
 
 
-def payment_matches(
-    orders: DataFrame,
-    payments: DataFrame,
-    rules: MatchRules = STANDARD_RULES,
-    hot: HotKeys = NO_HOT_KEYS,
-) -> DataFrame:
-    """One row per distinct order and distinct payment made for it in time, with the delay."""
-    narrow = successful_payments(payments).select(payment_digest(), "order_id", *PAYMENT_COLUMNS)
-    distinct_payments = distinct_by_key_and_time(
-        narrow, ["payment_digest"], "payment_ts", rules.payment_delay
-    )
-    distinct_orders = _distinct(_with_digest(orders), rules)
-    return rules.condition.join(distinct_orders, distinct_payments, "inner", hot).select(
-        "order_id",
-        "store_id",
-        "order_ts",
-        "order_total",
-        *PAYMENT_COLUMNS,
-        millis_between("order_ts", "payment_ts").alias("delay_ms"),
-    )
-
-
-class _PaymentCheck(ABC):
-    """Decides for each distinct order whether it was paid in time.
-
-    A pass has two steps. The first boils the new payments down to `witnesses`, at most two per
-    order id and time limit. The second joins the orders with those, so an id shared by many orders
-    and many payments never has all its pairs formed.
-
-    The ids that are hot in the batch `past_orders` are salted. They are looked for only when the
-    job is first built, because the rows that it holds cannot change their lanes.
+class _PaymentJoin(ABC):
+    """Appends to the table `name` what follows from matching orders with their payments.
+
+    A pass first stages the new rows of both streams, narrow and without most of their copies, and
+    then joins them. Ids that are hot in a pass are split over tasks, and the cutoff advances
+    whichever stream brings new rows. A caller that has batches instead of streams can do the
+    same with `stage_orders`, `stage_payments` and `join.run_pass`.
     """
 
     def __init__(
@@ -121,95 +92,119 @@ class _PaymentCheck(ABC):
         orders: DataFrame,
         payments: DataFrame,
         rules: MatchRules = STANDARD_RULES,
-        past_orders: DataFrame | None = None,
     ):
         self.workspace = workspace
+        self.name = name
         self.rules = rules
-        join_keys = Journal(workspace, f"join_keys/{name}", _JOIN_KEYS)
-        self.hot = _settle_join_keys(join_keys, rules.limit, past_orders)
-        self._cutoff: datetime | None = None
-        self._reduce = TransformJob(
-            workspace,
-            f"{name}_payments",
-            successful_payments(payments).select("order_id", "payment_ts"),
-            self._pick_witnesses,
-        )
-        self.witnesses = self._reduce.table
-        bound = interval_text(rules.payment_delay)
-        self._join = self._joining_job(
-            name, _with_digest(orders), self.witnesses.stream().withWatermark("payment_ts", bound)
+        orders, payments = self.narrow_orders(orders), self.narrow_payments(payments)
+        self._staging = (
+            CallbackJob(workspace, f"{name}_orders", orders, self.stage_orders),
+            CallbackJob(workspace, f"{name}_payments", payments, self.stage_payments),
         )
-        self.table = self._join.table
-        self.reports = self._join.reports
+        schemas = (orders.schema, payments.schema)
+        self.join = StagedJoin(workspace, name, rules.condition, schemas, self._bounded_job)
+        self.table = self.join.job.table
+        self.reports = self.join.job.reports
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process what has arrived on both streams, and return the report of the join."""
-        self._cutoff = self._join.last_report().cutoff
-        self._reduce.run_pass(delivery)
-        return self._join.run_pass(delivery)
-
-    def _pick_witnesses(self, payments: DataFrame) -> DataFrame:
-        return self.rules.condition.witnesses(payments, F.lit(self._cutoff).cast(INSTANT))
+        run_together(*self._staging, delivery=delivery)
+        return self.join.run_pass(delivery)
+
+    def narrow_orders(self, rows: DataFrame) -> DataFrame:
+        """What the join needs of order rows."""
+        return valid_orders(rows).select(order_digest(), *ORDER_COLUMNS)
+
+    def narrow_payments(self, rows: DataFrame) -> DataFrame:
+        """What the join needs of payment rows."""
+        return successful_payments(rows).select("order_id", "payment_ts")
+
+    def stage_orders(self, narrow: DataFrame, batch_id: int) -> None:
+        """Add a batch of `narrow_orders` to the input of the join."""
+        stage(self.join.left, combine_copies(narrow, [DIGEST]), batch_id)
+
+    def stage_payments(self, narrow: DataFrame, batch_id: int) -> None:
+        """Add a batch of `narrow_payments`, boiled down to at most two per id and time limit.
+
+        So an id shared by many orders and many payments never has all its pairs formed.
+        """
+        stage(self.join.right, self.rules.condition.witnesses(narrow, self.join.cutoff()), batch_id)
+
+    def staged_payments(self) -> DataFrame:
+        """All payments that have been staged."""
+        return without_ticks(self.join.right.read())
+
+    def _bounded_job(
+        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
+    ) -> StreamJob:
+        return self._joining_job(
+            with_cutoff(orders, "order_ts", self.rules.order_delay),
+            with_cutoff(payments, "payment_ts", self.rules.payment_delay),
+            hot,
+        )
 
     @abstractmethod
-    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
-        """The job of the second step."""
+    def _joining_job(
+        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
+    ) -> StreamJob:
+        """The job that joins the staged rows."""
 
 
-class PaidOrders(_PaymentCheck):
-    """Appends each distinct order to the table `name` as soon as a payment for it is seen."""
+class PaymentMatches(_PaymentJoin):
+    """One row per distinct order and distinct payment made for it in time, with the delay."""
 
-    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
-        rules = self.rules
-        paid = rules.condition.join(_distinct(orders, rules), witnesses, "left_semi", self.hot)
-        return AppendJob(self.workspace, name, paid.select(*ORDER_COLUMNS))
+    def narrow_payments(self, rows: DataFrame) -> DataFrame:
+        return successful_payments(rows).select(payment_digest(), "order_id", *PAYMENT_COLUMNS)
 
+    def stage_payments(self, narrow: DataFrame, batch_id: int) -> None:
+        stage(self.join.right, combine_copies(narrow, ["payment_digest"]), batch_id)
 
-class UnpaidOrders(_PaymentCheck):
-    """Appends each distinct order to the table `name` if the cutoff passes its `deadline` first.
+    def _joining_job(
+        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
+    ) -> StreamJob:
+        pairs = self.rules.condition.join(
+            orders.dropDuplicates([DIGEST, "order_ts"]),
+            payments.dropDuplicates(["payment_digest", "payment_ts"]),
+            "inner",
+            hot,
+        )
+        order = ("order_id", "store_id", "order_ts", "order_total")
+        delay = millis_between("order_ts", "payment_ts").alias("delay_ms")
+        return AppendJob(self.workspace, self.name, pairs.select(*order, *PAYMENT_COLUMNS, delay))
 
-    The copies of an order all expire in the same micro-batch. So they are removed from the few
-    unpaid rows after the join, which saves a shuffle and a state entry for every order.
-    """
 
-    def _joining_job(self, name: str, orders: DataFrame, witnesses: DataFrame) -> StreamJob:
-        rules = self.rules
-        thinned = thin_out_copies(orders, [DIGEST, "order_ts"], "order_ts", rules.order_delay)
-        unpaid = rules.condition.join(thinned, witnesses, "left_anti", self.hot)
-        with_deadline = unpaid.withColumn("deadline", F.col("order_ts") + rules.limit)
-        return TransformJob(self.workspace, name, with_deadline, lambda batch: batch.distinct())
-
-
-def _settle_join_keys(journal: Journal, limit: timedelta, past_orders: DataFrame | None) -> HotKeys:
-    """Save what a join's state is keyed by when it is first built, and hold it to that later."""
-    if journal.latest() is None:
-        hot = NO_HOT_KEYS if past_orders is None else HotKeys.found_in("order_id", past_orders)
-        journal.write({"limit": str(limit), "hot": asdict(hot)})
-    saved = journal.latest()
-    if saved["limit"] != str(limit):
-        raise ValueError(
-            f"this job holds rows under a time limit of {saved['limit']}, and could not find them "
-            f"under one of {limit}: start it in a new workspace"
-        )
-    return HotKeys(**saved["hot"])
+class PaidOrders(_PaymentJoin):
+    """Each distinct order, as soon as a payment for it is seen."""
+
+    def _joining_job(
+        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
+    ) -> StreamJob:
+        distinct = orders.dropDuplicates([DIGEST, "order_ts"])
+        paid = self.rules.condition.join(distinct, payments, "left_semi", hot)
+        return AppendJob(self.workspace, self.name, paid.select(*ORDER_COLUMNS))
+
 
+class UnpaidOrders(_PaymentJoin):
+    """Each distinct order whose `deadline` the cutoff passes before a payment is seen.
 
-def _with_digest(orders: DataFrame) -> DataFrame:
-    return valid_orders(orders).select(order_digest(), *ORDER_COLUMNS)
+    The copies of an order all expire in the same micro-batch. So they are removed from the few
+    unpaid rows after the join, which saves a shuffle and a state entry for every order.
+    """
 
+    def _joining_job(
+        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
+    ) -> StreamJob:
+        def once_each(expired: DataFrame) -> DataFrame:
+            deadline = F.col("order_ts") + self.rules.limit
+            return without_ticks(expired).distinct().withColumn("deadline", deadline)
 
-def _distinct(orders: DataFrame, rules: MatchRules) -> DataFrame:
-    return distinct_by_key_and_time(orders, [DIGEST], "order_ts", rules.order_delay)
+        unpaid = self.rules.condition.join(orders, payments, "left_anti", hot)
+        return TransformJob(self.workspace, self.name, unpaid, once_each)
 
 
-def _check_recording(archive: Archive, check: type[_PaymentCheck], name: str) -> DataFrame:
-    job = check(
-        archive.workspace("order_events", "payment_events"),
-        name,
-        archive.stream("order_events"),
-        archive.stream("payment_events"),
-        past_orders=archive.read("order_events"),
-    )
+def _match_recording(archive: Archive, kind: type[_PaymentJoin], name: str) -> DataFrame:
+    tables = ("order_events", "payment_events")
+    job = kind(archive.workspace(*tables), name, *map(archive.stream, tables))
     job.run_pass()
     return job.table.read()
 
@@ -220,12 +215,12 @@ def gold_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     An order appears once the cutoffs of both streams have passed its deadline. Any successful
     payment for its id counts, whatever the amount.
     """
-    return _check_recording(Archive(spark, data_dir), UnpaidOrders, UNPAID_ORDERS).drop(DIGEST)
+    return _match_recording(Archive(spark, data_dir), UnpaidOrders, UNPAID_ORDERS).drop(DIGEST)
 
 
 def paid_orders_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order that was paid in time, once, however many payments match it."""
-    return _check_recording(Archive(spark, data_dir), PaidOrders, "paid_orders")
+    return _match_recording(Archive(spark, data_dir), PaidOrders, "paid_orders")
 
 
 def paid_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,10 +228,4 @@ def paid_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order that was charged twice gives two rows. A message that was only sent twice does not.
     """
-    archive = Archive(spark, data_dir)
-    orders, payments = archive.table("order_events"), archive.table("payment_events")
-    hot = HotKeys.found_in("order_id", orders.read(), successful_payments(payments.read()))
-    rows = payment_matches(orders.stream(), payments.stream(), hot=hot)
-    job = AppendJob(archive.workspace("order_events", "payment_events"), "payment_matches", rows)
-    job.run_pass()
-    return job.table.read()
+    return _match_recording(Archive(spark, data_dir), PaymentMatches, "payment_matches")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import line_amount, sum_count, sum_money
-from tillstream.functions.times import HOUR, interval_text
+from tillstream.functions.times import HOUR
+from tillstream.operators.event_time import with_cutoff
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.windows import Windows, window_totals
 from tillstream.plans.messages import final_orders, valid_orders
@@ -30,7 +31,7 @@ def revenue_by_region_and_category(
     """Lines, revenue and units per region, category and window. Unknown ids give null groups."""
     distinct = final_orders(orders, "store_id", "items", delay=delay)
     located = lookup_join(distinct, stores.select("store_id", "region"), ["store_id"])
-    lines = located.select("order_ts", "region", F.inline("items"))
+    lines = _elements(located, "items", "item").select("order_ts", "region", "item.*")
     labelled = lookup_join(lines, menu_items.select("item_id", "category"), ["item_id"])
     totals = [
         F.count("*").alias("line_count"),
@@ -48,15 +49,8 @@ def estimated_orders_by_category(
 
     An open hour holds one fixed-size sketch per category, which repeats cannot change.
     """
-    # An order without items yields no line but must still move the cutoff. A plain explode would
-    # let the optimizer filter it out at the source.
-    lines = (
-        valid_orders(orders)
-        .select("order_id", "order_ts", F.col("items.item_id").alias("item_ids"))
-        .withWatermark("order_ts", interval_text(delay))
-        .select("order_id", "order_ts", F.posexplode_outer("item_ids").alias("position", "item_id"))
-        .where(F.col("position").isNotNull())
-    )
+    narrow = valid_orders(orders).select("order_id", "order_ts", F.col("items.item_id").alias("ids"))
+    lines = _elements(with_cutoff(narrow, "order_ts", delay), "ids", "item_id")
     labelled = lookup_join(lines, menu_items.select("item_id", "category"), ["item_id"])
     totals = [
         F.count("*").alias("line_count"),
@@ -66,6 +60,15 @@ def estimated_orders_by_category(
     return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 
 
+def _elements(orders: DataFrame, values: str, name: str) -> DataFrame:
+    """A row per element of a list, such that an order without any still moves the cutoff.
+
+    A plain explode would let the optimizer filter such an order out at the source.
+    """
+    exploded = orders.select("*", F.posexplode_outer(values).alias("position", name))
+    return exploded.where(F.col("position").isNotNull()).drop("position", values)
+
+
 def orders_by_channel_and_method(
     orders: DataFrame, windows: Windows = TEN_MINUTES, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:

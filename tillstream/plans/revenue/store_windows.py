@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_count, sum_money
-from tillstream.functions.times import HOUR, MINUTE, block_start, business_date, interval_text
+from tillstream.functions.times import HOUR, MINUTE, block_start, business_date
 from tillstream.operators.dedup import distinct_forever
+from tillstream.operators.event_time import with_cutoff
 from tillstream.operators.windows import Windows, window_totals
 from tillstream.plans.messages import (
     DIGEST,
@@ -43,8 +44,14 @@ def store_revenue_of_distinct(
     orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """`store_revenue` of orders that are already deduplicated. Its state is only the windows."""
-    valued = orders.select("order_ts", "store_id", *order_value())
-    return _revenue_windows(valued.withWatermark("order_ts", interval_text(delay)), windows)
+    return revenue_of_valued(orders.select("order_ts", "store_id", *order_value()), windows, delay)
+
+
+def revenue_of_valued(
+    orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
+) -> DataFrame:
+    """The same for distinct orders that have their `order_value` in place of items."""
+    return _revenue_windows(with_cutoff(orders, "order_ts", delay), windows)
 
 
 def _revenue_windows(orders: DataFrame, windows: Windows) -> DataFrame:
@@ -55,11 +62,9 @@ def _revenue_windows(orders: DataFrame, windows: Windows) -> DataFrame:
 
 def hourly_store_revenue(orders: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Each store's minutes rolled up into hours, with the revenue of the busiest minute."""
-    minutes = (
-        final_orders(orders, "store_id", *order_value(), delay=delay)
-        .groupBy("store_id", TUMBLING.of("order_ts").alias("minute"))
-        .agg(*sales_totals())
-    )
+    distinct = final_orders(orders, "store_id", *order_value(), delay=delay)
+    minute = TUMBLING.of(distinct, "order_ts").alias("minute")
+    minutes = distinct.groupBy("store_id", minute).agg(*sales_totals())
     totals = [
         sum_count("order_count").alias("order_count"),
         sum_money("revenue").alias("revenue"),

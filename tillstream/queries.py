@@ -29,6 +29,7 @@ from tillstream.plans.dimensions.audit import (
     stale_dimension_impact,
     unknown_dimension_keys,
 )
+from tillstream.plans.dimensions.backfill import enriched_lines_backfill
 from tillstream.plans.dimensions.enrichment import (
     enriched_lines_refreshed_stores,
     gold_enriched_order_lines,
@@ -44,6 +45,7 @@ from tillstream.plans.duplicates.removal import (
     orders_missing_from_silver,
     silver_orders_dedup,
 )
+from tillstream.plans.duplicates.trace import order_trace
 from tillstream.plans.ingest.avro_orders import avro_orders_ingest
 from tillstream.plans.ingest.bridge import bridge_topics_to_landing
 from tillstream.plans.ingest.bronze import (
@@ -52,7 +54,11 @@ from tillstream.plans.ingest.bronze import (
     direct_topic_bronze,
     landing_quarantine,
 )
-from tillstream.plans.ingest.catch_up import backlog_catch_up, topic_resume_from_commits
+from tillstream.plans.ingest.catch_up import (
+    backlog_catch_up,
+    takeover_starting_offsets,
+    topic_resume_from_commits,
+)
 from tillstream.plans.ingest.daily_load import daily_batch_load
 from tillstream.plans.ingest.drift import schema_drift_report
 from tillstream.plans.ingest.routes import direct_vs_bridge_comparison
@@ -83,7 +89,11 @@ from tillstream.plans.lateness.state_size import (
     window_state_size,
 )
 from tillstream.plans.medallion.chain import landing_to_gold
+from tillstream.plans.medallion.named_tables import named_tables_verification
+from tillstream.plans.medallion.outage import outage_catch_up_to_gold
 from tillstream.plans.medallion.scheduled import scheduled_ingest_runs, silver_order_lines
+from tillstream.plans.medallion.upkeep import table_compaction_retention
+from tillstream.plans.payments.correction import unpaid_list_correction
 from tillstream.plans.payments.early_alerts import early_unpaid_alerts
 from tillstream.plans.payments.failures import failed_payment_alerts, payment_failures_by_method
 from tillstream.plans.payments.history import (
@@ -215,6 +225,13 @@ QUERIES = {
         gold_store_revenue_sliding,
         store_revenue_hourly_rollup,
         live_store_revenue,
+        enriched_lines_backfill,
+        order_trace,
+        named_tables_verification,
+        outage_catch_up_to_gold,
+        table_compaction_retention,
+        unpaid_list_correction,
+        takeover_starting_offsets,
     )
 }
 

@@ -1,15 +1,16 @@
 """Landing folders: small, immutable JSON-lines files, one folder per topic."""
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from posixpath import dirname
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.schemas import LANDING_LINE, MESSAGE_TOPICS, TEXT, struct
@@ -89,13 +90,21 @@ class LandingArea:
         A file is read in one piece, which is what gives its lines their numbers. `max_files`
         bounds a micro-batch.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        return self._lines(reader, folder)
+
+    def read_lines(self) -> DataFrame:
+        """The lines of all files that have landed by now, in the same shape."""
+        folders = (self._lines(self.spark.read, folder) for folder in MESSAGE_TOPICS)
+        return reduce(DataFrame.unionByName, folders)
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         # Spark gives the name as part of a URI, where a plus sign is not a space.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return (
-            reader.text(f"{self.root}/{folder}", wholetext=True)
+            reader.text(f"{self.root}/{folder}", wholetext=True, recursiveFileLookup=True)
             .select(
                 file_name.alias("file_name"),
                 F.lit(folder).alias("folder"),

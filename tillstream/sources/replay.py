@@ -8,7 +8,8 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstream.operators.sizes import estimated_bytes
 from tillstream.storage.files import Files
@@ -22,26 +23,31 @@ _STORED_ROW_BYTES = 32
 _LEAST_ROWS_PER_FILE = 8000
 
 
-class Replay(Table):
-    """A table that grows by one delivery of `rows` for each step of iterating over it.
+class Deliveries(Table):
+    """A table that grows by one waiting delivery for each step of iterating over it.
 
-    `delivery` gives every row a whole number. One job, without a shuffle, copies the rows into a
-    folder per number; delivering is then the rename of a folder. A replay built again in the same
-    `folder` goes on where it stopped.
+    Delivering is the rename of a folder. Built again in the same `folder`, it goes on where it
+    stopped.
     """
 
     def __init__(
-        self, folder: str, rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
-        folder_columns = [_DELIVERY, *partition_by]
-        super().__init__(rows.sparkSession, f"{folder}/delivered", rows.schema, folder_columns)
-        self._files = Files(self.spark, folder)
+        super().__init__(spark, f"{folder}/delivered", schema, [_DELIVERY, *partition_by])
+        self._files = Files(spark, folder)
         self._files.make_folder(self.path)
         self._waiting = f"{folder}/waiting"
-        if not self._files.exists(self._waiting):
-            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(folder_columns)
-            with self._files.publishing(self._waiting) as draft:
-                writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(draft)
+
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
+        """Let `rows` wait as the delivery `number`, by default the next, unless that exists."""
+        known = self.delivered() + self.waiting()
+        if number is None:
+            number = max(known, default=-1) + 1
+        # The rows are computed even so: only then does a retried micro-batch save its state.
+        with self._files.temporary(self._waiting) as draft:
+            rows.select(*self.schema.names).write.parquet(draft)
+            if number not in known:
+                self._files.publish(draft, f"{self._waiting}/{_DELIVERY}={number}")
 
     def __iter__(self) -> Iterator[int]:
         return deliver_together(self)
@@ -61,6 +67,22 @@ class Replay(Table):
             self._files.move(f"{self._waiting}/{folder}", f"{self.path}/{folder}")
 
 
+class Replay(Deliveries):
+    """The deliveries of `rows`, each of which has the whole number `delivery`.
+
+    One job, without a shuffle, copies the rows into a folder per number.
+    """
+
+    def __init__(
+        self, folder: str, rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
+    ):
+        super().__init__(rows.sparkSession, folder, rows.schema, partition_by)
+        if not self._files.exists(self._waiting):
+            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY, *partition_by)
+            with self._files.publishing(self._waiting) as draft:
+                writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(draft)
+
+
 @contextmanager
 def temporary_replay(
     rows: DataFrame, delivery: Column, partition_by: Sequence[str] = ()
@@ -71,7 +93,7 @@ def temporary_replay(
         yield Replay(folder, rows, delivery, partition_by)
 
 
-def deliver_together(*replays: Replay) -> Iterator[int]:
+def deliver_together(*replays: Deliveries) -> Iterator[int]:
     """Advance several replays in step, yielding each number once it has been delivered.
 
     After a stop, the last delivery made is yielded again, since its pass may not have finished.

@@ -20,6 +20,7 @@ class Files:
         self._as_text = apache.commons.lang3.ArrayUtils.toString
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
+        self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of `path` with its scheme, which means the same on every machine."""
@@ -67,6 +68,12 @@ class Files:
         """Rename `draft` to `target`, unless an earlier attempt has already put one there."""
         if not self.exists(target):
             self.move(draft, target)
+            self._published.add(target)
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a folder only if this very object published it, or the folder that holds it."""
+        is_own = not self._published.isdisjoint((path, path.rpartition("/")[0]))
+        return is_own and self._system.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -87,10 +94,7 @@ class Files:
 
     @contextmanager
     def temporary(self, folder: str, prefix: str = "_draft-") -> Iterator[str]:
-        """Yield a new, unique path in `folder`, and remove what was put there on leaving.
-
-        This is the only way in which the library removes anything.
-        """
+        """Yield a new, unique path in `folder`, and remove what was put there on leaving."""
         path = f"{folder}/{prefix}{uuid4().hex}"
         try:
             yield path

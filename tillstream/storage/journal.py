@@ -1,6 +1,7 @@
 """A table of single small records, such as pass reports, written without a Spark job."""
 
 import json
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,16 @@ from pyspark.sql.types import StructType
 
 from tillstream.storage.workspace import Workspace
 
-_PREFIX = "entry-"
+_ENTRY = "entry-"
+_PAGE = "page-"
+_ENTRIES_PER_PAGE = 1000
 
 
 class Journal:
-    """Numbered, write-once JSON records that can also be read as a DataFrame."""
+    """Numbered, write-once JSON records that can also be read as a DataFrame.
+
+    They lie in folders of a thousand, so finding the last one does not list them all.
+    """
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType):
         self._workspace = workspace
@@ -21,7 +27,7 @@ class Journal:
 
     def next_number(self) -> int:
         """The number that follows the last entry's; 0 for an empty journal."""
-        return max(self._numbers(), default=-1) + 1
+        return next(self._numbers_downwards(), -1) + 1
 
     def write(self, record: dict, number: int | None = None) -> None:
         """Add `record` under `number`, by default the next. An existing entry stays."""
@@ -32,17 +38,20 @@ class Journal:
 
     def latest(self, before: int | None = None) -> dict | None:
         """The last record, or the last one numbered below `before`."""
-        numbers = [number for number in self._numbers() if before is None or number < before]
-        if not numbers:
-            return None
-        return json.loads(self._workspace.files.read_text(self._entry(numbers[-1])))
+        for number in self._numbers_downwards():
+            if before is None or number < before:
+                return json.loads(self._workspace.files.read_text(self._entry(number)))
+        return None
 
     def read(self) -> DataFrame:
         """All records."""
-        return self._workspace.spark.read.schema(self._schema).json(self.path)
+        reader = self._workspace.spark.read.schema(self._schema)
+        return reader.json(self.path, recursiveFileLookup=True)
 
-    def _numbers(self) -> list[int]:
-        return self._workspace.files.numbers(self.path, _PREFIX)
+    def _numbers_downwards(self) -> Iterator[int]:
+        files = self._workspace.files
+        for page in reversed(files.numbers(self.path, _PAGE)):
+            yield from reversed(files.numbers(f"{self.path}/{_PAGE}{page}", _ENTRY))
 
     def _entry(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"
+        return f"{self.path}/{_PAGE}{number // _ENTRIES_PER_PAGE}/{_ENTRY}{number}"

@@ -7,17 +7,28 @@ kinds of batch table differ only in how they read those folders.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tillstream.schemas import LONG, struct
+from tillstream.schemas import LONG, TEXT, struct
 from tillstream.storage.files import Files
+from tillstream.storage.journal import Journal
 from tillstream.storage.workspace import Workspace
 
 BATCH = "batch"
 
+_MERGES = struct(parts=ArrayType(struct(part=TEXT, last_batch=LONG, folder=TEXT)))
+
+
+class MergedPart(NamedTuple):
+    """The rows of a part up to `last_batch` are now in `folder`; without one, they have expired."""
+
+    last_batch: int
+    folder: str | None
+
 
 class Table:
     """Parquet data with a declared schema, readable as a whole or as a stream of new files.
@@ -57,7 +68,13 @@ class Table:
 
 
 class BatchTable(Table):
-    """An append-only table: the rows of all its batches. It has one writer at a time."""
+    """An append-only table: the rows of all its batches. It has one writer at a time.
+
+    After maintenance, readers get the older rows from compacted files. A stream follows only the
+    batches themselves, so it has to be started before their files are freed.
+    """
+
+    keeps_versions = False
 
     def __init__(
         self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -66,19 +83,32 @@ class BatchTable(Table):
         super().__init__(workspace.spark, path, schema, [BATCH, *partition_by])
         self.files = workspace.files
         self.partition_by = list(partition_by)
+        self._merges = Journal(workspace, f"merges/{name}", _MERGES)
 
     def batch_ids(self) -> list[int]:
         """The numbers of the batches written so far, ascending."""
         return self.files.numbers(self.path, f"{BATCH}=")
 
+    def next_batch_id(self) -> int:
+        """The number after that of the last batch; 0 for a new table."""
+        return max(self.batch_ids(), default=-1) + 1
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish `rows` as the batch `batch_id`, by default the next. An existing batch stays."""
         if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
+            batch_id = self.next_batch_id()
         # A retried batch is computed all the same: only then does its stream save its state.
         with self.files.publishing(self.batch_path(batch_id)) as draft:
             rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(draft)
 
+    def write_many(self, rows: DataFrame, batch_id: Column) -> None:
+        """Publish a batch for each value of `batch_id`, in one job. Existing batches stay."""
+        numbered = rows.select(*self.schema.names, batch_id.alias(BATCH))
+        with self.files.temporary(self.path) as draft:
+            numbered.write.partitionBy(BATCH, *self.partition_by).parquet(draft)
+            for number in self.files.numbers(draft, f"{BATCH}="):
+                self.files.publish(f"{draft}/{BATCH}={number}", self.batch_path(number))
+
     def history(self, before: int | None = None) -> DataFrame:
         """Every row written, with its `batch`; with `before`, only those of earlier batches."""
         rows = self._scan().select(*self.schema.names, BATCH)
@@ -88,44 +118,113 @@ class BatchTable(Table):
         """The table now or, for a batch that may be a retry, as it was `before` that batch."""
         return self.history(before).drop(BATCH)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, without listing the files of the others."""
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of some batches, as a rule without listing the files of the others."""
+        if any(min(batch_ids) <= part.last_batch for part in self.merged_parts().values()):
+            return self.history().where(F.col(BATCH).isin(*batch_ids)).drop(BATCH)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(self.batch_path(batch_id)).select(*self.schema.names)
+        return reader.parquet(*map(self.batch_path, batch_ids)).select(*self.schema.names)
 
     def batch_path(self, batch_id: int) -> str:
         """The folder of a batch."""
         return f"{self.path}/{BATCH}={batch_id}"
 
+    def part(self) -> Column:
+        """The unit of maintenance that a row is in: its date as text, or `""` if it has none."""
+        return F.concat_ws("", *self.partition_by[:1])
+
+    def merged_parts(self) -> dict[str, MergedPart]:
+        """The parts that have been compacted or have expired."""
+        entries = (self._merges.latest() or {"parts": []})["parts"]
+        return {entry.pop("part"): MergedPart(**entry) for entry in entries}
+
+    def replace_part(self, part: str, merged: MergedPart) -> None:
+        """Switch all later readers of a part over to its merged form, in one step."""
+        parts = self.merged_parts() | {part: merged}
+        self._merges.write({"parts": [{"part": key} | parts[key]._asdict() for key in parts]})
+
+    def retired_folders(self) -> list[str]:
+        """The folders that no new reader uses. The last batch's own stays, as a mark."""
+        parts, batches = self.merged_parts(), self.batch_ids()
+        in_use = {part.folder for part in parts.values()}
+        folders = [f"_merged/{name}" for name in self.files.names(f"{self.path}/_merged")]
+        retired = [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+        for number in batches if self.partition_by else batches[:-1]:
+            batch = self.batch_path(number)
+            for name in self.files.names(batch) if self.partition_by else [""]:
+                part = parts.get(name.partition("=")[2])
+                if part and number <= part.last_batch:
+                    retired.append(f"{batch}/{name}".rstrip("/"))
+        return retired
+
+    def without_superseded(self, history: DataFrame) -> DataFrame:
+        """The rows of some `history` that a reader at its end would still see."""
+        return history
+
+    def _scan(self) -> DataFrame:
+        parts, rows = self.merged_parts(), super()._scan()
+        if parts:
+            ends = F.array(*(F.lit(part.last_batch).cast(LONG) for part in parts.values()))
+            replaced = F.col(BATCH) <= F.map_from_arrays(F.lit(list(parts)), ends)[self.part()]
+            rows = rows.where(~F.coalesce(replaced, F.lit(False)))
+        if folders := [f"{self.path}/{part.folder}" for part in parts.values() if part.folder]:
+            rows = rows.unionByName(self.spark.read.schema(self._stored_schema).parquet(*folders))
+        return rows
+
 
 class SnapshotTable(BatchTable):
     """A table that each batch replaces. Readers keep the version they started with."""
 
+    keeps_versions = True
+
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one `before` a batch; empty if there is none."""
         versions = [number for number in self.batch_ids() if before is None or number < before]
-        return self.read_batch(versions[-1]) if versions else super().read().limit(0)
+        if versions:
+            return self.read_batch(versions[-1])
+        # Maintenance keeps one earlier version, whose own folder may have been freed.
+        return super().read(before) if self.merged_parts() else super().read().limit(0)
+
+    def without_superseded(self, history: DataFrame) -> DataFrame:
+        return history.where(F.col(BATCH) == history.agg(F.max(BATCH)).first()[0])
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key. A batch holds only the rows that it inserts or updates."""
 
+    keeps_versions = True
+
     def __init__(self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str]):
         super().__init__(workspace, name, schema)
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest row of each key. A filter on the keys reaches the files."""
-        values = [name for name in self.schema.names if name not in self.keys]
+        return self.without_superseded(self.history(before)).drop(BATCH)
+
+    def without_superseded(self, history: DataFrame) -> DataFrame:
+        values = [name for name in history.columns if name not in self.keys]
         return (
-            self.history(before)
-            .groupBy(*self.keys)
+            history.groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
             .select(*self.keys, "latest.*")
-            .select(*self.schema.names)
+            .select(*history.columns)
         )
 
 
+def open_table(workspace: Workspace, name: str, keys: Sequence[str] = ()) -> Table:
+    """A table that some job has written, with the columns of its files. `keys` make it keyed."""
+    spark, files, path = workspace.spark, workspace.files, workspace.path("tables", name)
+    if not (batches := files.numbers(path, f"{BATCH}=")):
+        return Table(spark, path, spark.read.parquet(path).schema)
+    schema = spark.read.parquet(path).drop(BATCH).schema
+    if keys:
+        return KeyedTable(workspace, name, schema, keys)
+    entries = (entry for number in batches for entry in files.names(f"{path}/{BATCH}={number}"))
+    column, is_partitioned, _ = next(entries, "").partition("=")
+    return BatchTable(workspace, name, schema, [column] if is_partitioned else [])
+
+
 def write_split(
     rows: DataFrame, divert: Column, main: BatchTable, side: BatchTable, batch_id: int
 ) -> None:

@@ -14,16 +14,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
-from tillstream.functions.times import block_no, interval_text, micros
+from tillstream.functions.times import block_no, micros
+from tillstream.operators.event_time import shifted_back, with_cutoff
 from tillstream.schemas import LONG, struct
 
 # The state function travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BURST = struct(reached_at=LONG, events=LONG, began_at=LONG)
-_STATE = struct(fired=BooleanType(), instants=ArrayType(LONG), events=ArrayType(LONG))
+_BURST = struct(reached_at=LONG, events=LONG, began_at=LONG, revision=LONG)
+_STATE = struct(reports=LONG, instants=ArrayType(LONG), events=ArrayType(LONG))
 
 
 @dataclass(frozen=True)
@@ -69,23 +70,33 @@ class Burst:
     def first_per_key(self, instants: DataFrame, delay: timedelta) -> DataFrame:
         """From a stream of `leading_instants`: `key`, `reached_at`, `events` and `began_at`.
 
-        A key's state holds the instants that could still count, and goes when none can. Of a key
-        that has fired, only that fact is kept.
+        A burst is reported at once, with `revision` 0. Until the cutoff passes it, a timely event
+        can still move it forward, and it is then reported again with the next revision. A key's
+        state holds the instants that could still count. Of a key whose burst is final, only that
+        fact is kept.
         """
         found = struct(struct(key=instants.schema[self.key].dataType), _BURST)
         tracker = _Tracker(self.threshold, micros(self.span))
+        bounded = with_cutoff(instants, self.event_time, delay)
+        # Spark wants to see the bounded column, but pandas could not hold its values.
+        blank = F.when(F.isnull(self.event_time), F.col(self.event_time))
         return (
-            instants.withWatermark(self.event_time, interval_text(delay))
-            .withColumn("instant", F.unix_micros(self.event_time))
+            bounded.select(
+                self.key,
+                "events",
+                F.unix_micros(self.event_time).alias("instant"),
+                blank.alias(self.event_time, metadata=bounded.schema[self.event_time].metadata),
+            )
             .groupBy(self.key)
             .applyInPandasWithState(
                 tracker.update, found, _STATE, "append", GroupStateTimeout.EventTimeTimeout
             )
             .select(
                 F.col("key").alias(self.key),
-                F.timestamp_micros("reached_at").alias("reached_at"),
+                shifted_back(F.timestamp_micros("reached_at")).alias("reached_at"),
                 "events",
-                F.timestamp_micros("began_at").alias("began_at"),
+                shifted_back(F.timestamp_micros("began_at")).alias("began_at"),
+                "revision",
             )
         )
 
@@ -100,25 +111,30 @@ class _Tracker:
     def update(
         self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
+        reports, instants, events = state.get if state.exists else (0, [], [])
         if state.hasTimedOut:
-            state.remove()
+            if reports:
+                state.update((reports, [], []))
+            else:
+                state.remove()
             return
-        fired, instants, events = state.get if state.exists else (False, [], [])
         counts = Counter(dict(zip(instants, events, strict=True)))
+        reported = self._first_burst(sorted(counts.items()))
         for chunk in chunks:
             for instant, count in zip(chunk["instant"], chunk["events"], strict=True):
                 counts[instant] += count
-        if fired:
+        if reports and not reported:
             return
 
-        if burst := self._first_burst(sorted(counts.items())):
-            state.update((True, [], []))
-            yield pd.DataFrame([(*key, *burst)], columns=["key", *_BURST.names])
-            return
         cutoff_ms = state.getCurrentWatermarkMs()
-        recent = [instant for instant in counts if instant + self.span >= cutoff_ms * 1000]
-        state.update((False, recent, [counts[instant] for instant in recent]))
-        state.setTimeoutTimestamp(max((max(counts) + self.span) // 1000, cutoff_ms) + 1)
+        burst = self._first_burst(sorted(counts.items()))
+        if burst != reported:
+            yield pd.DataFrame([(*key, *burst, reports)], columns=["key", *_BURST.names])
+            reports += 1
+        needed_until = burst[0] if burst else max(counts) + self.span
+        recent = [at for at in counts if cutoff_ms * 1000 - self.span <= at <= needed_until]
+        state.update((reports, recent, [counts[instant] for instant in recent]))
+        state.setTimeoutTimestamp(max(needed_until // 1000, cutoff_ms) + 1)
 
     def _first_burst(self, counts: list[tuple[int, int]]) -> tuple[int, int, int] | None:
         oldest, in_span = 0, 0

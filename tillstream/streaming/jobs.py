@@ -7,21 +7,25 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.times import interval_text
+from tillstream.operators.event_time import real_cutoff_ms, with_real_times
+from tillstream.schemas import struct
 from tillstream.storage.journal import Journal
 from tillstream.storage.tables import BatchTable, KeyedTable, SnapshotTable, Table, write_split
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.reports import PASS_REPORT, PassReport
-from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, applied
+from tillstream.streaming.reports import PASS_REPORT, PassReport, with_cutoff_time
+from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, in_own_session
 
 logger = logging.getLogger(__name__)
 
 _REPORTS = "pass_reports"
+_POLL_SECONDS = 1
 
 
 class StreamJob(ABC):
@@ -36,18 +40,18 @@ class StreamJob(ABC):
     def __init__(self, workspace: Workspace, name: str, rows: DataFrame):
         self.workspace = workspace
         self.name = name
-        self.rows = rows
+        self.rows = with_real_times(rows)
         self.reports = Journal(workspace, f"{_REPORTS}/{name}", PASS_REPORT)
+        self._checkpoint = workspace.path("checkpoints", name)
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process all that has arrived, stop, and keep a report labelled with `delivery`."""
         query = self._start(availableNow=True)
         try:
-            query.awaitTermination()
+            ran = _follow_to_end(query)
         finally:
             query.stop()
-        progress = [json.loads(update.json) for update in query.recentProgress]
-        report = self.last_report().followed_by(progress, delivery)
+        report = self.last_report().followed_by(ran, self.cutoff_ms(), delivery)
         self.reports.write(asdict(report), report.pass_no)
         logger.info("%s", report)
         return report
@@ -61,18 +65,28 @@ class StreamJob(ABC):
         record = self.reports.latest()
         return PassReport.from_record(record) if record else PassReport(self.name)
 
+    def cutoff_ms(self) -> int | None:
+        """The cutoff that the next micro-batch will meet, from the checkpoint's commit log."""
+        files, commits = self.workspace.files, f"{self._checkpoint}/commits"
+        if not (committed := files.numbers(commits, "")):
+            return None
+        _, entry = files.read_text(f"{commits}/{committed[-1]}").split("\n", 1)
+        return real_cutoff_ms(json.loads(entry)["nextBatchWatermarkMs"])
+
     @abstractmethod
     def open_sink(self, writer: DataStreamWriter) -> StreamingQuery:
         """Point `writer` at the job's sink and start it."""
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return in_own_session(self.rows, self.workspace.stream_settings | REQUIRED_SETTINGS)
+
     def _start(self, **trigger) -> StreamingQuery:
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.workspace.path("checkpoints", self.name))
+        return self.open_sink(
+            self._stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
-        with applied(self.rows.sparkSession, self.workspace.stream_settings | REQUIRED_SETTINGS):
-            return self.open_sink(writer)
 
 
 class AppendJob(StreamJob):
@@ -87,25 +101,34 @@ class AppendJob(StreamJob):
 
 
 class CatalogJob(StreamJob):
-    """Appends a stream to the catalog table that has the job's name, in any table format."""
+    """Appends a stream to the catalog table that has the job's name, in any table format.
+
+    If the catalog lacks the table, it is created over a folder of the workspace.
+    """
 
     def __init__(
         self, workspace: Workspace, name: str, rows: DataFrame, table_format: str = "parquet"
     ):
         super().__init__(workspace, name, rows)
         self.table_format = table_format
+        if not workspace.spark.catalog.tableExists(name):
+            columns = struct(**{field.name: field.dataType for field in rows.schema})
+            workspace.spark.catalog.createTable(
+                name, workspace.folder("tables", name), table_format, columns
+            )
+
+    def stream(self) -> DataFrame:
+        """The table's rows as a stream, for the next layer."""
+        return self.workspace.spark.readStream.table(self.name)
 
     def open_sink(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.format(self.table_format).toTable(self.name)
 
-
-class ViewJob(StreamJob):
-    """Shows a small aggregate as an in-memory view of the job's name, for notebooks."""
-
-    output_mode = "complete"
-
-    def open_sink(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.format("memory").queryName(self.name).start()
+    def run_pass(self, delivery: int | None = None) -> PassReport:
+        report = super().run_pass(delivery)
+        # A session that has read the table before would go on with its old list of files.
+        self.workspace.spark.catalog.refreshTable(self.name)
+        return report
 
 
 class BatchwiseJob(StreamJob):
@@ -124,6 +147,23 @@ class BatchwiseJob(StreamJob):
         return writer.foreachBatch(write).start()
 
 
+class CallbackJob(BatchwiseJob):
+    """Hands each micro-batch and its number to a function."""
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        rows: DataFrame,
+        callback: Callable[[DataFrame, int], None],
+    ):
+        super().__init__(workspace, name, rows)
+        self._callback = callback
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._callback(batch, batch_id)
+
+
 class TransformJob(BatchwiseJob):
     """Appends `transform` of each micro-batch to a table, for steps that streams do not allow."""
 
@@ -136,7 +176,7 @@ class TransformJob(BatchwiseJob):
     ):
         super().__init__(workspace, name, rows)
         self.transform = transform
-        self.table = BatchTable(workspace, name, transform(rows).schema)
+        self.table = BatchTable(workspace, name, transform(self.rows).schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(self.transform(batch), batch_id)
@@ -168,6 +208,26 @@ class SnapshotJob(BatchwiseJob):
         self.table.write(batch, batch_id)
 
 
+class ViewJob(SnapshotJob):
+    """Also shows a small aggregate, after each pass, as an in-memory view of the job's name.
+
+    Unlike Spark's memory sink, it refuses a result that could swamp the application, and its view
+    is filled again after a restart.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, rows: DataFrame, max_rows: int = 10_000):
+        super().__init__(workspace, name, rows)
+        self.max_rows = max_rows
+
+    def run_pass(self, delivery: int | None = None) -> PassReport:
+        report = super().run_pass(delivery)
+        result = self.table.read().limit(self.max_rows + 1).toArrow()
+        if result.num_rows > self.max_rows:
+            raise ValueError(f"{self.name} has over {self.max_rows} rows: read its table instead")
+        self.workspace.spark.createDataFrame(result).createOrReplaceTempView(self.name)
+        return report
+
+
 class QuarantineJob(BatchwiseJob):
     """Splits a stream by its `reason` column, decoding each row only once.
 
@@ -196,7 +256,23 @@ class QuarantineJob(BatchwiseJob):
 def all_pass_reports(workspace: Workspace) -> DataFrame:
     """The reports of every pass of every job in a workspace."""
     reader = workspace.spark.read.schema(PASS_REPORT).option("recursiveFileLookup", True)
-    return reader.json(Journal(workspace, _REPORTS, PASS_REPORT).path)
+    return with_cutoff_time(reader.json(Journal(workspace, _REPORTS, PASS_REPORT).path))
+
+
+def _follow_to_end(query: StreamingQuery) -> list[dict]:
+    """The progress update of every micro-batch, collected while Spark still remembers it."""
+    ran, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for recent in reversed(query._jsq.recentProgress()):
+            update = json.loads(recent.json())
+            if "addBatch" in update["durationMs"]:
+                if update["batchId"] in ran:
+                    break
+                ran[update["batchId"]] = update
+    if ran and len(ran) <= max(ran) - min(ran):
+        raise RuntimeError("the pass has finished, but some of its progress updates were lost")
+    return [ran[batch_id] for batch_id in sorted(ran)]
 
 
 @contextmanager

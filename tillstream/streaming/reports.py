@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillstream.schemas import INSTANT, LONG, TEXT, struct
+from tillstream.schemas import LONG, TEXT, struct
 
 PASS_REPORT = struct(
     job=TEXT,
     pass_no=LONG,
     delivery=LONG,
     rows_in=LONG,
-    cutoff=INSTANT,
+    cutoff_ms=LONG,
     late_drops=LONG,
     state_rows=LONG,
     state_bytes=LONG,
@@ -26,8 +29,6 @@ PASS_REPORT = struct(
     ),
 )
 
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -55,7 +56,8 @@ class OperatorReport:
 class PassReport:
     """The figures of a whole pass.
 
-    `cutoff` is the lateness cutoff after the pass. `late_drops` is Spark's own counter. It is
+    `cutoff_ms` is the lateness cutoff after the pass, in epoch milliseconds: one wild event time
+    can carry it past the last year that Python knows. `late_drops` is Spark's own counter. It is
     taken after copies have been combined, so it proves that rows were dropped but may count
     fewer of them.
     """
@@ -64,7 +66,7 @@ class PassReport:
     pass_no: int = -1
     delivery: int | None = None
     rows_in: int = 0
-    cutoff: datetime | None = None
+    cutoff_ms: int | None = None
     late_drops: int = 0
     state_rows: int = 0
     state_bytes: int = 0
@@ -76,19 +78,26 @@ class PassReport:
     def from_record(cls, record: dict) -> "PassReport":
         """The report that was saved as `record`."""
         nested = {
-            "cutoff": record["cutoff"] and datetime.fromisoformat(record["cutoff"]),
             "batches": tuple(BatchReport(**batch) for batch in record["batches"]),
             "operators": tuple(OperatorReport(**operator) for operator in record["operators"]),
         }
         return cls(**(record | nested))
 
-    def followed_by(self, progress: Sequence[dict], delivery: int | None) -> "PassReport":
-        """The report of the next pass, from Spark's progress updates for it.
+    @property
+    def cutoff(self) -> datetime | None:
+        """The cutoff as a time, for the years 1 to 9999."""
+        if self.cutoff_ms is None:
+            return None
+        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=self.cutoff_ms)
+
+    def followed_by(
+        self, ran: Sequence[dict], cutoff_ms: int | None, delivery: int | None
+    ) -> "PassReport":
+        """The report of the next pass, from Spark's progress update for each of its batches.
 
         The last update alone would mislead: it is usually that of a batch without input. A pass
-        that found nothing to do keeps this report's cutoff and state.
+        that found nothing to do keeps this report's state.
         """
-        ran = [update for update in progress if "addBatch" in update["durationMs"]]
         if ran:
             by_operator = zip(*(update["stateOperators"] for update in ran), strict=True)
             operators = tuple(_operator_report(updates) for updates in by_operator)
@@ -101,7 +110,7 @@ class PassReport:
             pass_no=self.pass_no + 1,
             delivery=delivery,
             rows_in=sum(update["numInputRows"] for update in ran),
-            cutoff=_cutoff(ran[-1]) if ran else self.cutoff,
+            cutoff_ms=cutoff_ms,
             late_drops=sum(operator.late_drops for operator in operators),
             state_rows=sum(operator.rows for operator in operators),
             state_bytes=sum(operator.bytes for operator in operators),
@@ -111,12 +120,19 @@ class PassReport:
         )
 
     def __str__(self) -> str:
+        cutoff = "none" if self.cutoff_ms is None else f"{np.datetime64(self.cutoff_ms, 'ms')}Z"
         return (
-            f"{self.job} pass {self.pass_no}: {self.rows_in} rows read, cutoff {self.cutoff}, "
+            f"{self.job} pass {self.pass_no}: {self.rows_in} rows read, cutoff {cutoff}, "
             f"{self.late_drops} late drops, {self.state_rows} state rows"
         )
 
 
+def with_cutoff_time(reports: DataFrame) -> DataFrame:
+    """Saved reports with the timestamp `cutoff` in place of `cutoff_ms`."""
+    as_time = reports.withColumn("cutoff_ms", F.timestamp_millis("cutoff_ms"))
+    return as_time.withColumnRenamed("cutoff_ms", "cutoff")
+
+
 def _batch_report(update: dict) -> BatchReport:
     return BatchReport(
         batch_id=update["batchId"],
@@ -135,13 +151,3 @@ def _operator_report(updates: Sequence[dict]) -> OperatorReport:
         removed=sum(update["numRowsRemoved"] for update in updates),
         late_drops=sum(update["numRowsDroppedByWatermark"] for update in updates),
     )
-
-
-def _cutoff(update: dict) -> datetime | None:
-    text = update.get("eventTime", {}).get("watermark")
-    if not text:
-        return None
-    # One wild event time can carry the cutoff past the last year that Python knows.
-    cutoff = _END_OF_TIME if text.startswith("+") else datetime.fromisoformat(text)
-    # Spark reports the epoch until the stream has seen an event.
-    return cutoff if cutoff.timestamp() > 0 else None

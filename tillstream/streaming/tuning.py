@@ -1,15 +1,16 @@
-"""Spark settings for single streams, applied without changing the caller's session."""
+"""Spark settings for single streams, which run in a session of their own."""
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import SHUFFLE_PARTITIONS
 
+# The partitions of a stream's state, if they are to differ from those of other shuffles.
+STATE_PARTITIONS = "spark.tillstream.statePartitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
 
 # What every stream of this library relies on.
@@ -18,8 +19,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # A join has to wait for the slower of its two streams.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # A pass report adds up all micro-batches of the pass.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+    # A running pass collects its progress updates every second; they must last that long.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000",
     # A name repeated inside a message is no reason to reject it.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The default, INT96, has no statistics by which a time filter could skip files.
@@ -33,67 +34,45 @@ BATCH_WRITE_SETTINGS = {
 }
 
 # Keeps state on the executors' disks instead of their heaps, and uploads only its changes.
-LARGE_STATE_SETTINGS = {
-    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
+STATE_ON_DISK = {
+    STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_MIB = 2**20
-_LEAST_PARTITION_BYTES = 1 * _MIB
-_MOST_PARTITION_BYTES = 128 * _MIB
-_MOST_PARTITIONS = 32768
-_HEAP_STATE_INPUT_PER_CORE = 32 * _MIB
+_LEAST_PARTITION_BYTES = 2**20
+_MOST_PARTITION_BYTES = 128 * 2**20
+
 
-_session_lock = threading.Lock()
+def settings_for_live_input(spark: SparkSession, root: str) -> dict[str, str]:
+    """Settings for streams under `root`. Whatever the session sets itself is left as it is."""
+    defaults = dict(STATE_ON_DISK)
+    if root.startswith("file:"):
+        # On a mounted disk, the default manager starts helper processes for every rename.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults[_CHECKPOINT_FILES] = manager
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if partitions := spark.conf.get(STATE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS, None)):
+        settings[SHUFFLE_PARTITIONS] = partitions
+    return settings
 
 
 def settings_for_input(spark: SparkSession, input_bytes: int, root: str) -> dict[str, str]:
-    """Settings for streams under `root` that will read `input_bytes` of Parquet in all.
+    """The same settings for streams that will read `input_bytes` of Parquet in all.
 
-    Adaptive execution does not resize a stateful shuffle, and each state partition writes files
-    in every micro-batch, so their number has to be chosen from the input before the first pass.
+    Adaptive execution does not resize a stateful shuffle. So if the session names no number of
+    partitions, it is taken from the input before the first pass.
     """
-    with _session_lock:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    worthwhile = min(input_bytes // _LEAST_PARTITION_BYTES, usual)
-    needed = min(input_bytes // _MOST_PARTITION_BYTES, _MOST_PARTITIONS)
-    settings = _checkpoint_settings(spark, root)
-    settings[SHUFFLE_PARTITIONS] = str(max(2, worthwhile, needed))
-    if input_bytes > spark.sparkContext.defaultParallelism * _HEAP_STATE_INPUT_PER_CORE:
-        settings |= _unless_chosen(spark, LARGE_STATE_SETTINGS)
-    return settings
-
-
-def settings_for_live_input(spark: SparkSession, root: str) -> dict[str, str]:
-    """Settings for streams under `root` whose input has no end, and whose state may be large."""
-    return _checkpoint_settings(spark, root) | _unless_chosen(spark, LARGE_STATE_SETTINGS)
-
-
-def _checkpoint_settings(spark: SparkSession, root: str) -> dict[str, str]:
-    if not root.startswith("file:"):
-        return {}
-    # On a mounted disk, the default manager starts helper processes for every rename.
-    manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    return _unless_chosen(spark, {_CHECKPOINT_FILES: manager})
-
-
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    with _session_lock:
-        return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-@contextmanager
-def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set `settings` for the block. A stream started inside it keeps its own copy of them."""
-    with _session_lock:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    busy = min(input_bytes // _LEAST_PARTITION_BYTES, spark.sparkContext.defaultParallelism)
+    partitions = max(2, busy, input_bytes // _MOST_PARTITION_BYTES)
+    return {SHUFFLE_PARTITIONS: str(partitions)} | settings_for_live_input(spark, root)
+
+
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan in a copy of its session that has `settings`. The original never sees them."""
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    conf = session.conf()
+    for key, value in settings.items():
+        conf.set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, rows._jdf.logicalPlan()), spark)
