@@ -5,11 +5,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, no_documents, odd_documents, prose, texts
-from tillstream.llm import set_links
+from tillstream.llm import file_lookup, set_links
 from tillstream.llm.minhash import MinHashScheme, table_keys
 from tillstream.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tillstream.storage.workspace import materialize
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -113,5 +115,27 @@ def test_near_copies_under_one_id_leave_one_row(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1}
 
 
+def test_the_texts_of_a_stored_corpus_are_dropped_without_a_shuffle(spark, no_broadcast):
+    docs = materialize(texts(spark, [f"{prose(n % 9, 60)} {n}" for n in range(30)]).repartition(4))
+    kept = drop_near_duplicates(docs.where("doc_id > 0"))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(1, 10)]
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("most_per_file", [1000, 1])
+def test_findings_reach_their_rows_by_file_or_by_a_join(spark, monkeypatch, most_per_file):
+    monkeypatch.setattr(file_lookup, "_MOST_PER_FILE", most_per_file)
+    monkeypatch.setattr(file_lookup, "_ROWS_PER_FOLDER", 3)
+    stored = materialize(spark.range(0, 120, 1, 12))
+    key = F.col("id").cast("string").cast("binary").alias("key")
+    rows = stored.select("id", file_lookup.origin_of(stored), key)
+    findings = materialize(rows.where("id % 3 = 0 AND id < 60").withColumnRenamed("id", "finding"))
+
+    assert rows.select("origin").distinct().count() == 12
+    assert bag(file_lookup.with_finding(rows, findings).select("id", "finding")) == Counter(
+        (n, n if n % 3 == 0 and n < 60 else None) for n in range(120)
+    )
+
+
 def test_no_rows_leave_no_rows(spark):
     assert drop_near_duplicates(no_documents(spark)).collect() == []

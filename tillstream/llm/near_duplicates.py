@@ -1,9 +1,10 @@
 """Groups documents whose word shingles are nearly the same, by MinHash with tensored banding.
 
 1. Equal texts become one node, so a text counts once however often it was copied.
-2. Nodes that share a table key are candidates. Each bucket follows its least node, and each node
-   is compared, on the full sets, with the one it follows in most tables: one pair per node.
-3. That settles every bucket whose members are now in one component. The members of the others
+2. Nodes that share a table key are candidates, and only their texts are read a second time.
+3. The two nodes of a bucket of two are compared on their full sets. In a larger bucket, all follow
+   the least node, and each is compared only with the node that it follows in most tables.
+4. That settles every bucket whose members are now in one component. The members of the others
    go through an exact search, so no candidate is dropped and no bucket is expanded into pairs.
 
 A link is never wrong, and is missed only as rarely as `MinHashScheme.miss_probability` says.
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import text_function
+from tillstream.llm.file_lookup import origin_of, with_finding
 from tillstream.llm.minhash import MinHashScheme, table_keys
 from tillstream.llm.set_links import complete_components, confirm_links, roots_of, with_root
 from tillstream.operators.joins import lookup_join
@@ -20,6 +22,8 @@ from tillstream.storage.workspace import materialize
 
 SIMILAR_PERCENT = 75
 
+_DROP, _KEEP_ONE = 0, 1
+
 
 def find_near_duplicates(
     docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), percent: int = SIMILAR_PERCENT
@@ -29,9 +33,9 @@ def find_near_duplicates(
     Two texts are linked if they share at least `percent` of the union of their shingles. The
     component's id is the smallest `doc_id` that links reach, and rows with that id are kept.
 
-    A null or wordless text is linked with nothing. Each row is a document of its own, so repeated
-    rows all get the same result. A null id is kept only where no other id is reachable. Other
-    columns are ignored. No rows give no rows.
+    A null or wordless text is linked with nothing, and a long one counts whole. Each row is a
+    document of its own, so repeated rows all get the same result. A null id is kept only where no
+    other id is reachable. Other columns are ignored. No rows give no rows.
     """
     sketches = _sketch(docs, scheme)
     groups = _duplicate_groups(docs, sketches, scheme, percent)
@@ -53,14 +57,22 @@ def drop_near_duplicates(
     """
     sketches = _sketch(docs, scheme)
     groups = _duplicate_groups(docs, sketches, scheme, percent)
-    keyed = docs.select(F.struct("*").alias("document"), _digest())
-    marked = lookup_join(keyed, groups, ["digest"], keys_like=sketches)
-    first = F.col("is_first_text") & F.col("document.doc_id").eqNullSafe(F.col("component_id"))
-    kept = marked.where(F.isnull("is_first_text") | (first & ~F.col("repeats"))).select("document")
-    if not groups.where(F.col("is_first_text") & F.col("repeats")).isEmpty():
+    is_first = F.col("is_first_text") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdict = F.when(is_first, _KEEP_ONE).otherwise(_DROP).cast("long").alias("finding")
+    key = F.concat("digest", F.concat_ws("", "doc_id").cast("binary")).alias("key")
+    verdicts = materialize(
+        lookup_join(sketches.drop("collections"), groups, ["digest"], "inner")
+        .where(~is_first | F.col("repeats"))
+        .select("origin", key, verdict)
+        .distinct()
+    )
+    rows = docs.select(F.struct("*").alias("document"), origin_of(docs), _digest(), "doc_id")
+    judged = with_finding(rows.select("document", "origin", key), verdicts)
+    kept = judged.where(F.isnull("finding")).select("document")
+    repeated = F.col("finding") == _KEEP_ONE
+    if not verdicts.where(repeated).isEmpty():
         one_copy = F.min_by("document", F.to_json("document")).alias("document")
-        repeated = marked.where(first & F.col("repeats")).groupBy("digest").agg(one_copy)
-        kept = kept.union(repeated.select("document"))
+        kept = kept.union(judged.where(repeated).groupBy("key").agg(one_copy).drop("key"))
     return kept.select("document.*")
 
 
@@ -70,8 +82,8 @@ def _digest() -> Column:
 
 def _sketch(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     sketch = text_function("n_shingles long, collections array<long>", scheme.sketch)
-    sketched = docs.select("doc_id", _digest(), sketch("text").alias("sketch"))
-    return materialize(sketched.select("doc_id", "digest", "sketch.*"))
+    sketched = docs.select("doc_id", origin_of(docs), _digest(), sketch("text").alias("sketch"))
+    return materialize(sketched.select("doc_id", "origin", "digest", "sketch.*"))
 
 
 def _duplicate_groups(
@@ -85,44 +97,51 @@ def _duplicate_groups(
         raise ValueError("percent must be above 0 and at most 100")
     nodes = materialize(
         sketches.where(F.col("n_shingles") > 0)
-        .select("digest", "collections")
-        .distinct()
+        .groupBy("digest", "collections")
+        .agg(F.min("origin").alias("origin"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     follows = _follow_leaders(nodes)
-    candidates = materialize(nodes.select("digest", "node").join(_ends(follows), "node", "semi"))
-    texts = lookup_join(
-        docs.select(_digest(), "text"), candidates, ["digest"], "inner", keys_like=sketches
-    )
-    shingles = text_function("array<long>", scheme.shingles)("text").alias("shingles")
-    sets = materialize(texts.select("node", "text").distinct().select("node", shingles))
-    linked = candidates.join(_components(follows, sets, percent), "node").select("digest", "root")
-    return _name_components(sketches, linked)
+    candidates = materialize(nodes.drop("collections").join(_ends(follows), "node", "semi"))
+    roots = _components(follows, _shingle_sets(docs, candidates, scheme), percent)
+    return _name_components(sketches, candidates.join(roots, "node").select("digest", "root"))
 
 
 def _follow_leaders(nodes: DataFrame) -> DataFrame:
-    """In how many `tables` each `node` is in a bucket that the node `other` leads."""
+    """In how many `tables` each `node` follows the node `other`, and whether ever in a `crowd`."""
     keys = materialize(table_keys(nodes))
     leaders = materialize(
         keys.groupBy("key")
         .agg(F.min("node").alias("other"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
-        .drop("members")
     )
     return materialize(
         lookup_join(keys, leaders, ["key"], "inner")
         .where(F.col("node") != F.col("other"))
         .groupBy("node", "other")
-        .agg(F.count("*").alias("tables"))
+        .agg(F.count("*").alias("tables"), (F.max("members") > 2).alias("crowd"))
     )
 
 
+def _shingle_sets(docs: DataFrame, candidates: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    wanted = candidates.withColumnsRenamed({"digest": "key", "node": "finding"})
+    found = with_finding(docs.select(origin_of(docs), _digest().alias("key"), "text"), wanted)
+    texts = found.where(F.isnotnull("finding")).select(F.col("finding").alias("node"), "text")
+    shingles = text_function("array<long>", scheme.shingles)("text").alias("shingles")
+    sets = materialize(texts.distinct().select("node", shingles))
+    if sets.count() != candidates.count():
+        raise RuntimeError("the documents changed between two readings: write them down first")
+    return sets
+
+
 def _components(follows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    likeliest = materialize(follows.groupBy("node").agg(F.max_by("other", "tables").alias("other")))
-    roots = roots_of(confirm_links(likeliest, sets, percent))
+    crowds = follows.where("crowd")
+    likeliest = crowds.groupBy("node").agg(F.max_by("other", "tables").alias("other"))
+    pairs = materialize(likeliest.union(follows.where(~F.col("crowd")).select("node", "other")))
+    roots = roots_of(confirm_links(pairs, sets, percent))
 
     # A leader is settled when it and all who follow it have one root.
-    members = follows.select("other", F.explode(F.array("node", "other")).alias("node")).distinct()
+    members = crowds.select("other", F.explode(F.array("node", "other")).alias("node")).distinct()
     unsettled = materialize(
         with_root(members, roots)
         .groupBy("other")
@@ -131,7 +150,7 @@ def _components(follows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     if unsettled.isEmpty():
         return roots
-    doubtful = materialize(_ends(lookup_join(follows, unsettled, ["other"], "inner")))
+    doubtful = materialize(_ends(lookup_join(crowds, unsettled, ["other"], "inner")))
     return complete_components(materialize(sets.join(doubtful, "node", "semi")), roots, percent)
 
 

@@ -6,6 +6,8 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,23 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return files.qualified(folder)
 
 
+def can_open(uri: str) -> bool:
+    """Whether Arrow has a file system for a location."""
+    try:
+        _resolve(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def read_parquet(folder: str, wanted: pc.Expression) -> pa.Table:
+    """The `wanted` rows of the Parquet files in a folder."""
+    system, path = _resolve(folder)
+    return pq.read_table(
+        path, filesystem=system, filters=wanted, partitioning=None, use_threads=False
+    )
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     system, path = _resolve(uri)
@@ -39,4 +58,4 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     # Hadoop prints its paths unescaped, while Arrow expects a proper URI.
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
