@@ -40,7 +40,7 @@ def _kinds(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
-    """The result must have exactly the statement's rows, in the columns and types that it states."""
+    """The result must have exactly the statement's rows, with its columns and their types."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     with connect(data_dir) as database:
         database.register("actual", actual)

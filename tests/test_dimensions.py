@@ -98,4 +98,5 @@ def test_a_repair_writes_only_the_lines_that_change_and_only_once(spark, workspa
         lines.repair(stores, moves)
 
     assert values(lines.table.history(), "batch", "order_id") == [(0, "A"), (0, "B"), (1, "B")]
-    assert values(lines.table.read(), "city", "region") == [("New Town", None), ("Old Town", "North")]
+    labels = values(lines.table.read(), "city", "region")
+    assert labels == [("New Town", None), ("Old Town", "North")]

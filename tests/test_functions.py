@@ -202,7 +202,7 @@ def test_avro_fields_of_any_type_are_read_or_skipped(spark):
 
     expected = {body: {"counts": [-3, 4], "size": "L", "code": b"AB", "weight": 0.25}}
     expected[varint(2) + body[1:]] = None
-    assert_maps(spark, lambda body: decode_avro(body, F.lit(7), schemas, target), expected, "binary")
+    assert_maps(spark, lambda raw: decode_avro(raw, F.lit(7), schemas, target), expected, "binary")
 
 
 def test_an_avro_value_that_does_not_fit_spoils_only_its_own_record(spark):

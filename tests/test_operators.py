@@ -173,9 +173,12 @@ def test_ranges_select_exactly_however_few_reach_the_scan(spark, dice, monkeypat
         "position",
         others,
     )
-    assert values(found) == [
-        row for row in rows if (ends[0] <= row[2] <= ends[1] if (ends := ranges.get(row[:2])) else others)
-    ]
+
+    def wanted(row: tuple) -> bool:
+        ends = ranges.get(row[:2])
+        return ends[0] <= row[2] <= ends[1] if ends else others
+
+    assert values(found) == list(filter(wanted, rows))
 
 
 @pytest.mark.parametrize(

@@ -101,7 +101,8 @@ def test_the_cutoff_advances_when_the_streams_take_turns(workspace, orders, paym
 
 
 @pytest.mark.parametrize(
-    ("kind", "query"), [(UnpaidOrders, "gold_unpaid_orders"), (PaymentMatches, "paid_order_matches")]
+    ("kind", "query"),
+    [(UnpaidOrders, "gold_unpaid_orders"), (PaymentMatches, "paid_order_matches")],
 )
 def test_an_id_that_turns_hot_is_split_while_held_rows_keep_their_lanes(
     spark, workspace, orders, payments, tmp_path, kind, query

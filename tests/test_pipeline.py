@@ -78,7 +78,8 @@ def test_commands_take_records_from_the_topics_to_gold(tillstream, workspace, re
 def test_an_order_sent_again_with_a_change_can_count_once_and_be_traced(
     tillstream, workspace, landing, tmp_path
 ):
-    for name, rows in (("a", [order("A", "10:00", 5), order("A", "10:00", 6)]), ("b", [order("A", "10:01")])):
+    files = {"a": [order("A", "10:00", 5), order("A", "10:00", 6)], "b": [order("A", "10:01")]}
+    for name, rows in files.items():
         (tmp_path / "landing" / "orders" / f"{name}.json").write_text("\n".join(map(as_json, rows)))
         tillstream("refine", "--landing", landing.root, "--dedup-by-id")
     assert values(table(workspace, "silver_orders"), "order_total") == [5]

@@ -229,7 +229,8 @@ def test_only_the_bridge_makes_duplicates_and_only_when_it_crashes(outcome):
 @running("direct_vs_bridge_comparison", on=("recorded",))
 def test_latency_includes_the_wait_for_the_poll_and_for_the_schedule(outcome):
     for row in (row for row in outcome.rows if row["records"] > 30):
-        typical, longest = ((row[name] - row["processing_ms"]) / 1000 for name in ("p50_ms", "max_ms"))
+        typical = (row["p50_ms"] - row["processing_ms"]) / 1000
+        longest = (row["max_ms"] - row["processing_ms"]) / 1000
         if row["route"] == "direct":
             assert 2 < typical < 8 < longest <= 10
         else:
@@ -253,7 +254,8 @@ def test_no_stage_of_a_catch_up_reads_more_than_the_limit_at_once(outcome):
 @running("table_compaction_retention")
 def test_maintenance_leaves_one_file_of_a_closed_day_and_all_of_the_open_one(outcome):
     for row in outcome.fetch("""
-        SELECT action, files_before, files_after, count(DISTINCT date_trunc('hour', landed_at)) AS hours
+        SELECT action, files_before, files_after,
+            count(DISTINCT date_trunc('hour', landed_at)) AS hours
         FROM result JOIN order_events ON landing_date = (landed_at + INTERVAL 330 MINUTE)::DATE
         GROUP BY landing_date, action, files_before, files_after
     """):

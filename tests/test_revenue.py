@@ -41,7 +41,7 @@ def test_an_order_counts_if_it_is_late_but_inside_the_delay(workspace, orders):
 
 
 @pytest.mark.parametrize("items", [[], None])
-def test_an_order_without_items_closes_earlier_windows(spark, workspace, orders, recorded_dir, items):
+def test_an_order_without_items_closes_windows(spark, workspace, orders, recorded_dir, items):
     orders.deliver(order("A", "10:01"), order("B", "11:30", items=items))
     dimensions = map(Archive(spark, recorded_dir).read, ("stores", "menu_items"))
     job = AppendJob(workspace, "job", revenue_by_region_and_category(orders.stream(), *dimensions))

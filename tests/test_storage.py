@@ -95,7 +95,8 @@ def test_maintenance_disturbs_neither_readers_nor_streams(spark, workspace):
     write(1, 12, 13)
     assert sorted(table.read().inputFiles()) == files
     write(2, 12)
-    assert (table.read().count(), table.read_batch(1).count(), copy.table.read().count()) == (16, 8, 20)
+    assert (table.read().count(), table.read_batch(1).count()) == (16, 8)
+    assert copy.table.read().count() == 20
 
 
 @pytest.mark.parametrize("kind", [KeyedTable, SnapshotTable])

@@ -98,8 +98,9 @@ def catch_up(options: Namespace) -> None:
     """Work a backlog of landing files off to gold, with bounded batches at every stage."""
     workspace = _workspace(options)
     landing = LandingArea(workspace.spark, options.landing)
+    chain = OutageCatchUp(workspace, landing.read_lines, options.max_rows)
     with exclusive_run(workspace, INGEST_LEASE):
-        for stage, batch in OutageCatchUp(workspace, landing.read_lines, options.max_rows).batches():
+        for stage, batch in chain.batches():
             print(f"{stage} batch {batch.batch_id}: {batch.rows_in} rows read")
 
 
@@ -241,7 +242,8 @@ def build_parser() -> ArgumentParser:
     for name, run in (("ingest", ingest), ("refine", refine)):
         reader = command(name, run, workspace, landing)
         reader.add_argument("--max-files", type=int, help="files to a micro-batch of bronze")
-    reader.add_argument("--dedup-by-id", action="store_true", help="keep one row per order id")
+        if run is refine:
+            reader.add_argument("--dedup-by-id", action="store_true", help="one row per order id")
     backlog = command("catch-up", catch_up, workspace, landing)
     backlog.add_argument("--max-rows", type=int, required=True, help="rows to a batch of any stage")
     command("ingest-topics", ingest_topics, workspace, topics)

@@ -86,7 +86,7 @@ class FollowsWithin:
             hot = [replace(keys, right=()) for keys in hot]
 
         placed, followed = real_time(left, self.left_time), real_time(right, self.right_time)
-        slots = F.sequence(block_no(followed - self.limit, self.slot), block_no(followed, self.slot))
+        slots = F.sequence(*(block_no(end, self.slot) for end in (followed - self.limit, followed)))
         on_right = {self.key: "right_key", "slot": "right_slot", "lane": "right_lane"}
         keyed_left = self._keyed(left, block_no(placed, self.slot), hot, is_left=True)
         keyed_right = self._keyed(right, F.explode(slots), hot, is_left=False)

@@ -59,8 +59,8 @@ def with_row_index(rows: DataFrame, name: str, order: Sequence[str] = ()) -> Dat
     earlier = F.coalesce(F.sum(F.count("*")).over(_preceding(Window.orderBy("task"))), F.lit(0))
     shifts = tasked.groupBy("task").agg((earlier - F.shiftleft("task", _ROW_BITS)).alias("shift"))
     # There is one shift per task, however many rows there are.
-    shifted = tasked.join(F.broadcast(shifts), "task").withColumn(name, F.col(name) + F.col("shift"))
-    return shifted.select(*counted.columns)
+    shifted = tasked.join(F.broadcast(shifts), "task")
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).select(*counted.columns)
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -83,7 +83,7 @@ class RouteComparison:
         return timed.select(*copies.columns, (visible - produced).alias("latency_ms"))
 
     def results(self, records: DataFrame) -> DataFrame:
-        """Per route and delivery: records in bronze, duplicate rows and the spread of `latencies`."""
+        """Per route and delivery: its records, duplicate rows and the spread of `latencies`."""
         figures = (
             self.latencies(records)
             .groupBy("route", "delivery")

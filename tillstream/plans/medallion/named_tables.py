@@ -41,7 +41,7 @@ _ROW_REVENUE = {
 def load_named_dimensions(
     workspace: Workspace, schema: str, stores: DataFrame, menu_items: DataFrame
 ) -> None:
-    """Replace `dim_stores` and `dim_menu_items` in a catalog schema, which is created if need be."""
+    """Replace `dim_stores` and `dim_menu_items` in a catalog schema, creating it if need be."""
     location = workspace.path("catalog", schema).replace("'", "\\'")
     workspace.spark.sql(
         f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION '{location}'", {"schema": schema}

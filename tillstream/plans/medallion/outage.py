@@ -1,7 +1,7 @@
 """After an outage: the whole chain in bounded batches, with no waiting row lost as late."""
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tillstream.streaming.first_seen import FirstSeen
 from tillstream.streaming.jobs import AppendJob, QuarantineJob, TransformJob
 from tillstream.streaming.passes import side_by_side
 
+_BY_FILE = ByFile(["folder", "file_name"])
 _BY_BATCH = ByPosition(["source"], BATCH)
 _BY_EVENT_TIME = ("event_time", "source", "file_name", "line_no")
 
@@ -60,7 +61,7 @@ class OutageCatchUp:
         bronze, silver = _reader(orders=self.bronze_orders), _reader(orders=self.silver)
         both = _reader(orders=self.silver, payments=self.bronze_payments)
         self.stages = [
-            stage("bronze", lines, ByFile(["folder", "file_name"]), [*ARRIVAL, "folder"], self._parse),
+            stage("bronze", lines, _BY_FILE, [*ARRIVAL, "folder"], self._parse),
             stage("silver", bronze, _BY_BATCH, ARRIVAL, self._keep_first),
             stage("revenue", silver, _BY_BATCH, _BY_EVENT_TIME, self._total),
             stage("unpaid", both, _BY_BATCH, _BY_EVENT_TIME, self._match),
@@ -90,7 +91,7 @@ class OutageCatchUp:
             for stage, table, orders in outputs
         ]
         return (
-            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+            _stacked(parts)
             .groupBy("stage")
             .agg(
                 sum_count("rows_in").alias("rows_read"),
@@ -102,10 +103,11 @@ class OutageCatchUp:
         )
 
     def _bronze(self, lines: DataFrame) -> list[QuarantineJob]:
-        return [bronze_from_lines(self.workspace, lines, kind, "landed_at") for kind in MESSAGE_KINDS]
+        workspace = self.workspace
+        return [bronze_from_lines(workspace, lines, kind, "landed_at") for kind in MESSAGE_KINDS]
 
     def _parse(self, lines: DataFrame, batch_id: int) -> None:
-        steps = [lambda job=job: job.write_batch(job.rows, batch_id) for job in self._bronze(lines)]
+        steps = [partial(job.write_batch, job.rows, batch_id) for job in self._bronze(lines)]
         side_by_side(self.workspace.spark, steps)
 
     def _keep_first(self, orders: DataFrame, batch_id: int) -> None:
@@ -120,19 +122,19 @@ class OutageCatchUp:
         job = self.unpaid
         orders = job.narrow_orders(rows.where(F.col("source") == ORDERS.name))
         payments = job.narrow_payments(rows.where(F.col("source") == PAYMENTS.name))
-        side_by_side(
-            self.workspace.spark,
-            [lambda: job.stage_orders(orders, batch_id), lambda: job.stage_payments(payments, batch_id)],
-        )
+        sides = ((job.stage_orders, orders), (job.stage_payments, payments))
+        side_by_side(self.workspace.spark, [partial(*side, batch_id) for side in sides])
         job.join.run_pass(batch_id)
 
 
 def _reader(**tables: BatchTable) -> Callable[[], DataFrame]:
-    def read() -> DataFrame:
-        parts = (table.history().withColumn("source", F.lit(name)) for name, table in tables.items())
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return lambda: _stacked(
+        table.history().withColumn("source", F.lit(name)) for name, table in tables.items()
+    )
+
 
-    return read
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _valued(orders: DataFrame) -> DataFrame:

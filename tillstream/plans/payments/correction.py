@@ -36,10 +36,9 @@ class CorrectableUnpaidOrders(UnpaidOrders):
         rules: MatchRules = STANDARD_RULES,
     ):
         super().__init__(workspace, UNPAID_ORDERS, orders, payments, rules)
-        self.dropped_orders = BatchTable(workspace, "dropped_orders", self.narrow_orders(orders).schema)
-        self.dropped_payments = BatchTable(
-            workspace, "dropped_payments", self.narrow_payments(payments).schema
-        )
+        orders, payments = self.narrow_orders(orders), self.narrow_payments(payments)
+        self.dropped_orders = BatchTable(workspace, "dropped_orders", orders.schema)
+        self.dropped_payments = BatchTable(workspace, "dropped_payments", payments.schema)
         self.corrected = SnapshotTable(workspace, "corrected_unpaid_orders", _VERDICT)
         self.changes = SnapshotTable(workspace, "unpaid_order_changes", _VERDICT)
 

@@ -49,8 +49,9 @@ def estimated_orders_by_category(
 
     An open hour holds one fixed-size sketch per category, which repeats cannot change.
     """
-    narrow = valid_orders(orders).select("order_id", "order_ts", F.col("items.item_id").alias("ids"))
-    lines = _elements(with_cutoff(narrow, "order_ts", delay), "ids", "item_id")
+    item_ids = F.col("items.item_id").alias("item_ids")
+    narrow = valid_orders(orders).select("order_id", "order_ts", item_ids)
+    lines = _elements(with_cutoff(narrow, "order_ts", delay), "item_ids", "item_id")
     labelled = lookup_join(lines, menu_items.select("item_id", "category"), ["item_id"])
     totals = [
         F.count("*").alias("line_count"),

@@ -78,7 +78,8 @@ class Replay(Deliveries):
     ):
         super().__init__(rows.sparkSession, folder, rows.schema, partition_by)
         if not self._files.exists(self._waiting):
-            writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY, *partition_by)
+            numbered = rows.withColumn(_DELIVERY, delivery)
+            writer = numbered.write.partitionBy(_DELIVERY, *partition_by)
             with self._files.publishing(self._waiting) as draft:
                 writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(draft)
 

@@ -85,10 +85,14 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Publish a small UTF-8 file, unless one is already at `path`."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Publish a small file, unless one is already at `path`."""
         with self.publishing(path) as draft:
             stream = self._system.create(self._path(draft), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
