@@ -5,6 +5,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 columns, whatever those are called. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm.decontamination import drop_contaminated
@@ -12,6 +15,7 @@ from tillstream.llm.language_id import fit_language_model, keep_identified
 from tillstream.llm.near_duplicates import drop_near_duplicates
 from tillstream.llm.quality import keep_good_documents
 from tillstream.llm.queries import read_table, training_pieces
+from tillstream.session import build_session
 from tillstream.storage.workspace import materialize
 
 
@@ -70,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
