@@ -45,8 +45,9 @@ def test_a_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_cor
     assert len(result.collect()) == kept
 
 
-def test_odd_tables_run_through(spark, odd_corpus):
-    first_pieces = corpus_pipeline.run(spark, odd_corpus).where("start = 0").collect()
+def test_odd_tables_run_through(spark, odd_corpus, tmp_path):
+    corpus_pipeline.main([odd_corpus, f"{tmp_path}/pieces"])
+    first_pieces = spark.read.parquet(f"{tmp_path}/pieces").where("start = 0").collect()
     assert Counter(row.doc_id for row in first_pieces) == {5: 1, 7: 1, None: 1}
 
 

@@ -42,6 +42,12 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(0.5 < row.score <= 1 for row in rows)
 
 
+def test_a_language_that_is_all_copies_of_one_text_is_still_learned(spark):
+    rows = [(lang, prose(0, 30, lang)) for lang in SYLLABLES] * 500
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    assert fit_language_model(labelled, texts_per_language=20).languages == ("de", "en", "ru")
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     text = f"{prose(0, 3)} " * 3000 + prose(1, 400, "ru")
     assert identify_languages(texts(spark, [text]), model).first().lang_pred == "ru"

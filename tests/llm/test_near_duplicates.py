@@ -94,7 +94,8 @@ def test_a_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch, own,
     monkeypatch.setattr(set_links, "confirm_links", counting)
     rows = [(n, [*range(-100, 0), *range(n * own, (n + 1) * own)]) for n in range(1500)]
     sets = spark.createDataFrame(rows, "node long, shingles array<long>")
-    roots = set_links.complete_components(sets, spark.createDataFrame([], "node long, root long"), 75)
+    unlinked = spark.createDataFrame([], "node long, root long")
+    roots = set_links.complete_components(sets, unlinked, 75)
     assert set_links.with_root(sets, roots).select("root").distinct().count() == groups
     assert sum(compared) < 40 * len(rows)
 

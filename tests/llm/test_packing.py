@@ -102,5 +102,5 @@ def test_the_layout_of_the_input_does_not_matter(spark):
 def test_a_row_repeated_very_often_is_spread_over_pools(spark):
     docs = spark.range(0, 4000, 1, 16).select(F.lit(1).alias("doc_id"), F.lit("a b").alias("text"))
     pieces = pack_documents(docs, Encoding.named(FILE, 2), 63, pool_bytes=2000)
-    per_pool = [count for _, count in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    per_pool = bag(pieces.select(F.shiftright("sequence_id", 32))).values()
     assert sum(per_pool) == 4000 and max(per_pool) <= 1000

@@ -55,7 +55,8 @@ def test_odd_rows_get_gapless_slots_and_keep_their_columns(spark, many_partition
 
 def test_sizes_and_checksums_are_of_the_utf8_text(spark, odd_corpus):
     contents = [(doc_id, (text or "").encode()) for doc_id, text, *_ in odd_rows()]
-    assert bag(document_shards(spark, odd_corpus).select("doc_id", "size", "text_crc32")) == Counter(
+    found = document_shards(spark, odd_corpus).select("doc_id", "size", "text_crc32")
+    assert bag(found) == Counter(
         (doc_id, len(content) + 16, crc32(content)) for doc_id, content in contents
     )
 

@@ -113,7 +113,7 @@ def test_chunk_extensions_and_trailers_are_not_payload():
     assert response_payload(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body
 
 
-@pytest.mark.parametrize("body", [b"", b"4\r\nWik", b"3\r\nWiki\r\n0\r\n\r\n", b"-1\r\n", b"ff\r\n"])
+@pytest.mark.parametrize("body", [b"", b"4\r\nWik", b"3\r\nWiki\r\n0\r\n\r\n", b"-1\r\n", b"f\r\n"])
 def test_broken_chunks_are_refused(body):
     with pytest.raises(DamagedRecord):
         response_payload(CHUNKED + body)

@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.shipping import ship_library
+
 SLICE_BYTES = 2 << 20
 
 
@@ -30,6 +32,7 @@ def text_function(
     return_type: str, compute: Callable[[pa.Array], pa.Array]
 ) -> Callable[[Column | str], Column]:
     """A column function that hands `compute` a few megabytes of whole texts at a time."""
+    ship_library(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def in_slices(texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.shipping import ship_library
 from tillstream.llm.task_files import can_open, read_parquet
 from tillstream.operators.joins import lookup_join
 from tillstream.storage.files import Files
@@ -49,6 +50,7 @@ def with_finding(rows: DataFrame, findings: DataFrame) -> DataFrame:
     dealt = findings.withColumn("part", F.pmod("origin", F.lit(parts))).repartition("part")
     dealt.sortWithinPartitions("part", "origin").write.partitionBy("part").parquet(folder)
     written = frozenset(files.numbers(folder, "part="))
+    ship_library(rows.sparkSession)
 
     @F.arrow_udf("long")
     def look_up(origins: pa.Array, keys: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ n-grams are hashed into a fixed number of columns. Texts are compared only with
 texts (the Nyström method), and each language is regressed against all others.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -155,15 +156,29 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _training_sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """Thin each language out where it is read, so that only about the sample is shuffled."""
-    shares = F.map_from_arrays(
-        F.lit(list(counts)).cast("array<string>"),
-        F.lit([per_language / count for count in counts.values()]).cast("array<double>"),
-    )
+    """Thin each language out where it is read, so that only about the sample is shuffled.
+
+    Where the rows turn out to be mostly copies of a few texts, a larger share is tried.
+    """
+    shares = {lang: per_language / count for lang, count in counts.items()}
+    while True:
+        sample = _thinned(labelled, shares, per_language)
+        found = Counter(dict(sample.groupBy("lang").count().collect()))
+        scarce = [lang for lang in shares if shares[lang] < 1 and found[lang] < per_language / 4]
+        if not scarce:
+            return sample
+        shares |= {lang: shares[lang] * per_language / (found[lang] + 0.5) for lang in scarce}
+
+
+def _thinned(labelled: DataFrame, shares: dict[str, float], per_language: int) -> DataFrame:
+    share = F.map_from_arrays(
+        F.lit(list(shares)).cast("array<string>"),
+        F.lit(list(shares.values())).cast("array<double>"),
+    )[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
     return materialize(
-        labelled.where((draw < shares[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+        labelled.where((draw < share) & F.col("text").rlike(r"\p{L}"))
         .distinct()
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)

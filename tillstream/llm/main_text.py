@@ -71,20 +71,23 @@ def _outside_layout(page: Page) -> list[Block]:
 def _layout(page: Page, spared: set[Element]) -> set[Element]:
     dropped = set()
     for element in page.elements[1:]:
-        parent = element.parent
-        # The heading in an article's own header is its title.
-        is_title = (
-            element.tag in HEADINGS
-            and parent.tag == "header"
-            and parent.parent.tag == "article"
-            and parent.parent not in dropped
-        )
         is_layout = element.purpose is Purpose.LAYOUT and element not in spared
-        if is_layout or (parent in dropped and not is_title):
+        if is_layout or (element.parent in dropped and not _is_title(element, dropped)):
             dropped.add(element)
     return dropped
 
 
+def _is_title(element: Element, dropped: set[Element]) -> bool:
+    """Whether this is the heading in an article's own header, rather than in that of the page."""
+    header, article = element.parent, element.parent.parent
+    return (
+        element.tag in HEADINGS
+        and "header" in f"{header.tag} {header.classes}"
+        and article.purpose is Purpose.CONTENT
+        and article not in dropped
+    )
+
+
 def _sum_up(page: Page, blocks: list[Block]) -> None:
     for element in page.elements:
         element.chars = element.link_chars = element.links = 0

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import binary_array, offsets_of, run_indices
+from tillstream.llm.shipping import ship_library
 from tillstream.llm.tokenizing import Encoding
 from tillstream.operators.joins import heavy_key_hashes
 from tillstream.session import SHUFFLE_PARTITIONS
@@ -74,6 +75,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    ship_library(docs.sparkSession)
 
     def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -4,12 +4,12 @@ Everything here is built-in SQL functions. Only hashes of lines are shuffled to
 texts stay where they are, unless the repeated lines of all hosts are too many to broadcast.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import let
 from tillstream.operators.joins import lookup_join
 from tillstream.storage.workspace import materialize
 
@@ -123,7 +123,7 @@ def boilerplate_by_host(docs: DataFrame, limits: QualityLimits, host: str) -> Da
 def _line_key(line: Column) -> Column:
     """A hash that ignores case, spacing and punctuation; null if the line has nothing else."""
     normalised = F.lower(F.regexp_replace(line, _NOT_ALPHANUMERIC, ""))
-    return _let(normalised, lambda content: F.when(content != "", F.xxhash64(content)))
+    return let(normalised, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
 def _cleaning(text: Column, boilerplate: Column) -> Column:
@@ -140,13 +140,13 @@ def _cleaning(text: Column, boilerplate: Column) -> Column:
             _count(_words(F.array_join(removed, "\n"))).alias("n_removed_words"),
         )
 
-    return _let(F.transform(F.split(text, "\n"), tagged), outcome)
+    return let(F.transform(F.split(text, "\n"), tagged), outcome)
 
 
 def _measures(text: Column) -> Column:
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    repeated_lines = _let(worded_lines, lambda found: _count(found) - _count_distinct(found))
-    return _let(
+    repeated_lines = let(worded_lines, lambda found: _count(found) - _count_distinct(found))
+    return let(
         _words(text),
         lambda words: F.struct(
             _count(words).alias("n_words"),
@@ -174,7 +174,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return _count_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2))))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return _let(F.sort_array(F.transform(first_words, window)), covered)
+    return let(F.sort_array(F.transform(first_words, window)), covered)
 
 
 def _words(text: Column) -> Column:
@@ -187,8 +187,3 @@ def _count(values: Column) -> Column:
 
 def _count_distinct(values: Column) -> Column:
     return _count(F.array_distinct(values))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `body`. Named inside a lambda, it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

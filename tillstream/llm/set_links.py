@@ -111,11 +111,10 @@ def _pairs_across_components(chosen: DataFrame, postings: DataFrame, percent: in
     """The side in the join key keeps the members of a token's largest component from meeting."""
     in_largest = F.col("root") == F.col("largest")
     sides = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
-    probes = postings.select("token", "node", "root", "size", "rest", F.explode(sides).alias("side"))
+    facts = ("node", "root", "size", "rest")
+    probes = postings.select("token", F.explode(sides).alias("side"), *facts)
     others = chosen.select(
-        "token",
-        in_largest.alias("side"),
-        *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "size", "rest")),
+        "token", in_largest.alias("side"), *(F.col(name).alias(f"other_{name}") for name in facts)
     )
     possible = (F.col("root") != F.col("other_root")) & _enough(
         F.least("rest", "other_rest"), F.col("size") + F.col("other_size"), percent

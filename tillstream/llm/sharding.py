@@ -13,12 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import offsets_of
+from tillstream.functions.columns import floor_div
+from tillstream.llm.shipping import ship_library
 from tillstream.llm.words import scramble, seeded_keys
-from tillstream.storage.workspace import materialize
-
-# `monotonically_increasing_id` counts rows in this many low bits, below the partition's number.
-_ROW_BITS = 33
+from tillstream.operators.scans import with_row_index
 
 
 @dataclass(frozen=True)
@@ -71,46 +69,32 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ranked = _ranked_in_ranges(rows, order_by)
-    range_starts = _range_starts(ranked)
-    permutation = FeistelPermutation(int(range_starts[-1]), seed)
-
-    @F.arrow_udf("row_number long, shard int, slot long")
-    def place(ranks: pa.Array) -> pa.Array:
-        range_no, within = np.divmod(ranks.to_numpy(), 1 << _ROW_BITS)
-        numbers = range_starts[range_no] + within
-        slot, shard = np.divmod(permutation.forward(numbers), shards)
-        return pa.StructArray.from_arrays(
-            [numbers, shard.astype(np.int32), slot], ["row_number", "shard", "slot"]
-        )
-
-    placed = F.col("row")
-    for name in ("row_number", "shard", "slot"):
-        placed = placed.withField(name, F.col("place")[name])
-    return ranked.withColumn("place", place("rank")).select(placed.alias("row")).select("row.*")
-
-
-def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write a Parquet folder per shard, whose files hold its slots in the order of their names."""
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
-
-
-def _ranked_in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort into ranges and count within each. The ranges are sampled, so they are written down."""
+    ship_library(rows.sparkSession)
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.struct(*order_by).alias("key"),
         F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).alias("content"),
-        # Identical rows are interchangeable. Their origin lets a range end among them.
+        # Identical rows are interchangeable. Their origin lets a sorted range end among them.
         F.spark_partition_id().alias("origin"),
     )
-    order = ("key", "content", "origin")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.select("row", F.monotonically_increasing_id().alias("rank")))
+    numbered = with_row_index(keyed, "number", ["key", "content", "origin"])
+    permutation = FeistelPermutation(numbered.count(), seed)
+
+    @F.arrow_udf("long")
+    def shuffled(numbers: pa.Array) -> pa.Array:
+        return pa.array(permutation.forward(numbers.to_numpy()))
+
+    placed = (
+        F.col("row")
+        .withField("row_number", F.col("number"))
+        .withField("shard", (F.col("position") % shards).cast("int"))
+        .withField("slot", floor_div("position", shards))
+    )
+    positioned = numbered.withColumn("position", shuffled("number"))
+    return positioned.select(placed.alias("row")).select("row.*")
 
 
-def _range_starts(ranked: DataFrame) -> np.ndarray:
-    """The first row number of each range, then the total: one number per shuffle partition."""
-    counts = dict(ranked.groupBy(F.shiftright("rank", _ROW_BITS)).count().collect())
-    return offsets_of([counts.get(number, 0) for number in range(max(counts, default=0) + 1)])
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write a Parquet folder per shard, whose files hold its slots in the order of their names."""
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)

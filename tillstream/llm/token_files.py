@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import binary_array, bounded_ranges, offsets_of, text_ranges
 from tillstream.llm.pfor import BLOCK_SIZE, decode_blocks, encode_blocks
+from tillstream.llm.shipping import ship_library
 from tillstream.llm.task_files import new_folder, open_file, publishing
 from tillstream.llm.tokenizing import TOKEN_ID, Encoding
 from tillstream.storage.files import Files
@@ -53,6 +54,7 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     folder = new_folder(docs.sparkSession, folder)
+    ship_library(docs.sparkSession)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -99,6 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     `ids` is a binary of little-endian unsigned 32-bit integers.
     """
     folder = Files(spark, folder).qualified(folder)
+    ship_library(spark)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.shipping import ship_library
 from tillstream.llm.task_files import new_folder, open_file, publishing
 from tillstream.llm.warc_records import (
     DamagedRecord,
@@ -85,6 +86,7 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout | None =
     """
     layout = layout or ArchiveLayout()
     folder = new_folder(pages.sparkSession, folder)
+    ship_library(pages.sparkSession)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stem = f"{folder}/part-{TaskContext.get().partitionId():06d}"
@@ -116,6 +118,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     segment, a wrong total length, broken chunk framing, a wrong digest, or a file that cannot be
     read to its end. Only segments are shuffled; the other records are decoded where they are read.
     """
+    ship_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     head = ", ".join(f"{name}: string" for name in _FIELDS)
     stored = (
@@ -178,7 +181,7 @@ def _captures(pages: DataFrame, revisit_bytes: int) -> DataFrame:
 
 
 def _revisits(keyed: DataFrame) -> DataFrame:
-    """All rows but one of each payload. Copies are counted per input partition, which is bounded."""
+    """All rows but one of each payload. Counting per input partition bounds each count."""
     page = F.struct("page_id", "url", F.spark_partition_id().alias("origin")).alias("page")
     pages = materialize(keyed.select("key", "sha1", page).groupBy("key", "sha1", "page").count())
     repeated = materialize(
