@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.shipping import ship_library
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -15,8 +15,8 @@ from tillstream.llm.words import seeded_keys
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLOT_BITS = 21
-_CACHED_IDS = 12_000_000
+_SLOT_BITS = 20
+_CACHED_IDS = 6_000_000
 _KEY_BYTES = 24
 # A key is a piece filled up with a byte that UTF-8 never uses; here is that filling by length.
 _FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
