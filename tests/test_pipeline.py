@@ -3,6 +3,7 @@
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.messages import Feed, as_json, order, payment, record, values
@@ -116,13 +117,15 @@ def test_a_catch_up_that_is_stopped_loses_nothing_and_takes_new_files(
 
 
 def test_named_tables_answer_plain_sql_across_restarts(spark, workspace, orders, recorded_dir):
-    archive = Archive(spark, recorded_dir)
-    load_named_dimensions(workspace, "shop", archive.read("stores"), archive.read("menu_items"))
-    for rows in ([order("A", "10:00", 5)], [order("A", "10:01", 6), order("B", "10:30")], []):
+    stores, menu = map(Archive(spark, recorded_dir).read, ("stores", "menu_items"))
+    passes = {"Old": [order("A", "10:00", 5)], "New": [order("A", "10:01", 6), order("B", "10:30")]}
+    for city, rows in (passes | {"Unused": []}).items():
+        load_named_dimensions(workspace, "shop", stores.withColumn("city", F.lit(city)), menu)
         NamedTables(workspace, "shop", orders.deliver(*rows).stream()).run_pass()
 
     assert values(spark.sql("SELECT order_total FROM shop.silver_orders")) == [5, 10]
     assert values(spark.sql("SELECT revenue FROM shop.gold_store_revenue_sliding")) == [5] * 4
+    assert values(spark.sql("SELECT city FROM shop.gold_enriched_order_lines")) == ["New", "Old"]
     assert values(spark.sql("SELECT * FROM shop_order_count")) == [2]
 
 

@@ -2,12 +2,13 @@
 
 import time
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.messages import values
+from tests.messages import order, values
 from tillstream.schemas import DATE, LONG, TEXT, struct
 from tillstream.storage import maintenance
 from tillstream.storage.journal import Journal
@@ -76,18 +77,18 @@ def test_maintenance_disturbs_neither_readers_nor_streams(spark, workspace):
     def write(batch_id: int, *days: int) -> None:
         rows = [(date(2026, 3, day), batch_id) for day in days for _ in range(4)]
         table.write(spark.createDataFrame(rows, table.schema), batch_id)
-        copy.run_pass()
 
     copy = AppendJob(workspace, "copy", table.stream())
     write(0, 10, 12)
+    copy.run_pass()
     write(1, 12, 13)
     remaining = values(table.history().where("day > '2026-03-10'"))
 
     actions = maintain(table, rows_per_file=4, keep=timedelta(days=1))
     assert list(actions.values()) == ["EXPIRED", "COMPACTED", "OPEN"]
     assert values(table.history()) == remaining
-    assert len(table.retired_folders()) == 3 and free_retired_files(table) == []
-    assert values(table.history()) == remaining and table.retired_folders() == []
+    assert len(table.retired_paths()) == 3 and free_retired_files(table, copy) == []
+    assert values(table.history()) == remaining and table.retired_paths() == []
     files = sorted(table.read().inputFiles())
     assert sum("_merged" in file for file in files) == 2
 
@@ -95,6 +96,7 @@ def test_maintenance_disturbs_neither_readers_nor_streams(spark, workspace):
     write(1, 12, 13)
     assert sorted(table.read().inputFiles()) == files
     write(2, 12)
+    copy.run_pass()
     assert (table.read().count(), table.read_batch(1).count()) == (16, 8)
     assert copy.table.read().count() == 20
 
@@ -113,6 +115,22 @@ def test_maintenance_drops_superseded_versions(workspace, pairs, kind):
     assert values(table.history().where("key = 'a'"), "value") == [2, 3]
 
 
+def test_the_table_of_a_file_sink_is_compacted_while_its_stream_goes_on(workspace, orders):
+    job = AppendJob(workspace, "copy", orders.stream())
+    for order_id in "ABC":
+        orders.deliver(order(order_id, "10:00"))
+        job.run_pass()
+
+    maintain(job.table)
+    for path in free_retired_files(job.table):
+        Path(path.removeprefix("file:")).unlink()
+    orders.deliver(order("D", "10:00"))
+    job.run_pass()
+
+    assert values(job.table.read(), "order_id") == [*"ABCD"]
+    assert len(workspace.files.names(job.table.path)) == 2
+
+
 def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, workspace, pairs):
     for value in range(3):
         BatchTable(workspace, "pairs", PAIR).write(pairs(("a", value)))

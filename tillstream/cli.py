@@ -158,14 +158,14 @@ def trace(options: Namespace) -> None:
 
 
 def compact(options: Namespace) -> None:
-    """Compact a table, expire its old days, and list the folders that can then be deleted."""
+    """Compact a table, expire its old days, and list the files that can then be deleted."""
     workspace = _workspace(options)
     table = open_table(workspace, options.table, options.key)
     with exclusive_run(workspace, f"maintenance/{options.table}"):
         for part, action in maintain(table, options.rows_per_file, options.keep_days).items():
             print(action, part)
-    for folder in table.retired_folders():
-        print("RETIRED", folder)
+    for path in table.retired_paths():
+        print("RETIRED", path)
 
 
 def show_reports(options: Namespace) -> None:

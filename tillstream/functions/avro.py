@@ -169,7 +169,7 @@ class _BatchReader:
     def _decimals(
         self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scale: int
     ) -> pa.Array:
-        """Big-endian two's complement of any length, turned round and widened to Arrow's."""
+        """Big-endian two's complement of any length, reversed and widened to Arrow's."""
         self.failed[rows[sizes > _DECIMAL_BYTES]] = True
         place = np.arange(_DECIMAL_BYTES)
         sign = np.where((sizes > 0) & (self._data[starts] >= 0x80), 0xFF, 0).astype(np.uint8)

@@ -38,7 +38,8 @@ def between_keys(keys: Sequence[str], first: Sequence[Column], last: Sequence[Co
     for key, low, high in reversed(list(zip(map(F.col, keys), first, last, strict=True))):
         from_first = (key > low) | ((key == low) & from_first)
         up_to_last = (key < high) | ((key == high) & up_to_last)
-    return from_first & up_to_last
+    # On its own, the range of the first key also reaches a source that knows only that one.
+    return F.col(keys[0]).between(first[0], last[0]) & from_first & up_to_last
 
 
 def _groups(ranges: list, n_keys: int) -> list[list]:

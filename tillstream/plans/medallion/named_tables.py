@@ -17,7 +17,7 @@ from tillstream.plans.revenue.store_windows import (
 )
 from tillstream.schemas import LONG, MONEY_SUM, TEXT, struct
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
-from tillstream.storage.tables import BATCH, BatchTable
+from tillstream.storage.tables import BATCH, BatchTable, SnapshotTable
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import CatalogJob, ViewJob
 from tillstream.streaming.passes import run_together, side_by_side
@@ -42,12 +42,21 @@ def load_named_dimensions(
     workspace: Workspace, schema: str, stores: DataFrame, menu_items: DataFrame
 ) -> None:
     """Replace `dim_stores` and `dim_menu_items` in a catalog schema, creating it if need be."""
-    location = workspace.path("catalog", schema).replace("'", "\\'")
-    workspace.spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION '{location}'", {"schema": schema}
-    )
-    stores.write.saveAsTable(f"{schema}.dim_stores", "parquet", "overwrite")
-    menu_items.write.saveAsTable(f"{schema}.dim_menu_items", "parquet", "overwrite")
+    spark = workspace.spark
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(workspace.path('catalog'))}")
+    for name, rows in ((f"{schema}.dim_stores", stores), (f"{schema}.dim_menu_items", menu_items)):
+        # The name moves on to a new version, so that running readers keep their files.
+        versions = SnapshotTable(workspace, name, rows.schema)
+        versions.write(rows)
+        latest = versions.batch_path(versions.batch_ids()[-1])
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(latest)}")
+        else:
+            spark.catalog.createTable(name, latest, "parquet", versions.schema)
+
+
+def _quoted(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class NamedTables:

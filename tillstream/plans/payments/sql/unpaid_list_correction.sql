@@ -20,7 +20,8 @@ cutoffs AS (
     FROM newest
 ),
 marked AS (
-    SELECT is_order, order_id, event_time, bool_or(entering IS NULL OR event_time > entering) AS kept
+    SELECT is_order, order_id, event_time,
+        bool_or(entering IS NULL OR event_time > entering) AS kept
     FROM landed JOIN (
         SELECT pass_start, lag(cutoff) OVER (ORDER BY pass_start) AS entering FROM cutoffs
     ) USING (pass_start)

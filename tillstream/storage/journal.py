@@ -23,7 +23,7 @@ class Journal:
     def __init__(self, workspace: Workspace, name: str, schema: StructType):
         self._workspace = workspace
         self._schema = schema
-        self.path = workspace.folder("journals", name)
+        self.path = workspace.path("journals", name)
 
     def next_number(self) -> int:
         """The number that follows the last entry's; 0 for an empty journal."""
@@ -45,6 +45,7 @@ class Journal:
 
     def read(self) -> DataFrame:
         """All records."""
+        self._workspace.files.make_folder(self.path)
         reader = self._workspace.spark.read.schema(self._schema)
         return reader.json(self.path, recursiveFileLookup=True)
 

@@ -1,4 +1,4 @@
-"""Compaction and expiry of batch tables, one date at a time.
+"""Compaction and expiry of a workspace's tables, one date at a time.
 
 A date's rows are rewritten into few files in a hidden folder and compared with the old ones. One
 journal entry then switches all readers over, so none sees a row twice or misses one. Streams never
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import floor_div
 from tillstream.operators.scans import with_row_index
-from tillstream.storage.tables import BATCH, BatchTable, MergedPart
+from tillstream.storage.tables import BATCH, MERGED, MergedPart, StoredTable
+from tillstream.streaming.passes import Job
 
 OPEN, COMPACTED, EXPIRED = "OPEN", "COMPACTED", "EXPIRED"
 ROWS_PER_FILE = 500_000
 
 
 def maintain(
-    table: BatchTable, rows_per_file: int = ROWS_PER_FILE, keep: timedelta | None = None
+    table: StoredTable, rows_per_file: int = ROWS_PER_FILE, keep: timedelta | None = None
 ) -> dict[str, str]:
     """Compact a table, and return what became of each of its dates, or of the whole (`""`).
 
@@ -30,10 +31,7 @@ def maintain(
 
     The replaced files stay until `free_retired_files`.
     """
-    if not isinstance(table, BatchTable):
-        raise TypeError(f"the files of {table.path} are listed in the log of Spark's own file sink")
-    # The last batch may be run again, and would then need the versions that it superseded.
-    end = table.next_batch_id() - table.keeps_versions
+    end = table.first_open_batch()
     rows = table.history(before=end)
     # A part is a date, so there are no more of these than days.
     newest = dict(rows.groupBy(table.part()).agg(F.max(BATCH)).collect())
@@ -44,20 +42,23 @@ def maintain(
         if action == EXPIRED:
             table.replace_part(part, MergedPart(end - 1, None))
         elif action == COMPACTED and (merged is None or newest[part] > merged.last_batch):
-            folder = f"_merged/{uuid4().hex}"
+            folder = f"{MERGED}/{uuid4().hex}"
             current = table.without_superseded(rows.where(table.part() == part))
             _rewrite(table, current, folder, rows_per_file)
             table.replace_part(part, MergedPart(end - 1, folder))
     return actions
 
 
-def free_retired_files(table: BatchTable) -> list[str]:
-    """Remove the replaced folders that this run wrote, and return those of earlier runs.
+def free_retired_files(table: StoredTable, *readers: Job) -> list[str]:
+    """Remove the replaced files that this run wrote, and return the paths of the others.
 
-    The library removes nothing that it did not just write, so the latter are for the owner of the
-    storage to delete. Either way, streams that read the table must have caught up first.
+    The jobs that stream the table, `readers`, first make a pass, so that they miss nothing. The
+    library removes only what it has just written: the rest is for the owner of the storage.
     """
-    return [folder for folder in table.retired_folders() if not table.files.remove_if_own(folder)]
+    retired = table.retired_paths()
+    for reader in readers:
+        reader.run_pass()
+    return [path for path in retired if not table.files.remove_if_own(path)]
 
 
 def _action(day: str, last_day: str, keep: timedelta | None) -> str:
@@ -67,7 +68,7 @@ def _action(day: str, last_day: str, keep: timedelta | None) -> str:
     return OPEN if not age else EXPIRED if keep is not None and age > keep else COMPACTED
 
 
-def _rewrite(table: BatchTable, rows: DataFrame, folder: str, rows_per_file: int) -> None:
+def _rewrite(table: StoredTable, rows: DataFrame, folder: str, rows_per_file: int) -> None:
     before = _checksum(rows)
     file_no = floor_div("row_index", rows_per_file).cast("int")
     files = -(-before.rows // rows_per_file)

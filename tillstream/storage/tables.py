@@ -6,7 +6,8 @@ kinds of batch table differ only in how they read those folders.
 """
 
 import re
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ from tillstream.storage.workspace import Workspace
 
 BATCH = "batch"
 
+# The hidden folder of a table's compacted files.
+MERGED = "_merged"
+
 _MERGES = struct(parts=ArrayType(struct(part=TEXT, last_batch=LONG, folder=TEXT)))
 
 
@@ -64,27 +68,103 @@ class Table:
         return reader.parquet(path).select(*self.schema.names)
 
     def _scan(self) -> DataFrame:
+        return self._written()
+
+    def _written(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(self.path)
 
 
-class BatchTable(Table):
-    """An append-only table: the rows of all its batches. It has one writer at a time.
+class StoredTable(Table, ABC):
+    """A workspace's table, which grows batch by batch and can be compacted.
 
     After maintenance, readers get the older rows from compacted files. A stream follows only the
     batches themselves, so it has to be started before their files are freed.
     """
 
-    keeps_versions = False
-
     def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, workspace: Workspace, name: str, schema: StructType, folders: Sequence[str] = ()
     ):
-        path = workspace.folder("tables", name)
-        super().__init__(workspace.spark, path, schema, [BATCH, *partition_by])
+        super().__init__(workspace.spark, workspace.folder("tables", name), schema, folders)
         self.files = workspace.files
-        self.partition_by = list(partition_by)
+        self.partition_by = [column for column in folders if column != BATCH]
         self._merges = Journal(workspace, f"merges/{name}", _MERGES)
 
+    def history(self, before: int | None = None) -> DataFrame:
+        """Every row written, with its `batch`; with `before`, only those of earlier batches."""
+        rows = self._scan().select(*self.schema.names, BATCH)
+        return rows if before is None else rows.where(F.col(BATCH) < before)
+
+    def part(self) -> Column:
+        """The unit of maintenance that a row is in: its date as text, or `""` if it has none."""
+        return F.concat_ws("", *self.partition_by[:1])
+
+    def merged_parts(self) -> dict[str, MergedPart]:
+        """The parts that have been compacted or have expired."""
+        entries = (self._merges.latest() or {"parts": []})["parts"]
+        return {entry.pop("part"): MergedPart(**entry) for entry in entries}
+
+    def replace_part(self, part: str, merged: MergedPart) -> None:
+        """Switch all later readers of a part over to its merged form, in one step."""
+        parts = self.merged_parts() | {part: merged}
+        self._merges.write({"parts": [{"part": key} | parts[key]._asdict() for key in parts]})
+
+    def retired_paths(self) -> list[str]:
+        """The files and folders that no new reader uses."""
+        parts = self.merged_parts()
+        in_use = {part.folder for part in parts.values()}
+        folders = (f"{MERGED}/{name}" for name in self.files.names(f"{self.path}/{MERGED}"))
+        outdated = [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+        return [*outdated, *self._replaced_paths(parts)]
+
+    def without_superseded(self, history: DataFrame) -> DataFrame:
+        """The rows of some `history` that a reader at its end would still see."""
+        return history
+
+    @abstractmethod
+    def first_open_batch(self) -> int:
+        """The batch from which on maintenance must leave the table alone."""
+
+    @abstractmethod
+    def _replaced_paths(self, parts: Mapping[str, MergedPart]) -> Iterator[str]:
+        """The files or folders of the batches, as far as `parts` has replaced them."""
+
+    def _scan(self) -> DataFrame:
+        parts, rows = self.merged_parts(), self._written()
+        if parts:
+            ends = F.array(*(F.lit(part.last_batch).cast(LONG) for part in parts.values()))
+            replaced = F.col(BATCH) <= F.map_from_arrays(F.lit(list(parts)), ends)[self.part()]
+            rows = rows.where(~F.coalesce(replaced, F.lit(False)))
+        if folders := [f"{self.path}/{part.folder}" for part in parts.values() if part.folder]:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*folders))
+        return rows
+
+
+class SinkTable(StoredTable):
+    """The table of Spark's own file sink. The time of a file, in milliseconds, is its `batch`."""
+
+    def first_open_batch(self) -> int:
+        # By a coarse clock, the next file could have the same time as the latest.
+        return self.history().agg(F.max(BATCH)).first()[0] or 0
+
+    def _written(self) -> DataFrame:
+        written_at = F.unix_millis("_metadata.file_modification_time")
+        return super()._written().withColumn(BATCH, written_at)
+
+    def _replaced_paths(self, parts: Mapping[str, MergedPart]) -> Iterator[str]:
+        if parts:
+            files = self.spark.read.format("binaryFile").load(f"{self.path}/part-*")
+            replaced = files.where(F.unix_millis("modificationTime") <= parts[""].last_batch)
+            yield from (file.path for file in replaced.select("path").toLocalIterator())
+
+
+class BatchTable(StoredTable):
+    """An append-only table: the rows of all its batches. It has one writer at a time."""
+
+    def __init__(
+        self, workspace: Workspace, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
+        super().__init__(workspace, name, schema, [BATCH, *partition_by])
+
     def batch_ids(self) -> list[int]:
         """The numbers of the batches written so far, ascending."""
         return self.files.numbers(self.path, f"{BATCH}=")
@@ -109,11 +189,6 @@ class BatchTable(Table):
             for number in self.files.numbers(draft, f"{BATCH}="):
                 self.files.publish(f"{draft}/{BATCH}={number}", self.batch_path(number))
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """Every row written, with its `batch`; with `before`, only those of earlier batches."""
-        rows = self._scan().select(*self.schema.names, BATCH)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The table now or, for a batch that may be a retry, as it was `before` that batch."""
         return self.history(before).drop(BATCH)
@@ -129,53 +204,32 @@ class BatchTable(Table):
         """The folder of a batch."""
         return f"{self.path}/{BATCH}={batch_id}"
 
-    def part(self) -> Column:
-        """The unit of maintenance that a row is in: its date as text, or `""` if it has none."""
-        return F.concat_ws("", *self.partition_by[:1])
-
-    def merged_parts(self) -> dict[str, MergedPart]:
-        """The parts that have been compacted or have expired."""
-        entries = (self._merges.latest() or {"parts": []})["parts"]
-        return {entry.pop("part"): MergedPart(**entry) for entry in entries}
-
-    def replace_part(self, part: str, merged: MergedPart) -> None:
-        """Switch all later readers of a part over to its merged form, in one step."""
-        parts = self.merged_parts() | {part: merged}
-        self._merges.write({"parts": [{"part": key} | parts[key]._asdict() for key in parts]})
+    def first_open_batch(self) -> int:
+        return self.next_batch_id()
 
-    def retired_folders(self) -> list[str]:
-        """The folders that no new reader uses. The last batch's own stays, as a mark."""
-        parts, batches = self.merged_parts(), self.batch_ids()
-        in_use = {part.folder for part in parts.values()}
-        folders = [f"_merged/{name}" for name in self.files.names(f"{self.path}/_merged")]
-        retired = [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
+    def _replaced_paths(self, parts: Mapping[str, MergedPart]) -> Iterator[str]:
+        # The folder of the last batch stays, since it marks that batch as written.
+        batches = self.batch_ids()
         for number in batches if self.partition_by else batches[:-1]:
             batch = self.batch_path(number)
             for name in self.files.names(batch) if self.partition_by else [""]:
                 part = parts.get(name.partition("=")[2])
                 if part and number <= part.last_batch:
-                    retired.append(f"{batch}/{name}".rstrip("/"))
-        return retired
+                    yield f"{batch}/{name}".rstrip("/")
 
-    def without_superseded(self, history: DataFrame) -> DataFrame:
-        """The rows of some `history` that a reader at its end would still see."""
-        return history
 
-    def _scan(self) -> DataFrame:
-        parts, rows = self.merged_parts(), super()._scan()
-        if parts:
-            ends = F.array(*(F.lit(part.last_batch).cast(LONG) for part in parts.values()))
-            replaced = F.col(BATCH) <= F.map_from_arrays(F.lit(list(parts)), ends)[self.part()]
-            rows = rows.where(~F.coalesce(replaced, F.lit(False)))
-        if folders := [f"{self.path}/{part.folder}" for part in parts.values() if part.folder]:
-            rows = rows.unionByName(self.spark.read.schema(self._stored_schema).parquet(*folders))
-        return rows
+class _VersionedTable(BatchTable):
+    def first_open_batch(self) -> int:
+        # The last batch may be run again, and would then need the versions that it superseded.
+        return self.next_batch_id() - 1
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, now or `before` a batch."""
+        return self.without_superseded(self.history(before)).drop(BATCH)
 
-class SnapshotTable(BatchTable):
-    """A table that each batch replaces. Readers keep the version they started with."""
 
-    keeps_versions = True
+class SnapshotTable(_VersionedTable):
+    """A table that each batch replaces. Readers keep the version they started with."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one `before` a batch; empty if there is none."""
@@ -183,25 +237,22 @@ class SnapshotTable(BatchTable):
         if versions:
             return self.read_batch(versions[-1])
         # Maintenance keeps one earlier version, whose own folder may have been freed.
-        return super().read(before) if self.merged_parts() else super().read().limit(0)
+        return super().read(before) if self.merged_parts() else self.history().drop(BATCH).limit(0)
 
     def without_superseded(self, history: DataFrame) -> DataFrame:
         return history.where(F.col(BATCH) == history.agg(F.max(BATCH)).first()[0])
 
 
-class KeyedTable(BatchTable):
-    """A table with one row per key. A batch holds only the rows that it inserts or updates."""
+class KeyedTable(_VersionedTable):
+    """A table with one row per key. A batch holds only the rows that it inserts or updates.
 
-    keeps_versions = True
+    A filter on the keys reaches the files.
+    """
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str]):
         super().__init__(workspace, name, schema)
         self.keys = list(keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key. A filter on the keys reaches the files."""
-        return self.without_superseded(self.history(before)).drop(BATCH)
-
     def without_superseded(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in self.keys]
         return (
@@ -212,12 +263,13 @@ class KeyedTable(BatchTable):
         )
 
 
-def open_table(workspace: Workspace, name: str, keys: Sequence[str] = ()) -> Table:
+def open_table(workspace: Workspace, name: str, keys: Sequence[str] = ()) -> StoredTable:
     """A table that some job has written, with the columns of its files. `keys` make it keyed."""
     spark, files, path = workspace.spark, workspace.files, workspace.path("tables", name)
+    merged = [f"{path}/{MERGED}/{folder}" for folder in files.names(f"{path}/{MERGED}")]
+    schema = spark.read.parquet([path, *merged][-1]).drop(BATCH).schema
     if not (batches := files.numbers(path, f"{BATCH}=")):
-        return Table(spark, path, spark.read.parquet(path).schema)
-    schema = spark.read.parquet(path).drop(BATCH).schema
+        return SinkTable(workspace, name, schema)
     if keys:
         return KeyedTable(workspace, name, schema, keys)
     entries = (entry for number in batches for entry in files.names(f"{path}/{BATCH}={number}"))

@@ -151,7 +151,10 @@ class Backlog:
         return self._claims.covered(self._source(), self._claimed.read_batch(claim_no))
 
     def _plain_keys(self) -> list[Column]:
-        return [(F.unix_micros if key in self._times else F.col)(key).alias(key) for key in self._order]
+        return [
+            F.unix_micros(key).alias(key) if key in self._times else F.col(key)
+            for key in self._order
+        ]
 
     def _literals(self, values: Sequence) -> list[Column]:
         return [

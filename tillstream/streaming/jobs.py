@@ -17,7 +17,7 @@ from tillstream.functions.times import interval_text
 from tillstream.operators.event_time import real_cutoff_ms, with_real_times
 from tillstream.schemas import struct
 from tillstream.storage.journal import Journal
-from tillstream.storage.tables import BatchTable, KeyedTable, SnapshotTable, Table, write_split
+from tillstream.storage.tables import BatchTable, KeyedTable, SinkTable, SnapshotTable, write_split
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.reports import PASS_REPORT, PassReport, with_cutoff_time
 from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, in_own_session
@@ -94,7 +94,7 @@ class AppendJob(StreamJob):
 
     def __init__(self, workspace: Workspace, name: str, rows: DataFrame):
         super().__init__(workspace, name, rows)
-        self.table = Table(workspace.spark, workspace.folder("tables", name), rows.schema)
+        self.table = SinkTable(workspace, name, rows.schema)
 
     def open_sink(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.format("parquet").start(self.table.path)
@@ -255,8 +255,7 @@ class QuarantineJob(BatchwiseJob):
 
 def all_pass_reports(workspace: Workspace) -> DataFrame:
     """The reports of every pass of every job in a workspace."""
-    reader = workspace.spark.read.schema(PASS_REPORT).option("recursiveFileLookup", True)
-    return with_cutoff_time(reader.json(Journal(workspace, _REPORTS, PASS_REPORT).path))
+    return with_cutoff_time(Journal(workspace, _REPORTS, PASS_REPORT).read())
 
 
 def _follow_to_end(query: StreamingQuery) -> list[dict]:
