@@ -49,6 +49,12 @@ def test_without_any_marks_points_and_link_density_find_the_article():
     assert blocks(html) == ["Title", ONE, "Short.", TWO]
 
 
+def test_unmarked_comments_do_not_outweigh_a_shorter_article():
+    posts = "".join(f"<div><p>reader{n} wrote:</p><p>{THREE}</p></div>" for n in range(12))
+    html = f"<div><div><h1>Title</h1><p>{ONE}</p></div><div><h3>Have your say</h3>{posts}</div>"
+    assert blocks(html) == ["Title", ONE]
+
+
 def test_commas_decide_between_containers_of_equal_length():
     plain = ONE.replace(",", "x")
     column = "<div><div><p>{0}</p><p>{0}</p></div><div>Label</div></div>"

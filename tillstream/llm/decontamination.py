@@ -45,7 +45,7 @@ def find_contamination(
     `n_words`, the positions of its `hit_words`, the sorted `item_ids` (as strings) of which a
     window occurs, and whether it is `contaminated`.
 
-    The driver compiles about `block_bytes` of items at a time. A larger benchmark is searched
+    About `block_bytes` of items are broadcast at a time. A larger benchmark is searched
     block by block, in one pass over the documents each, with the same result.
 
     Null and empty texts have no words, on either side. Repeated documents each get a row. An item

@@ -95,8 +95,8 @@ def fit_language_model(
     """Learn from the rows of `labelled` that have a `lang` and a letter in their `text`.
 
     A hash of the text picks at most `texts_per_language` distinct texts of each language, and the
-    languages take turns to supply the `landmarks`. Tasks sum up the normal equations; the driver
-    sees only those sums and the landmarks. Without any usable row, the model knows no language.
+    languages take turns to supply the `landmarks`. Tasks sum up the normal equations; only those
+    sums and the landmarks are collected. Without any usable row, the model knows no language.
     """
     labelled = labelled.select("lang", "text").dropna(subset="lang")
     counts = dict(labelled.groupBy("lang").count().limit(landmarks + 1).collect())

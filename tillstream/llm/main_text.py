@@ -5,7 +5,9 @@ falling weight. A container's points are discounted by the share of its text tha
 best container is kept, together with the siblings that belong to it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ _LANDMARK_BONUS = 25
 _CONTENT_BONUS = 10
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
+_POST_WEIGHT = 0.1
+_SIGNATURE_CHARS = 50
 # Parts of an article that are never the whole of it.
 _PARTS = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 
@@ -44,9 +48,11 @@ def main_text(html: str) -> str:
     page = parse(html)
     blocks = _outside_layout(page)
     _sum_up(page, blocks)
+    posts = _reader_posts(page, blocks)
     for block in blocks:
+        points = _points(block) * (_POST_WEIGHT if block.element in posts else 1)
         for weight, ancestor in zip(_ANCESTOR_WEIGHTS, _lineage(_container(block))):
-            ancestor.points += weight * _points(block)
+            ancestor.points += weight * points
 
     best = max(page.elements, key=_score)
     if not _score(best):
@@ -101,6 +107,26 @@ def _sum_up(page: Page, blocks: list[Block]) -> None:
         element.parent.links += element.links
 
 
+def _reader_posts(page: Page, blocks: list[Block]) -> set[Element]:
+    """What looks like unmarked comments: alike siblings that each start with a name or a date."""
+    started, signed = set(), defaultdict(list)
+    for block in blocks:
+        is_signature = (
+            len(block.text) <= _SIGNATURE_CHARS
+            and block.text[-1] not in ".!?"
+            and block.element.tag not in HEADINGS
+        )
+        for element in takewhile(lambda each: each not in started, _lineage(block.element)):
+            started.add(element)
+            if is_signature and element.chars > 2 * len(block.text) and element.tag != "tr":
+                signed[element.parent, element.tag, element.classes].append(element)
+    posts = {post for alike in signed.values() if len(alike) > 1 for post in alike}
+    for element in page.elements:
+        if element.parent in posts:
+            posts.add(element)
+    return posts
+
+
 def _container(block: Block) -> Element:
     """An unmarked element with nothing but this text is itself the paragraph."""
     element = block.element

@@ -97,7 +97,7 @@ def fit_chain(
     """Learn the 0/1 columns `categories`, in that order, from the `text` of `labelled`.
 
     Spark takes at most `sample_rows` distinct texts and finds the `features` words and stems that
-    go with some category most. The driver fits on that bounded table. A null label leaves a row
+    go with some category most. Only that bounded table is collected. A null label leaves a row
     out for that category only, and a category without a positive row is never predicted.
     """
     labels = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("labels")
