@@ -4,6 +4,7 @@ A join would move every text to meet the few findings. Here the findings are ins
 input file that their document came from, and the task that reads a file again fetches its own.
 """
 
+from contextlib import suppress
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,16 +22,18 @@ from tillstream.storage.workspace import scratch_path
 # A task holds the findings of one input file, and reads them from a folder of about this many.
 _MOST_PER_FILE = 2_000_000
 _ROWS_PER_FOLDER = 200_000
+_ROW_BY_ROW_STEPS = ("Filter", "Project", "SubqueryAlias")
 
 
 def origin_of(docs: DataFrame) -> Column:
-    """The column `origin`: a hash of each row's file, or 0 if the rows do not come from files."""
-    try:
-        origin = F.xxhash64(docs.metadataColumn("_metadata")["file_path"])
-        docs.select(origin)
-    except AnalysisException:
-        origin = F.lit(0).cast("long")
-    return origin.alias("origin")
+    """The column `origin`: a hash of each row's file, or 0 unless each has one file for certain."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW_STEPS:
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):
+            return F.xxhash64(docs.metadataColumn("_metadata")["file_path"]).alias("origin")
+    return F.lit(0).cast("long").alias("origin")
 
 
 def with_finding(rows: DataFrame, findings: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def with_finding(rows: DataFrame, findings: DataFrame) -> DataFrame:
                 found = pc.if_else(pc.equal(origins, origin), values, found)
         return found
 
-    return rows.withColumn("finding", look_up("origin", "key"))
+    # Otherwise a filter on the finding would look it up once more, in a second worker per task.
+    return rows.withColumn("finding", look_up.asNondeterministic()("origin", "key"))
 
 
 @lru_cache(maxsize=2)
