@@ -11,6 +11,7 @@ from tests.llm.corpus import bag, no_documents, odd_documents, prose, texts
 from tillstream.llm import file_lookup, set_links
 from tillstream.llm.minhash import MinHashScheme, table_keys
 from tillstream.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tillstream.llm.words import seeded_keys
 from tillstream.storage.workspace import materialize
 
 
@@ -83,8 +84,10 @@ def test_only_pairs_of_shared_collections_become_keys(spark):
     assert sorted(Counter(row.key for row in keys).values()) == [1, 1, 1, 2, 2, 2]
 
 
-@pytest.mark.parametrize(("own", "groups"), [(3, 1), (20, 1500)])
-def test_a_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch, own, groups):
+@pytest.mark.parametrize(
+    ("shared", "own", "groups"), [(100, 3, 1), (100, 20, 1500), (80, 10, 1500)]
+)
+def test_a_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch, shared, own, groups):
     compared, confirm = [], set_links.confirm_links
 
     def counting(pairs, *rest):
@@ -92,7 +95,8 @@ def test_a_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch, own,
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(set_links, "confirm_links", counting)
-    rows = [(n, [*range(-100, 0), *range(n * own, (n + 1) * own)]) for n in range(1500)]
+    draw, hashes = random.Random(0), seeded_keys(100 + 1500 * own, 0).view(np.int64).tolist()
+    rows = [(n, draw.sample(hashes[:100], shared) + hashes[100 + n :: 1500]) for n in range(1500)]
     sets = spark.createDataFrame(rows, "node long, shingles array<long>")
     unlinked = spark.createDataFrame([], "node long, root long")
     roots = set_links.complete_components(sets, unlinked, 75)

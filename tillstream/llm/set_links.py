@@ -13,6 +13,7 @@ from tillstream.storage.workspace import materialize
 
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
+_BITMAP_WORDS = 16
 
 
 def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -42,6 +43,7 @@ def complete_components(sets: DataFrame, roots: DataFrame, percent: int) -> Data
     et al., 2008). The holders of such a shingle are compared in waves: first a few of them with
     all others, then many times more. Only pairs from different components are formed, and these
     merge after each wave, so a crowd of similar sets is settled long before all have had a turn.
+    A pair whose bitmaps already differ too much is not formed either (Sandes et al., 2020).
     """
     postings, wave = _prefix_postings(sets, percent), _FIRST_WAVE
     while not postings.where("waiting").isEmpty():
@@ -55,7 +57,7 @@ def complete_components(sets: DataFrame, roots: DataFrame, percent: int) -> Data
         if not links.isEmpty():
             roots = roots_of(links.union(roots.select("node", "root")))
         still_waiting = (F.col("waiting") & ~has_turn).alias("waiting")
-        postings = postings.select("token", "node", "size", "rest", still_waiting)
+        postings = postings.select("token", "node", "size", "rest", "bitmap", still_waiting)
         wave *= _WAVE_GROWTH
     return roots
 
@@ -71,6 +73,9 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     Shingles with the same holders, such as those of one passage, are one token. `rest` counts a
     set's shingles from that token on, rarest first. Of two linked sets, the smaller has the token
     early enough to link even with one of its own size: such postings are `waiting` for a turn.
+
+    Each shingle flips one bit of its set's `bitmap`. Two sets thus differ in at least as many
+    shingles as their bitmaps do in bits.
     """
     size = F.size("shingles").alias("size")
     held = sets.select("*", size).select("node", "size", F.explode("shingles").alias("shingle"))
@@ -79,6 +84,9 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("token"))
         .where(F.col("holders") > 1)
     )
+    word_no, bit = F.pmod("shingle", F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, shingle >>> 58)")
+    words = (F.bit_xor(F.when(word_no == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS))
+    bitmaps = held.groupBy("node").agg(F.array(*words).alias("bitmap"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "token")
     return materialize(
         lookup_join(held, tokens, ["shingle"], "inner")
@@ -87,6 +95,7 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("rest") >= percent * F.col("size").cast("long"))
         .withColumn("waiting", _enough(F.col("rest"), 2 * F.col("size"), percent))
         .drop("holders")
+        .join(bitmaps, "node")
     )
 
 
@@ -111,13 +120,20 @@ def _pairs_across_components(chosen: DataFrame, postings: DataFrame, percent: in
     """The side in the join key keeps the members of a token's largest component from meeting."""
     in_largest = F.col("root") == F.col("largest")
     sides = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
-    facts = ("node", "root", "size", "rest")
+    facts = ("node", "root", "size", "rest", "bitmap")
     probes = postings.select("token", F.explode(sides).alias("side"), *facts)
     others = chosen.select(
         "token", in_largest.alias("side"), *(F.col(name).alias(f"other_{name}") for name in facts)
     )
-    possible = (F.col("root") != F.col("other_root")) & _enough(
-        F.least("rest", "other_rest"), F.col("size") + F.col("other_size"), percent
+    sizes = F.col("size") + F.col("other_size")
+    differing = sum(
+        F.bit_count(F.col("bitmap")[n].bitwiseXOR(F.col("other_bitmap")[n]))
+        for n in range(_BITMAP_WORDS)
+    )
+    possible = (
+        (F.col("root") != F.col("other_root"))
+        & _enough(F.least("rest", "other_rest"), sizes, percent)
+        & _enough(F.shiftright(sizes - differing, 1), sizes, percent)
     )
     ends = ("node", "other_node")
     return (
