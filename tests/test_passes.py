@@ -22,7 +22,7 @@ from tillstream.sources.replay import Replay, temporary_replay
 from tillstream.streaming.drill import crash_before_commit
 from tillstream.streaming.jobs import AppendJob, CallbackJob, CatalogJob, ViewJob
 from tillstream.streaming.tuning import (
-    STATE_ON_DISK,
+    DEFAULT_SETTINGS,
     STATE_PARTITIONS,
     STATE_STORE,
     settings_for_input,
@@ -213,7 +213,7 @@ def test_the_size_of_the_input_sets_only_a_partition_count_that_nobody_chose(spa
     def for_small_and_large(key: str) -> list:
         return [settings_for_input(session, size, "hdfs:/jobs").get(key) for size in (9, 10**14)]
 
-    assert for_small_and_large(STATE_STORE) == [STATE_ON_DISK[STATE_STORE]] * 2
+    assert for_small_and_large(STATE_STORE) == [DEFAULT_SETTINGS[STATE_STORE]] * 2
     assert for_small_and_large(partitions) == ["2", "2"]
     session.conf.unset(STATE_PARTITIONS)
     assert for_small_and_large(partitions) == ["8", "8"]

@@ -2,6 +2,8 @@
 
 Spark's streaming `dropDuplicates` shuffles every row, so a message stuck in a retry loop would
 flood one task. All operators here combine copies inside each task before the shuffle.
+
+Those that take a `delay` return a stream whose event time has a cutoff, as `with_cutoff` sets it.
 """
 
 from collections.abc import Iterator, Sequence

@@ -33,10 +33,18 @@ BATCH_WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-# Keeps state on the executors' disks instead of their heaps, and uploads only its changes.
-STATE_ON_DISK = {
+# These apply unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # Keeps state on the executors' disks instead of their heaps.
     STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every pass gets a new class loader, and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_DEFAULTS_ON_A_MOUNTED_DISK = {
+    # The default manager starts helper processes for every rename.
+    _CHECKPOINT_FILES: f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    # Hadoop already keeps a checksum beside each file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _LEAST_PARTITION_BYTES = 2**20
@@ -45,11 +53,7 @@ _MOST_PARTITION_BYTES = 128 * 2**20
 
 def settings_for_live_input(spark: SparkSession, root: str) -> dict[str, str]:
     """Settings for streams under `root`. Whatever the session sets itself is left as it is."""
-    defaults = dict(STATE_ON_DISK)
-    if root.startswith("file:"):
-        # On a mounted disk, the default manager starts helper processes for every rename.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        defaults[_CHECKPOINT_FILES] = manager
+    defaults = DEFAULT_SETTINGS | (_DEFAULTS_ON_A_MOUNTED_DISK if root.startswith("file:") else {})
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if partitions := spark.conf.get(STATE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS, None)):
         settings[SHUFFLE_PARTITIONS] = partitions
