@@ -37,6 +37,8 @@ BATCH_WRITE_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Keeps state on the executors' disks instead of their heaps.
     STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # The stores of a finished pass hold their memory and open files until the next maintenance.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "15s",
     # Otherwise every pass gets a new class loader, and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
