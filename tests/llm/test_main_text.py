@@ -12,6 +12,8 @@ from tillstream.llm.queries import page_texts, read_table
 
 ONE, TWO, THREE = (", ".join(prose((n, part), 9) for part in range(6)) for n in range(3))
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 6)}, {prose(-n, 6)}</a>' for n in range(12))
+ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
+POSTS = "".join(f"<div><p>reader{n} wrote:</p><p>{THREE}</p></div>" for n in range(3))
 
 
 def blocks(html: str) -> list[str]:
@@ -80,6 +82,77 @@ def test_a_form_or_sidebar_layout_around_the_content_is_not_clutter():
     assert blocks(html) == [ONE]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<article class="post comments-open">{ARTICLE}</article>',
+        f'<article class="sponsored">{ARTICLE}</article><div class="ad">{THREE}</div>',
+        f'<div class="entry-content share-enabled">{ARTICLE}</div><footer>{THREE}</footer>',
+        f'<div class="ad-wrapper"><nav>{LINKS}</nav><main>{ARTICLE}</main></div>',
+        f'<div id="text-and-comments"><div>{ARTICLE}</div><div id="comments">{THREE}</div></div>',
+        f"<nav><ul>{LINKS}</ul><article>{ARTICLE}</article><footer>{THREE}</footer>",
+        f'<div class="ad">{THREE}<article>{ARTICLE}</article>',
+        f"<form><header><h1>Site</h1></header><ul>{LINKS}</ul><div>{ARTICLE}</div></form>",
+        f'<div class="layout-sidebar"><div>{ARTICLE}</div><div class="sidebar">{THREE}</div></div>',
+    ],
+    ids=lambda html: html[:30],
+)
+def test_a_misnamed_or_unclosed_wrapper_does_not_hide_the_article(html):
+    assert blocks(html) == ["Title", ONE, TWO]
+
+
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        f"<header><h1>Site</h1><p>{THREE}</p></header>",
+        f'<div class="comments"><article><p>{THREE}</p></article></div>',
+        f'<aside><div class="content"><p>{THREE}</p></div></aside>',
+        f"<site-header><p>{THREE}</p></site-header><cookie-banner><p>{THREE}</p></cookie-banner>",
+        f'<div aria-label="Advertisement">{THREE}</div>',
+    ],
+    ids=lambda html: html[:30],
+)
+def test_clutter_is_not_taken_for_a_missing_or_short_article(clutter):
+    assert main_text(clutter) == ""
+    assert main_text(f"{clutter}<div><p>Short.</p></div>") == "Short."
+
+
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "thread",
+    [
+        f"<section><h2>3 Comments</h2><p>{THREE}</p><p>{THREE}</p></section>",
+        f"<h3>Reader comments</h3><p>{THREE}</p><ul><li>{THREE}</ul>",
+        f'<section aria-label="Comments"><p>{THREE}</p></section>',
+        POSTS,
+    ],
+    ids=lambda html: html[:30],
+)
+def test_comments_inside_the_container_of_the_article_are_left_out(container, thread):
+    assert blocks(f"<{container}>{ARTICLE}{thread}</{container}>") == ["Title", ONE, TWO]
+
+
+def test_parts_of_an_article_that_resemble_comments_or_headers_stay():
+    quotes = "".join(f"<blockquote><p>{name} said:</p><p>{TWO}</p></blockquote>" for name in "AB")
+    html = f"""<article><div><header><hgroup><h1>Title</h1></hgroup><p>By someone</p></header>
+    <h4>2 comments</h4><p>{ONE}</p>{quotes}<section class="discussion">
+    <h2 class="section-header">Discussion</h2><p>See <a class="related" href="/">this</a>."""
+    quoted = ["A said:", TWO, "B said:", TWO]
+    assert blocks(html) == ["Title", "2 comments", ONE, *quoted, "Discussion", "See this."]
+
+
+def test_neither_a_marked_teaser_nor_a_long_unmarked_column_displaces_the_article():
+    teaser = '<div class="sidebar"><article><p>Read this next, too.</p></article></div>'
+    assert blocks(f"{teaser}<div>{ARTICLE}</div>") == ["Title", ONE, TWO]
+    column = f"<div>{f'<p>{THREE}</p>' * 9}</div>"
+    assert blocks(f"{column}<article><h1>Title</h1><p>Short.</p></article>") == ["Title", "Short."]
+
+
+def test_paragraphs_that_are_each_wrapped_on_their_own_stay_together():
+    wrapped = "".join(f"<div><div><p>{text}</p></div></div>" for text in (ONE, TWO, THREE))
+    assert blocks(f"<div><h1>Title</h1>{wrapped}</div><div>Imprint") == ["Title", ONE, TWO, THREE]
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -101,6 +174,7 @@ def test_broken_and_unusual_markup(html, expected):
 def test_deep_and_long_pages_are_taken_whole():
     assert blocks("<div><span>" * 20_000 + ONE + "</u>" * 20_000) == [ONE]
     assert len(blocks("<p>word " * 50_000)) == 50_000
+    assert main_text("<header><h1>a</h1>" * 20_000) == ""
     assert main_text("<p>&#" + "9" * 5000 + ";") == "�"
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from enum import Enum
 from html import unescape
@@ -16,6 +17,7 @@ _BLOCK = PARAGRAPHS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_INNER_HEADERS = frozenset("h2 h3 h4 h5 h6 th thead".split())
 _IMPLIED = frozenset("html head body".split())
 # The open elements that a start tag ends, innermost first, besides a paragraph.
 _ENDS = {
@@ -28,15 +30,14 @@ _ENDS = {
 }
 
 # Tags, and words of a class, id or role, that tell what an element is for.
-_CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
-)
+_TEXTLESS_TAGS = frozenset("audio button canvas object select svg template video".split())
+_CLUTTER_TAGS = frozenset("aside dialog footer menu nav".split())
 _CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
     "copyright dialog disclaimer disqus gdpr modal newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing signup social sponsor sponsored "
-    "subscribe".split()
+    "recommended related replies reply respond responses share sharing signup social sponsor "
+    "sponsored subscribe".split()
 )
 _LAYOUT_WORDS = frozenset(
     "aside foot footer form header masthead menu nav navbar navigation search side sidebar "
@@ -51,24 +52,27 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Names such as "has-sidebar" or "tag-cookies" describe a state or a topic, not a purpose.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Names such as "has-sidebar", "comments-open" or "tag-cookies" describe a state or a topic.
+_DESCRIPTIVE = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:enabled|free|open)\b"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 class Purpose(Enum):
-    """What an element's markup says it is. `LAYOUT` is clutter unless it wraps the content."""
+    """What an element's markup says it is. `LAYOUT` often wraps the content, `CLUTTER` rarely."""
 
     UNKNOWN = 0
     CONTENT = 1
     LAYOUT = 2
     CLUTTER = 3
+    HIDDEN = 4
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. The counts cover its descendants too, once they have been summed up."""
+    """A block element. The counts of characters and links cover its descendants too."""
 
     tag: str
     parent: "Element | None"
@@ -80,6 +84,18 @@ class Element:
     links: int = 0
     points: float = 0.0
 
+    @property
+    def prose_chars(self) -> int:
+        """The characters that are not in a link."""
+        return self.chars - self.link_chars
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Block:
@@ -98,9 +114,31 @@ class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("body", None)])
     blocks: list[Block] = field(default_factory=list)
 
+    def keep(self, blocks: list[Block]) -> None:
+        """Make these the page's only blocks, and count their text in the elements around them."""
+        self.blocks = blocks
+        for element in self.elements:
+            element.chars = element.link_chars = element.links = 0
+        for block in blocks:
+            block.element.chars += len(block.text)
+            block.element.link_chars += block.link_chars
+            block.element.links += block.links
+        for element in reversed(self.elements[1:]):
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.links += element.links
+
+    def within(self, outer: Iterable[Element]) -> set[Element]:
+        """The `outer` elements and all their descendants."""
+        found = set(outer)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
 
 def parse(html: str) -> Page:
-    """The visible text of `html` outside clutter, in time linear in its length."""
+    """The visible text of `html`, in time linear in its length."""
     builder, at = _Builder(), 0
     html = _ENDLESS_NUMBER.sub("�", html.removeprefix("﻿"))
     while found := _TAG.search(html, at):
@@ -117,6 +155,7 @@ def parse(html: str) -> Page:
             at = closing.start() if closing else len(html)
     builder.text(html[at:])
     builder.end_block()
+    builder.page.keep(builder.page.blocks)
     return builder.page
 
 
@@ -125,7 +164,7 @@ class _Builder:
 
     def __init__(self):
         self.page = Page()
-        # Each open tag, with the block element that holds its text and whether that is clutter.
+        # Each open tag, with the block element that holds its text and whether that is skipped.
         self._open = [("body", self.page.elements[0], False)]
         self._open_count: Counter[tuple[str, Element | None]] = Counter()
         self._pieces: list[str] = []
@@ -140,6 +179,7 @@ class _Builder:
                 self._link_chars += len(" ".join(piece.split()))
 
     def start(self, tag: str, markup: str) -> None:
+        is_block = _is_block(tag)
         if tag == "br":
             # One line break is white space; two in a row set paragraphs apart.
             if self._after_break:
@@ -148,7 +188,7 @@ class _Builder:
             self._after_break = True
         elif tag == "a":
             self.end("a")
-        elif tag in _BLOCK:
+        elif is_block:
             self.end_block()
             for ended in ("p", *_ENDS.get(tag, ())):
                 if self._open[-1][1].tag == ended:
@@ -158,22 +198,22 @@ class _Builder:
 
         attributes = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(markup)}
         purpose = _purpose(tag, attributes)
-        _, element, in_clutter = self._open[-1]
-        in_clutter |= purpose is Purpose.CLUTTER
-        if tag in _BLOCK:
+        _, element, skipped = self._open[-1]
+        skipped |= purpose is Purpose.HIDDEN or (purpose is Purpose.CLUTTER and not is_block)
+        if is_block:
             element.children += 1
             element = Element(tag, element, purpose, attributes.get("class", ""))
             self.page.elements.append(element)
-        elif tag == "a" and "href" in attributes and not in_clutter:
+        elif tag == "a" and "href" in attributes and not skipped:
             self._in_link = True
             self._links += 1
-        self._open.append((tag, element, in_clutter))
+        self._open.append((tag, element, skipped))
         self._open_count[self._scoped(tag)] += 1
 
     def end(self, tag: str) -> None:
         if tag in HEADINGS and self._open[-1][1].tag in HEADINGS:
             tag = self._open[-1][1].tag
-        if tag in _BLOCK:
+        if _is_block(tag):
             self.end_block()
         self._in_link &= tag != "a"
         closed = None if self._open_count[self._scoped(tag)] else tag
@@ -195,20 +235,30 @@ class _Builder:
 
     def _scoped(self, tag: str) -> tuple[str, Element | None]:
         """An inline end tag reaches no further than the block that it stands in."""
-        return tag, None if tag in _BLOCK or tag in _CLUTTER_TAGS else self._open[-1][1]
+        return tag, None if _is_block(tag) or tag in _TEXTLESS_TAGS else self._open[-1][1]
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element is one only if its name, such as `site-header`, says what it is for."""
+    return tag in _BLOCK or ("-" in tag and _purpose(tag, {}) is not Purpose.UNKNOWN)
 
 
 def _purpose(tag: str, attributes: dict[str, str]) -> Purpose:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if tag in _CLUTTER_TAGS or hidden or _INVISIBLE.search(attributes.get("style", "")):
+    if tag in _TEXTLESS_TAGS or hidden or _INVISIBLE.search(attributes.get("style", "")):
+        return Purpose.HIDDEN
+    label = attributes.get("aria-label", "").lower().split()
+    if tag in _CLUTTER_TAGS or (label and _CLUTTER_WORDS.issuperset(label)):
         return Purpose.CLUTTER
-    words = {tag}
+    words = set(tag.split("-"))
     # The id of a heading repeats its text, and the classes within code name its syntax.
     for name in ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",))):
         if name in attributes:
             words.update(map(str.lower, _WORD.findall(_DESCRIPTIVE.sub("", attributes[name]))))
-    if tag not in _BLOCK:
-        words.discard("comment")
+    if tag not in _BLOCK and "-" not in tag:
+        words -= {"comment", "related"}
+    if tag in _INNER_HEADERS:
+        words.discard("header")
     if tag != "main" and words & _CLUTTER_WORDS:
         return Purpose.CLUTTER
     if tag not in ("main", "article") and words & _LAYOUT_WORDS:

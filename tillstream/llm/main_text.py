@@ -5,15 +5,12 @@ falling weight. A container's points are discounted by the share of its text tha
 best container is kept, together with the siblings that belong to it.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import takewhile
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.llm.batches import text_function
-from tillstream.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Page, Purpose, parse
+from tillstream.llm.html_tree import PARAGRAPHS, Block, Element, Page, Purpose, parse
+from tillstream.llm.page_clutter import doubtful_elements, remove_clutter
 
 _ANCESTOR_WEIGHTS = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _COMMAS = ",，、،"
@@ -22,8 +19,10 @@ _LANDMARK_BONUS = 25
 _CONTENT_BONUS = 10
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
-_POST_WEIGHT = 0.1
-_SIGNATURE_CHARS = 50
+_DOUBTFUL_WEIGHT = 0.1
+# Several alike siblings with about as much prose as the best, and no little, are one article.
+_LEAST_PEERS = 3
+_PEER_CHARS = 300
 # Parts of an article that are never the whole of it.
 _PARTS = PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 
@@ -46,85 +45,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = parse(html)
-    blocks = _outside_layout(page)
-    _sum_up(page, blocks)
-    posts = _reader_posts(page, blocks)
-    for block in blocks:
-        points = _points(block) * (_POST_WEIGHT if block.element in posts else 1)
-        for weight, ancestor in zip(_ANCESTOR_WEIGHTS, _lineage(_container(block))):
+    remove_clutter(page)
+    doubtful = doubtful_elements(page)
+    for block in page.blocks:
+        points = _points(block) * (_DOUBTFUL_WEIGHT if block.element in doubtful else 1)
+        for weight, ancestor in zip(_ANCESTOR_WEIGHTS, _container(block).lineage()):
             ancestor.points += weight * points
 
     best = max(page.elements, key=_score)
     if not _score(best):
         return ""
-    kept, spine = _with_siblings(page, _whole_article(best)), set(_lineage(best))
+    kept, spine = _with_siblings(page, _whole_article(best)), set(best.lineage())
     for element in page.elements:
         if element.parent in kept and (element in spine or not _is_menu(element)):
             kept.add(element)
-    return "\n\n".join(block.text for block in blocks if block.element in kept)
-
-
-def _outside_layout(page: Page) -> list[Block]:
-    """Drop headers, sidebars and forms, but not one that wraps the only marked content."""
-    _sum_up(page, page.blocks)
-    marked = [each for each in page.elements if each.purpose is Purpose.CONTENT and each.chars]
-    dropped = _layout(page, spared=set())
-    if marked and dropped.issuperset(marked):
-        dropped = _layout(page, spared=set(_lineage(max(marked, key=lambda each: each.chars))))
-    return [block for block in page.blocks if block.element not in dropped]
-
-
-def _layout(page: Page, spared: set[Element]) -> set[Element]:
-    dropped = set()
-    for element in page.elements[1:]:
-        is_layout = element.purpose is Purpose.LAYOUT and element not in spared
-        if is_layout or (element.parent in dropped and not _is_title(element, dropped)):
-            dropped.add(element)
-    return dropped
-
-
-def _is_title(element: Element, dropped: set[Element]) -> bool:
-    """Whether this is the heading in an article's own header, rather than in that of the page."""
-    header, article = element.parent, element.parent.parent
-    return (
-        element.tag in HEADINGS
-        and "header" in f"{header.tag} {header.classes}"
-        and article.purpose is Purpose.CONTENT
-        and article not in dropped
-    )
-
-
-def _sum_up(page: Page, blocks: list[Block]) -> None:
-    for element in page.elements:
-        element.chars = element.link_chars = element.links = 0
-    for block in blocks:
-        block.element.chars += len(block.text)
-        block.element.link_chars += block.link_chars
-        block.element.links += block.links
-    for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links
-
-
-def _reader_posts(page: Page, blocks: list[Block]) -> set[Element]:
-    """What looks like unmarked comments: alike siblings that each start with a name or a date."""
-    started, signed = set(), defaultdict(list)
-    for block in blocks:
-        is_signature = (
-            len(block.text) <= _SIGNATURE_CHARS
-            and block.text[-1] not in ".!?"
-            and block.element.tag not in HEADINGS
-        )
-        for element in takewhile(lambda each: each not in started, _lineage(block.element)):
-            started.add(element)
-            if is_signature and element.chars > 2 * len(block.text) and element.tag != "tr":
-                signed[element.parent, element.tag, element.classes].append(element)
-    posts = {post for alike in signed.values() if len(alike) > 1 for post in alike}
-    for element in page.elements:
-        if element.parent in posts:
-            posts.add(element)
-    return posts
+    return "\n\n".join(block.text for block in page.blocks if block.element in kept)
 
 
 def _container(block: Block) -> Element:
@@ -157,7 +92,7 @@ def _score(element: Element) -> float:
 
 def _whole_article(best: Element) -> Element:
     """Widen a section or a list to what it is part of, and step out of mere wrappers."""
-    for ancestor in _lineage(best):
+    for ancestor in best.lineage():
         if ancestor.tag == "article":
             return ancestor
     while best.parent and (best.tag in _PARTS or best.parent.chars == best.chars):
@@ -166,24 +101,25 @@ def _whole_article(best: Element) -> Element:
 
 
 def _with_siblings(page: Page, top: Element) -> set[Element]:
+    siblings = [each for each in page.elements if each.parent is top.parent]
+    alike = {each for each in siblings if (each.tag, each.classes) == (top.tag, top.classes)}
+    peers = {each for each in alike if 2 * each.prose_chars > max(top.chars, _PEER_CHARS)}
+
     def belongs(sibling: Element) -> bool:
         is_strong = _earned(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * _earned(top))
         if top.tag in ("article", "main"):
             return is_strong and sibling.tag == top.tag
-        is_alike = (sibling.tag, sibling.classes) == (top.tag, top.classes)
-        is_part = sibling.tag in _PARTS or (is_alike and (top.classes or top.tag == "section"))
+        is_part = (
+            sibling.tag in _PARTS
+            or (sibling in alike and (top.classes or top.tag == "section"))
+            or (sibling in peers and len(peers) >= _LEAST_PEERS)
+        )
         is_marked = sibling.purpose is Purpose.CONTENT
         return is_strong or ((is_part or is_marked) and _link_density(sibling) < 0.25)
 
-    return {top, *(each for each in page.elements if each.parent is top.parent and belongs(each))}
+    return {top, *filter(belongs, siblings)}
 
 
 def _is_menu(element: Element) -> bool:
     most = 0.8 if element.tag in PARAGRAPHS else 0.5
     return element.links > 1 and _link_density(element) > most
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
