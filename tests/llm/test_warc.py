@@ -107,6 +107,24 @@ def test_segments_are_ordered_by_number_and_damage_is_named(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    "head",
+    [
+        b"Content-Length: 99999999999999\r\n\r\n",
+        b"Content-Length: 2000000000\r\n\r\n",
+        b"Content-Length: " + b"9" * 5000 + b"\r\n\r\n",
+        b"Content-Length: -1\r\n\r\n",
+        b"Content-Length: 0\r\n",
+        b"Content-Length: 0\r\nNote: " + b"x" * (5 << 20) + b"\r\n\r\n",
+    ],
+    ids=["vast", "beyond the file", "endless", "negative", "cut head", "endless head"],
+)
+def test_a_damaged_head_is_refused_without_exhausting_memory(head):
+    # These heads are damaged on purpose.
+    with pytest.raises(DamagedRecord):
+        next(read_records(io.BufferedReader(io.BytesIO(b"WARC/1.1\r\n" + head + b"block"))))
+
+
 def test_chunk_extensions_and_trailers_are_not_payload():
     body = b"4;name=value\r\nWiki\r\n00A \r\npedia \r\nin\r\n0\r\nExpires: never\r\n\r\n"
     assert response_payload(CHUNKED + body) == b"Wikipedia \r\nin"

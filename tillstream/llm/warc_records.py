@@ -11,6 +11,11 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
+_LENGTH = re.compile(r"[0-9]{1,19}")
+# The most that is read at once, and so the longest head that a record can have.
+_STEP_BYTES = 4 << 20
+# No binary value of Spark can be longer.
+_LARGEST_BLOCK = 2**31 - 1
 
 
 class DamagedRecord(ValueError):
@@ -50,23 +55,16 @@ def write_record(fields: Mapping[str, object], block: bytes, segment_bytes: int)
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, with lower-case names, and the block of each record in an unpacked stream."""
-    for version in stream:
+    while version := stream.readline(_STEP_BYTES):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
             raise DamagedRecord("a record does not start with its version")
-        fields, name = {}, ""
-        while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
-            if name and line[0] in " \t":
-                fields[name] = f"{fields[name]} {line.strip()}".strip()
-            else:
-                name, _, value = line.partition(":")
-                name = name.lower()
-                fields[name] = value.strip()
-        length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise DamagedRecord("a record is cut off")
-        yield fields, block
+        fields = _read_fields(stream)
+        length = _LENGTH.fullmatch(fields.get("content-length", ""))
+        if not length or int(length[0]) > _LARGEST_BLOCK:
+            raise DamagedRecord("a record has no usable length")
+        yield fields, _read_block(stream, int(length[0]))
 
 
 def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
@@ -98,6 +96,33 @@ def response_payload(response: bytes) -> bytes:
     raise DamagedRecord("broken chunk framing")
 
 
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    fields, name, room = {}, "", _STEP_BYTES
+    while (raw := stream.readline(room)) not in (b"\r\n", b"\n"):
+        if not raw.endswith(b"\n"):
+            raise DamagedRecord("the head of a record does not end")
+        room -= len(raw)
+        line = raw.decode(errors="replace")
+        if name and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, since a damaged length must not reserve memory for bytes that never come."""
+    steps = []
+    while length:
+        if not (step := stream.read(min(length, _STEP_BYTES))):
+            raise DamagedRecord("a record is cut off")
+        steps.append(step)
+        length -= len(step)
+    return b"".join(steps)
+
+
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
