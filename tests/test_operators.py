@@ -108,6 +108,18 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_join(spark):
     assert max(hot) < sum(hot) / 2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_rows_of_a_hot_key_may_hold_maps_and_variants(spark):
+    rows = spark.range(3000).select(
+        F.lit(0).alias("key"),
+        F.struct(F.create_map(F.lit("id"), "id").alias("tags")).alias("nested"),
+        F.parse_json(F.col("id").cast("string")).alias("extra"),
+    )
+    table = spark.createDataFrame([(0, "found")], "key int, label string")
+    joined = lookup_join(rows, table, ["key"])
+    assert values(joined.groupBy("label").count(), "label", "count") == [("found", 3000)]
+
+
 @pytest.mark.usefixtures("either_join_strategy")
 def test_matches_are_aggregated_once_per_anchor(spark):
     anchors = spark.createDataFrame([(0,), (1,), (3,)], "key long")

@@ -93,7 +93,7 @@ def _salted_join(
         heavy, lanes = F.xxhash64(*keys).isin(hashes), lanes_per_heavy_key(many.sparkSession)
 
     # The input partition is part of the salt so that identical copies spread as well.
-    salt = F.pmod(F.xxhash64(*many.columns, F.spark_partition_id()), F.lit(lanes)).cast("int")
+    salt = F.pmod(F.xxhash64(*_hashable(many), F.spark_partition_id()), F.lit(lanes)).cast("int")
     all_lanes = F.sequence(F.lit(0), F.when(heavy, lanes - 1).otherwise(0))
     return _join(
         many.withColumn("lane", F.when(heavy, salt).otherwise(0)),
@@ -104,6 +104,14 @@ def _salted_join(
     ).drop("lane")
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns. Spark does not hash maps and variants, so those that hold any are JSON text."""
+    return [
+        F.to_json(F.struct(name)) if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    ]
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
