@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql
 from tests.messages import Feed, as_json, order, payment, record, values
 from tillstream.cli import EXIT_BUSY, main
+from tillstream.plans.dimensions.tables import Dimensions
 from tillstream.plans.medallion.chain import LandingToGold
 from tillstream.plans.medallion.named_tables import NamedTables, load_named_dimensions
 from tillstream.plans.medallion.outage import OutageCatchUp
 from tillstream.plans.medallion.scheduled import INGEST_LEASE
 from tillstream.queries import QUERIES, sql_statements
+from tillstream.schemas import STORE
 from tillstream.sources.archive import Archive
 from tillstream.storage.lease import exclusive_run
 from tillstream.streaming.drill import crash_before_commit
@@ -102,14 +104,20 @@ def test_a_catch_up_that_is_stopped_loses_nothing_and_takes_new_files(
     done = list(islice(OutageCatchUp(workspace, landing.read_lines, max_rows=2).batches(), 4))
     assert [stage for stage, _ in done] == ["bronze"] * 3 + ["silver"]
     land("orders/b", order("OLDEST", "08:00", price=99), order("MEANWHILE", "09:00"))
+    dimensions = Dimensions(workspace)
+    stores = [("OUT-001", "Hilltown", "North")]
+    dimensions.replace_stores(workspace.spark.createDataFrame(stores, STORE))
 
     tillstream("catch-up", "--landing", landing.root, "--max-rows", 2)
 
-    catch_up = OutageCatchUp(workspace, landing.read_lines, max_rows=2)
+    catch_up = OutageCatchUp(workspace, landing.read_lines, max_rows=2, dimensions=dimensions)
     assert values(catch_up.unpaid.table.read(), "order_id") == ["MEANWHILE", "OLDEST"]
     assert values(catch_up.revenue.table.read(), "revenue") == [10, 10, 10]
+    assert values(table(workspace, "gold_store_revenue_sliding"), "revenue") == [10] * 12
+    assert values(catch_up.enriched.table.read(), "city") == ["Hilltown"] * 4
     assert values(catch_up.summary(), "stage", "rows_read", "largest_batch") == [
         ("bronze", 7, 2),
+        ("enriched", 4, 2),
         ("revenue", 4, 2),
         ("silver", 5, 2),
         ("unpaid", 6, 2),

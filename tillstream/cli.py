@@ -26,6 +26,7 @@ from tillstream.plans.medallion.outage import OutageCatchUp
 from tillstream.plans.medallion.scheduled import INGEST_LEASE, ScheduledIngest
 from tillstream.plans.payments.early_alerts import ALERT_HORIZON, EarlyUnpaidAlerts
 from tillstream.plans.payments.failures import FailedPaymentAlerts
+from tillstream.plans.revenue.store_windows import SLIDING
 from tillstream.queries import QUERIES
 from tillstream.schemas import MESSAGE_KINDS, MESSAGE_TOPICS, ORDERS
 from tillstream.session import build_session
@@ -98,7 +99,8 @@ def catch_up(options: Namespace) -> None:
     """Work a backlog of landing files off to gold, with bounded batches at every stage."""
     workspace = _workspace(options)
     landing = LandingArea(workspace.spark, options.landing)
-    chain = OutageCatchUp(workspace, landing.read_lines, options.max_rows)
+    dimensions = Dimensions(workspace)
+    chain = OutageCatchUp(workspace, landing.read_lines, options.max_rows, [SLIDING], dimensions)
     with exclusive_run(workspace, INGEST_LEASE):
         for stage, batch in chain.batches():
             print(f"{stage} batch {batch.batch_id}: {batch.rows_in} rows read")

@@ -1,6 +1,6 @@
 """After an outage: the whole chain in bounded batches, with no waiting row lost as late."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_count
 from tillstream.operators.dedup import first_rows
+from tillstream.operators.windows import Windows
+from tillstream.plans.dimensions.enrichment import refreshing_enrichment_job
+from tillstream.plans.dimensions.tables import Dimensions
 from tillstream.plans.ingest.bronze import bronze_from_lines
+from tillstream.plans.medallion.scheduled import silver_lines
 from tillstream.plans.messages import ARRIVAL, order_value
 from tillstream.plans.payments.matching import UNPAID_ORDERS, UnpaidOrders
 from tillstream.plans.revenue.store_windows import TUMBLING, revenue_of_valued, revenue_table_name
@@ -19,7 +23,7 @@ from tillstream.storage.workspace import Workspace
 from tillstream.streaming.backlog import Backlog, BacklogBatch, ByFile, ByPosition
 from tillstream.streaming.first_seen import FirstSeen
 from tillstream.streaming.jobs import AppendJob, QuarantineJob, TransformJob
-from tillstream.streaming.passes import side_by_side
+from tillstream.streaming.passes import run_together, side_by_side
 
 _BY_FILE = ByFile(["folder", "file_name"])
 _BY_BATCH = ByPosition(["source"], BATCH)
@@ -27,14 +31,24 @@ _BY_EVENT_TIME = ("event_time", "source", "file_name", "line_no")
 
 
 class OutageCatchUp:
-    """Works the lines of `landed()` off through four stages, at most `max_rows` to a batch.
+    """Works the lines of `landed()` off stage by stage, at most `max_rows` to a batch.
 
     Bronze and silver take their rows in the order of landing, so that the first row of an order
     id is the one kept. Revenue and unpaid orders take theirs in the order of event time, so that
     no batch can make a later one late. Like the other chains, it needs a workspace of its own.
+
+    Revenue is totalled per minute, and also in `more_windows` of another kind. With `dimensions`,
+    a last stage writes the order lines with their store and menu details.
     """
 
-    def __init__(self, workspace: Workspace, landed: Callable[[], DataFrame], max_rows: int):
+    def __init__(
+        self,
+        workspace: Workspace,
+        landed: Callable[[], DataFrame],
+        max_rows: int,
+        more_windows: Sequence[Windows] = (),
+        dimensions: Dimensions | None = None,
+    ):
         self.workspace = workspace
 
         def lines() -> DataFrame:
@@ -51,8 +65,7 @@ class OutageCatchUp:
         self.silver = self._new_ids.job.table
         orders = self.silver.read()
         self._valued = BatchTable(workspace, "staged/revenue", _valued(orders).schema)
-        minutes = revenue_of_valued(self._valued.stream(), TUMBLING)
-        self.revenue = AppendJob(workspace, revenue_table_name(TUMBLING), minutes)
+        self.revenue, *self._more_revenue = map(self._revenue_job, (TUMBLING, *more_windows))
         self.unpaid = UnpaidOrders(workspace, UNPAID_ORDERS, orders, self.bronze_payments.read())
 
         def stage(name: str, source, claims, order, process) -> Backlog:
@@ -66,6 +79,10 @@ class OutageCatchUp:
             stage("revenue", silver, _BY_BATCH, _BY_EVENT_TIME, self._total),
             stage("unpaid", both, _BY_BATCH, _BY_EVENT_TIME, self._match),
         ]
+        self.enriched = None
+        if dimensions:
+            self.enriched = refreshing_enrichment_job(dimensions, silver_lines(orders))
+            self.stages.append(stage("enriched", silver, _BY_BATCH, ARRIVAL, self._enrich))
 
     def batches(self) -> Iterator[tuple[str, BacklogBatch]]:
         """Empty stage after stage, yielding each batch once it is done. It may stop at any."""
@@ -83,6 +100,8 @@ class OutageCatchUp:
             ("revenue", self.revenue.table, F.col("order_count")),
             ("unpaid", self.unpaid.table, one),
         ]
+        if self.enriched:
+            outputs.append(("enriched", self.enriched.table, (F.col("item_no") == 1).cast("int")))
         names = F.explode(F.lit([stage.name for stage in self.stages])).alias("stage")
         parts = [self.workspace.spark.range(1).select(names)]
         parts += [each.log.read().withColumn("stage", F.lit(each.name)) for each in self.stages]
@@ -106,6 +125,10 @@ class OutageCatchUp:
         workspace = self.workspace
         return [bronze_from_lines(workspace, lines, kind, "landed_at") for kind in MESSAGE_KINDS]
 
+    def _revenue_job(self, windows: Windows) -> AppendJob:
+        totals = revenue_of_valued(self._valued.stream(), windows)
+        return AppendJob(self.workspace, revenue_table_name(windows), totals)
+
     def _parse(self, lines: DataFrame, batch_id: int) -> None:
         steps = [partial(job.write_batch, job.rows, batch_id) for job in self._bronze(lines)]
         side_by_side(self.workspace.spark, steps)
@@ -116,7 +139,10 @@ class OutageCatchUp:
 
     def _total(self, orders: DataFrame, batch_id: int) -> None:
         self._valued.write(_valued(orders), batch_id)
-        self.revenue.run_pass(batch_id)
+        run_together(self.revenue, *self._more_revenue, delivery=batch_id)
+
+    def _enrich(self, orders: DataFrame, batch_id: int) -> None:
+        self.enriched.write_batch(silver_lines(orders), batch_id)
 
     def _match(self, rows: DataFrame, batch_id: int) -> None:
         job = self.unpaid

@@ -27,13 +27,17 @@ _RUN_TOTALS = struct(
 )
 
 
-def silver_lines_job(workspace: Workspace, orders: DataFrame) -> AppendJob:
-    """Appends one row per ordered item to `silver_order_lines`. It keeps no state."""
+def silver_lines(orders: DataFrame) -> DataFrame:
+    """One row per ordered item, with the landing line and the fields of its order."""
     origin = ["file_name", "line_no"]
     order = ["order_id", "store_id", "channel", "payment_method", "currency"]
     line = ["event_time", "order_date", "item_id", "qty", "unit_price", "line_amount"]
-    rows = order_lines(orders, *origin, *order).select(*origin, "item_no", *order, *line)
-    return AppendJob(workspace, "silver_order_lines", rows)
+    return order_lines(orders, *origin, *order).select(*origin, "item_no", *order, *line)
+
+
+def silver_lines_job(workspace: Workspace, orders: DataFrame) -> AppendJob:
+    """Appends one row per ordered item to `silver_order_lines`. It keeps no state."""
+    return AppendJob(workspace, "silver_order_lines", silver_lines(orders))
 
 
 class ScheduledIngest:
