@@ -107,6 +107,13 @@ def test_segments_are_ordered_by_number_and_damage_is_named(spark, tmp_path):
     }
 
 
+def test_segments_without_any_id_are_reported_one_by_one(spark, tmp_path):
+    # This archive is damaged on purpose.
+    (tmp_path / "nameless.warc").write_bytes(segments("", bytes(130))[0] * 3)
+    problems = read_archives(spark, str(tmp_path)).select("payload", "problem")
+    assert bag(problems) == {(None, "segment without origin"): 3}
+
+
 @pytest.mark.parametrize(
     "head",
     [

@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from hashlib import sha1
 from itertools import chain
 from string import punctuation
@@ -47,14 +48,10 @@ _FIELDS = {
     "segment": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-_STORED = pa.schema(
-    [
-        ("head", pa.struct([(name, pa.string()) for name in _FIELDS])),
-        ("block", pa.binary()),
-        ("problem", pa.string()),
-    ]
-)
+_HEAD = pa.struct([(name, pa.string()) for name in _FIELDS])
 _CONTENT = pa.struct([("payload", pa.binary()), ("digest", pa.string()), ("problem", pa.string())])
+# A segment has its raw block, and any other record its decoded content.
+_STORED = pa.schema([("head", _HEAD), ("block", pa.binary()), ("content", _CONTENT)])
 _SHA1 = re.compile(r"sha1:([a-z2-7]{32})", re.IGNORECASE)
 
 
@@ -121,17 +118,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     head = ", ".join(f"{name}: string" for name in _FIELDS)
-    stored = (
-        files.load(folder)
-        .select("path")
-        .mapInArrow(_scan_files, f"head struct<{head}>, block binary, problem string")
-    )
-    is_segment = F.isnotnull("head.segment")
-    whole = stored.where(~is_segment).select("head", F.array("block").alias("blocks"), "problem")
-    decode = F.arrow_udf(_decode, "payload binary, digest string, problem string")
+    content = "payload: binary, digest: string, problem: string"
+    stored = f"head struct<{head}>, block binary, content struct<{content}>"
+    paths = files.load(folder).select("path")
+    whole = paths.mapInArrow(partial(_scan_files, segments=False), stored)
+    joined = _reassemble(paths.mapInArrow(partial(_scan_files, segments=True), stored))
+    decoded = F.arrow_udf(_decode, f"struct<{content}>")("head", "blocks", "problem")
     return (
-        whole.unionByName(_reassemble(stored.where(is_segment)))
-        .withColumn("content", decode("head", "blocks", "problem"))
+        whole.drop("block")
+        .unionByName(joined.select("head", decoded.alias("content")))
         .select(
             "head.record_id",
             "head.record_type",
@@ -226,24 +221,41 @@ def _target_uri(url: str | None) -> str:
     return quote(url, safe=punctuation) if url else "about:blank"
 
 
-def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_files(batches: Iterator[pa.RecordBatch], segments: bool) -> Iterator[pa.RecordBatch]:
+    """Either the `segments` in the files, or all other records and each file's damage."""
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         rows, size = [], 0
         with io.BufferedReader(open_file(path), 1 << 20) as stream:
             try:
                 records = read_records(gzip.open(stream) if path.endswith(".gz") else stream)
                 for fields, block in records:
-                    head = {column: fields.get(name) for column, name in _FIELDS.items()}
-                    rows.append({"head": head, "block": block})
+                    if _is_segment(fields) != segments:
+                        continue
+                    rows.append(_stored_row(fields, block))
                     size += len(block) + _RECORD_BYTES
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _STORED)
                         rows, size = [], 0
             except (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                rows.append({"problem": f"cannot read all of {path}: {error}"})
+                if not segments:
+                    rows.append({"content": {"problem": f"cannot read all of {path}: {error}"}})
         yield pa.RecordBatch.from_pylist(rows, _STORED)
 
 
+def _is_segment(fields: dict[str, str]) -> bool:
+    """One without any id can join no other. Grouping would pile all such up in one task."""
+    has_origin = fields.get(_FIELDS["origin_id"]) or fields.get(_FIELDS["record_id"])
+    return _FIELDS["segment"] in fields and bool(has_origin)
+
+
+def _stored_row(fields: dict[str, str], block: bytes) -> dict:
+    head = {column: fields.get(name) or None for column, name in _FIELDS.items()}
+    if _is_segment(fields):
+        return {"head": head, "block": block}
+    content = {"problem": "segment without origin"} if head["segment"] else _content(head, block)
+    return {"head": head, "content": content}
+
+
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Group segments by their first record. Copies of a segment count once."""
     number = F.col("head.segment").try_cast("int")
