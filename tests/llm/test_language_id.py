@@ -66,6 +66,13 @@ def test_a_mixture_of_languages_is_rejected(spark, model):
     assert kept.collect() == [(1, prose(1, 60))]
 
 
+def test_a_script_that_was_never_learned_is_rejected(spark):
+    rows = [(lang, prose(seed, 60, lang)) for lang in ("en", "de") for seed in range(20)]
+    latin_only = fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    docs = texts(spark, [prose("new", 60, "ru"), "東京は日本の首都です。" * 9, prose("new", 60)])
+    assert [row.doc_id for row in keep_identified(docs, latin_only).collect()] == [2]
+
+
 def test_without_labels_no_language_is_known_and_no_prose_is_lost(spark):
     blank, docs = fit_language_model(no_documents(spark)), texts(spark, ["word", "42", None])
     assert {row.lang_pred for row in identify_languages(docs, blank).collect()} == {"und"}

@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 _TEXTS_PER_PRODUCT = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FITTING_TASKS = 16
+# The outputs for a text in a learned language sum to about 1, and for a foreign script to about 0.
+_LEAST_TOTAL = 0.5
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's best language, scored by its share of all positive outputs."""
+        """Each text's best language, scored by its share of all positive outputs.
+
+        A text that resembles no landmark scores low, however its weak outputs are divided.
+        """
         if not self.languages:
             unknown = pa.repeat(UNDETERMINED, len(texts))
             return struct_array(lang_pred=unknown, score=np.zeros(len(texts)))
@@ -78,7 +83,7 @@ class LanguageModel:
         positive = np.maximum(outputs, 1e-9)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pa.array(self.languages).take(outputs.argmax(axis=1))
-        share = np.round(positive.max(axis=1) / positive.sum(axis=1), 4)
+        share = np.round(positive.max(axis=1) / np.maximum(positive.sum(axis=1), _LEAST_TOTAL), 4)
         return struct_array(
             lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
             score=pc.if_else(has_letter, share, 0.0),
