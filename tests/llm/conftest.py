@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents, odd_rows, prose, with_clashing_columns
 
@@ -24,6 +25,19 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def misencoded_corpus(spark, tmp_path_factory) -> str:
+    """The odd tables, with texts and URLs that are made up to end in a Latin-1 byte."""
+    folder = tmp_path_factory.mktemp("misencoded_corpus")
+    for name, rows in _tables(spark).items():
+        spoiled = {
+            column: F.concat(F.col(column).cast("binary"), F.lit(b" caf\xe9")).cast("string")
+            for column in {"text", "html", "url"}.intersection(rows.columns)
+        }
+        rows.withColumns(spoiled).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory) -> str:
     """A folder of corpus tables without rows."""

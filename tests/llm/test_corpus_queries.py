@@ -44,9 +44,13 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, empty_corpus, query):
     assert result.collect() == []
 
 
-@pytest.mark.parametrize("query", [query for query in LEADING_COLUMNS if query not in STATED])
-def test_every_odd_row_has_a_result(spark, odd_corpus, query):
-    rows = query(spark, odd_corpus).collect()
+@pytest.mark.parametrize(
+    ("tables", "query"),
+    [("odd_corpus", query) for query in LEADING_COLUMNS if query not in STATED]
+    + [("misencoded_corpus", query) for query in LEADING_COLUMNS],
+)
+def test_every_odd_row_has_a_result(spark, request, tables, query):
+    rows = query(spark, request.getfixturevalue(tables)).collect()
     if query is queries.packed_pieces:
         rows = [row for row in rows if row.start == 0]
     assert sorted(str(row[0]) for row in rows) == sorted(str(row[0]) for row in odd_rows())

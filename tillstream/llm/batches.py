@@ -28,17 +28,25 @@ def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     return bounded_ranges(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def decodable(name: str) -> Column:
+    """A text column with U+FFFD for bytes that are not UTF-8, which Python could not read."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def text_function(
     return_type: str, compute: Callable[[pa.Array], pa.Array]
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands `compute` a few megabytes of whole texts at a time."""
+    """A column function that hands `compute` a bounded slice of whole texts at a time.
+
+    Bytes that are not UTF-8 reach it as U+FFFD.
+    """
     ship_library(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[start:stop]) for start, stop in text_ranges(texts)])
 
-    return in_slices
+    return lambda text: in_slices(F.make_valid_utf8(text))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

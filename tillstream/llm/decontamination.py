@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import (
+    decodable,
     distinct,
     distinct_pairs,
     grouped,
@@ -133,7 +134,8 @@ def _block_searches(
     benchmark: DataFrame, window: int, block_bytes: int
 ) -> Iterator[Callable[[str], Column]]:
     """A column function per block of items, and at least one."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    item_id = F.col("item_id").cast("string")
+    items = benchmark.select(item_id, decodable("text")).dropna(subset="text")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = (size or 0) // block_bytes + 1
     block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import struct_array, text_function
+from tillstream.llm.batches import decodable, struct_array, text_function
 from tillstream.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -103,7 +103,7 @@ def fit_language_model(
     languages take turns to supply the `landmarks`. Tasks sum up the normal equations; only those
     sums and the landmarks are collected. Without any usable row, the model knows no language.
     """
-    labelled = labelled.select("lang", "text").dropna(subset="lang")
+    labelled = labelled.select(decodable("lang"), decodable("text")).dropna(subset="lang")
     counts = dict(labelled.groupBy("lang").count().limit(landmarks + 1).collect())
     if len(counts) > landmarks:
         raise ValueError(f"there are more languages than the {landmarks} landmarks")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import binary_array, offsets_of, run_indices
+from tillstream.llm.batches import binary_array, decodable, offsets_of, run_indices
 from tillstream.llm.shipping import ship_library
 from tillstream.llm.tokenizing import Encoding
 from tillstream.operators.joins import heavy_key_hashes
@@ -96,7 +96,7 @@ def pack_documents(
             }
         )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), decodable("text"))
     return _in_pools(texts, pool_bytes).groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import binary_array, bounded_ranges, offsets_of, text_ranges
+from tillstream.llm.batches import binary_array, bounded_ranges, decodable, offsets_of, text_ranges
 from tillstream.llm.pfor import BLOCK_SIZE, decode_blocks, encode_blocks
 from tillstream.llm.shipping import ship_library
 from tillstream.llm.task_files import new_folder, open_file, publishing
@@ -84,7 +84,7 @@ def write_token_files(
         )
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("doc_id", "text")
+        .select("doc_id", decodable("text"))
         .mapInArrow(write_range, "part long, file string, in_part long, n_tokens long")
     )
     # This window sees one row per writing task.

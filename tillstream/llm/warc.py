@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import decodable
 from tillstream.llm.shipping import ship_library
 from tillstream.llm.task_files import new_folder, open_file, publishing
 from tillstream.llm.warc_records import (
@@ -163,7 +164,9 @@ def index_records(records: DataFrame) -> DataFrame:
 def _captures(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """A row per record to write. `key` names a payload that is stored only once."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    rows = pages.select(
+        "page_id", decodable("url"), payload.alias("payload"), F.sha1(payload).alias("sha1")
+    )
     shareable = F.length("payload") >= revisit_bytes
     keyed = rows.where(shareable).withColumn("key", F.unhex(F.sha2("payload", 256)))
     responses = keyed.groupBy("key").agg(F.max(F.struct(*rows.columns)).alias("last"))
