@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, bag, odd_documents, odd_rows, prose
 from tillstream.llm.quality import QualityLimits, judge_quality, keep_good_documents
+from tillstream.llm.queries import document_quality
 
 FOOTER = "Subscribe to our newsletter today"
 
@@ -59,11 +60,27 @@ def test_a_line_is_removed_only_on_the_host_that_repeats_it(spark, request, broa
         assert (row.clean_text, row.kept) == (cleaned, True)
 
 
-def test_a_line_must_also_reach_its_share_of_a_large_host(spark):
-    rows = [("a", prose(n, 3) + (f"\n{FOOTER}" if n < 10 else "")) for n in range(100)]
-    for share, removed in [(0.09, 10), (0.1, 0)]:
-        found = verdicts(spark, rows, QualityLimits(line_share=share))
-        assert sum(row.n_removed_lines for row in found) == removed
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_line_limit_does_not_grow_with_the_host(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    legal = prose("legal", 60)
+    values = [f"{legal}\n{prose(n, 10)}" for n in range(6)]
+    values += [f"{prose(n, 60)}\n{FOOTER}" for n in range(6, 11)]
+    values += [prose(n, 5) for n in range(11, 2000)]
+    found = verdicts(spark, [("a", text) for text in values])
+    assert [(row.clean_text, row.n_removed_words, row.kept) for row in found[:6]] == [
+        (prose(n, 10), 60, False) for n in range(6)
+    ]
+    assert [row.clean_text for row in found[6:]] == values[6:]
+
+
+def test_a_hot_line_goes_from_every_place_in_every_copy(spark, no_broadcast):
+    bodies = [f"{prose(n, 5)}\n\n{prose(-n, 5)}" for n in [*range(1, 1200), *[1200] * 1200]]
+    found = verdicts(spark, [("a", f"{FOOTER}\n{body}\n- {FOOTER}") for body in bodies])
+    assert [(row.clean_text, row.n_removed_lines, row.n_removed_words) for row in found] == [
+        (body, 2, 11) for body in bodies
+    ]
 
 
 def test_copies_of_a_text_and_repeats_within_it_count_once(spark):
@@ -91,3 +108,10 @@ def test_no_python_runs_and_no_text_is_shuffled(spark, odd_corpus):
     judged = judge_quality(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange hash", plan)
+
+
+def test_verdicts_alone_take_no_text_through_a_shuffled_join(spark, odd_corpus, no_broadcast):
+    plan = document_quality(spark, odd_corpus)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "string" not in plan.schema().catalogString()

@@ -1,7 +1,8 @@
 """Quality rules: measures of each text, and removal of the lines that a host keeps repeating.
 
 Everything here is built-in SQL functions. Only hashes of lines are shuffled to count them. The
-texts stay where they are, unless the repeated lines of all hosts are too many to broadcast.
+texts stay where they are, unless they are wanted back and too many have boilerplate to broadcast
+its places.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tillstream.storage.workspace import materialize
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{M}\p{N}]+"
+_HOST_TEXT = ["host_key", "text_key"]
+_HOST_LINE = ["host_key", "line_key"]
 
 
 @dataclass(frozen=True)
@@ -23,8 +26,7 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line is boilerplate on a host if more than `line_documents` of the host's documents have it,
-    and also more than `line_share` of them. The share keeps a host's boilerplate below
-    `1 / line_share` times the lines of its average document, however large the host is.
+    however large the host is.
 
     A document fails the base rules with fewer than `min_words` words, or with more than
     `repeat_percent` of them in repeated three-word windows. It is depleted if more than
@@ -32,15 +34,10 @@ class QualityLimits:
     """
 
     line_documents: int = 5
-    line_share: float = 0.005
     min_words: int = 50
     repeat_percent: int = 50
     removed_percent: int = 50
 
-    def __post_init__(self):
-        if not 0 < self.line_share <= 1:
-            raise ValueError("line_share must be above 0 and at most 1")
-
 
 def judge_quality(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source"
@@ -56,28 +53,27 @@ def judge_quality(
     A null or empty text has no words and fails; its `clean_text` is the same. Rows without a host
     form one host. Repeated rows each get the same verdict. No rows give no rows.
     """
-    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64(host).alias("host_key"))
+    keyed = docs.select(F.struct("*").alias("document"), *_text_keys(host))
     text = F.coalesce("document.text", F.lit(""))
-    findings = F.struct(
-        _measures(text).alias("measures"), _cleaning(text, F.col("boilerplate")).alias("cleaning")
-    )
-    # Behind a generator, later filters cannot make the optimizer compute the findings again.
-    measured = (
-        lookup_join(keyed, boilerplate_by_host(docs, limits, host), ["host_key"])
-        .select("document", F.inline(F.array(findings)))
-        .select("document", "measures.*", "cleaning.*")
-    )
-    words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > limits.repeat_percent * words
+    # Behind a generator, later filters cannot make the optimizer compute the measures again.
+    # They come before the join, so that verdicts alone need no text on its other side.
+    measured = keyed.withColumn("measures", F.explode(F.array(_measures(text))))
+    boilerplate = boilerplate_by_text(docs, limits, host)
+    clean_text = _without_lines(text, F.coalesce("places", F.array()))
+    words, removed_words = F.col("measures.n_words"), F.coalesce("n_removed_words", F.lit(0))
+    repetitive = 100 * F.col("measures.n_repeat_words") > limits.repeat_percent * words
     base_failed = (words < limits.min_words) | repetitive
-    depleted = 100 * F.col("n_removed_words") > limits.removed_percent * words
-    return measured.withColumns(
-        {
-            "clean_text": F.when(F.col("document.text").isNotNull(), F.col("clean_text")),
-            "base_failed": base_failed,
-            "depleted": depleted,
-            "kept": ~base_failed & ~depleted,
-        }
+    depleted = 100 * removed_words > limits.removed_percent * words
+    # One projection only: a second would keep the optimizer from pruning the fields of `document`.
+    return lookup_join(measured, boilerplate, _HOST_TEXT, keys_like=keyed).select(
+        "document",
+        "measures.*",
+        F.when(F.col("document.text").isNotNull(), clean_text).alias("clean_text"),
+        F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"),
+        removed_words.alias("n_removed_words"),
+        base_failed.alias("base_failed"),
+        depleted.alias("depleted"),
+        (~base_failed & ~depleted).alias("kept"),
     )
 
 
@@ -92,55 +88,62 @@ def keep_good_documents(
     return kept.select(cleaned.alias("document")).select("document.*")
 
 
-def boilerplate_by_host(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
-    """The hashes of the `boilerplate` lines of each `host_key` that has any.
+def boilerplate_by_text(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
+    """One row per `host_key` and `text_key` whose text has boilerplate.
+
+    It holds the `places` of those lines, from 0, `n_removed_lines` and `n_removed_words`. Nothing
+    is gathered per host, so no row outgrows its own document.
 
     Equal texts of a host count as one document. Otherwise a text would be wiped out for having
     been copied, where deduplication should keep one copy.
     """
-    documents = docs.select(
-        F.xxhash64(host).alias("host_key"),
-        F.xxhash64("text").alias("text_key"),
-        F.transform(F.split("text", "\n"), _line_key).alias("line_keys"),
-    ).distinct()
-    # Every document also counts for the null line, whose count is thus the size of the host.
-    lines = F.array_union("line_keys", F.array(F.lit(None).cast("long")))
-    counts = materialize(
-        documents.select("host_key", F.explode(lines).alias("line_key"))
-        .groupBy("host_key", "line_key")
+
+    def summary(line: Column) -> Column:
+        return F.struct(_line_key(line).alias("line_key"), _count(_words(line)).alias("words"))
+
+    summaries = F.transform(F.split("text", "\n"), summary)
+    texts = materialize(docs.select(*_text_keys(host), summaries.alias("lines")).distinct())
+    frequent = materialize(
+        texts.select("host_key", F.explode(F.array_distinct("lines.line_key")).alias("line_key"))
+        .where(F.isnotnull("line_key"))
+        .groupBy(*_HOST_LINE)
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.line_documents)
+        .select(*_HOST_LINE)
+    )
+    lines = (
+        texts.select(*_HOST_TEXT, F.posexplode("lines").alias("place", "line"))
+        .select(*_HOST_TEXT, "place", "line.*")
+        .where(F.isnotnull("line_key"))
     )
-    hosts = counts.where(F.isnull("line_key")).select("host_key", F.col("documents").alias("total"))
     return materialize(
-        lookup_join(counts.where(F.isnotnull("line_key")), hosts, ["host_key"], "inner")
-        .where(F.col("documents") > limits.line_share * F.col("total"))
-        .groupBy("host_key")
-        .agg(F.collect_list("line_key").alias("boilerplate"))
+        lookup_join(lines, frequent, _HOST_LINE, "inner")
+        .groupBy(*_HOST_TEXT)
+        .agg(
+            F.collect_list("place").alias("places"),
+            F.count("*").alias("n_removed_lines"),
+            F.sum("words").alias("n_removed_words"),
+        )
     )
 
 
+def _text_keys(host: str) -> list[Column]:
+    """Lines are removed by place, so a text's key is a digest that no other text shares."""
+    return [F.xxhash64(host).alias("host_key"), F.unhex(F.sha2("text", 256)).alias("text_key")]
+
+
 def _line_key(line: Column) -> Column:
     """A hash that ignores case, spacing and punctuation; null if the line has nothing else."""
     normalised = F.lower(F.regexp_replace(line, _NOT_ALPHANUMERIC, ""))
     return let(normalised, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
-def _cleaning(text: Column, boilerplate: Column) -> Column:
-    def tagged(line: Column) -> Column:
-        removed = F.coalesce(F.array_contains(boilerplate, _line_key(line)), F.lit(False))
-        return F.struct(line.alias("text"), removed.alias("removed"))
-
-    def outcome(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: ~line["removed"])["text"]
-        removed = F.filter(lines, lambda line: line["removed"])["text"]
-        return F.struct(
-            F.array_join(kept, "\n").alias("clean_text"),
-            _count(removed).alias("n_removed_lines"),
-            _count(_words(F.array_join(removed, "\n"))).alias("n_removed_words"),
-        )
+def _without_lines(text: Column, places: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(F.sort_array(kept), lambda at: F.get(lines, at)), "\n")
 
-    return let(F.transform(F.split(text, "\n"), tagged), outcome)
+    return let(F.split(text, "\n"), rest)
 
 
 def _measures(text: Column) -> Column:

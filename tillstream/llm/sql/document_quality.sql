@@ -21,13 +21,11 @@ WITH docs AS MATERIALIZED (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
            lower(regexp_replace(line, '[^\pL\pM\pN]+', '', 'g')) AS content
     FROM (SELECT row_no, source, original, unnest(string_split(text, chr(10))) AS line FROM docs)
-), hosts AS (
-    SELECT source, count(*) AS total FROM (SELECT DISTINCT source, original FROM docs) GROUP BY ALL
 ), judged_lines AS (
-    SELECT lines.*,
-           content <> '' AND count(DISTINCT original) OVER (PARTITION BY lines.source, content)
-               > greatest(5, 0.005 * total) AS removed
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT *,
+           content <> ''
+               AND count(DISTINCT original) OVER (PARTITION BY source, content) > 5 AS removed
+    FROM lines
 ), line_totals AS (
     SELECT row_no,
            count(*) FILTER (line_words > 0)
