@@ -129,6 +129,58 @@ def test_an_id_that_turns_hot_is_split_while_held_rows_keep_their_lanes(
     assert_matches_sql(job.table.read(), sql_statements()[query], str(tmp_path))
 
 
+def every_minute(message, minutes: range, behind: int = 0) -> list[dict]:
+    """A message for each minute of the day, about the order placed `behind` minutes earlier."""
+    return [message(f"O{n - behind}", f"{n // 60:02d}:{n % 60:02d}") for n in minutes]
+
+
+@pytest.mark.parametrize(
+    ("kind", "query"),
+    [
+        (UnpaidOrders, "gold_unpaid_orders"),
+        (PaidOrders, "paid_orders_once"),
+        (PaymentMatches, "paid_order_matches"),
+    ],
+)
+def test_only_the_rows_at_the_ends_of_a_pass_enter_the_state(
+    workspace, orders, payments, tmp_path, kind, query
+):
+    spans = [((0, 400), (0, 420)), ((400, 860), (420, 840)), ((860, 1400), (840, 1400))]
+    for placed, paid in spans:
+        orders.deliver(*every_minute(order, range(*placed)) * 2)
+        on_the_limit = every_minute(payment, range(*paid, 2), behind=15)
+        too_late = every_minute(payment, range(*paid, 3), behind=16)
+        payments.deliver(*on_the_limit * 2, *too_late, *every_minute(payment, range(*paid, 5)))
+        job = kind(workspace, "job", orders.stream(), payments.stream())
+        report = job.run_pass()
+        assert max(operator.updated for operator in report.operators) < report.rows_in / 4
+
+    assert_matches_sql(job.table.read(), sql_statements()[query], str(tmp_path))
+
+
+@pytest.mark.parametrize("writes_first", [False, True])
+def test_an_interrupted_pass_is_finished_before_new_rows_are_matched(
+    workspace, orders, payments, monkeypatch, writes_first
+):
+    def fail(_delivery):
+        if writes_first:
+            crash_before_commit(job.join.job)
+        raise InterruptedError
+
+    orders.deliver(order("PAID", "10:00"), order("UNPAID", "10:00"), order("OPEN", "12:00"))
+    payments.deliver(payment("PAID", "10:01"), payment("X", "12:00"))
+    job = UnpaidOrders(workspace, "job", orders.stream(), payments.stream())
+    monkeypatch.setattr(job.join.job, "process", fail)
+    with pytest.raises(InterruptedError):
+        job.run_pass()
+
+    orders.deliver(order("PAID", "10:00"), order("UNPAID", "10:00"), order("LAST", "14:00"))
+    payments.deliver(payment("X", "14:00"))
+    job = UnpaidOrders(workspace, "job", orders.stream(), payments.stream())
+    assert job.run_pass().late_drops == 2
+    assert values(job.table.read(), "order_id") == ["OPEN", "UNPAID"]
+
+
 def test_late_rows_withdraw_and_add_unpaid_orders_once(workspace, orders, payments):
     for new_orders, new_payments in (
         ([order("A", "10:00"), order("B", "10:00"), order("X", "11:00")], [payment("D", "10:09")]),

@@ -35,6 +35,11 @@ def with_cutoff(rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame
     return marked.withWatermark(event_time, interval_text(delay))
 
 
+def cutoff_after(newest_micros: int, delay: timedelta) -> int:
+    """The cutoff that a stream's newest event leaves, in epoch microseconds."""
+    return (min(newest_micros, _LATEST_MICROS) // 1000 - micros(delay) // 1000) * 1000
+
+
 def has_cutoff(rows: DataFrame, name: str) -> bool:
     """Whether a column is a time from `with_cutoff`, or a window over one."""
     return _MARK in rows.schema[name].metadata

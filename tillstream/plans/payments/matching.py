@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import millis_between
 from tillstream.operators.dedup import combine_copies
-from tillstream.operators.event_time import with_cutoff
 from tillstream.operators.interval_join import FollowsWithin, HotKeys
 from tillstream.plans.messages import (
     DIGEST,
@@ -102,12 +101,16 @@ class _PaymentJoin(ABC):
             CallbackJob(workspace, f"{name}_payments", payments, self.stage_payments),
         )
         schemas = (orders.schema, payments.schema)
-        self.join = StagedJoin(workspace, name, rules.condition, schemas, self._bounded_job)
+        delays = (rules.order_delay, rules.payment_delay)
+        self.join = StagedJoin(
+            workspace, name, rules.condition, schemas, delays, self._joined, self._writing_job
+        )
         self.table = self.join.job.table
         self.reports = self.join.job.reports
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process what has arrived on both streams, and return the report of the join."""
+        self.join.recover()
         run_together(*self._staging, delivery=delivery)
         return self.join.run_pass(delivery)
 
@@ -134,20 +137,12 @@ class _PaymentJoin(ABC):
         """All payments that have been staged."""
         return without_ticks(self.join.right.read())
 
-    def _bounded_job(
-        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
-    ) -> StreamJob:
-        return self._joining_job(
-            with_cutoff(orders, "order_ts", self.rules.order_delay),
-            with_cutoff(payments, "payment_ts", self.rules.payment_delay),
-            hot,
-        )
-
     @abstractmethod
-    def _joining_job(
-        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
-    ) -> StreamJob:
-        """The job that joins the staged rows."""
+    def _joined(self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
+        """The join of the staged rows, as two streams or as two batches."""
+
+    def _writing_job(self, joined: DataFrame) -> StreamJob:
+        return AppendJob(self.workspace, self.name, joined)
 
 
 class PaymentMatches(_PaymentJoin):
@@ -159,29 +154,25 @@ class PaymentMatches(_PaymentJoin):
     def stage_payments(self, narrow: DataFrame, batch_id: int) -> None:
         stage(self.join.right, combine_copies(narrow, ["payment_digest"]), batch_id)
 
-    def _joining_job(
-        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
-    ) -> StreamJob:
+    def _joined(self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
         pairs = self.rules.condition.join(
-            orders.dropDuplicates([DIGEST, "order_ts"]),
-            payments.dropDuplicates(["payment_digest", "payment_ts"]),
+            _distinct(orders, DIGEST, "order_ts"),
+            _distinct(payments, "payment_digest", "payment_ts"),
             "inner",
             hot,
         )
         order = ("order_id", "store_id", "order_ts", "order_total")
         delay = millis_between("order_ts", "payment_ts").alias("delay_ms")
-        return AppendJob(self.workspace, self.name, pairs.select(*order, *PAYMENT_COLUMNS, delay))
+        return pairs.select(*order, *PAYMENT_COLUMNS, delay)
 
 
 class PaidOrders(_PaymentJoin):
     """Each distinct order, as soon as a payment for it is seen."""
 
-    def _joining_job(
-        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
-    ) -> StreamJob:
-        distinct = orders.dropDuplicates([DIGEST, "order_ts"])
+    def _joined(self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
+        distinct = _distinct(orders, DIGEST, "order_ts")
         paid = self.rules.condition.join(distinct, payments, "left_semi", hot)
-        return AppendJob(self.workspace, self.name, paid.select(*ORDER_COLUMNS))
+        return paid.select(*ORDER_COLUMNS)
 
 
 class UnpaidOrders(_PaymentJoin):
@@ -191,15 +182,20 @@ class UnpaidOrders(_PaymentJoin):
     unpaid rows after the join, which saves a shuffle and a state entry for every order.
     """
 
-    def _joining_job(
-        self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]
-    ) -> StreamJob:
+    def _joined(self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
+        return self.rules.condition.join(orders, payments, "left_anti", hot)
+
+    def _writing_job(self, joined: DataFrame) -> StreamJob:
         def once_each(expired: DataFrame) -> DataFrame:
             deadline = F.col("order_ts") + self.rules.limit
             return without_ticks(expired).distinct().withColumn("deadline", deadline)
 
-        unpaid = self.rules.condition.join(orders, payments, "left_anti", hot)
-        return TransformJob(self.workspace, self.name, unpaid, once_each)
+        return TransformJob(self.workspace, self.name, joined, once_each)
+
+
+def _distinct(rows: DataFrame, digest: str, time: str) -> DataFrame:
+    """Each message once. A short key keeps state small; whole rows spare a batch a sort."""
+    return rows.dropDuplicates([digest, time]) if rows.isStreaming else rows.distinct()
 
 
 def _match_recording(archive: Archive, kind: type[_PaymentJoin], name: str) -> DataFrame:

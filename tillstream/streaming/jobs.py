@@ -46,12 +46,19 @@ class StreamJob(ABC):
 
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Process all that has arrived, stop, and keep a report labelled with `delivery`."""
+        return self.keep_report(self.process(delivery))
+
+    def process(self, delivery: int | None = None) -> PassReport:
+        """The work of a pass, for a caller that adds to its report before `keep_report`."""
         query = self._start(availableNow=True)
         try:
             ran = _follow_to_end(query)
         finally:
             query.stop()
-        report = self.last_report().followed_by(ran, self.cutoff_ms(), delivery)
+        return self.last_report().followed_by(ran, self.cutoff_ms(), delivery)
+
+    def keep_report(self, report: PassReport) -> PassReport:
+        """End a pass by saving its report."""
         self.reports.write(asdict(report), report.pass_no)
         logger.info("%s", report)
         return report

@@ -16,6 +16,7 @@ PASS_REPORT = struct(
     pass_no=LONG,
     delivery=LONG,
     rows_in=LONG,
+    rows_settled=LONG,
     cutoff_ms=LONG,
     late_drops=LONG,
     state_rows=LONG,
@@ -59,7 +60,8 @@ class PassReport:
     `cutoff_ms` is the lateness cutoff after the pass, in epoch milliseconds: one wild event time
     can carry it past the last year that Python knows. `late_drops` is Spark's own counter. It is
     taken after copies have been combined, so it proves that rows were dropped but may count
-    fewer of them.
+    fewer of them. `rows_settled` are those of `rows_in` that were done with before they reached
+    the state, and are in none of the operators' counters.
     """
 
     job: str
@@ -73,6 +75,7 @@ class PassReport:
     last_batch_id: int | None = None
     batches: Sequence[BatchReport] = ()
     operators: Sequence[OperatorReport] = ()
+    rows_settled: int = 0
 
     @classmethod
     def from_record(cls, record: dict) -> "PassReport":

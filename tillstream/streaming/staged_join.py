@@ -1,16 +1,19 @@
 """An interval join of two streams that looks at each pass's new rows before it joins them.
 
-Both sides are first written to narrow tables. Knowing what is in those, the join can do two
+Both sides are first written to narrow tables. Knowing what is in those, the join can do three
 things that Spark's own cannot:
 
+* Spark puts every row into its state, even one that it takes out again at the end of the pass.
+  Here, rows that can meet neither a held row nor a future one are settled by the same join run as
+  a batch. Only the open rows, at both ends of the pass's span of time, go through the state.
 * A key that has turned hot is split into lanes from the first time slot that holds no row yet.
   Rows that are already held keep their lanes, also across a restart.
 * After a stop Spark remembers only the joint cutoff, which stalls unless both sides bring their
   newest rows in the same pass. So a side that does not is given a tick at its newest time so far.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import partial
 
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from tillstream.functions.times import micros
+from tillstream.operators.event_time import cutoff_after, with_cutoff, with_real_times
 from tillstream.operators.interval_join import TICK, FollowsWithin, HotKeys
 from tillstream.operators.joins import heavy_hashes, lanes_per_heavy_key
 from tillstream.schemas import INT, LONG, TEXT, struct
@@ -28,27 +32,69 @@ from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.passes import side_by_side
 from tillstream.streaming.reports import PassReport
+from tillstream.streaming.tuning import REQUIRED_SETTINGS, in_own_session
 
+_NUMBERS = ArrayType(LONG)
+_SIDE = struct(
+    next_batch=LONG,
+    newest=LONG,
+    hot=_NUMBERS,
+    batches=_NUMBERS,
+    rows=LONG,
+    ticks=BooleanType(),
+    settled=_NUMBERS,
+)
 _PLAN = struct(
     limit=TEXT,
-    sides=ArrayType(struct(next_batch=LONG, newest=LONG, hot=ArrayType(LONG))),
-    hot=ArrayType(struct(left=ArrayType(LONG), right=ArrayType(LONG), lanes=INT, first_slot=LONG)),
+    pass_no=LONG,
+    delivery=LONG,
+    sides=ArrayType(_SIDE),
+    hot=ArrayType(struct(left=_NUMBERS, right=_NUMBERS, lanes=INT, first_slot=LONG)),
 )
 
+_EARLIEST_MICROS = -(2**63)
+# Spark expires rows by whole milliseconds, so those this close to the cutoff are left to it.
+_MARGIN_MICROS = 10_000
+
 
 @dataclass(frozen=True)
 class _Side:
-    """How far a side's table has been looked at, its newest time and its latest hot keys."""
+    """How far a side's table has been looked at, its newest time and its latest hot keys.
+
+    The pass takes the `rows` of its new `batches`. Those from the first to the last time of
+    `settled` stay out of the state.
+    """
 
     next_batch: int = 0
     newest: int | None = None
     hot: Sequence[int] = ()
+    batches: Sequence[int] = ()
+    rows: int = 0
+    ticks: bool = False
+    settled: Sequence[int] = ()
+
+    def settles(self, time: str) -> Column:
+        return F.unix_micros(time).between(*self.settled) if self.settled else F.lit(False)
+
+    def new_rows(self, table: BatchTable) -> DataFrame:
+        return table.read_batch(*self.batches) if self.batches else _row(table).limit(0)
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """What a pass is going to do. It is saved first, so that a second attempt does the same."""
+
+    pass_no: int = -1
+    delivery: int | None = None
+    sides: Sequence[_Side] = (_Side(), _Side())
+    hot: Sequence[HotKeys] = ()
 
 
 class StagedJoin:
     """Joins what is written to the tables `left` and `right`, pass by pass.
 
-    `joining_job` builds the job from the streams of the two tables and the hot keys.
+    `delays` say how late the rows of each side may be. `joined` joins two streams or two batches
+    of those tables, given the hot keys, and `writing_job` builds the job that writes the result.
     """
 
     def __init__(
@@ -57,64 +103,134 @@ class StagedJoin:
         name: str,
         condition: FollowsWithin,
         schemas: tuple[StructType, StructType],
-        joining_job: Callable[[DataFrame, DataFrame, Sequence[HotKeys]], StreamJob],
+        delays: tuple[timedelta, timedelta],
+        joined: Callable[[DataFrame, DataFrame, Sequence[HotKeys]], DataFrame],
+        writing_job: Callable[[DataFrame], StreamJob],
     ):
+        def table(part: str, schema: StructType) -> BatchTable:
+            return BatchTable(workspace, f"staged/{name}/{part}", schema)
+
         self._spark = workspace.spark
         self._condition = condition
-        self._joining_job = joining_job
-        self.left, self.right = (
-            BatchTable(workspace, f"staged/{name}/{side}", struct(schema, **{TICK: BooleanType()}))
-            for side, schema in zip(("left", "right"), schemas, strict=True)
-        )
+        self._times = (condition.left_time, condition.right_time)
+        self._delays = delays
+        self._joined = joined
+        self._writing_job = writing_job
+        flagged = [struct(schema, **{TICK: BooleanType()}) for schema in schemas]
+        self.left, self.right = self._staged = list(map(table, ("left", "right"), flagged))
+        self._open = list(map(table, ("open_left", "open_right"), flagged))
+        self._settled = table("settled", joined(*map(_row, self._staged), ()).schema)
         self._plans = Journal(workspace, f"join_plans/{name}", _PLAN)
-        self._sides, self.hot = self._resume(condition.limit)
+        self._plan = self._resume(condition.limit)
         self.job = self._build()
 
+    @property
+    def hot(self) -> list[HotKeys]:
+        """The hot keys of each period from which rows may still be held."""
+        return list(self._plan.hot)
+
     def cutoff(self) -> Column:
         """The cutoff that the rows staged next are going to meet; null while there is none."""
         return F.timestamp_millis(F.lit(self.job.cutoff_ms()).cast(LONG))
 
+    def recover(self) -> PassReport | None:
+        """Finish a pass that was interrupted, if there is one. This moves the cutoff."""
+        if self._plan.pass_no < self.job.reports.next_number():
+            return None
+        # Without a new file, Spark would not make up for the batch that applies the new cutoff.
+        table = self._settled
+        table.write(_row(table).limit(0), min([0, *table.batch_ids()]) - 1)
+        return self._carry_out()
+
     def run_pass(self, delivery: int | None = None) -> PassReport:
         """Join all that has been staged."""
-        times = (self._condition.left_time, self._condition.right_time)
-        inputs = list(zip((self.left, self.right), times, self._sides, strict=True))
-        if any(table.next_batch_id() > side.next_batch for table, _, side in inputs):
-            sides = side_by_side(self._spark, [partial(self._look_at, *each) for each in inputs])
-            hot = self._hot_from_now_on(*sides)
-            self._save(sides, hot)
-            self._sides = sides
-            if hot != self.hot:
-                self.hot = hot
-                self.job = self._build()
-        return self.job.run_pass(delivery)
+        recovered = self.recover()
+        inputs = list(zip(self._staged, self._times, self._plan.sides, strict=True))
+        if all(table.next_batch_id() <= side.next_batch for table, _, side in inputs):
+            return recovered or self.job.run_pass(delivery)
+        sides = side_by_side(self._spark, [partial(self._look_at, *each) for each in inputs])
+        hot_before, hot = self.hot, self._hot_from_now_on(*sides)
+        plan = _Plan(self.job.reports.next_number(), delivery, self._with_settled(*sides), hot)
+        self._save(plan)
+        self._plan = plan
+        if hot != hot_before:
+            self.job = self._build()
+        return self._carry_out()
 
     def _build(self) -> StreamJob:
-        return self._joining_job(self.left.stream(), self.right.stream(), self.hot)
+        streams = (table.stream() for table in self._open)
+        joined = self._joined(*map(with_cutoff, streams, self._times, self._delays), self.hot)
+        return self._writing_job(with_real_times(joined).unionByName(self._settled.stream()))
 
     def _look_at(self, table: BatchTable, time: str, before: _Side) -> _Side:
-        new_batches = [number for number in table.batch_ids() if number >= before.next_batch]
-        newest, hot = None, before.hot
-        if new_batches:
-            summary = (F.max(F.unix_micros(time)), heavy_hashes([self._condition.key]))
-            newest, hot = table.read_batch(*new_batches).agg(*summary).first()
-        if before.newest is not None and (newest is None or newest < before.newest):
-            newest = before.newest
-            self._tick(table, time, newest)
-        return _Side(max(new_batches, default=before.next_batch - 1) + 1, newest, hot)
-
-    def _tick(self, table: BatchTable, time: str, at_micros: int) -> None:
-        """Ticks are batches with negative numbers, at most one for each plan."""
-        number = -self._plans.next_number()
-        known = {self._condition.key: F.lit(0), time: F.timestamp_micros(F.lit(at_micros))}
-        known[TICK] = F.lit(True)
-        row = (known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema)
-        table.write(self._spark.range(0, 1, 1, 1).select(*row), number)
+        batches = [number for number in table.batch_ids() if number >= before.next_batch]
+        newest, hot, rows = None, before.hot, 0
+        if batches:
+            summary = F.max(F.unix_micros(time)), heavy_hashes([self._condition.key]), F.count("*")
+            newest, hot, rows = table.read_batch(*batches).agg(*summary).first()
+        ticks = before.newest is not None and (newest is None or newest < before.newest)
+        next_batch = max(batches, default=before.next_batch - 1) + 1
+        return _Side(next_batch, before.newest if ticks else newest, hot, batches, rows, ticks)
+
+    def _with_settled(self, left: _Side, right: _Side) -> list[_Side]:
+        """Mark the times of the rows that need no state.
+
+        Such a left row lies after all earlier right rows, and this pass's cutoff will be beyond
+        its limit. Such a right row can match no left rows but those.
+        """
+        if left.newest is None or right.newest is None:
+            return [left, right]
+        limit = micros(self._condition.limit)
+        cutoff = min(map(cutoff_after, (left.newest, right.newest), self._delays))
+        last = cutoff - limit - _MARGIN_MICROS
+        after_left, after_right = (
+            _EARLIEST_MICROS if side.newest is None else side.newest + 1
+            for side in self._plan.sides
+        )
+        return [
+            replace(side, settled=(first, last) if first <= last else ())
+            for side, first in ((left, after_right), (right, max(after_left, after_right) + limit))
+        ]
+
+    def _carry_out(self) -> PassReport:
+        sides = self._plan.sides
+        inputs = zip(self._staged, self._open, self._times, sides, strict=True)
+        steps = [self._settle, *(partial(self._pass_on, *each) for each in inputs)]
+        _, *settled = side_by_side(self._spark, steps)
+        report = self.job.process(self._plan.delivery)
+        rows_in = sum(side.rows + side.ticks for side in sides)
+        return self.job.keep_report(replace(report, rows_in=rows_in, rows_settled=sum(settled)))
+
+    def _settle(self) -> None:
+        left, right = self._plan.sides
+        if left.settled and left.rows:
+            rows = self._joined(
+                left.new_rows(self.left).where(left.settles(self._condition.left_time)),
+                # Narrow rows compress so well that millions of them would pass as a small table.
+                right.new_rows(self.right).hint("merge"),
+                [HotKeys(left.hot, right.hot, lanes_per_heavy_key(self._spark))],
+            )
+            self._write(self._settled, rows)
+
+    def _pass_on(self, staged: BatchTable, target: BatchTable, time: str, side: _Side) -> int:
+        """Hand a side's open rows and its tick to the stream. Returns the number of the others."""
+        rows = side.new_rows(staged).where(~side.settles(time))
+        if side.ticks:
+            known = {self._condition.key: F.lit(0), time: F.timestamp_micros(F.lit(side.newest))}
+            rows = rows.unionByName(_row(target, known | {TICK: F.lit(True)}))
+        self._write(target, rows)
+        if not side.settled:
+            return 0
+        return side.rows + side.ticks - target.read_batch(self._plan.pass_no).count()
+
+    def _write(self, table: BatchTable, rows: DataFrame) -> None:
+        table.write(in_own_session(rows, REQUIRED_SETTINGS), self._plan.pass_no)
 
     def _hot_from_now_on(self, left: _Side, right: _Side) -> list[HotKeys]:
         slot = micros(self._condition.slot)
         periods, latest = list(self.hot), [HotKeys(), *self.hot][-1]
         if (set(left.hot), set(right.hot)) != (set(latest.left), set(latest.right)):
-            held = [side.newest // slot + 1 for side in self._sides if side.newest is not None]
+            held = [side.newest // slot + 1 for side in self._plan.sides if side.newest is not None]
             first_slot = max(held, default=HotKeys.first_slot)
             periods = [keys for keys in periods if keys.first_slot < first_slot]
             lanes = lanes_per_heavy_key(self._spark)
@@ -125,20 +241,23 @@ class StagedJoin:
                 del periods[0]
         return periods
 
-    def _save(self, sides: Sequence[_Side], hot: Sequence[HotKeys]) -> None:
-        plan = {"sides": list(map(asdict, sides)), "hot": list(map(asdict, hot))}
-        self._plans.write({"limit": str(self._condition.limit)} | plan)
+    def _save(self, plan: _Plan) -> None:
+        self._plans.write({"limit": str(self._condition.limit)} | asdict(plan))
 
-    def _resume(self, limit: timedelta) -> tuple[list[_Side], list[HotKeys]]:
+    def _resume(self, limit: timedelta) -> _Plan:
         if self._plans.latest() is None:
-            self._save([_Side(), _Side()], [])
+            self._save(_Plan())
         saved = self._plans.latest()
         if saved["limit"] != str(limit):
             raise ValueError(
                 f"this job holds rows under a time limit of {saved['limit']}, and could not find "
                 f"them under one of {limit}: start it in a new workspace"
             )
-        return [_Side(**side) for side in saved["sides"]], [HotKeys(**hot) for hot in saved["hot"]]
+        if "pass_no" not in saved:
+            raise ValueError("this job was saved in an older layout: start it in a new workspace")
+        sides = [_Side(**side) for side in saved["sides"]]
+        hot = [HotKeys(**keys) for keys in saved["hot"]]
+        return _Plan(saved["pass_no"], saved["delivery"], sides, hot)
 
 
 def stage(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
@@ -149,3 +268,10 @@ def stage(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
 def without_ticks(rows: DataFrame) -> DataFrame:
     """The real rows of a batch. On a stream this filter would get ahead of the cutoff."""
     return rows.where(~F.col(TICK)).drop(TICK)
+
+
+def _row(table: BatchTable, known: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row in the shape of a table, null in all but the `known` columns."""
+    values = dict.fromkeys(table.schema.names, F.lit(None)) | dict(known or {})
+    columns = (values[field.name].cast(field.dataType).alias(field.name) for field in table.schema)
+    return table.spark.range(0, 1, 1, 1).select(*columns)
