@@ -100,3 +100,20 @@ def test_a_repair_writes_only_the_lines_that_change_and_only_once(spark, workspa
     assert values(lines.table.history(), "batch", "order_id") == [(0, "A"), (0, "B"), (1, "B")]
     labels = values(lines.table.read(), "city", "region")
     assert labels == [("New Town", None), ("Old Town", "North")]
+
+
+def test_changed_lines_are_picked_before_the_shuffle(spark, workspace, orders, capsys):
+    stores = spark.createDataFrame([("OUT-001", "Old Town", "North")], STORE)
+    moves = [("OUT-001", "New Town", None, 1, at("11:00"))]
+    lines = LocatedLines(workspace)
+    orders.deliver(order("A", "10:00"), *[order("B", "11:00")] * 2, order("C", "12:00"))
+    lines.add(orders.read(), stores)
+    lines.repair(stores, spark.createDataFrame(moves, STORE_CHANGE))
+    assert values(lines.changed(), "order_id") == ["B", "C"]
+
+    moves.append(("OUT-001", "Old Town", "North", 2, at("12:00")))
+    lines.repair(stores, spark.createDataFrame(moves, STORE_CHANGE))
+    assert values(lines.changed(), "order_id") == ["B"]
+    lines.changed().explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "+- Filter" in before_shuffle

@@ -63,20 +63,21 @@ class LocatedLines:
         self.store_history.write(store_versions(stores, changes))
         version = F.struct("change_id", "city", "region").alias("version")
         versioned = join_latest(
-            self.table.read(),
+            self.table.history(),
             self.store_history.read().select("store_id", "since", version),
             F.unix_micros("order_ts"),
             F.coalesce(F.unix_micros("since"), F.lit(_BEFORE_ANY_TIME)),
             micros(DAY),
             ["store_id"],
         )
-        stale = materialize(versioned.where(F.isnotnull("version") & _differs_from("version.")))
+        is_stale = F.isnotnull("version") & _differs_from("version.")
+        stale = materialize(self.table.read_where(is_stale, versioned))
         if not stale.isEmpty():
             self.table.write(stale.drop("change_id", "city", "region").select("*", "version.*"))
 
     def changed(self) -> DataFrame:
         """The lines whose labels are no longer the first ones."""
-        return self.table.read().where(_differs_from("old_"))
+        return self.table.read_where(_differs_from("old_"))
 
 
 def _differs_from(prefix: str) -> Column:

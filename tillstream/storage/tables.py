@@ -253,6 +253,16 @@ class KeyedTable(_VersionedTable):
         super().__init__(workspace, name, schema)
         self.keys = list(keys)
 
+    def read_where(self, condition: Column, history: DataFrame | None = None) -> DataFrame:
+        """The current rows that meet `condition`, which may use columns added to the `history`.
+
+        Rows of the oldest batch supersede nothing, so those that fail it are not shuffled.
+        """
+        history = self.history() if history is None else history
+        oldest = history.agg(F.min(BATCH)).first()[0]
+        relevant = history.where(condition | (F.col(BATCH) > oldest))
+        return self.without_superseded(relevant).where(condition).drop(BATCH)
+
     def without_superseded(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in self.keys]
         return (
