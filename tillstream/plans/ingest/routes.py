@@ -47,8 +47,9 @@ class RouteComparison:
             bronze_from_topic(direct, self._feed.stream(), kind) for kind in MESSAGE_KINDS
         ]
         self._bridge = Bridge(bridged, self._feed.stream(), landing)
+        flushed = self._bridge.flush_log.stream()
         self._bridged = [
-            bronze_from_lines(bridged, landing.stream_lines(kind.name), kind)
+            bronze_from_lines(bridged, landing.stream_lines(kind.name, announced=flushed), kind)
             for kind in MESSAGE_KINDS
         ]
 
@@ -76,7 +77,7 @@ class RouteComparison:
             self._bronze_positions()
             .groupBy("route", *_RECORD)
             .agg(F.count("*").alias("copies"))
-            .join(records.select(*_RECORD, "produced_at"), _RECORD)
+            .join(records.select(*_RECORD, "produced_at").hint("merge"), _RECORD)
             .withColumn("delivery", block_no("produced_at", self._every))
         )
         timed = lookup_join(copies, self._timings.read(), ["route", "delivery"])
@@ -132,9 +133,10 @@ class RouteComparison:
     def _bronze_positions(self) -> DataFrame:
         direct = (job.table.read().select(*_RECORD) for job in self._direct)
         lines = (job.table.read().select("file_name", "line_no") for job in self._bridged)
+        # Both sides grow with the records, but compress well enough to pass as small tables.
         bridged = (
             reduce(DataFrame.unionByName, lines)
-            .join(self._bridge.flush_log.read(), "file_name")
+            .join(self._bridge.flush_log.read().hint("merge"), "file_name")
             .select(
                 "topic",
                 "partition_no",

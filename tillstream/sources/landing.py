@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillstream.schemas import LANDING_LINE, MESSAGE_TOPICS, TEXT, struct
+from tillstream.schemas import LANDING_LINE, LONG, MESSAGE_TOPICS, TEXT, struct
 from tillstream.storage.files import Files
 
 
@@ -84,12 +84,21 @@ class LandingArea:
         filled = files.mapInArrow(read, struct(files.schema, content=TEXT))
         return filled.withColumn("lines", _lines_of("content")).drop("content")
 
-    def stream_lines(self, folder: str, max_files: int | None = None) -> DataFrame:
+    def stream_lines(
+        self, folder: str, max_files: int | None = None, announced: DataFrame | None = None
+    ) -> DataFrame:
         """The numbered lines of each new file of a topic, in the shape of `landing_lines`.
 
         A file is read in one piece, which is what gives its lines their numbers. `max_files`
         bounds a micro-batch.
+
+        To find new files, Spark gathers the status of every file in one process, in each pass.
+        Given a stream of the `path` of each file once it has been `announced`, nothing is listed.
         """
+        if announced is not None:
+            if max_files is not None:
+                raise ValueError("announced files come in the batches of their own stream")
+            return self._announced_lines(announced, folder)
         reader = self.spark.readStream
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -103,16 +112,36 @@ class LandingArea:
     def _lines(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         # Spark gives the name as part of a URI, where a plus sign is not a space.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return (
-            reader.text(f"{self.root}/{folder}", wholetext=True, recursiveFileLookup=True)
-            .select(
-                file_name.alias("file_name"),
-                F.lit(folder).alias("folder"),
-                F.col("_metadata.file_modification_time").alias("landed_at"),
-                F.posexplode(_lines_of("value")).alias("position", "line_text"),
-            )
-            .withColumn("line_no", F.col("position").cast("long") + 1)
-            .select(*LANDING_LINE.names)
+        return _numbered(
+            reader.text(f"{self.root}/{folder}", wholetext=True, recursiveFileLookup=True),
+            file_name,
+            folder,
+            F.col("_metadata.file_modification_time"),
+            _lines_of("value"),
+        )
+
+    def _announced_lines(self, announced: DataFrame, folder: str) -> DataFrame:
+        uri = self._arrow_uri
+
+        def date(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+                times = [entry.mtime_ns // 10**6 for entry in system.get_file_info(paths)]
+                yield batch.append_column("landed_ms", pa.array(times, pa.int64()))
+
+        files = (
+            announced.select("path")
+            .where(F.col("path").startswith(f"{folder}/"))
+            .repartition(self.spark.sparkContext.defaultParallelism, "path")
+            .mapInArrow(date, struct(path=TEXT, landed_ms=LONG))
+        )
+        return _numbered(
+            self.with_lines(files),
+            F.substring_index("path", "/", -1),
+            folder,
+            F.timestamp_millis("landed_ms"),
+            F.col("lines"),
         )
 
     def _entries(self, folders: DataFrame, kind: FileType) -> DataFrame:
@@ -147,5 +176,20 @@ def stream_json(
     return reader.json(folder)
 
 
+def _numbered(
+    files: DataFrame, file_name: Column, folder: str, landed_at: Column, lines: Column
+) -> DataFrame:
+    return (
+        files.select(
+            file_name.alias("file_name"),
+            F.lit(folder).alias("folder"),
+            landed_at.alias("landed_at"),
+            F.posexplode(lines).alias("position", "line_text"),
+        )
+        .withColumn("line_no", F.col("position").cast("long") + 1)
+        .select(*LANDING_LINE.names)
+    )
+
+
 def _lines_of(whole_text: str) -> Column:
     return F.split(F.regexp_replace(whole_text, r"\r?\n\z", ""), r"\r?\n")
