@@ -138,11 +138,13 @@ def state_growth(reports: DataFrame) -> DataFrame:
     """One row per job, stateful operator and pass of some pass reports, with a growth flag.
 
     A healthy operator gives up about as many rows as it takes in, whatever the traffic. One that
-    keeps most of them pass after pass lacks a bound that the cutoff could enforce.
+    keeps most of them pass after pass lacks a bound that the cutoff could enforce. Rows that a
+    join settled without its state count as taken in.
     """
     in_order = Window.partitionBy("job", "operator_no").orderBy("pass_no")
     growth = F.col("state_rows") - F.lag("state_rows", default=0).over(in_order)
-    kept_most = F.col("rows_gained") > F.col("rows_updated") * _GROWTH_SHARE
+    taken_in = F.col("rows_updated") + F.coalesce("rows_settled", F.lit(0))
+    kept_most = F.col("rows_gained") > taken_in * _GROWTH_SHARE
     recent = in_order.rowsBetween(1 - _GROWTH_PASSES, Window.currentRow)
     return (
         reports.select("*", F.posexplode("operators").alias("operator_no", "operator"))
@@ -152,6 +154,7 @@ def state_growth(reports: DataFrame) -> DataFrame:
             F.col("operator.name").alias("operator"),
             "pass_no",
             "rows_in",
+            "rows_settled",
             "cutoff",
             F.col("operator.rows").alias("state_rows"),
             F.col("operator.bytes").alias("state_bytes"),
@@ -160,6 +163,7 @@ def state_growth(reports: DataFrame) -> DataFrame:
         )
         .withColumn("rows_gained", growth)
         .withColumn("unbounded_growth", F.count_if(kept_most).over(recent) == _GROWTH_PASSES)
+        .drop("rows_settled")
     )
 
 
