@@ -2,6 +2,7 @@
 
 from tests.messages import at, order, payment, values
 from tillstream.plans.payments.correction import CorrectableUnpaidOrders
+from tillstream.streaming.jobs import all_pass_reports
 
 
 def test_orders_settled_within_their_pass_are_corrected_too(workspace, orders, payments):
@@ -24,3 +25,18 @@ def test_orders_settled_within_their_pass_are_corrected_too(workspace, orders, p
         ("B", "CONFIRMED", None),
         ("E", "ADDED", None),
     ]
+
+
+def test_orders_are_read_once_and_every_late_copy_is_kept(workspace, orders, payments):
+    orders.deliver(order("X", "11:00"))
+    payments.deliver(payment("X", "11:00"))
+    job = CorrectableUnpaidOrders(workspace, orders.stream(), payments.stream())
+    job.run_pass()
+    orders.deliver(*[order("LATE", "10:00")] * 3, *[order("Y", "11:01")] * 2)
+
+    assert job.run_pass().late_drops == 1
+    assert values(job.dropped_orders.read(), "order_id") == ["LATE"] * 3
+    assert values(job.join.left.read(), "order_id") == ["LATE", "X", "Y"]
+    reports = all_pass_reports(workspace)
+    staging = reports.where(reports.job == f"{job.name}_orders")
+    assert values(staging, "pass_no", "rows_in") == [(0, 1), (1, 5)]

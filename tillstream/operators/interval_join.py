@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import block_no
 from tillstream.operators.event_time import has_cutoff, real_time
 from tillstream.operators.joins import heavy_key_hashes, lanes_per_heavy_key
+from tillstream.schemas import TEXT
 
 # An optional flag on rows that are only there to move their side's cutoff. They match nothing.
 TICK = "tick"
@@ -17,6 +18,7 @@ TICK = "tick"
 # A join slot is this many time limits long. One following event in that many is held twice.
 _LIMITS_PER_SLOT = 4
 _BEFORE_ANY_SLOT = -(2**63)
+_KEY_HASH = "join_key_hash"
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,11 @@ class FollowsWithin:
 
         placed, followed = real_time(left, self.left_time), real_time(right, self.right_time)
         slots = F.sequence(*(block_no(end, self.slot) for end in (followed - self.limit, followed)))
-        on_right = {self.key: "right_key", "slot": "right_slot", "lane": "right_lane"}
         keyed_left = self._keyed(left, block_no(placed, self.slot), hot, is_left=True)
         keyed_right = self._keyed(right, F.explode(slots), hot, is_left=False)
+        keyed_left, keyed_right, keys = self._sortable(keyed_left, keyed_right)
+        on_right = {name: f"right_{name}" for name in (*keys, "slot", "lane")}
+        on_right[self.key] = "right_key"
         keyed_right = keyed_right.drop(TICK).withColumnsRenamed(on_right)
 
         left_time, right_time = F.col(self.left_time), F.col(self.right_time)
@@ -100,7 +104,8 @@ class FollowsWithin:
             # Two streams have no anti join. An outer join emits the same rows when they expire.
             joined = keyed_left.join(keyed_right, matches, "left_outer")
             return joined.where(F.col("right_key").isNull()).select(*left.columns)
-        return keyed_left.join(keyed_right, matches, how).drop("slot", "lane", *on_right.values())
+        joined = keyed_left.join(keyed_right, matches, how)
+        return joined.drop(_KEY_HASH, "slot", "lane", *on_right.values())
 
     def witnesses(self, right: DataFrame, cutoff: Column) -> DataFrame:
         """The few rows of a batch that decide for every left row whether it has any match.
@@ -121,25 +126,48 @@ class FollowsWithin:
         """Add the earliest matching `right_time`, or null, to a batch with a row per key and time.
 
         No pairs are formed. The distinct times of a key are sorted one limit-long block at a time,
-        together with the first right time of the block after it.
+        together with the first right time of the block after it. Right rows with no left row in
+        their own block or the one before it are left out first.
         """
-        left_time, right_time = F.col(self.left_time), F.col(self.right_time)
-        times = right.select(self.key, right_time, block_no(right_time, self.limit).alias("block"))
-        next_firsts = times.groupBy(self.key, (F.col("block") - 1).alias("block")).agg(
-            F.min(right_time).alias(self.right_time)
+        left_time, right_time, block = F.col(self.left_time), F.col(self.right_time), F.col("block")
+        left, right, keys = self._sortable(left, right.select(self.key, right_time))
+        left = left.withColumn("block", block_no(left_time, self.limit))
+        near = left.select(keys[0], F.explode(F.array(block, block + 1))).toDF("lead", "near")
+        is_near = F.col(keys[0]).eqNullSafe(F.col("lead")) & (block == F.col("near"))
+        # In its own block each time stands for itself; in the one before, the first stands for all.
+        places = F.stack(F.lit(2), block, right_time, block - 1, F.lit(None)).alias("block", "own")
+        times = (
+            right.withColumn("block", block_no(right_time, self.limit))
+            .join(near.distinct().hint("merge"), is_near, "left_semi")
+            .select(*keys, right_time, places)
+            .groupBy(*keys, "block", "own")
+            .agg(F.min(right_time).alias(self.right_time))
+            .drop("own")
         )
-        latest_first = Window.partitionBy(self.key, "block").orderBy(
+        latest_first = Window.partitionBy(*keys, "block").orderBy(
             F.coalesce(left_time, right_time).desc()
         )
         following = F.min(right_time).over(latest_first)
         return (
-            left.withColumn("block", block_no(left_time, self.limit))
-            .unionByName(times.distinct().unionByName(next_firsts), allowMissingColumns=True)
+            left.unionByName(times, allowMissingColumns=True)
             .withColumn(self.right_time, F.when(following <= left_time + self.limit, following))
             .where(left_time.isNotNull())
-            .drop("block")
+            .drop("block", _KEY_HASH)
         )
 
+    def _sortable(
+        self, left: DataFrame, right: DataFrame
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and the columns of their key. In batches, a text key is led by its hash.
+
+        A sort is quick only where the first eight bytes differ, and ids tend to begin alike.
+        """
+        sides = (left, right)
+        if any(rows.isStreaming or rows.schema[self.key].dataType != TEXT for rows in sides):
+            return left, right, [self.key]
+        left, right = (rows.withColumn(_KEY_HASH, F.xxhash64(self.key)) for rows in sides)
+        return left, right, [_KEY_HASH, self.key]
+
     def _keyed(
         self, rows: DataFrame, slot: Column, hot: Sequence[HotKeys], is_left: bool
     ) -> DataFrame:

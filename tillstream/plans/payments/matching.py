@@ -84,6 +84,8 @@ class _PaymentJoin(ABC):
     same with `stage_orders`, `stage_payments` and `join.run_pass`.
     """
 
+    _is_anti_join = False
+
     def __init__(
         self,
         workspace: Workspace,
@@ -103,7 +105,14 @@ class _PaymentJoin(ABC):
         schemas = (orders.schema, payments.schema)
         delays = (rules.order_delay, rules.payment_delay)
         self.join = StagedJoin(
-            workspace, name, rules.condition, schemas, delays, self._joined, self._writing_job
+            workspace,
+            name,
+            rules.condition,
+            schemas,
+            delays,
+            self._joined,
+            self._writing_job,
+            self._is_anti_join,
         )
         self.table = self.join.job.table
         self.reports = self.join.job.reports
@@ -182,6 +191,8 @@ class UnpaidOrders(_PaymentJoin):
     unpaid rows after the join, which saves a shuffle and a state entry for every order.
     """
 
+    _is_anti_join = True
+
     def _joined(self, orders: DataFrame, payments: DataFrame, hot: Sequence[HotKeys]) -> DataFrame:
         return self.rules.condition.join(orders, payments, "left_anti", hot)
 

@@ -15,6 +15,7 @@ from tillstream.operators.sizes import estimated_bytes
 from tillstream.storage.files import Files
 from tillstream.storage.tables import Table
 from tillstream.storage.workspace import scratch_folder
+from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, in_own_session
 
 _DELIVERY = "delivery"
 
@@ -70,7 +71,8 @@ class Deliveries(Table):
 class Replay(Deliveries):
     """The deliveries of `rows`, each of which has the whole number `delivery`.
 
-    One job, without a shuffle, copies the rows into a folder per number.
+    One job, without a shuffle, copies the rows into a folder per number. Only a task that meets
+    many numbers sorts its rows.
     """
 
     def __init__(
@@ -78,7 +80,8 @@ class Replay(Deliveries):
     ):
         super().__init__(rows.sparkSession, folder, rows.schema, partition_by)
         if not self._files.exists(self._waiting):
-            numbered = rows.withColumn(_DELIVERY, delivery)
+            settings = REQUIRED_SETTINGS | BATCH_WRITE_SETTINGS
+            numbered = in_own_session(rows.withColumn(_DELIVERY, delivery), settings)
             writer = numbered.write.partitionBy(_DELIVERY, *partition_by)
             with self._files.publishing(self._waiting) as draft:
                 writer.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(draft)

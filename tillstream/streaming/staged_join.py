@@ -6,6 +6,7 @@ things that Spark's own cannot:
 * Spark puts every row into its state, even one that it takes out again at the end of the pass.
   Here, rows that can meet neither a held row nor a future one are settled by the same join run as
   a batch. Only the open rows, at both ends of the pass's span of time, go through the state.
+  An anti join also settles the left rows behind the cutoff that have found their match early.
 * A key that has turned hot is split into lanes from the first time slot that holds no row yet.
   Rows that are already held keep their lanes, also across a restart.
 * After a stop Spark remembers only the joint cutoff, which stalls unless both sides bring their
@@ -26,13 +27,14 @@ from tillstream.operators.event_time import cutoff_after, with_cutoff, with_real
 from tillstream.operators.interval_join import TICK, FollowsWithin, HotKeys
 from tillstream.operators.joins import heavy_hashes, lanes_per_heavy_key
 from tillstream.schemas import INT, LONG, TEXT, struct
+from tillstream.session import SHUFFLE_PARTITIONS
 from tillstream.storage.journal import Journal
-from tillstream.storage.tables import BatchTable
+from tillstream.storage.tables import BatchTable, write_split
 from tillstream.storage.workspace import Workspace
 from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.passes import side_by_side
 from tillstream.streaming.reports import PassReport
-from tillstream.streaming.tuning import REQUIRED_SETTINGS, in_own_session
+from tillstream.streaming.tuning import BATCH_WRITE_SETTINGS, REQUIRED_SETTINGS, in_own_session
 
 _NUMBERS = ArrayType(LONG)
 _SIDE = struct(
@@ -43,6 +45,7 @@ _SIDE = struct(
     rows=LONG,
     ticks=BooleanType(),
     settled=_NUMBERS,
+    last_due=LONG,
 )
 _PLAN = struct(
     limit=TEXT,
@@ -62,7 +65,7 @@ class _Side:
     """How far a side's table has been looked at, its newest time and its latest hot keys.
 
     The pass takes the `rows` of its new `batches`. Those from the first to the last time of
-    `settled` stay out of the state.
+    `settled` stay out of the state, except left rows after `last_due` that are still unmatched.
     """
 
     next_batch: int = 0
@@ -72,6 +75,7 @@ class _Side:
     rows: int = 0
     ticks: bool = False
     settled: Sequence[int] = ()
+    last_due: int | None = None
 
     def settles(self, time: str) -> Column:
         return F.unix_micros(time).between(*self.settled) if self.settled else F.lit(False)
@@ -95,6 +99,7 @@ class StagedJoin:
 
     `delays` say how late the rows of each side may be. `joined` joins two streams or two batches
     of those tables, given the hot keys, and `writing_job` builds the job that writes the result.
+    `is_anti_join` says that `joined` returns just the unmatched left rows, unchanged.
     """
 
     def __init__(
@@ -106,6 +111,7 @@ class StagedJoin:
         delays: tuple[timedelta, timedelta],
         joined: Callable[[DataFrame, DataFrame, Sequence[HotKeys]], DataFrame],
         writing_job: Callable[[DataFrame], StreamJob],
+        is_anti_join: bool = False,
     ):
         def table(part: str, schema: StructType) -> BatchTable:
             return BatchTable(workspace, f"staged/{name}/{part}", schema)
@@ -116,6 +122,10 @@ class StagedJoin:
         self._delays = delays
         self._joined = joined
         self._writing_job = writing_job
+        self._is_anti_join = is_anti_join
+        self._settings = workspace.stream_settings | REQUIRED_SETTINGS | BATCH_WRITE_SETTINGS
+        # The streams' count is that of their state; batches are shuffled as the session says.
+        self._settings.pop(SHUFFLE_PARTITIONS, None)
         flagged = [struct(schema, **{TICK: BooleanType()}) for schema in schemas]
         self.left, self.right = self._staged = list(map(table, ("left", "right"), flagged))
         self._open = list(map(table, ("open_left", "open_right"), flagged))
@@ -176,55 +186,73 @@ class StagedJoin:
         """Mark the times of the rows that need no state.
 
         Such a left row lies after all earlier right rows, and this pass's cutoff will be beyond
-        its limit. Such a right row can match no left rows but those.
+        its limit. Such a right row can match no left rows but those. An anti join is done with a
+        left row at its first match, so it tries all of them up to the cutoff.
         """
         if left.newest is None or right.newest is None:
             return [left, right]
         limit = micros(self._condition.limit)
         cutoff = min(map(cutoff_after, (left.newest, right.newest), self._delays))
-        last = cutoff - limit - _MARGIN_MICROS
+        due = cutoff - limit - _MARGIN_MICROS
+        last, last_due = (due + limit, due) if self._is_anti_join else (due, None)
         after_left, after_right = (
             _EARLIEST_MICROS if side.newest is None else side.newest + 1
             for side in self._plan.sides
         )
         return [
-            replace(side, settled=(first, last) if first <= last else ())
+            replace(side, settled=(first, last) if first <= last else (), last_due=last_due)
             for side, first in ((left, after_right), (right, max(after_left, after_right) + limit))
         ]
 
     def _carry_out(self) -> PassReport:
-        sides = self._plan.sides
-        inputs = zip(self._staged, self._open, self._times, sides, strict=True)
-        steps = [self._settle, *(partial(self._pass_on, *each) for each in inputs)]
-        _, *settled = side_by_side(self._spark, steps)
+        settled = side_by_side(self._spark, [self._pass_on_left, self._pass_on_right])
         report = self.job.process(self._plan.delivery)
-        rows_in = sum(side.rows + side.ticks for side in sides)
+        rows_in = sum(side.rows + side.ticks for side in self._plan.sides)
         return self.job.keep_report(replace(report, rows_in=rows_in, rows_settled=sum(settled)))
 
-    def _settle(self) -> None:
-        left, right = self._plan.sides
-        if left.settled and left.rows:
-            rows = self._joined(
-                left.new_rows(self.left).where(left.settles(self._condition.left_time)),
-                # Narrow rows compress so well that millions of them would pass as a small table.
-                right.new_rows(self.right).hint("merge"),
-                [HotKeys(left.hot, right.hot, lanes_per_heavy_key(self._spark))],
-            )
-            self._write(self._settled, rows)
-
-    def _pass_on(self, staged: BatchTable, target: BatchTable, time: str, side: _Side) -> int:
-        """Hand a side's open rows and its tick to the stream. Returns the number of the others."""
+    def _pass_on_left(self) -> int:
+        """Join the left rows that need no state, and count them. The stream gets the others."""
+        (left, right), time, target = self._plan.sides, self._times[0], self._open[0]
+        waiting = self._open_rows(self.left, time, left)
+        if not (left.settled and left.rows):
+            self._write(target, waiting)
+            return 0
+        joined = self._joined(
+            left.new_rows(self.left).where(left.settles(time)),
+            # Narrow rows compress so well that millions of them would pass as a small table.
+            right.new_rows(self.right).hint("merge"),
+            [HotKeys(left.hot, right.hot, lanes_per_heavy_key(self._spark))],
+        )
+        if left.last_due is None:
+            writes = ((self._settled, joined), (target, waiting))
+            side_by_side(self._spark, [partial(self._write, *each) for each in writes])
+        else:
+            rows = in_own_session(joined.unionByName(waiting), self._settings)
+            is_open = ~left.settles(time) | (F.unix_micros(time) > left.last_due)
+            write_split(rows, is_open, self._settled, target, self._plan.pass_no)
+        return self._count_settled(target, left)
+
+    def _pass_on_right(self) -> int:
+        """Hand the open right rows to the stream. Returns the number of the others."""
+        right, time, target = self._plan.sides[1], self._times[1], self._open[1]
+        self._write(target, self._open_rows(self.right, time, right))
+        return self._count_settled(target, right)
+
+    def _open_rows(self, staged: BatchTable, time: str, side: _Side) -> DataFrame:
+        """A side's new rows outside its settled times, and its tick."""
         rows = side.new_rows(staged).where(~side.settles(time))
         if side.ticks:
             known = {self._condition.key: F.lit(0), time: F.timestamp_micros(F.lit(side.newest))}
-            rows = rows.unionByName(_row(target, known | {TICK: F.lit(True)}))
-        self._write(target, rows)
+            rows = rows.unionByName(_row(staged, known | {TICK: F.lit(True)}))
+        return rows
+
+    def _count_settled(self, passed_on: BatchTable, side: _Side) -> int:
         if not side.settled:
             return 0
-        return side.rows + side.ticks - target.read_batch(self._plan.pass_no).count()
+        return side.rows + side.ticks - passed_on.read_batch(self._plan.pass_no).count()
 
     def _write(self, table: BatchTable, rows: DataFrame) -> None:
-        table.write(in_own_session(rows, REQUIRED_SETTINGS), self._plan.pass_no)
+        table.write(in_own_session(rows, self._settings), self._plan.pass_no)
 
     def _hot_from_now_on(self, left: _Side, right: _Side) -> list[HotKeys]:
         slot = micros(self._condition.slot)

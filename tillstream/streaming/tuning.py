@@ -9,6 +9,7 @@ from tillstream.session import SHUFFLE_PARTITIONS
 # The partitions of a stream's state, if they are to differ from those of other shuffles.
 STATE_PARTITIONS = "spark.tillstream.statePartitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+JOIN_STATE_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
@@ -42,6 +43,10 @@ DEFAULT_SETTINGS = {
     # Otherwise every pass gets a new class loader, and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_DEFAULTS_IN_ROCKSDB = {
+    # A join opens and saves one store per partition instead of four. Running jobs keep their own.
+    JOIN_STATE_FORMAT: "3",
+}
 _DEFAULTS_ON_A_MOUNTED_DISK = {
     # The default manager starts helper processes for every rename.
     _CHECKPOINT_FILES: f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
@@ -56,6 +61,8 @@ _MOST_PARTITION_BYTES = 128 * 2**20
 def settings_for_live_input(spark: SparkSession, root: str) -> dict[str, str]:
     """Settings for streams under `root`. Whatever the session sets itself is left as it is."""
     defaults = DEFAULT_SETTINGS | (_DEFAULTS_ON_A_MOUNTED_DISK if root.startswith("file:") else {})
+    if spark.conf.get(STATE_STORE, None) in (None, DEFAULT_SETTINGS[STATE_STORE]):
+        defaults |= _DEFAULTS_IN_ROCKSDB
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if partitions := spark.conf.get(STATE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS, None)):
         settings[SHUFFLE_PARTITIONS] = partitions
