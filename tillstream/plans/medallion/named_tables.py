@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import sum_count, sum_money
 from tillstream.functions.times import start_of_block_no
 from tillstream.plans.dimensions.enrichment import ENRICHED_LINES, enrich_lines
 from tillstream.plans.duplicates.removal import FirstTimelyOrders
@@ -19,7 +20,7 @@ from tillstream.schemas import LONG, MONEY_SUM, TEXT, struct
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
 from tillstream.storage.tables import BATCH, BatchTable, SnapshotTable
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import CatalogJob, ViewJob
+from tillstream.streaming.jobs import CatalogJob, TransformJob, ViewJob
 from tillstream.streaming.passes import run_together, side_by_side
 
 _ORDER_REVENUE = """aggregate(
@@ -59,11 +60,27 @@ def _quoted(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _added_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A stream of the `table_name` and `revenue` of each row that the six tables gain."""
+    selects = (
+        f"SELECT '{name}' AS table_name, {revenue} AS revenue FROM STREAM {schema}.{name}"
+        for name, revenue in _ROW_REVENUE.items()
+    )
+    return spark.sql(" UNION ALL ".join(selects))
+
+
+def _totals_per_table(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("table_name").agg(
+        F.count("*").alias("row_count"), F.sum("revenue").alias("revenue")
+    )
+
+
 class NamedTables:
     """Streams `orders` into six tables of the catalog schema that holds the two dimensions.
 
     Silver has each order id once, and the view `<schema>_order_count` shows how many there are.
-    `checks` keeps the size and revenue of every table after each pass.
+    `checks` keeps the size and revenue of every table after each pass. The tables only grow, so
+    these are sums over `additions`, which reads each of their rows once.
     """
 
     def __init__(self, workspace: Workspace, schema: str, orders: DataFrame):
@@ -89,6 +106,9 @@ class NamedTables:
         ]
         count = silver.stream().agg(F.count("*").alias("order_count"))
         self.view = ViewJob(workspace, f"{schema.replace('.', '_')}_order_count", count)
+        self.additions = TransformJob(
+            workspace, "table_additions", _added_rows(spark, schema), _totals_per_table
+        )
         self.checks = BatchTable(
             workspace, "table_checks", struct(table_name=TEXT, row_count=LONG, revenue=MONEY_SUM)
         )
@@ -110,20 +130,20 @@ class NamedTables:
 
     def verification(self) -> DataFrame:
         """Each table's rows and revenue by SQL on its name. Fails if the view is not silver's."""
-        counted = f"(SELECT coalesce(sum(order_count), 0) FROM {self.view.name})"
-        totals = " UNION ALL ".join(
-            f"""SELECT '{name}' AS table_name, count(*) AS row_count,
-                    coalesce(sum({revenue}), 0)::DECIMAL(28, 2) AS revenue
-                FROM {self.schema}.{name}"""
-            for name, revenue in _ROW_REVENUE.items()
+        spark = self.workspace.spark
+        self.additions.run_pass()
+        # A table that is still empty has no additions, but is listed all the same.
+        names = spark.sql("SELECT explode(:names) AS table_name", {"names": list(_ROW_REVENUE)})
+        totals = (
+            self.additions.table.read()
+            .unionByName(names, allowMissingColumns=True)
+            .groupBy("table_name")
+            .agg(sum_count("row_count").alias("row_count"), sum_money("revenue").alias("revenue"))
         )
-        return self.workspace.spark.sql(f"""
-            SELECT table_name,
-                if(table_name <> 'silver_orders' OR row_count = {counted}, row_count,
-                    raise_error('{self.view.name} disagrees with silver_orders')) AS row_count,
-                revenue
-            FROM ({totals})
-        """)
+        counted = f"(SELECT coalesce(sum(order_count), 0) FROM {self.view.name})"
+        checked = f"""if(table_name <> 'silver_orders' OR row_count = {counted}, row_count,
+            raise_error('{self.view.name} disagrees with silver_orders'))"""
+        return totals.withColumn("row_count", F.expr(checked))
 
 
 def named_tables_verification(
