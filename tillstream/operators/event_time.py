Deduplicate orders once for both revenue window tables

Symptom: reconcile_sliding_tumbling wrote and read 270 MB of shuffle for 0.04 GB of orders.
Evidence: Each of its two streams shuffled every order to deduplicate it, 79 MB apiece. That scattered a store's orders over all tasks, so the window totals hardly combined: 85 MB sliding and 26 MB tumbling.
Fix: SubtotalledRevenue deduplicates a pass once and hands both window jobs 30-second totals per store. Orders that another pass could repeat still go singly through each job's state, and Spark still drops late rows and closes the windows. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 502 s, shuffle 1.84 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 470 -> 285 MB; at 6 GB of input CPU 6933 -> 1682 s, shuffle 9.88 -> 5.01 GB, spill 7.37 -> 0.00 GB, read 3.54 -> 3.60 GB, longest task 116 -> 37 s, peak JVM execution memory of a task 1678 -> 923 MB; with hot keys, at 1 GB of input CPU 1222 -> 519 s, shuffle 1.84 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 470 -> 285 MB.

@@ -35,6 +35,14 @@ def with_cutoff(rows: DataFrame, event_time: str, delay: timedelta) -> DataFrame
     return marked.withWatermark(event_time, interval_text(delay))
 
 
+def with_timely_rows(bounded: DataFrame, timely: DataFrame, event_time: str) -> DataFrame:
+    """Add rows that cannot be late to the result of `with_cutoff`. They do not move its cutoff."""
+    if has_cutoff(bounded, event_time):
+        ahead = F.unix_micros(event_time) + micros(SHIFT)
+        timely = timely.withColumn(event_time, F.timestamp_micros(ahead))
+    return bounded.unionByName(timely)
+
+
 def cutoff_after(newest_micros: int, delay: timedelta) -> int:
     """The cutoff that a stream's newest event leaves, in epoch microseconds."""
     return (min(newest_micros, _LATEST_MICROS) // 1000 - micros(delay) // 1000) * 1000

@@ -81,14 +81,18 @@ def first_orders(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def final_orders(
-    rows: DataFrame, *columns: ColumnOrName, delay: timedelta = ALLOWED_DELAY
+    rows: DataFrame,
+    *columns: ColumnOrName,
+    delay: timedelta = ALLOWED_DELAY,
+    keep_digest: bool = False,
 ) -> DataFrame:
     """`order_ts` and `columns` of each distinct order message, as the input of a window.
 
     On a stream, rows at or before the cutoff are dropped and the others pass when it reaches them.
     """
     narrow = valid_orders(rows).select(order_digest(), "order_ts", *columns)
-    return distinct_when_final(narrow, "order_ts", delay).drop(DIGEST)
+    distinct = distinct_when_final(narrow, "order_ts", delay)
+    return distinct if keep_digest else distinct.drop(DIGEST)
 
 
 def order_lines(rows: DataFrame, *carried: ColumnOrName) -> DataFrame:

@@ -12,13 +12,14 @@ from tillstream.plans.messages import order_digest, valid_orders
 from tillstream.plans.revenue.store_windows import (
     SLIDING,
     TUMBLING,
+    SubtotalledRevenue,
     backfill_store_revenue,
     store_revenue_job,
 )
 from tillstream.schemas import MONEY_SUM
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
-from tillstream.streaming.passes import run_together, side_by_side
+from tillstream.streaming.passes import side_by_side
 
 
 def explain_revenue_gap(
@@ -114,9 +115,9 @@ def reconcile_sliding_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sliding revenue is four times tumbling revenue, apart from open windows."""
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("order_events")
-    tumbling = store_revenue_job(workspace, archive.stream("order_events"), TUMBLING)
-    sliding = store_revenue_job(workspace, archive.stream("order_events"), SLIDING)
-    run_together(tumbling, sliding)
+    revenue = SubtotalledRevenue(workspace, archive.stream("order_events"), TUMBLING, SLIDING)
+    revenue.run_pass()
+    tumbling, sliding = revenue.jobs
     return compare_window_totals(
         archive.read("order_events"), tumbling.table.read(), sliding.table.read()
     )

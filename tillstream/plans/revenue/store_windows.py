@@ -4,15 +4,17 @@ Orders are aggregated whole, with their items rolled up inside the row. Counting
 would count an order once per item, and a stream cannot count distinct ids.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
+from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_count, sum_money
-from tillstream.functions.times import HOUR, MINUTE, block_start, business_date
-from tillstream.operators.dedup import distinct_forever
-from tillstream.operators.event_time import with_cutoff
+from tillstream.functions.times import HOUR, MINUTE, block_start, business_date, micros
+from tillstream.operators.dedup import distinct_forever, distinct_when_final
+from tillstream.operators.event_time import with_cutoff, with_timely_rows
 from tillstream.operators.windows import Windows, window_totals
 from tillstream.plans.messages import (
     DIGEST,
@@ -22,21 +24,40 @@ from tillstream.plans.messages import (
     sales_totals,
     valid_orders,
 )
-from tillstream.schemas import ORDER
+from tillstream.schemas import BYTES, INSTANT, LONG, MONEY_SUM, ORDER, TEXT, struct
 from tillstream.settings import ALLOWED_DELAY
 from tillstream.sources.archive import BACKFILL_BLOCK, Archive
+from tillstream.sources.replay import Deliveries
 from tillstream.storage.workspace import Workspace
-from tillstream.streaming.jobs import AppendJob, UpsertJob
-from tillstream.streaming.passes import run_passes
+from tillstream.streaming.cutoff import RunningCutoff
+from tillstream.streaming.jobs import AppendJob, BatchwiseJob, UpsertJob
+from tillstream.streaming.passes import run_passes, run_together
+from tillstream.streaming.reports import PassReport
 
 TUMBLING = Windows(MINUTE)
 SLIDING = Windows(timedelta(minutes=2), slide=timedelta(seconds=30))
 
+# Among subtotals, the digest of a single order of which another pass may hold a copy.
+_UNSETTLED = "unsettled_digest"
+_SUBTOTAL = struct(
+    store_id=TEXT,
+    order_ts=INSTANT,
+    unsettled_digest=BYTES,
+    order_count=LONG,
+    revenue=MONEY_SUM,
+    units_sold=LONG,
+)
+
 
 def store_revenue(
     orders: DataFrame, windows: Windows, delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
-    """Revenue, orders and units per store and window. Identical messages count once."""
+    """Revenue, orders and units per store and window. Identical messages count once.
+
+    `orders` are order rows, or the subtotals that `SubtotalledRevenue` makes of them.
+    """
+    if _UNSETTLED in orders.columns:
+        return _revenue_of_subtotals(orders, windows, delay)
     return _revenue_windows(final_orders(orders, "store_id", *order_value(), delay=delay), windows)
 
 
@@ -54,12 +75,39 @@ def revenue_of_valued(
     return _revenue_windows(with_cutoff(orders, "order_ts", delay), windows)
 
 
-def _revenue_windows(orders: DataFrame, windows: Windows) -> DataFrame:
-    return window_totals(orders, "order_ts", windows, ["store_id"], sales_totals()).select(
+def _revenue_windows(
+    orders: DataFrame, windows: Windows, totals: Sequence[Column] = ()
+) -> DataFrame:
+    closed = window_totals(orders, "order_ts", windows, ["store_id"], totals or sales_totals())
+    return closed.select(
         "store_id", "window_start", "window_end", "revenue", "order_count", "units_sold"
     )
 
 
+def _subtotals(orders: DataFrame, settled: Column, pane: timedelta) -> DataFrame:
+    """A batch's distinct orders: the `settled` ones totalled per store and pane, others singly."""
+    unsettled = F.when(~settled, F.col(DIGEST))
+    time = F.when(settled, block_start("order_ts", pane)).otherwise(F.col("order_ts"))
+    return (
+        final_orders(orders, "store_id", *order_value(), keep_digest=True)
+        .groupBy("store_id", time.alias("order_ts"), unsettled.alias(_UNSETTLED))
+        .agg(*sales_totals())
+    )
+
+
+def _revenue_of_subtotals(subtotals: DataFrame, windows: Windows, delay: timedelta) -> DataFrame:
+    settled = F.col(_UNSETTLED).isNull()
+    # The newest order is never settled, so the cutoff is the one that all orders would leave.
+    single = distinct_when_final(subtotals.where(~settled), "order_ts", delay)
+    sales = with_timely_rows(single, subtotals.where(settled), "order_ts")
+    totals = [
+        sum_count("order_count").alias("order_count"),
+        sum_money("revenue").alias("revenue"),
+        sum_count("units_sold").alias("units_sold"),
+    ]
+    return _revenue_windows(sales, windows, totals)
+
+
 def hourly_store_revenue(orders: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Each store's minutes rolled up into hours, with the revenue of the busiest minute."""
     distinct = final_orders(orders, "store_id", *order_value(), delay=delay)
@@ -107,6 +155,50 @@ def store_revenue_job(
     return AppendJob(workspace, revenue_table_name(windows), store_revenue(orders, windows, delay))
 
 
+class SubtotalledRevenue(BatchwiseJob):
+    """Feeds `jobs`, a `store_revenue_job` for each of `windows`, in passes that span a long time.
+
+    Most orders of such a pass are settled within it: all their timely copies are in that pass. They
+    are deduplicated here, once for all jobs and without any state, and handed on as totals per
+    pane, the longest span that no window edge cuts. The jobs deduplicate only the other orders.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        orders: DataFrame,
+        *windows: Windows,
+        delay: timedelta = ALLOWED_DELAY,
+    ):
+        name = "_".join(["revenue_subtotals", *(each.kind for each in windows)])
+        super().__init__(workspace, name, valid_orders(orders).select(*ORDER.names))
+        spans = [span for each in windows for span in (each.length, each.step)]
+        self._pane = timedelta(microseconds=gcd(*map(micros, spans)))
+        self._panes_share_windows = self._pane < max(spans)
+        self._cutoff = RunningCutoff(workspace, name, "order_ts", delay)
+        self._handed_on = Deliveries(workspace.spark, workspace.path("subtotals", name), _SUBTOTAL)
+        self.jobs = [
+            store_revenue_job(workspace, self._handed_on.stream(), each, delay) for each in windows
+        ]
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._cutoff.advance(batch, batch_id)
+        subtotals = _subtotals(batch, self._cutoff.settled_in(batch_id), self._pane)
+        if self._panes_share_windows:
+            # With a store's neighbouring panes in one file, the jobs add them up before shuffling.
+            hour = F.when(F.col(_UNSETTLED).isNull(), block_start("order_ts", HOUR))
+            subtotals = subtotals.repartition("store_id", hour, _UNSETTLED)
+        self._handed_on.add(subtotals, batch_id)
+
+    def run_pass(self, delivery: int | None = None) -> PassReport:
+        report = super().run_pass(delivery)
+        # The jobs make a pass for each micro-batch, so a later copy of a settled order is late.
+        for number in self._handed_on:
+            if behind := [job for job in self.jobs if job.last_report().delivery != number]:
+                run_together(*behind, delivery=number)
+        return report
+
+
 def live_revenue_job(workspace: Workspace, orders: DataFrame) -> UpsertJob:
     """Keeps `live_store_revenue` at one current row per store and business day."""
     rows = running_day_totals(orders)

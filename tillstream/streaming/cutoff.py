@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import micros
+from tillstream.operators.event_time import SHIFT, cutoff_after
 from tillstream.schemas import LONG, struct
 from tillstream.storage.journal import Journal
 from tillstream.storage.workspace import Workspace
@@ -31,6 +33,19 @@ class RunningCutoff:
         newest = F.greatest(F.max(F.unix_micros(self._event_time)), self._newest_before(batch_id))
         self._journal.write({"newest_micros": batch.agg(newest).first()[0]}, batch_id)
 
+    def settled_in(self, batch_id: int) -> Column:
+        """After `advance`: true for the batch's rows of which no other batch has a timely copy.
+
+        They are newer than all earlier rows, and `with_cutoff` finds their time late from now on.
+        """
+        newest = self._journal.latest(before=batch_id + 1)["newest_micros"]
+        if newest is None:
+            return F.lit(False)
+        time = F.unix_micros(self._event_time)
+        # Times that the shift cannot lift past 1970 are late even in a first batch.
+        earlier = F.greatest(self._newest_before(batch_id), F.lit(-micros(SHIFT)))
+        return (time > earlier) & (time < cutoff_after(newest, self._delay))
+
     def _newest_before(self, batch_id: int) -> Column:
         record = self._journal.latest(before=batch_id)
         return F.lit(record and record["newest_micros"]).cast(LONG)
