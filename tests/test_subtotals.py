@@ -4,9 +4,12 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.messages import order, values
+from tests.messages import at, order, values
 from tillstream.operators.windows import Windows
-from tillstream.plans.revenue.reconciliation import reconcile_sliding_tumbling
+from tillstream.plans.revenue.reconciliation import (
+    reconcile_sliding_tumbling,
+    reprocess_from_scratch,
+)
 from tillstream.plans.revenue.store_windows import (
     SLIDING,
     TUMBLING,
@@ -86,3 +89,21 @@ def test_the_reconciled_window_jobs_get_subtotals_instead_of_orders(spark, works
     assert values(reconcile_sliding_tumbling(spark, busy_day)) == [("OUT-001", 500, 2000, 0, 4)]
     rows_in = values(all_pass_reports(workspace).where("job LIKE 'gold%'"), "rows_in")
     assert len(rows_in) == 2 and max(rows_in) < 10
+
+
+def test_settled_orders_enter_the_state_of_neither_live_run_nor_rebuild(
+    spark, workspace, orders, busy_day
+):
+    # Made up for the test: a copy, a reused id and null keys, all too late for the live run.
+    orders.deliver(
+        order("R0", "10:00", 1, landed_at=at("17:00")),
+        order("R0", "10:00", 7, landed_at=at("17:00")),
+        order("NO-STORE", "10:00", store_id=None, items=None, landed_at=at("17:00")),
+        order(None, "10:00", landed_at=at("17:00")),
+    )
+    assert values(reprocess_from_scratch(spark, busy_day)) == [
+        (None, at("10:00"), 0, 0, 1, 0),
+        ("OUT-001", at("10:00"), 500, 500, 501, 507),
+    ]
+    reports = all_pass_reports(workspace).union(all_pass_reports(workspace.child("rebuild")))
+    assert 0 < sum(values(reports.selectExpr("inline(operators)"), "updated")) < 10

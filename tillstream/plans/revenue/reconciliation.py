Keep settled orders out of the state when rebuilding revenue

Symptom: reprocess_from_scratch took 250 JVM CPU seconds for 0.04 GB of orders.
Evidence: In a local profile, half of the task CPU was in the deduplication state. The live run and the rebuild put every order into RocksDB and took it out again in the same pass. On one job, that step took 44 s with state and 5 s as a plain aggregate.
Fix: The rebuild and the revenue backfill feed their window job through SubtotalledRevenue, so only orders near the edges of a pass enter that state. The other queries that backfill revenue go the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1401 -> 1029 s, shuffle 1.74 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.36 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 277 MB; at 6 GB of input CPU 7916 -> 3002 s, shuffle 9.73 -> 9.86 GB, spill 5.22 -> 0.00 GB, read 4.63 -> 7.96 GB, longest task 135 -> 28 s, peak JVM execution memory of a task 1477 -> 881 MB; with hot keys, at 1 GB of input CPU 1321 -> 905 s, shuffle 1.74 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.36 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 470 -> 277 MB.

@@ -14,7 +14,6 @@ from tillstream.plans.revenue.store_windows import (
     TUMBLING,
     SubtotalledRevenue,
     backfill_store_revenue,
-    store_revenue_job,
 )
 from tillstream.schemas import MONEY_SUM
 from tillstream.settings import ALLOWED_DELAY
@@ -130,10 +129,10 @@ def reprocess_from_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     workspace = archive.workspace("order_events")
-    rebuild = store_revenue_job(
+    rebuild = SubtotalledRevenue(
         workspace.child("rebuild"), archive.stream("order_events"), TUMBLING
     )
     live, _ = side_by_side(
         spark, [lambda: backfill_store_revenue(archive, workspace, TUMBLING), rebuild.run_pass]
     )
-    return recovered_minutes(live, rebuild.table.read())
+    return recovered_minutes(live, rebuild.jobs[0].table.read())

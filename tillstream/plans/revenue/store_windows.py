@@ -208,9 +208,9 @@ def live_revenue_job(workspace: Workspace, orders: DataFrame) -> UpsertJob:
 def backfill_store_revenue(archive: Archive, workspace: Workspace, windows: Windows) -> DataFrame:
     """Replay the recorded orders through the window job, pass by pass, and read its table."""
     with archive.replay("order_events", ORDER.names) as feed:
-        job = store_revenue_job(workspace, feed.stream(), windows)
-        run_passes(feed, job)
-    return job.table.read()
+        revenue = SubtotalledRevenue(workspace, feed.stream(), windows)
+        run_passes(feed, revenue)
+    return revenue.jobs[0].table.read()
 
 
 def gold_store_revenue_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
